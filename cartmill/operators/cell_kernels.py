@@ -94,4 +94,6 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
 
 
 def _with_cell(table: pa.Table, cells: pa.Array) -> pa.Table:
-    return table.drop_columns(["cell", "shard"]).append_column("cell", cells)
+    kept = {name: table[name] for name in table.column_names if name != "shard"}
+    # Spark checks the result's types strictly, down to whether list elements may be null.
+    return pa.table({**kept, "vector": table["vector"].cast(pa.list_(pa.float64())), "cell": cells})
