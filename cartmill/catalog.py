@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.datasets import DATASETS
+from cartmill.ingest.policies import default_policy
 from cartmill.ingest.tables import LOAD_NAMESPACE, PARTITION_COLUMNS, LoadTables
-from cartmill.runtime import local_frame
+from cartmill.runtime import concurrently, local_frame
 from cartmill.sources.lake import Lake
 from cartmill.warehouse.build import WAREHOUSE_NAMESPACE, Warehouse
 from cartmill.warehouse.star import Source
@@ -21,6 +22,15 @@ def ensure_tables(lake: Lake) -> list[LoadTables]:
     return [LoadTables(lake, dataset) for dataset in DATASETS.values()]
 
 
+def adopt_stored(lake: Lake, stored: Source) -> None:
+    """Set a lake up with the rows that an earlier system holds, fingerprinted as a CSV load would have done."""
+
+    def adopt(tables: LoadTables) -> None:
+        tables.adopt(stored(tables.dataset).withColumn("md5_hash", default_policy(tables.dataset).fingerprint))
+
+    concurrently(lake.spark, [partial(adopt, tables) for tables in ensure_tables(lake)])
+
+
 def loaded_rows(lake: Lake) -> Source:
     """The lake's final tables as a source for the warehouse and the views."""
     return lambda dataset: LoadTables(lake, dataset).rows()

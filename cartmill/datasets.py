@@ -177,6 +177,7 @@ NO_PURCHASE, PURCHASE = "FALSE", "TRUE"
 CLASSES = (NO_PURCHASE, PURCHASE)
 CATEGORICALS = ("visit_month", "operatingsystems", "browser", "visit_region", "traffictype", "visitortype", "weekend")
 NUMERICS = tuple(name for name in SESSIONS.columns if name not in (*CATEGORICALS, LABEL))
+ROLES = {"numeric": NUMERICS, "categorical": CATEGORICALS, "label": (LABEL,)}
 
 # These two follow productrelated_duration and bouncerates so closely that the models leave them out.
 COLLINEAR = ("productrelated", "exitrates")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartmill.functions.text import WHITE_SPACE
+from cartmill.functions.text import WHITE_SPACE_CLASS
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -35,7 +35,7 @@ ANY_TIME = TimeForms((ISO_TIME, US_TIME, US_DAY, ISO_DAY), trim=True)
 
 def _whole_match(text: Column, pattern: str, trim: bool = True) -> Column:
     """The text without its padding if all of it fits ``pattern``. Casts alone would also take ``1d`` or ``NaN``."""
-    padding = f"[{WHITE_SPACE}]*?" if trim else ""
+    padding = f"{WHITE_SPACE_CLASS}*?" if trim else ""
     return F.nullif(F.regexp_extract(text, rf"^{padding}({pattern}){padding}\z", 1), F.lit(""))
 
 

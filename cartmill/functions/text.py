@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Every white space character; the last one is U+3000. Spark's own trim removes only U+0020.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def strip(text: Column) -> Column:
@@ -14,6 +15,10 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column) -> Column:
+    return text.rlike(rf"^{WHITE_SPACE_CLASS}*+\z")
+
+
 def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
@@ -33,7 +38,9 @@ def plain_decimal(value: Column) -> Column:
     """Spell a double with the fewest digits that identify it, no exponent and at least one decimal: ``64.0``."""
     text = value.cast("string")
     # Where the JVM prints an exponent it may also print surplus digits, so shorter spellings are tried first.
-    spellings = F.array(*[F.format_string(f"%.{decimals}e", value) for decimals in (14, 15, 16)])
+    # It derives them from those digits, which can tip the 16th upwards, so that one is also tried without rounding.
+    digits_15, digits_16, digits_17 = (F.format_string(f"%.{decimals}e", value) for decimals in (14, 15, 16))
+    spellings = F.array(digits_15, digits_16, F.regexp_replace(digits_17, "[0-9]e", "e"), digits_17)
     exact = F.filter(spellings, lambda spelling: spelling.cast("double") == value)
     return F.when(text.contains("E"), F.transform(exact, _without_exponent)[0]).otherwise(text)
 

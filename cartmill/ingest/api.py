@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cartmill.datasets import FEEDBACK, ORDERS, Dataset
 from cartmill.functions.hashing import content_hash
 from cartmill.functions.parsing import ISO_TIME, US_DAY, US_TIME, TimeForms
-from cartmill.ingest.tables import ARCHIVE, DROPPED, FINAL, LOADED, Delivery, LoadTables
+from cartmill.ingest.tables import ARCHIVE, DROPPED, FINAL, LOADED, Delivery, LoadTables, accepted_records
 from cartmill.operators.cleansing import conform
 from cartmill.operators.constraints import has_null_key, is_too_long
 from cartmill.operators.dedup import flag_matches, flag_seen, insert_ignore
-from cartmill.runtime import cached, concurrently
+from cartmill.operators.joins import narrow_to_batch
+from cartmill.runtime import cached
 from cartmill.sources.records import bind_json
 
 # One load weighs its fetches against each other in a 64-bit mask: bit 0 is the table and bit n its n-th fetch.
@@ -49,12 +50,10 @@ def ingest_append(tables: LoadTables, pages: DataFrame, forms: TimeForms | None
     dataset = api_dataset(tables.dataset)
     for fetches in _waiting_fetches(tables, pages):
         with cached(_objects(pages, dataset, fetches, forms or api_time_forms(dataset))) as objects:
-            overlaps = _key_overlaps(objects, tables.rows(), dataset.key)
-            findings, overlaps = concurrently(tables.spark, [_findings(objects, dataset).collect, overlaps.collect])
-            _reject_defective(fetches, findings)
-            _reject_overlapping(fetches, overlaps)
-            for fetch in fetches:
-                fetch.inserted = fetch.records if fetch.status == LOADED else 0
+            _reject_defective(fetches, _findings(objects, dataset).collect())
+            sound = _accepted(objects, fetches)
+            stored = narrow_to_batch(tables.rows(), sound, dataset.key, accepted_records(fetches))
+            _reject_overlapping(fetches, _key_overlaps(sound, stored, dataset.key).collect())
             tables.append(_accepted(objects, fetches), fetches)
     return tables.load_report()
 
@@ -68,14 +67,14 @@ def ingest_by_content(tables: LoadTables, pages: DataFrame, forms: TimeForms | N
     """
     dataset = api_dataset(tables.dataset)
     fingerprint = content_hash(dataset.fields)
-    lineage = {"md5_hash": fingerprint, "dv_load_timestamp": F.col("fetched_at"), "event_id": F.lit(None).cast("string")}
+    lineage = {"dv_load_timestamp": F.col("fetched_at"), "event_id": F.lit(None).cast("string")}
     for fetches in _waiting_fetches(tables, pages):
-        stored = tables.rows().withColumn("md5_hash", fingerprint)
         with cached(_objects(pages, dataset, fetches, forms or api_time_forms(dataset))) as objects:
             _reject_defective(fetches, _findings(objects, dataset).collect())
-            versions = _first_two_copies(_accepted(objects, fetches).withColumns(lineage), dataset.key)
-            with cached(flag_seen(versions, stored, ["md5_hash"])) as versions:
-                tables.promote(_route_versions(versions, stored, tables.archived(), dataset.key), fetches)
+            accepted = _accepted(objects, fetches).withColumns({"md5_hash": fingerprint, **lineage})
+            stored = narrow_to_batch(tables.rows(), accepted, dataset.key, accepted_records(fetches))
+            with cached(_judge_versions(accepted, stored.withColumn("md5_hash", fingerprint), dataset.key)) as judged:
+                tables.promote(_route_versions(judged, tables.archived(), dataset.key), fetches)
     return tables.load_report()
 
 
@@ -160,21 +159,23 @@ def _reject_overlapping(fetches: Sequence[Delivery], overlaps: Sequence[tuple])
             in_table |= 1 << fetch_no
 
 
-def _first_two_copies(objects: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Number equal objects by ``copy_no`` and keep two: one may be inserted and one archived, but never a third.
+def _judge_versions(objects: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first two copies of each version, with ``copy_no`` and whether the version ``is_seen`` or ``is_promoted``.
 
-    Spark applies a rank limit before the shuffle too, so a flood of copies does not reach one task.
+    One copy may be inserted and one archived, so a third never matters. Spark applies a rank limit before the
+    shuffle too, which keeps a flood of copies from reaching one task.
     """
-    copy_no = F.row_number().over(Window.partitionBy("md5_hash", *key).orderBy(*_POSITION))
-    return objects.withColumn("copy_no", copy_no).where(F.col("copy_no") <= 2)
+    version = [*key, "md5_hash"]
+    copy_no = F.row_number().over(Window.partitionBy(*version).orderBy(*_POSITION))
+    copies = flag_seen(objects.withColumn("copy_no", copy_no).where(F.col("copy_no") <= 2), stored, version)
+    # The first version of a key that the table lacks cannot have been seen, so the key alone decides.
+    promoted = insert_ignore(objects.select(*version, *_POSITION), stored, key, _POSITION)
+    return flag_matches(copies, promoted, version, "is_promoted")
 
 
-def _route_versions(versions: DataFrame, stored: DataFrame, archive: DataFrame, key: Sequence[str]) -> DataFrame:
+def _route_versions(judged: DataFrame, archive: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give a ``destination`` to each unseen version, and to the first unchanged repeat of each key."""
-    is_unseen = ~F.col("is_seen") & (F.col("copy_no") == 1)
-    winners = insert_ignore(versions.where(is_unseen).select("md5_hash", *key, *_POSITION), stored, key, _POSITION)
-    judged = flag_matches(versions, winners, ["md5_hash", *key], "is_promoted")
-
-    unseen = judged.where(is_unseen).withColumn("destination", F.when(F.col("is_promoted"), FINAL).otherwise(DROPPED))
-    repeats = judged.where(F.col("is_seen") | (F.col("is_promoted") & (F.col("copy_no") == 2)))
-    return unseen.unionByName(insert_ignore(repeats, archive, key, _POSITION).withColumn("destination", F.lit(ARCHIVE)))
+    is_seen, is_promoted, is_first = F.col("is_seen"), F.col("is_promoted"), F.col("copy_no") == 1
+    unseen = judged.where(is_first & ~is_seen).withColumn("destination", F.when(is_promoted, FINAL).otherwise(DROPPED))
+    repeats = insert_ignore(judged.where(is_seen | (is_promoted & ~is_first)), archive, key, _POSITION)
+    return unseen.unionByName(repeats.withColumn("destination", F.lit(ARCHIVE)))

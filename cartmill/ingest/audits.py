@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.datasets import COMMERCE_DATASETS, DATASETS, DOUBLE, INT, TIMESTAMP, Dataset
+from cartmill.datasets import COMMERCE_DATASETS, DATASETS, DOUBLE, INT, STRING, TIMESTAMP, Dataset
 from cartmill.functions.parsing import parse_double, parse_int, parse_timestamp
-from cartmill.functions.text import WHITE_SPACE
+from cartmill.functions.text import is_blank
 from cartmill.ingest.api import api_dataset
 from cartmill.operators.cleansing import coerce_integers
 from cartmill.operators.constraints import has_null_key, null_key_columns, too_long_columns
 from cartmill.operators.dedup import flag_seen
-from cartmill.operators.joins import salted_join
+from cartmill.operators.joins import narrow_to_batch, salted_join
 from cartmill.runtime import cut_lineage, local_frame
 from cartmill.sources.records import bind_json, header_position, split_records
 
@@ -35,6 +35,7 @@ def constraint_violations(
     stored_keys = reduce(DataFrame.union, [stored(dataset).select(_key(dataset).alias("key")) for dataset in datasets])
 
     keyed = objects.where(F.col("key").isNotNull()).drop("violations")
+    stored_keys = narrow_to_batch(stored_keys, keyed, ["key"], keyed.count())
     keys = flag_seen(keyed.groupBy("key", "fetched_at").count(), stored_keys, ["key"])
     repeated, known = F.col("count") > 1, F.col("is_seen")
     rules = F.array(_violation("repeated_key", F.when(repeated, "")), _violation("known_key", F.when(known, "")))
@@ -50,9 +51,9 @@ def _violation(rule: str, column_name: Column) -> Column:
 
 
 def _key(dataset: Dataset) -> Column:
-    """Spell the keys of all datasets alike, so that one join checks them all."""
-    parts = F.array(F.lit(dataset.name), *[F.col(name).cast("string") for name in dataset.key])
-    return F.when(~has_null_key(dataset), F.to_json(parts))
+    """Spell the keys of all datasets alike, so that one join checks them all. Lengths keep the parts apart."""
+    parts = [part for name in dataset.key for part in (F.length(name), F.col(name))]
+    return F.when(~has_null_key(dataset), F.concat_ws(":", F.lit(dataset.name), *parts))
 
 
 def _checked_objects(pages: DataFrame, dataset: Dataset) -> DataFrame:
@@ -86,23 +87,18 @@ def typing_audit(files: DataFrame, lines: DataFrame, datasets: Iterable[Dataset]
     )
     layouts = files.join(F.broadcast(declared), "dataset").select("file_id", "dataset", positioned.alias("columns"))
     records = split_records(salted_join(lines, layouts, ["file_id"], spread_by=["line_id"]))
-    values = records.select("dataset", "fields", F.inline("columns")).withColumn(
-        "text", F.get("fields", F.col("position"))
-    )
+    values = records.select("dataset", "fields", F.inline("columns")).withColumn("text", F.get("fields", "position"))
 
     text, kind = F.col("text"), F.col("type")
-    unreadable = (
-        F.when(kind == INT, parse_int(text).isNull())
-        .when(kind == DOUBLE, parse_double(text).isNull())
-        .when(kind == TIMESTAMP, parse_timestamp(text).isNull())
-    )
+    parsers = {INT: parse_int, DOUBLE: parse_double, TIMESTAMP: parse_timestamp}
+    readable = F.greatest(kind == STRING, *[it(F.when(kind == own, text)).isNotNull() for own, it in parsers.items()])
     value_class = (
         F.when(text.isNull(), "missing")
-        .when(~text.rlike(f"[^{WHITE_SPACE}]"), "blank")
+        .when(is_blank(text), "blank")
         .when(F.length(text) > F.col("max_length"), "too_long")
-        .when(unreadable, "unreadable")
+        .when(~F.col("readable"), "unreadable")
         .otherwise("valid")
     )
     counts = [F.count_if(F.col("class") == name).alias(name) for name in VALUE_CLASSES]
-    classified = values.select("dataset", "column_name", value_class.alias("class"))
+    classified = values.withColumn("readable", readable).select("dataset", "column_name", value_class.alias("class"))
     return classified.groupBy("dataset", "column_name").agg(F.count("*").alias("records"), *counts)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartmill.ingest.policies import ByKey, default_policy
-from cartmill.ingest.tables import LOADED, Delivery, LoadTables
+from cartmill.ingest.tables import LOADED, Delivery, LoadTables, accepted_records
 from cartmill.operators.cleansing import stamp_lineage
-from cartmill.runtime import cached, concurrently, local_frame
+from cartmill.operators.joins import narrow_to_batch
+from cartmill.runtime import cached, concurrently, local_frame, once
 from cartmill.sources.landing import scan_csv
 from cartmill.sources.records import bind_csv
 
@@ -93,8 +94,10 @@ def _load(tables: LoadTables, files: Sequence[Row], lines: DataFrame, policy: By
         if policy.skips_loaded_names:
             _skip_loaded_files(deliveries, {row.event_id for row in taken})
 
-        accepted = F.col("file_no").isin([no for no, it in enumerate(deliveries) if it.status == LOADED])
-        tables.promote(policy.route(records.where(accepted), tables), deliveries)
+        accepted = records.where(F.col("file_no").isin([no for no, it in enumerate(deliveries) if it.status == LOADED]))
+        hashes = tables.rows().select(once(policy.stored_fingerprint()).alias("md5_hash"))
+        stored = narrow_to_batch(hashes, accepted, ["md5_hash"], accepted_records(deliveries))
+        tables.promote(policy.route(accepted, stored, tables), deliveries)
 
 
 def _loaded_names(tables: LoadTables, names: set[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cartmill.datasets import INT, SESSIONS, STRING, Dataset
 from cartmill.functions.hashing import key_hash
 from cartmill.functions.parsing import parse_int
-from cartmill.functions.text import microseconds_text, strip
+from cartmill.functions.text import is_blank, microseconds_text
 from cartmill.ingest.tables import ARCHIVE, DROPPED, FINAL, LoadTables
 from cartmill.operators.cleansing import clean_keys, conform
 from cartmill.operators.constraints import is_too_long
@@ -31,7 +32,7 @@ class ByKey:
     def prepare(self, records: DataFrame) -> DataFrame:
         """Type records of text, and add their ``md5_hash`` and the ``defect``, if any, that fails their file."""
         typed = conform(records.withColumn("defect", self.defect()), self.dataset)
-        return typed.withColumn("md5_hash", self.fingerprint())
+        return typed.withColumn("md5_hash", self.fingerprint)
 
     def defect(self) -> Column:
         return (
@@ -40,13 +41,16 @@ class ByKey:
             .when(is_too_long(self.dataset), "too_long")
         )
 
+    @cached_property
     def fingerprint(self) -> Column:
         return key_hash(self.dataset.key_fields)
 
-    def route(self, records: DataFrame, tables: LoadTables) -> DataFrame:
-        """Add each record's ``destination``."""
-        # Rows that came by another route carry another kind of hash or none, so their keys are hashed afresh.
-        stored = tables.rows().select(self.fingerprint().alias("md5_hash"))
+    def stored_fingerprint(self) -> Column:
+        """Stored rows may have come by another route, with another kind of hash or none, so they are hashed afresh."""
+        return self.fingerprint
+
+    def route(self, records: DataFrame, stored: DataFrame, tables: LoadTables) -> DataFrame:
+        """Add each record's ``destination``, given the ``md5_hash`` of the ``stored`` rows."""
         flagged = flag_new(records, stored, ["md5_hash"], POSITION)
         return flagged.withColumn("destination", F.when(F.col("is_new"), FINAL).otherwise(ARCHIVE))
 
@@ -65,15 +69,19 @@ class StrictByArrival(ByKey):
     def defect(self) -> Column:
         defect = F.when(~F.col("well_quoted"), "bad_quoting").when(is_too_long(self.dataset), "too_long")
         for text in map(F.col, self.dataset.columns_of(INT)):
-            defect = defect.when(parse_int(text).isNull() & (strip(text) != ""), "unreadable_integer")
+            defect = defect.when(parse_int(text).isNull() & ~is_blank(text), "unreadable_integer")
         return defect
 
+    @cached_property
     def fingerprint(self) -> Column:
         return key_hash(self.dataset.key_fields, salt=microseconds_text(F.col("dv_load_timestamp")))
 
-    def route(self, records: DataFrame, tables: LoadTables) -> DataFrame:
+    def stored_fingerprint(self) -> Column:
+        return F.col("md5_hash")
+
+    def route(self, records: DataFrame, stored: DataFrame, tables: LoadTables) -> DataFrame:
         archive_key = self.dataset.key[:1]
-        flagged = flag_new(records, tables.rows(), ["md5_hash"], POSITION)
+        flagged = flag_new(records, stored, ["md5_hash"], POSITION)
         repeats = flagged.where(~F.col("is_new")).select(*archive_key, *POSITION)
         kept = insert_ignore(repeats, tables.archived(), archive_key, POSITION)
         destination = F.when(F.col("is_new"), FINAL).when(F.col("is_kept"), ARCHIVE).otherwise(DROPPED)
@@ -88,8 +96,11 @@ class WithinFile(ByKey):
 
     skips_loaded_names = False
 
-    def route(self, records: DataFrame, tables: LoadTables) -> DataFrame:
-        stored = tables.rows().select(F.coalesce("md5_hash", self.fingerprint()).alias("md5_hash"))
+    def stored_fingerprint(self) -> Column:
+        """Only adopted rows lack their hash, which is too costly to compute again for all the others."""
+        return F.coalesce("md5_hash", self.fingerprint)
+
+    def route(self, records: DataFrame, stored: DataFrame, tables: LoadTables) -> DataFrame:
         new = insert_ignore(records.select("md5_hash", *POSITION), stored, ["md5_hash"], POSITION)
         flagged = flag_matches(dedup_batch(records, ["file_no", "md5_hash"], POSITION), new, POSITION, "is_new")
         destination = F.when(F.col("is_new"), FINAL).when(F.col("is_first"), DROPPED).otherwise(ARCHIVE)

@@ -46,6 +46,10 @@ class Delivery:
     archived: int = 0
 
 
+def accepted_records(deliveries: Sequence[Delivery]) -> int:
+    return sum(delivery.records for delivery in deliveries if delivery.status == LOADED)
+
+
 _LOG_SCHEMA = (
     "delivered_at timestamp_ntz, file_id bigint, event_id string, status string, reason string, "
     "records bigint, staged bigint, inserted bigint, archived bigint"
@@ -87,6 +91,10 @@ class LoadTables:
     def archived(self) -> DataFrame:
         return self.archive.read().where(F.col("load_no") <= self.last_load()).drop("load_no")
 
+    def dropped(self) -> DataFrame:
+        """The rows that the latest staged load neither inserted nor archived."""
+        return self.stage.read().where(F.col("destination") == DROPPED).drop("destination")
+
     def inserted_and_archived(self) -> DataFrame:
         """Everything that loads have kept, with its ``destination``."""
         inserted = self.inserted().select(F.lit(FINAL).alias("destination"), "*")
@@ -102,6 +110,8 @@ class LoadTables:
         load_no = self.last_load() + 1
         no_lineage = {name: F.lit(None).cast(kind) for name, kind in LINEAGE.items()}
         self.final.write_partition(rows.withColumns(no_lineage), load_no)
+        for delivery in deliveries:
+            delivery.inserted = accepted_records([delivery])
         self._commit(deliveries, load_no)
 
     def promote(self, routed: DataFrame, deliveries: Sequence[Delivery]) -> None:

@@ -10,7 +10,17 @@ from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.datasets import CATEGORICALS, CLASSES, LABEL, MODEL_NUMERICS, NO_PURCHASE, PURCHASE, SESSIONS
+from cartmill.datasets import (
+    CATEGORICALS,
+    CLASSES,
+    COLLINEAR,
+    LABEL,
+    MODEL_NUMERICS,
+    NO_PURCHASE,
+    PURCHASE,
+    ROLES,
+    SESSIONS,
+)
 from cartmill.operators.cleansing import cast_categoricals
 from cartmill.operators.joins import salted_join
 from cartmill.operators.numbering import number_copies, number_rows
@@ -24,6 +34,15 @@ MAX_INLINE_CATEGORIES = 1000
 MAX_MODEL_CATEGORIES = 100_000
 
 
+def select_by_role(visits: DataFrame, *roles: str) -> DataFrame:
+    """The id and the columns that have one of ``roles``. Lineage has no role, so it can never become a feature."""
+    return visits.select(ID, *[name for role in roles for name in ROLES[role]])
+
+
+def drop_collinear(visits: DataFrame) -> DataFrame:
+    return visits.drop(*COLLINEAR)
+
+
 def labelled(visits: DataFrame) -> DataFrame:
     return visits.where(F.col(LABEL).isin(*CLASSES))
 
@@ -35,8 +54,8 @@ def encode_label(visits: DataFrame) -> DataFrame:
 
 def model_input(visits: DataFrame) -> DataFrame:
     """The id, the features and the label, without collinear and lineage columns and with codes as text."""
-    numerics = [F.col(name).cast("double") for name in MODEL_NUMERICS]
-    return encode_label(cast_categoricals(visits, CATEGORICALS)).select(ID, *numerics, *CATEGORICALS, "label")
+    kept = cast_categoricals(drop_collinear(select_by_role(visits, *ROLES)), CATEGORICALS)
+    return encode_label(kept).withColumns({name: F.col(name).cast("double") for name in MODEL_NUMERICS}).drop(LABEL)
 
 
 def identify_visits(visits: DataFrame) -> DataFrame:

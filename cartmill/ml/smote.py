@@ -50,7 +50,8 @@ def smote(minority: Minority, k: int = NEIGHBOURS, seed: int = SEED) -> DataFram
     pairs = number_rows(nearest_neighbours(points, k), ["id", "neighbour_rank"], "pair_no")
     with_target = salted_join(pairs, points.toDF("neighbour_id", "target"), ["neighbour_id"], spread_by=["id"])
 
-    draws = spark.range(1, 1 + (minority.shortfall if pair_count else 0), numPartitions=shuffle_partitions(spark)).select(
+    wanted = minority.shortfall if pair_count else 0
+    draws = spark.range(1, wanted + 1, numPartitions=shuffle_partitions(spark)).select(
         F.col("id").alias("synthetic_no"),
         (F.pmod(F.xxhash64(F.lit(seed), F.lit("pair"), "id"), max(pair_count, 1)) + 1).alias("pair_no"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("gap"), "id"), 11) / 2.0**53).alias("gap"),

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from cartmill.datasets import LABEL
 from cartmill.ml import evaluation
 from cartmill.ml.classifiers import CANDIDATES, CHOSEN, fit_random_forest
-from cartmill.ml.features import ID, Encoder, encode_label
+from cartmill.ml.features import ID, Encoder
 from cartmill.ml.scoring import score_sessions
 from cartmill.ml.smote import Minority, smote
-from cartmill.ml.split import TEST, TRAIN, Experiment, TrainingSet, split_visits
+from cartmill.ml.split import TEST, TRAIN, Experiment, TrainingSet, lay_out, split_visits
 from cartmill.ml.store import load_model, save_model
 from cartmill.runtime import concurrently, local_frame, schema_of
 from cartmill.sources.lake import Lake
@@ -105,5 +105,5 @@ def balanced_training_set(train: DataFrame, encoder: Encoder) -> TrainingSet:
     minority = Minority.of(train, encoder)
     real = encoder.transform(train).select(ID, F.lit(False).alias("is_synthetic"), LABEL, "features")
     synthetic = smote(minority).select("synthetic_no", F.lit(True), F.lit(minority.label), array_to_vector("features"))
-    rows = encode_label(real.union(synthetic)).drop(LABEL)
-    return TrainingSet.lay_out(rows, 2 * (minority.size + minority.shortfall), len(encoder.feature_names))
+    size = 2 * (minority.size + minority.shortfall)
+    return TrainingSet.of(lay_out(real.union(synthetic), size, ID, "is_synthetic"), encoder)

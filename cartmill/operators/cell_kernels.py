@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Queries per matrix product, chosen so that their distances stay in the processor's cache.
-_CHUNK = 128
+# Queries that are compared at once. It bounds a task's temporary arrays at a few megabytes.
+_CHUNK = 256
 
 
 def split_cell(points: pa.Table, sample: pa.Table, *, fanout: int, cell_size: int, least: int) -> pa.Table:
@@ -15,6 +15,8 @@ def split_cell(points: pa.Table, sample: pa.Table, *, fanout: int, cell_size: in
 
     The tree depends on the cell's ``sample`` alone, so all tasks that share a cell grow the same one.
     """
+    if not sample.num_rows:
+        return _with_columns(points, cell=pc.binary_join_element_wise(points["cell"], "0", "/"))
     sample = sample.sort_by("id")
     # The ids are one more axis, which is cut only where no real axis can be.
     known, placed = (np.column_stack([_matrix(it, "vector"), it["id"].to_numpy()]) for it in (sample, points))
@@ -22,7 +24,7 @@ def split_cell(points: pa.Table, sample: pa.Table, *, fanout: int, cell_size: in
     leaves = [(np.arange(len(known)), np.arange(len(placed)))]
     while len(leaves) < fanout and len(leaves[-1][0]) > leaf_size:
         in_sample, in_points = leaves.pop()
-        axis, cut = _widest_cut(known[in_sample], least)
+        axis, cut = _best_cut(known[in_sample], least)
         sample_below, points_below = known[in_sample, axis] <= cut, placed[in_points, axis] <= cut
         leaves.append((in_sample[sample_below], in_points[points_below]))
         leaves.append((in_sample[~sample_below], in_points[~points_below]))
@@ -31,22 +33,31 @@ def split_cell(points: pa.Table, sample: pa.Table, *, fanout: int, cell_size: in
     leaf_numbers = np.empty(len(placed), np.int32)
     for number, (_, in_points) in enumerate(leaves):
         leaf_numbers[in_points] = number
-    return _with_cell(points, pc.binary_join_element_wise(points["cell"], pa.array(leaf_numbers).cast(pa.string()), "/"))
+    paths = pc.binary_join_element_wise(points["cell"], pa.array(leaf_numbers).cast(pa.string()), "/")
+    return _with_columns(points, cell=paths)
 
 
-def reach_cells(queries: pa.Table, boxes: pa.Table, *, slack: float) -> pa.Table:
-    """Repeat each query for every cell whose bounding box comes nearer to it than ``radius / slack``."""
-    vectors, limits = _matrix(queries, "vector"), (queries["radius"].to_numpy() / slack) ** 2
-    reaching = []
-    for low, high in zip(_matrix(boxes, "low"), _matrix(boxes, "high"), strict=True):
-        gaps = vectors - np.clip(vectors, low, high)
-        reaching.append(np.flatnonzero(np.einsum("ij,ij->i", gaps, gaps) < limits))
-    box_numbers = np.repeat(np.arange(len(reaching)), [len(rows) for rows in reaching])
-    query_numbers = np.concatenate(reaching)
-    by_query = np.argsort(query_numbers, kind="stable")
-    offsets = np.searchsorted(query_numbers[by_query], np.arange(len(vectors) + 1)).astype(np.int32)
-    cells = pa.ListArray.from_arrays(offsets, boxes["child"].combine_chunks().take(box_numbers[by_query]))
-    return _with_cell(queries, cells)
+def radii_in_cell(points: pa.Table, *, k: int) -> pa.Table:
+    """Give each point its cell as ``home``, and as ``radius`` the distance to its k-th nearest neighbour there."""
+    distances = nearest_in_cell(points, points, k=k)["distance"].to_numpy().reshape(points.num_rows, k)
+    return _with_columns(points, home=points["cell"], radius=distances.max(axis=1))
+
+
+def reach_cells(queries: pa.Table, boxes: pa.Table) -> pa.Table:
+    """List, as each query's ``cells``, those that hold its ``home`` or whose box is nearer than its ``radius``."""
+    vectors, limits = _matrix(queries, "vector"), queries["radius"].to_numpy() ** 2
+    reached = np.empty((len(vectors), boxes.num_rows), bool)
+    corners = list(zip(_matrix(boxes, "low"), _matrix(boxes, "high"), strict=True))
+    for chunk in _chunks(len(vectors)):
+        for number, (low, high) in enumerate(corners):
+            gaps = vectors[chunk] - np.minimum(np.maximum(vectors[chunk], low), high)
+            reached[chunk, number] = np.einsum("ij,ij->i", gaps, gaps) < limits[chunk]
+    homes = pc.binary_join_element_wise(queries["home"], "", "/")
+    for number, child in enumerate(boxes["child"].to_pylist()):
+        reached[:, number] |= pc.starts_with(homes, f"{child}/").to_numpy()
+    offsets = np.concatenate([[0], reached.sum(axis=1).cumsum()]).astype(np.int32)
+    cells = pa.ListArray.from_arrays(offsets, boxes["child"].combine_chunks().take(np.nonzero(reached)[1]))
+    return _with_columns(queries, home=queries["home"], radius=queries["radius"], cells=cells)
 
 
 def nearest_in_cell(queries: pa.Table, points: pa.Table, *, k: int) -> pa.Table:
@@ -54,17 +65,18 @@ def nearest_in_cell(queries: pa.Table, points: pa.Table, *, k: int) -> pa.Table:
     points = points.sort_by("id")
     query_ids, point_ids = queries["id"].to_numpy(), points["id"].to_numpy()
     vectors, candidates = _matrix(queries, "vector"), _matrix(points, "vector")
-    # Centring keeps the matrix product accurate for cells that lie far from the origin.
-    centre = candidates.mean(axis=0)
-    centred = candidates - centre
-    half_norms = np.einsum("ij,ij->i", centred, centred) / 2
     own_place = np.searchsorted(point_ids, query_ids).clip(max=len(point_ids) - 1)
 
+    # The nearest candidate x has the largest q.x - x.x/2, which one matrix product gives. Axes on which all
+    # candidates agree change nothing, and centring keeps the product accurate far from the origin.
+    varies, centre = np.ptp(candidates, axis=0) > 0, candidates.mean(axis=0)
+    centred = (candidates - centre)[:, varies]
+    left = np.column_stack([(vectors - centre)[:, varies], np.ones(len(vectors))])
+    right = np.vstack([centred.T, -np.einsum("ij,ij->i", centred, centred) / 2])
+
     nearest = np.empty((len(vectors), k), np.int64)
-    for start in range(0, len(vectors), _CHUNK):
-        chunk = slice(start, start + _CHUNK)
-        closeness = (vectors[chunk] - centre) @ centred.T
-        closeness -= half_norms
+    for chunk in _chunks(len(vectors)):
+        closeness = left[chunk] @ right
         rows = np.arange(len(closeness))
         is_candidate = point_ids[own_place[chunk]] == query_ids[chunk]
         closeness[rows[is_candidate], own_place[chunk][is_candidate]] = -np.inf
@@ -75,25 +87,40 @@ def nearest_in_cell(queries: pa.Table, points: pa.Table, *, k: int) -> pa.Table:
 
     asking, ranks = np.nonzero(nearest >= 0)
     found = nearest[asking, ranks]
-    distances = np.linalg.norm(vectors[asking] - candidates[found], axis=1)
+    gaps = vectors[asking] - candidates[found]
+    distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
     return pa.table({"id": query_ids[asking], "neighbour_id": point_ids[found], "distance": distances})
 
 
-def _widest_cut(rows: np.ndarray, least: int) -> tuple[int, float]:
-    """Cut at the mean of the axis that spreads most, among those that leave ``least`` rows on either side."""
+def _best_cut(rows: np.ndarray, least: int) -> tuple[int, float]:
+    """Cut at an axis's mean, with ``least`` rows or more on either side, where the sides lie furthest apart.
+
+    That favours the empty gap of an indicator over a dense numeric axis of the same spread.
+    """
     vectors = rows[:, :-1]
     means = vectors.mean(axis=0)
-    below = (vectors <= means).sum(axis=0)
-    spreads = np.where(np.minimum(below, len(rows) - below) >= least, np.abs(vectors - means).mean(axis=0), 0)
-    axis = int(spreads.argmax())
-    return (axis, means[axis]) if spreads[axis] > 0 else (-1, np.median(rows[:, -1]))
+    sizes_below = (vectors <= means).sum(axis=0)
+    axes = np.flatnonzero(np.minimum(sizes_below, len(rows) - sizes_below) >= least)
+    if not len(axes):
+        return -1, np.median(rows[:, -1])
+    values = vectors[:, axes]
+    below = values <= means[axes]
+    share_below = below.mean(axis=0)
+    up_to_far_side = np.where(below, np.inf, values).min(axis=0) - values
+    down_to_far_side = values - np.where(below, values, -np.inf).max(axis=0)
+    separation = np.where(below, up_to_far_side * (1 - share_below), down_to_far_side * share_below).sum(axis=0)
+    axis = int(axes[separation.argmax()])
+    return axis, means[axis]
+
+
+def _chunks(size: int) -> list[slice]:
+    return [slice(start, start + _CHUNK) for start in range(0, size, _CHUNK)]
 
 
 def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return table[column].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
-def _with_cell(table: pa.Table, cells: pa.Array) -> pa.Table:
-    kept = {name: table[name] for name in table.column_names if name != "shard"}
+def _with_columns(points: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
     # Spark checks the result's types strictly, down to whether list elements may be null.
-    return pa.table({**kept, "vector": table["vector"].cast(pa.list_(pa.float64())), "cell": cells})
+    return pa.table({"id": points["id"], "vector": points["vector"].cast(pa.list_(pa.float64())), **columns})

@@ -26,6 +26,21 @@ def is_too_long(dataset: Dataset) -> Column:
     return F.coalesce(*too_long_columns(dataset)).isNotNull()
 
 
+def check_constraints(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row that counts a table's ``rows``, and those with a ``null_key``, ``too_long`` text or a ``repeated_key``.
+
+    The first row of a key is no repeat, and neither is a row whose key holds a null.
+    """
+    per_key = rows.groupBy(*dataset.key).agg(F.count("*").alias("n"), F.count_if(is_too_long(dataset)).alias("long"))
+    counted = {
+        "rows": F.col("n"),
+        "null_key": F.when(has_null_key(dataset), F.col("n")),
+        "too_long": F.col("long"),
+        "repeated_key": F.when(~has_null_key(dataset), F.col("n") - 1),
+    }
+    return per_key.agg(*[F.coalesce(F.sum(number), F.lit(0)).alias(name) for name, number in counted.items()])
+
+
 def key_conflicts(df: DataFrame, key: str | None) -> DataFrame:
     """One row: ``row_count``, and ``key_conflicts``, the rows beyond one per key. A table without a key has none."""
     surplus = F.count("*") - F.count_distinct(key) if key else F.lit(0).cast("bigint")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the least row of each key, by the ``order`` columns ascending with nulls last."""
-    rank = F.struct(*[part for name in order for part in (F.col(name).isNull(), F.col(name))])
-    values = F.struct(*[name for name in df.columns if name not in key])
-    return df.groupBy(*key).agg(F.min_by(values, rank).alias("_first")).select(*key, "_first.*").select(df.columns)
+    ranking = [part for name in order if name not in key for part in (F.isnull(name), name)]
+    others = [name for name in df.columns if name not in (*key, *order)]
+    least = df.groupBy(*key).agg(F.min(F.struct(*ranking, *others)).alias("_least"))
+    return least.select([name if name in key else f"_least.{name}" for name in df.columns])
 
 
 def insert_ignore(batch: DataFrame, table: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold most of one side."""
+"""Joins for lopsided inputs: a few keys that hold most of one side, or a small batch against a huge table."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from cartmill.runtime import shuffle_partitions
 HOT_SHARE = 0.01
 PROBED_SHARE = 0.02
 
+# At 8 bytes per hashed key this bounds a broadcast at 16 MB of keys.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str], keep_unmatched: bool = False
@@ -29,3 +32,14 @@ def salted_join(
     spread = left.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*on, "_salt"], "left" if keep_unmatched else "inner").drop("_salt")
+
+
+def narrow_to_batch(table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows: int) -> DataFrame:
+    """Drop rows of ``table`` that cannot match ``batch``, while scanning, so that a later join need not shuffle them.
+
+    This only saves work: every row that matches is kept. A batch too large to broadcast leaves the table as it is.
+    """
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return table
+    wanted = batch.select(F.xxhash64(*on).alias("_wanted"))
+    return table.join(F.broadcast(wanted), F.xxhash64(*on) == F.col("_wanted"), "left_semi")

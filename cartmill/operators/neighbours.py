@@ -4,8 +4,8 @@
 2. Every point looks for neighbours in its own cell. The furthest of them bounds where better ones can be.
 3. It then descends the hierarchy to just those cells whose bounding box lies within that radius, and looks there.
 
-Nothing caps the cells that a point visits, so the result is exact, or within ``slack`` for every single point. Cells
-and boxes stay in DataFrames, and no task gets more than a bounded number of rows, however crowded a cell is.
+Nothing caps the cells that a point visits, so the result is exact. Cells and boxes stay in DataFrames, and no task
+holds more than a bounded number of rows at a time, however many points come to one cell.
 """
 
 from __future__ import annotations
@@ -17,42 +17,41 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartmill.operators import cell_kernels
 from cartmill.operators.joins import salted_join
-from cartmill.runtime import cut_lineage, shuffle_partitions
+from cartmill.runtime import cut_lineage, local_frame, shuffle_partitions
 
 # The kernels travel with the tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(cell_kernels)
 
 MIN_CELL_SIZE, MAX_CELL_SIZE = 256, 4096
 FANOUT = 256
-SAMPLE_PER_CHILD = 32
-ROWS_PER_SHARD = 16_384
+SAMPLE_PER_CHILD = 64
+ROWS_PER_SHARD = 32_768
 
 _ROOT = "0"
+_POINTS = "id bigint, vector array<double>"
+_QUERIES = f"{_POINTS}, home string, radius double"
 _PAIRS = "id bigint, neighbour_id bigint, distance double"
 
 
-def nearest_neighbours(
-    points: DataFrame, k: int, slack: float = 1.0, cell_size: int | None = None, fanout: int = FANOUT
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, cell_size: int | None = None, fanout: int = FANOUT) -> DataFrame:
     """Return ``id``, ``neighbour_rank`` (1 to ``k``), ``neighbour_id`` and ``distance`` for ``(id, vector)`` points.
 
-    Each distance is at most ``slack`` times that of the true neighbour of its rank. Equal points are neighbours at
-    distance 0. ``points`` is read several times, so it should be cheap to evaluate.
+    Equal points are neighbours at distance 0. ``points`` is read several times, so it should be cheap to evaluate.
     """
     # Beyond k + 1 copies of a point, further ones change nobody's distances, and no cut could separate them.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
     searched = cut_lineage(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     size, most_copies = searched.agg(F.count("*"), F.max("copy_no")).first()
 
     tasks = points.sparkSession.sparkContext.defaultParallelism
     cell_size = cell_size or min(max(size // tasks, MIN_CELL_SIZE), MAX_CELL_SIZE)
     placed, depth = _place_in_cells(searched.select("id", "vector"), size, max(cell_size, 2 * (k + 1)), fanout, k)
-    pairs = _search(placed, depth, k, slack)
+    pairs = _search(placed, depth, k)
     if most_copies == k + 1:
         pairs = pairs.unionByName(_pairs_of_surplus_copies(points, searched, k))
 
@@ -64,31 +63,36 @@ def nearest_neighbours(
 def _place_in_cells(points: DataFrame, size: int, cell_size: int, fanout: int, k: int) -> tuple[DataFrame, int]:
     """Add ``cell``, a path such as ``0/17/3``, and return the number of levels below the root."""
     placed, largest, depth = points.withColumn("cell", F.lit(_ROOT)), size, 0
+    sizes = local_frame(points.sparkSession, [(_ROOT, size)], "cell string, size bigint")
     split = partial(cell_kernels.split_cell, fanout=fanout, cell_size=cell_size, least=k + 1)
+    # The sample only chooses where to cut. Its size is bounded by the number of children, not by that of the points.
+    per_child = max(SAMPLE_PER_CHILD, 8 * (k + 1))
+    stride = F.ceil(F.greatest(F.col("size") / fanout, F.lit(cell_size)) / per_child)
     while largest > 2 * cell_size:
-        stride = F.ceil(F.col("size") / (fanout * max(SAMPLE_PER_CHILD, 4 * (k + 1))))
-        sized = placed.join(_cell_sizes(placed), "cell")
-        sample = sized.where(F.pmod(F.xxhash64("id", "cell"), stride) == 0)
-        placed = cut_lineage(_per_cell(placed, sample, split, "id bigint, vector array<double>, cell string"))
-        largest, depth = _cell_sizes(placed).agg(F.max("size")).first()[0], depth + 1
+        sample = placed.join(sizes, "cell").where(F.pmod(F.xxhash64("id", "cell"), stride) == 0)
+        placed = cut_lineage(_per_cell(placed, sizes, sample, split, f"{_POINTS}, cell string"))
+        sizes = _cell_sizes(placed)
+        largest, depth = sizes.agg(F.max("size")).first()[0], depth + 1
     return placed, depth
 
 
-def _search(placed: DataFrame, depth: int, k: int, slack: float) -> DataFrame:
+def _search(placed: DataFrame, depth: int, k: int) -> DataFrame:
     """Candidate pairs that include each point's ``k`` nearest neighbours."""
-    nearest = partial(cell_kernels.nearest_in_cell, k=k)
-    at_home = _spread(placed, "cell").applyInArrow(lambda cell: nearest(cell, cell), _PAIRS)
-    if not depth:
-        return at_home
-
-    at_home, boxes = cut_lineage(at_home), cut_lineage(_bounding_boxes(placed, depth))
-    radii = at_home.groupBy("id").agg(F.max("distance").alias("radius")).where(F.col("radius") > 0)
-    queries = placed.join(radii, "id").withColumnRenamed("cell", "home").withColumn("cell", F.lit(_ROOT))
-    reach = partial(cell_kernels.reach_cells, slack=slack)
+    queries = _cells_to_visit(placed, depth, k) if depth else placed
+    return _per_cell(queries, _cell_sizes(queries), placed, partial(cell_kernels.nearest_in_cell, k=k), _PAIRS)
+
+
+def _cells_to_visit(placed: DataFrame, depth: int, k: int) -> DataFrame:
+    """Repeat each point for its own ``cell``, and for every other that may hold a nearer neighbour."""
+    boxes = cut_lineage(_bounding_boxes(placed, depth))
+    with_radii = _spread(placed, "cell").applyInArrow(lambda cell: cell_kernels.radii_in_cell(cell, k=k), _QUERIES)
+    queries = with_radii.withColumn("cell", F.lit(_ROOT))
+    sizes = _cell_sizes(placed.withColumn("cell", F.lit(_ROOT)))
     for _ in range(depth):
-        schema = "id bigint, vector array<double>, home string, radius double, cell array<string>"
-        queries = cut_lineage(_per_cell(queries, boxes, reach, schema)).withColumn("cell", F.explode("cell"))
-    return at_home.union(_per_cell(queries.where(F.col("cell") != F.col("home")), placed, nearest, _PAIRS))
+        reached = _per_cell(queries, sizes, boxes, cell_kernels.reach_cells, f"{_QUERIES}, cells array<string>")
+        queries = cut_lineage(reached).withColumn("cell", F.explode("cells")).drop("cells")
+        sizes = _cell_sizes(queries)
+    return queries.select(placed.columns)
 
 
 def _bounding_boxes(placed: DataFrame, depth: int) -> DataFrame:
@@ -107,17 +111,18 @@ def _bounding_boxes(placed: DataFrame, depth: int) -> DataFrame:
 def _pairs_of_surplus_copies(points: DataFrame, searched: DataFrame, k: int) -> DataFrame:
     surplus = points.join(searched, "id", "left_anti")
     first_copies = searched.where(F.col("copy_no") <= k).select("vector", F.col("id").alias("neighbour_id"))
-    return salted_join(surplus, first_copies, ["vector"], ["id"]).select("id", "neighbour_id", F.lit(0.0).alias("distance"))
+    pairs = salted_join(surplus, first_copies, ["vector"], spread_by=["id"])
+    return pairs.select("id", "neighbour_id", F.lit(0.0).alias("distance"))
 
 
 def _per_cell(
-    rows: DataFrame, context: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    rows: DataFrame, sizes: DataFrame, context: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Run ``kernel`` on each cell's ``rows`` together with that cell's ``context``, which must be of bounded size.
 
-    A cell with many rows is cut into shards, and each shard gets its own copy of the context.
+    A cell that has many rows by ``sizes`` is cut into shards, and each shard gets its own copy of the context.
     """
-    shards = _cell_sizes(rows).select("cell", F.ceil(F.col("size") / ROWS_PER_SHARD).alias("shards"))
+    shards = sizes.select("cell", F.ceil(F.col("size") / ROWS_PER_SHARD).alias("shards"))
     sharded = rows.join(shards, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
     copied = context.join(shards, "cell").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     # Both sides may stem from one frame, and a cogroup can only tell their columns apart if they are aliased anew.
@@ -129,6 +134,6 @@ def _cell_sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("cell").agg(F.count("*").alias("size"))
 
 
-def _spread(rows: DataFrame, *key: str):
+def _spread(rows: DataFrame, *key: str) -> GroupedData:
     """Group over a fixed number of partitions. The work per byte is high, so small ones must not be coalesced."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)

@@ -20,6 +20,8 @@ from cartmill.runtime import local_frame
 CELLS_PER_OCTAVE = 32
 CELLS_PER_ZOOM = 4096
 
+type Series = str | int
+
 
 class _Cell(NamedTuple):
     """A run of a series' sorted values: its least and greatest value, and the rank of the least."""
@@ -36,10 +38,10 @@ class Ranked(NamedTuple):
     values: dict[int, float]
 
 
-def values_at_ranks(values: DataFrame, ranks: Callable[[int], Iterable[int]]) -> dict[str, Ranked]:
+def values_at_ranks(values: DataFrame, ranks: Callable[[int], Iterable[int]]) -> dict[Series, Ranked]:
     """For each series, find the values whose zero-based ranks are ``ranks(size of the series)``.
 
-    ``values`` has two columns: the name of a series and a finite number. Nulls are ignored.
+    ``values`` has two columns: the name or number of a series and a finite number. Nulls are ignored.
     """
     values = values.toDF("series", "value").dropna()
     value = F.col("value")
@@ -59,11 +61,12 @@ def values_at_ranks(values: DataFrame, ranks: Callable[[int], Iterable[int]]) ->
             if (series, cell) in finer:
                 holders[series, rank] = _cell_holding(rank, finer[series, cell], cell.first_rank)
     return {
-        series: Ranked(size, {rank: holders[series, rank].low for rank in ranks(size)}) for series, size in sizes.items()
+        series: Ranked(size, {rank: holders[series, rank].low for rank in ranks(size)})
+        for series, size in sizes.items()
     }
 
 
-def exact_quantiles(values: DataFrame, shares: Sequence[float]) -> dict[str, tuple[int, list[float]]]:
+def exact_quantiles(values: DataFrame, shares: Sequence[float]) -> dict[Series, tuple[int, list[float]]]:
     """For each series, its size n and its quantiles, interpolated linearly at the position ``share * (n - 1)``."""
 
     def positions(size: int) -> list[float]:
@@ -90,20 +93,24 @@ def _count_cells(values: DataFrame, group: Column, cell: Column) -> dict[object,
 
 
 def _cell_holding(rank: int, counts: Sequence[tuple], first_rank: int) -> _Cell:
+    """The cell that holds a rank. At either end of a cell the value is already known, and is its own cell."""
     for low, high, count in counts:
+        if rank in (first_rank, first_rank + count - 1):
+            known = low if rank == first_rank else high
+            return _Cell(known, known, rank)
         if rank < first_rank + count:
             return _Cell(low, high, first_rank)
         first_rank += count
     raise ValueError(f"Rank {rank} lies beyond the last value.")
 
 
-def _zoom(values: DataFrame, cells: Sequence[tuple[str, _Cell]]) -> dict[tuple[str, _Cell], list[tuple]]:
+def _zoom(values: DataFrame, cells: Sequence[tuple[Series, _Cell]]) -> dict[tuple[Series, _Cell], list[tuple]]:
     """Count the values of each of ``cells`` in equally wide parts of it."""
-    kind = dict(values.dtypes)["value"]
+    (_, series_kind), (_, kind) = values.dtypes
     bounds = local_frame(
         values.sparkSession,
         [(no, series, cell.low, cell.high) for no, (series, cell) in enumerate(cells)],
-        f"no int, series string, low {kind}, high {kind}",
+        f"no int, series {series_kind}, low {kind}, high {kind}",
     )
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     inside = values.join(F.broadcast(bounds), "series").where(value.between(low, high))

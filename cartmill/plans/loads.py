@@ -25,6 +25,7 @@ from cartmill.ingest.api import api_time_forms, ingest_append, ingest_by_content
 from cartmill.ingest.files import ingest_files
 from cartmill.ingest.policies import ByKey, StrictByArrival
 from cartmill.ingest.tables import LoadTables
+from cartmill.operators.constraints import check_constraints
 from cartmill.runtime import concurrently
 from cartmill.sources.folder import TableFolder
 from cartmill.sources.lake import Lake
@@ -128,6 +129,11 @@ def api_dedup_load_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.inserted_and_archived().drop("event_id")
 
 
+def api_ignored_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new version of a known order that a load by content hash ignores, since it never updates a row."""
+    return Trial(spark, data_dir).load_api_by_content(ORDERS).dropped().drop("event_id")
+
+
 def api_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched object that breaks a key or length rule. Nothing is loaded."""
     folder = TableFolder(spark, data_dir)
@@ -186,7 +192,22 @@ def csv_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Trial(spark, data_dir).load_csv(SESSIONS).inserted_and_archived()
 
 
+def csv_archived_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines that CSV files send to the archive because their key was already taken."""
+    return Trial(spark, data_dir).load_csv(ORDER_ITEMS).archived()
+
+
 def csv_typing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and column, the CSV values that are missing, blank, too long, unreadable or valid."""
     folder = TableFolder(spark, data_dir)
     return audits.typing_audit(folder.read("csv_files"), folder.read("csv_lines"))
+
+
+def stored_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commerce dataset, the stored rows that a database with the declared keys and limits would refuse."""
+    stored = TableFolder(spark, data_dir).stored
+    checks = [
+        check_constraints(stored(dataset), dataset).select(F.lit(dataset.name).alias("dataset"), "*")
+        for dataset in COMMERCE_DATASETS
+    ]
+    return reduce(DataFrame.union, checks)

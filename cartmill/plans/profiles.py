@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmill.datasets import CLASSES, LABEL, MODEL_NUMERICS, NUMERICS, SESSIONS
+from cartmill.datasets import CLASSES, LABEL, MODEL_NUMERICS, NUMERICS, ROLES, SESSIONS
+from cartmill.ml.features import select_by_role
 from cartmill.profiling import columns, numeric, pairs
 from cartmill.profiling.numeric import NumericProfile
 from cartmill.profiling.visits import TEXT_COLUMNS, describe_visits, write_profile
@@ -13,7 +14,7 @@ from cartmill.sources.lake import Lake
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).stored(SESSIONS).select("session_id", *SESSIONS.columns)
+    return select_by_role(TableFolder(spark, data_dir).stored(SESSIONS), *ROLES)
 
 
 def _counting_sessions(profile: DataFrame) -> DataFrame:

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.runtime import local_frame
+from cartmill.runtime import local_frame, schema_of
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str], kind: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and column: ``column_name``, and ``value`` as ``kind``. One pass then covers all columns."""
-    typed = df.select(*keep, *[F.col(name).cast(kind) for name in columns])
-    return typed.unpivot(list(keep), list(columns), "column_name", "value")
+    """One row per non-null value: its ``column_no`` from 0 and the ``value`` as ``kind``. One pass covers them all."""
+    values = F.array(*[F.col(name).cast(kind) for name in columns])
+    return df.select(*keep, F.posexplode(values).alias("column_no", "value")).dropna(subset="value")
+
+
+def name_of(columns: Sequence[str], number: str = "column_no") -> Column:
+    """The name that goes with a column's number. Grouping by the number is about twice as fast."""
+    return F.lit(list(columns))[F.col(number)].alias("column_name")
 
 
 def preview(df: DataFrame, order: str, rows: int = 5) -> DataFrame:
@@ -23,11 +28,10 @@ def preview(df: DataFrame, order: str, rows: int = 5) -> DataFrame:
 def table_overview(df: DataFrame) -> DataFrame:
     """Each column's position, type, and numbers of values and nulls. Empty text and zero are values."""
     counts = df.agg(F.count("*").alias("row_count"), F.array(*map(F.count, df.columns)).alias("counts"))
-    at = F.col("at")
     return counts.select("row_count", F.posexplode("counts").alias("at", "non_null")).select(
-        F.lit(df.columns)[at].alias("column_name"),
-        (at + 1).alias("column_no"),
-        F.lit([kind for _, kind in df.dtypes])[at].alias("data_type"),
+        name_of(df.columns, "at"),
+        (F.col("at") + 1).alias("column_no"),
+        F.lit([kind for _, kind in df.dtypes])[F.col("at")].alias("data_type"),
         "row_count",
         "non_null",
         (F.col("row_count") - F.col("non_null")).alias("missing"),
@@ -36,7 +40,8 @@ def table_overview(df: DataFrame) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str], kind: str = "string") -> DataFrame:
     """How many ``rows`` have each non-null ``value`` of each column."""
-    return stack_columns(df, columns, kind).dropna().groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    counts = stack_columns(df, columns, kind).groupBy("column_no", "value").agg(F.count("*").alias("rows"))
+    return counts.select(name_of(columns), "value", "rows")
 
 
 def category_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,15 +58,11 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
 def describe_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's numbers of values and of distinct values, and its most frequent one; the least wins a tie."""
     counts = value_counts(df, columns)
-    return with_every_column(counts, columns).groupBy("column_name").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("non_null"),
+    # A count of 0 per column keeps the columns without values in the result.
+    no_values = local_frame(df.sparkSession, [(name, None, 0) for name in columns], schema_of(counts))
+    return counts.union(no_values).groupBy("column_name").agg(
+        F.sum("rows").alias("non_null"),
         F.nullif(F.count("value"), F.lit(0)).alias("distinct_values"),
-        F.min_by("value", F.when(F.col("rows") > 0, F.struct(-F.col("rows"), "value"))).alias("top_value"),
-        F.max("rows").alias("top_count"),
+        F.min_by("value", F.struct(-F.col("rows"), "value")).alias("top_value"),
+        F.nullif(F.max("rows"), F.lit(0)).alias("top_count"),
     )
-
-
-def with_every_column(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a row of nulls per column, so that grouping by ``column_name`` also lists those without values."""
-    names = local_frame(stacked.sparkSession, [(name,) for name in columns], "column_name string")
-    return stacked.unionByName(names, allowMissingColumns=True)

@@ -6,15 +6,14 @@ Nulls are ignored. Only a few statistics per column are collected or broadcast;
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.operators.order_statistics import exact_quantiles
-from cartmill.profiling.columns import stack_columns, with_every_column
+from cartmill.profiling.columns import name_of, stack_columns
 from cartmill.runtime import local_frame
 
 FENCE_WIDTH = 1.5
@@ -51,80 +50,77 @@ class Spread(NamedTuple):
         return math.ceil(min(wanted, MAX_BINS))
 
 
-def bin_number(value: Column, low: Column, high: Column, bins: Column) -> Column:
+def bin_number(column: str, low: float | None, high: float | None, bins: int) -> Column:
     """Which of ``bins`` equal bins from ``low`` to ``high`` holds a value. The last one includes ``high``."""
-    inside = F.least(F.floor((value - low) * bins / (high - low)), bins - 1)
-    return F.when(value.isNotNull(), F.when(high > low, inside).otherwise(0)).cast("int")
+    value = F.col(column)
+    inside = F.lit(0) if low == high else F.floor((value - float(low)) * bins / float(high - low))
+    return F.when(value.isNotNull(), F.least(inside, F.lit(bins - 1))).cast("int")
 
 
 class NumericProfile:
-    """The profiles that rest on exact quartiles, which are found once for all of them."""
+    """The profiles that rest on exact quartiles. Those are found once, when the profile is created."""
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
-        self.columns = columns
-        self.values = stack_columns(df, columns, "double")
-
-    @cached_property
-    def _spreads(self) -> DataFrame:
-        found = exact_quantiles(self.values, (0, 0.25, 0.5, 0.75, 1))
-        spreads = {name: Spread() for name in self.columns}
-        spreads |= {name: Spread(size, *quantiles) for name, (size, quantiles) in found.items()}
-        rows = [(name, *spread, *spread.fences, spread.bins) for name, spread in spreads.items()]
-        schema = (
-            "column_name string, non_null bigint, min_value double, q25 double, q50 double, q75 double, "
-            "max_value double, fence_low double, fence_high double, bins int"
+        found = exact_quantiles(stack_columns(df, columns, "double"), (0, 0.25, 0.5, 0.75, 1))
+        self._df = df
+        self._spreads = {name: Spread() for name in columns}
+        self._spreads |= {columns[no]: Spread(size, *quantiles) for no, (size, quantiles) in found.items()}
+        self._table = local_frame(
+            df.sparkSession,
+            [(no, name, *it, *it.fences, it.bins) for no, (name, it) in enumerate(self._spreads.items())],
+            "column_no int, column_name string, non_null bigint, min_value double, q25 double, q50 double, "
+            "q75 double, max_value double, fence_low double, fence_high double, bins int",
         )
-        return local_frame(self.values.sparkSession, rows, schema)
 
-    def _per_column(self, **aggregates: Column) -> DataFrame:
-        """Every column's spread, with ``aggregates`` over its values that may refer to the spread."""
-        spreads = F.broadcast(self._spreads)
-        values = with_every_column(self.values, self.columns).join(spreads, "column_name")
-        totals = values.groupBy("column_name").agg(*[column.alias(name) for name, column in aggregates.items()])
-        return totals.join(spreads, "column_name")
+    def _per_column(self, **aggregates: Callable[[Column, Spread], Column]) -> DataFrame:
+        """Every column's spread, with ``aggregates`` over its values, all from one pass."""
+        results = [
+            F.struct(*[aggregate(F.col(column), spread).alias(name) for name, aggregate in aggregates.items()])
+            for column, spread in self._spreads.items()
+        ]
+        totals = self._df.agg(F.array(*results).alias("all")).select(F.posexplode("all").alias("column_no", "found"))
+        return totals.select("column_no", "found.*").join(F.broadcast(self._table), "column_no")
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles."""
-        moments = self._per_column(mean=F.avg("value"), std=F.stddev_samp("value"))
+        moments = self._per_column(mean=lambda value, _: F.avg(value), std=lambda value, _: F.stddev_samp(value))
         return moments.select("column_name", "non_null", "mean", "std", "min_value", "q25", "q50", "q75", "max_value")
 
     def box_stats(self) -> DataFrame:
         """Quartiles and whiskers. A whisker is the furthest value within its fence, but never inside the box."""
-        value = F.col("value")
         ends = self._per_column(
-            lowest=F.min(F.when(value >= F.col("fence_low"), value)),
-            highest=F.max(F.when(value <= F.col("fence_high"), value)),
+            lowest=lambda value, spread: F.min(F.when(value >= spread.fences[0], value)),
+            highest=lambda value, spread: F.max(F.when(value <= spread.fences[1], value)),
         )
         whiskers = F.least("lowest", "q25").alias("whisker_low"), F.greatest("highest", "q75").alias("whisker_high")
         return ends.select("column_name", "q25", "q50", "q75", *whiskers)
 
     def tukey_outliers(self) -> DataFrame:
         """The fences, and the values strictly outside them as a count and as a percentage of all rows."""
-        outside = ~F.col("value").between(F.col("fence_low"), F.col("fence_high"))
-        # One of each column's rows is the filler that keeps an empty column listed.
-        counts = self._per_column(outliers=F.count_if(outside), rows=F.count("*") - 1)
+        counts = self._per_column(
+            outliers=lambda value, spread: F.count_if(~value.between(*spread.fences)), rows=lambda *_: F.count("*")
+        )
         percent = F.try_divide(100 * F.col("outliers"), "rows").alias("outlier_percent")
         return counts.select("column_name", "fence_low", "fence_high", "outliers", percent)
 
     def histograms(self) -> DataFrame:
         """The ``rows`` in each bin, empty bins included. A column without values has no bins."""
-        low, high, bins = F.col("min_value"), F.col("max_value"), F.col("bins")
-        spreads = self._spreads.where(F.col("non_null") > 0)
-        hits = self.values.dropna().join(F.broadcast(spreads), "column_name")
-        filled = hits.select("column_name", bin_number(F.col("value"), low, high, bins), F.lit(1))
-        empty = spreads.select("column_name", F.explode(F.sequence(F.lit(0), bins - 1)), F.lit(0))
-        counts = filled.union(empty).toDF("column_name", "bin_no", "rows").groupBy("column_name", "bin_no")
-
-        def edge(number: Column) -> Column:
-            return low + number * (high - low) / bins
-
-        edges = edge(F.col("bin_no")).alias("bin_low"), edge(F.col("bin_no") + 1).alias("bin_high")
-        totals = counts.agg(F.sum("rows").alias("rows")).join(F.broadcast(spreads), "column_name")
-        return totals.select("column_name", "bin_no", *edges, "rows")
+        numbers = [bin_number(name, it.min_value, it.max_value, it.bins) for name, it in self._spreads.items()]
+        hits = self._df.select(F.posexplode(F.array(*numbers)).alias("column_no", "bin_no"), F.lit(1).alias("rows"))
+        low, high, bins, bin_no = map(F.col, ("min_value", "max_value", "bins", "bin_no"))
+        every_bin = self._table.where("non_null > 0").select("column_no", F.explode(F.sequence(F.lit(0), bins - 1)))
+        counts = hits.dropna().union(every_bin.withColumn("rows", F.lit(0))).groupBy("column_no", "bin_no")
+        return counts.agg(F.sum("rows").alias("rows")).join(F.broadcast(self._table), "column_no").select(
+            "column_name",
+            "bin_no",
+            (low + bin_no * (high - low) / bins).alias("bin_low"),
+            (low + (bin_no + 1) * (high - low) / bins).alias("bin_high"),
+            "rows",
+        )
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 5000) -> DataFrame:
-    """Quartiles from a sketch, in a single pass. Each is a value whose rank is off by about n / ``accuracy`` at most."""
+    """Quartiles from a sketch, in one pass. Each is a value whose rank is off by about n / ``accuracy`` at most."""
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -147,53 +143,53 @@ def density_by_class(df: DataFrame, columns: Sequence[str], label: str, classes:
     The bandwidth follows Scott's rule. The grid runs two bandwidths past the extremes for a class, as a violin plot
     does, and three for all rows. A group with fewer than two distinct values has no density.
     """
-    own_class = F.when(F.col(label).isin(*classes), F.col(label)).alias("class")
-    values = stack_columns(df.select(own_class, *columns), columns, "double", keep=["class"]).dropna(subset="value")
-
-    def in_groups(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("label_group", F.explode(F.array("class", F.lit(ALL_ROWS)))).dropna(subset="label_group")
-
-    group = ["column_name", "label_group"]
-    grids = _density_grids(in_groups(values))
-    value, start, step, bandwidth = F.col("value"), F.col("start"), F.col("step"), F.col("bandwidth")
+    groups = [ALL_ROWS, *classes]
+    class_no = F.coalesce(F.array_position(F.lit(list(classes)), F.col(label)), F.lit(0))
+    classified = df.withColumn("class_no", class_no.cast("int"))
+    grids = _density_grids(_in_groups(classified), columns)
+    curve = ["column_no", "group_no"]
+    value, start, step, bandwidth, reach = map(F.col, ("value", "start", "step", "bandwidth", "reach"))
     x = start + F.col("point_no") * step
 
     # Equal values share their kernel, and each value visits only the grid points within its reach.
-    distinct = in_groups(values.groupBy("column_name", "class", "value").count())
-    first = F.greatest(F.floor((value - F.col("reach") - start) / step), F.lit(0))
-    last = F.least(F.ceil((value + F.col("reach") - start) / step), F.lit(GRID_POINTS - 1))
-    near = distinct.join(F.broadcast(grids), group).withColumn("point_no", F.explode(F.sequence(first, last)))
+    values = stack_columns(classified, columns, "double", keep=["class_no"])
+    distinct = _in_groups(values.groupBy(values.columns).count()).join(F.broadcast(grids), curve)
+    first = F.greatest(F.floor((value - reach - start) / step), F.lit(0))
+    last = F.least(F.ceil((value + reach - start) / step), F.lit(GRID_POINTS - 1))
+    near = distinct.withColumn("point_no", F.explode(F.sequence(first, last)))
     distance = (x - value) / bandwidth
-    weights = near.select(*group, "point_no", (F.col("count") * F.exp(-0.5 * distance * distance)).alias("weight"))
-    every_point = grids.select(*group, F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))), F.lit(0.0))
+    weights = near.select(*curve, "point_no", (F.col("count") * F.exp(-0.5 * distance * distance)).alias("weight"))
+    every_point = grids.select(*curve, F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))), F.lit(0.0))
 
-    totals = weights.union(every_point).groupBy(*group, "point_no").agg(F.sum("weight").alias("weight"))
+    totals = weights.union(every_point).groupBy(*curve, "point_no").agg(F.sum("weight").alias("weight"))
     density = F.col("weight") / (F.col("size") * bandwidth * math.sqrt(2 * math.pi))
-    return totals.join(F.broadcast(grids), group).select(
-        *group,
+    return totals.join(F.broadcast(grids), curve).select(
+        name_of(columns),
+        F.lit(groups)[F.col("group_no")].alias("label_group"),
         F.col("point_no").cast("int"),
         x.alias("x"),
         F.when(density < MIN_DENSITY, 0.0).otherwise(density).alias("density"),
     )
 
 
-def _density_grids(values: DataFrame) -> DataFrame:
+def _in_groups(rows: DataFrame) -> DataFrame:
+    """Repeat each row for group 0, which has all rows, and for the group of its class if it has one."""
+    return rows.withColumn("group_no", F.expr("explode(if(class_no = 0, array(0), array(0, class_no)))"))
+
+
+def _density_grids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and group: its bandwidth, its grid, and how far a kernel reaches."""
-    moments = values.groupBy("column_name", "label_group").agg(
-        F.count("*"), F.stddev_samp("value"), F.min("value"), F.max("value")
-    )
+    moments = [F.struct(F.count(name), F.stddev_samp(name), F.min(name), F.max(name)) for name in columns]
     grids = []
-    for column, group, size, deviation, low, high in moments.collect():
-        if low == high:
-            continue
-        bandwidth = deviation * size**-0.2
-        margin = (3 if group == ALL_ROWS else 2) * bandwidth
-        step = (high + margin - (low - margin)) / (GRID_POINTS - 1)
-        # Further out a kernel is below the rounding error of the least density that is reported.
-        reach = bandwidth * math.sqrt(2 * max(-math.log(math.ulp(MIN_DENSITY) * bandwidth), 0))
-        grids.append((column, group, size, bandwidth, low - margin, step, reach))
-    return local_frame(
-        values.sparkSession,
-        grids,
-        "column_name string, label_group string, size bigint, bandwidth double, start double, step double, reach double",
-    )
+    for group_no, *per_column in rows.groupBy("group_no").agg(*moments).collect():
+        for column_no, (size, deviation, low, high) in enumerate(per_column):
+            if low == high:
+                continue
+            bandwidth = deviation * size**-0.2
+            margin = (2 if group_no else 3) * bandwidth
+            step = (high + margin - (low - margin)) / (GRID_POINTS - 1)
+            # Further out a kernel is below the rounding error of the least density that is reported.
+            reach = bandwidth * math.sqrt(2 * max(-math.log(math.ulp(MIN_DENSITY) * bandwidth), 0))
+            grids.append((column_no, group_no, size, bandwidth, low - margin, step, reach))
+    schema = "column_no int, group_no int, size bigint, bandwidth double, start double, step double, reach double"
+    return local_frame(rows.sparkSession, grids, schema)

@@ -5,52 +5,83 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartmill.profiling.columns import name_of
 from cartmill.profiling.numeric import bin_number
 from cartmill.runtime import local_frame
 
+MAX_BROADCAST_PATTERNS = 2**16
+
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``corr`` of every ordered pair, to 3 places, and the number of complete ``pairs`` behind it.
 
     It is null where a column is constant on those rows; Spark's ``corr`` would fail there, or report rounding noise.
+    Rows are summed up per pattern of nulls, and each pair then pools the patterns in which it is complete.
     """
     index_pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    values = _paired(df, [F.col(name).cast("double") for name in columns], index_pairs)
-    fillers = local_frame(df.sparkSession, index_pairs, "i int, j int")
-    a, b = F.col("a"), F.col("b")
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    corr = F.when(both_vary, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
-    triangle = (
-        values.unionByName(fillers, allowMissingColumns=True)
-        .groupBy("i", "j")
-        .agg(F.count(a).alias("pairs"), F.bround(corr, 3).alias("corr"))
+    triples = [(i, j, no) for no, (i, j) in enumerate(index_pairs)]
+    complete = (
+        _pattern_moments(df, columns, index_pairs)
+        .select("*", _each(triples, "i", "j", "no"))
+        .selectExpr("i", "j", "n", "columns[i] AS a", "columns[j] AS b", "products[no] AS ab", "squares")
+        .where("a.mean IS NOT NULL AND b.mean IS NOT NULL")
     )
-    names = F.lit(list(columns))
-    mirrored = triangle.withColumn("at", F.explode(F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i")))))
-    at = F.col("at")
-    return mirrored.select(names[at[0]].alias("column_a"), names[at[1]].alias("column_b"), "pairs", "corr")
+    every_pair = local_frame(df.sparkSession, [(i, j, 0) for i, j in index_pairs], "i int, j int, n bigint")
+    n, pair = F.col("n"), Window.partitionBy("i", "j")
+    # A pattern adds its own sums, plus the part that is due to its means lying off those of the whole pair.
+    offsets = {
+        name: mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
+        for name, mean in (("da", F.col("a.mean")), ("db", F.col("b.mean")))
+    }
+    both_vary = F.expr("min(a.low) < max(a.high) AND min(b.low) < max(b.high)")
+    spread = F.expr("sqrt(sum(squares[i] + n * da * da)) * sqrt(sum(squares[j] + n * db * db))")
+    corr = F.when(both_vary, F.try_divide(F.expr("sum(ab + n * da * db)"), spread))
+    pooled = complete.unionByName(every_pair, allowMissingColumns=True).withColumns(offsets).groupBy("i", "j")
+    triangle = pooled.agg(F.sum(n).alias("pairs"), F.bround(corr, 3).alias("corr"))
+    both_ways = F.expr("inline(array_distinct(array(struct(i, j), struct(j AS i, i AS j))))")
+    return _named(triangle.select(both_ways, "pairs", "corr"), columns)
 
 
 def pair_distributions(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
     """The ``rows`` in each non-empty cell of a grid, for each pair. A column's bins span its own whole range."""
-    numbers = [F.col(name).cast("double") for name in columns]
-    lows, highs = df.agg(F.array(*map(F.min, numbers)), F.array(*map(F.max, numbers))).first()
-    binned = [
-        bin_number(number, F.lit(low).cast("double"), F.lit(high).cast("double"), F.lit(bins))
-        for number, low, high in zip(numbers, lows, highs, strict=True)
-    ]
-    cells = _paired(df, binned, list(combinations(range(len(columns)), 2))).groupBy("i", "j", "a", "b").count()
-    names = F.lit(list(columns))
-    named = cells.select(names[F.col("i")], names[F.col("j")], "a", "b", "count")
-    return named.toDF("column_a", "column_b", "bin_a", "bin_b", "rows")
-
-
-def _paired(df: DataFrame, values: Sequence[Column], index_pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """Per row and pair of column indexes ``i`` and ``j``, its values ``a`` and ``b`` where it has both."""
-    indexes = F.expr(f"array({', '.join(f'struct({i} AS i, {j} AS j)' for i, j in index_pairs)})")
-    rows = df.select(F.array(*values).alias("row")).select("row", F.inline(indexes))
-    row = F.col("row")
-    return rows.select("i", "j", row[F.col("i")].alias("a"), row[F.col("j")].alias("b")).dropna()
+    ranges = df.agg(*[F.struct(F.min(name), F.max(name)) for name in columns]).first()
+    numbers = [bin_number(name, low, high, bins) for name, (low, high) in zip(columns, ranges, strict=True)]
+    cells = (
+        df.select(F.array(*numbers).alias("bins"))
+        .select("bins", _each(list(combinations(range(len(columns)), 2)), "i", "j"))
+        .selectExpr("i", "j", "bins[i] AS bin_a", "bins[j] AS bin_b")
+        .dropna()
+    )
+    return _named(cells.groupBy(cells.columns).agg(F.count("*").alias("rows")), columns)
+
+
+def _pattern_moments(df: DataFrame, columns: Sequence[str], index_pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per pattern of nulls: its size ``n``, each column's mean and extremes, and the sums of centred products."""
+    indexes = range(len(columns))
+    values = df.select(*[F.col(name).cast("double") for name in columns]).toDF(*[f"v{i}" for i in indexes])
+    rows = values.withColumn("pattern", F.expr(" + ".join(f"if(v{i} IS NULL, {1 << i}L, 0)" for i in indexes)))
+    summaries = ", ".join(f"struct(avg(v{i}) AS mean, min(v{i}) AS low, max(v{i}) AS high)" for i in indexes)
+    patterns = rows.groupBy("pattern").agg(F.count("*").alias("n"), F.expr(f"array({summaries}) AS columns"))
+    patterns = F.broadcast(patterns) if 2 ** len(columns) <= MAX_BROADCAST_PATTERNS else patterns
+
+    centred = [f"v{i} - columns[{i}].mean AS v{i}" for i in indexes]
+    sums = rows.join(patterns, "pattern").selectExpr("pattern", *centred).groupBy("pattern").agg(
+        F.expr(f"array({', '.join(f'sum(v{i} * v{j})' for i, j in index_pairs)}) AS products"),
+        F.expr(f"array({', '.join(f'sum(v{i} * v{i})' for i in indexes)}) AS squares"),
+    )
+    return sums.join(patterns, "pattern")
+
+
+def _each(numbers: Sequence[tuple[int, ...]], *names: str) -> Column:
+    """Repeat a row for each tuple of ``numbers``, whose members become the columns ``names``."""
+    structs = [", ".join(f"{number} AS {name}" for number, name in zip(it, names, strict=True)) for it in numbers]
+    return F.expr(f"inline(array({', '.join(f'struct({it})' for it in structs)}))")
+
+
+def _named(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the column numbers ``i`` and ``j`` by the names ``column_a`` and ``column_b``."""
+    names = name_of(columns, "i").alias("column_a"), name_of(columns, "j").alias("column_b")
+    return pairs.select(*names, *pairs.drop("i", "j").columns)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.datasets import CATEGORICALS, CLASSES, COLLINEAR, LABEL, MODEL_NUMERICS, NUMERICS, SESSIONS
+from cartmill.datasets import CATEGORICALS, CLASSES, COLLINEAR, LABEL, MODEL_NUMERICS, NUMERICS, ROLES, SESSIONS
 from cartmill.ml.features import model_input
 from cartmill.profiling import columns, pairs
 from cartmill.profiling.numeric import NumericProfile, density_by_class
@@ -28,14 +28,13 @@ def write_profile(lake: Lake, visits: DataFrame) -> DataFrame:
     """Replace the profile tables of a lake, and return ``column_summary``, which is one of them."""
     numerics = NumericProfile(visits, NUMERICS)
     is_kept = F.col("column_name").isin(*MODEL_NUMERICS)
-    summary, histograms = describe_visits(visits, numerics), numerics.histograms()
     profiles = {
         "overview": lambda: columns.table_overview(visits.select(SESSIONS.columns)),
-        "summary": lambda: summary,
+        "summary": lambda: describe_visits(visits, numerics),
         "class_balance": lambda: columns.class_balance(visits, LABEL),
         "category_frequencies": lambda: columns.category_frequencies(visits, TEXT_COLUMNS),
         "densities": lambda: density_by_class(visits, NUMERICS, LABEL, CLASSES),
-        "histograms": lambda: histograms,
+        "histograms": numerics.histograms,
         "pair_counts": lambda: pairs.pair_distributions(visits, NUMERICS),
         "correlations": lambda: pairs.correlation_matrix(visits, NUMERICS),
         "box_stats": lambda: numerics.box_stats().where(is_kept),
@@ -69,7 +68,7 @@ def _column_summary(visits: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
         .join(tables["outliers"], "column_name", "left")
         .select(
             name,
-            F.when(name == LABEL, "label").when(name.isin(*NUMERICS), "numeric").otherwise("categorical").alias("role"),
+            F.coalesce(*[F.when(name.isin(*members), role) for role, members in ROLES.items()]).alias("role"),
             "missing",
             F.coalesce("count", F.lit(0)).alias("distinct_values"),
             (~name.isin(*COLLINEAR)).alias("kept"),

@@ -55,6 +55,8 @@ class Table:
         columns = ", ".join(name for name in self.read().columns if name != self.partition_column)
         target = f"{self.name} PARTITION ({self.partition_column} = {number:d})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT {columns} FROM {{rows}}", rows=rows)
+        # A streaming batch belongs to a session of its own, whose writes this one would not notice.
+        self.spark.catalog.refreshTable(self.name)
 
 
 @dataclass(frozen=True)

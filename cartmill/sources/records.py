@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartmill.datasets import Dataset
 from cartmill.functions.parsing import csv_fields, parse_json
-from cartmill.functions.text import WHITE_SPACE
+from cartmill.functions.text import is_blank
 
 
 def header_position(header_line: Column, name: Column) -> Column:
@@ -54,7 +54,7 @@ def bind_json(pages: DataFrame, dataset: Dataset) -> DataFrame:
     single row with ``broken`` set and ``object_no`` 0.
     """
     objects = F.col("objects")
-    parsed = pages.where(F.col("body").rlike(f"[^{WHITE_SPACE}]")).withColumn(
+    parsed = pages.where(~is_blank(F.col("body"))).withColumn(
         "objects", parse_json(F.col("body"), f"array<{text_object(dataset.columns)}>")
     )
     page_columns = [name for name in pages.columns if name != "body"]

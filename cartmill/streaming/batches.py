@@ -55,7 +55,7 @@ def with_running_counts(stream: DataFrame, key: str) -> DataFrame:
 
 
 def keys_in_batch(batch: DataFrame, key: str) -> DataFrame:
-    """Reduce such a batch to one row per key: its ``rows`` in the batch, whether it ``is_new``, and any other values."""
+    """Reduce such a batch to one row per key: its ``rows`` in the batch, whether it ``is_new``, and its values."""
     rows = F.count_if(F.col("rows_so_far").isNull())
     others = [F.min(name).alias(name) for name in batch.columns if name not in (key, "rows_so_far")]
     return batch.groupBy(key).agg(rows.alias("rows"), (rows == F.max("rows_so_far")).alias("is_new"), *others)

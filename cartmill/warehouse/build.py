@@ -66,7 +66,7 @@ class Warehouse:
 
 def audit_keys(tables: Mapping[str, DataFrame]) -> dict[str, Row]:
     """The ``row_count`` and ``key_conflicts`` of each of the star's ``tables``."""
-    audits = [key_conflicts(rows, star.key_of(name)).select(F.lit(name), F.struct("*")) for name, rows in tables.items()]
+    audits = [key_conflicts(it, star.key_of(name)).select(F.lit(name), F.struct("*")) for name, it in tables.items()]
     return dict(reduce(DataFrame.union, audits).collect())
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.datasets import FEEDBACK, PAYMENTS, PRODUCTS, USERS, Dataset
+from cartmill.datasets import FEEDBACK, PRODUCTS, USERS, Dataset
 from cartmill.functions.measures import cents, day_key
 from cartmill.operators.dedup import first_per_key
 from cartmill.operators.joins import salted_join

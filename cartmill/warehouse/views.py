@@ -2,8 +2,8 @@
 
 The views read the fact through roll-ups that have one row per order, or per order and seller state, with the number
 of lines in ``line_count``. Counting orders then needs no ``DISTINCT``, and no bulk order weighs on a join. For the
-same reason they sum per customer before they look the customer up. Means are taken in decimals, so that a half
-rounds away from zero, and hours come from subtracting times, so that no time zone plays a part.
+same reason they sum per customer before they look the customer up. Means are taken in decimals, so that a half is
+rounded away from zero, and hours come from subtracting times, so that no time zone plays a part.
 
 **Revenue is overstated by definition.** It counts an order's first payment once per line and its later payments not
 at all. ``audits.revenue_reconciliation`` shows by how much.
@@ -84,7 +84,8 @@ def register_views(warehouse: Warehouse) -> None:
 def refresh_reporting(warehouse: Warehouse, source: Source) -> None:
     """Replace the star and publish the views. A seller with several versions is not held back, and counts in each."""
     warehouse.tables()
-    concurrently(warehouse.spark, [lambda: warehouse.replace_all(star_tables(source)), lambda: register_views(warehouse)])
+    steps = [lambda: warehouse.replace_all(star_tables(source)), lambda: register_views(warehouse)]
+    concurrently(warehouse.spark, steps)
 
 
 def read_view(warehouse: Warehouse, name: str) -> DataFrame:
@@ -93,10 +94,8 @@ def read_view(warehouse: Warehouse, name: str) -> DataFrame:
 
 def view_row_counts(warehouse: Warehouse) -> DataFrame:
     """Read every published view by its name and count its rows."""
-    counts = [
-        read_view(warehouse, name).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count")) for name in VIEWS
-    ]
-    return reduce(DataFrame.union, counts)
+    counts = [read_view(warehouse, name).agg(F.lit(name), F.count("*")) for name in VIEWS]
+    return reduce(DataFrame.union, counts).toDF("view_name", "row_count")
 
 
 def answer_view(spark: SparkSession, name: str, source: Source) -> DataFrame:

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmill.plans.expected import expected_sql
 from cartmill.sources.folder import SCHEMAS
+from cartmill.sources.lake import Table
+
+# Makes Spark plan small tables as it would plan huge ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+}
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
@@ -21,17 +31,20 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def expected_rows(name: str, data_dir: str) -> list[dict]:
+    return sql_rows(expected_sql(name), data_dir)
+
+
+def sql_rows(query: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
-        result = connection.execute(expected_sql(name))
+        result = connection.execute(query)
         columns = [column[0] for column in result.description]
         return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
 
 
 def rows_of(df: DataFrame) -> list[dict]:
-    table: pa.Table = df.toArrow()
-    return table.to_pylist()
+    return df.toArrow().to_pylist()
 
 
 def tuples_of(df: DataFrame) -> list[tuple]:
@@ -46,9 +59,9 @@ def run_jobs(spark: SparkSession, data_dir: str, jobs: Iterable[Callable]) -> di
 
 def assert_same_rows(actual: list[dict] | DataFrame, expected: list[dict] | DataFrame) -> None:
     """Equal columns and rows, in any row order. Doubles may differ in their last digits."""
-    actual, expected = (sorted(rows_of(it) if isinstance(it, DataFrame) else it, key=_order) for it in (actual, expected))
+    actual, expected = (rows_of(it) if isinstance(it, DataFrame) else it for it in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(actual, expected, strict=True):
+    for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
         assert all(map(_alike, got.values(), wanted.values())), f"{got} instead of {wanted}"
 
@@ -79,3 +92,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def executed_plan(df: DataFrame) -> str:
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stop_at_write(table_pattern: str, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just ``after``, it writes a partition of a table whose name matches."""
+    write = Table.write_partition
+
+    def interrupted(table: Table, rows: DataFrame, number: int) -> None:
+        stops = re.search(table_pattern, table.name)
+        if after or not stops:
+            write(table, rows, number)
+        if stops:
+            raise Stopped(table.name)
+
+    with patch.object(Table, "write_partition", interrupted):
+        yield

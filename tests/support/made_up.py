@@ -141,7 +141,8 @@ def _deliver_files(random: Random, dataset: Dataset, tables: dict[str, list]) ->
         ("h.csv", 11, "bad number"),
     ]
     for name, day, kind in plan:
-        header = random.sample([*dataset.columns[kind == "no key" :], "note"], len(dataset.columns) + (kind != "no key"))
+        header = [*(dataset.columns[1:] if kind == "no key" else dataset.columns), "note"]
+        header = random.sample(header, len(header))
         records = [] if kind == "empty" else _sent_records(random, dataset, tables[dataset.stored_table], 8)
         if kind == "too long":
             records[3][dataset.columns_of(STRING)[-1]] = "x" * 200

@@ -123,7 +123,7 @@ def load_strict_feedback(data_dir: str) -> Outcome:
         records = [it | {name: it.get(name, "").strip() for name in FEEDBACK.key} for it in file["records"]]
         rows = [typed(record, FEEDBACK) for record in records]
         scores = [text for record in records if (text := record.get("feedback_score", "").strip())]
-        is_sound = all(read_value(it, INT) is not None for it in scores) and not any(too_long(it, FEEDBACK) for it in rows)
+        is_sound = None not in [read_value(it, INT) for it in scores] and not any(too_long(it, FEEDBACK) for it in rows)
         for row in rows if is_sound and file["name"] not in names else []:
             md5_hash = key_digest(row, FEEDBACK, file["arrived_at"].isoformat(timespec="microseconds") + "Z")
             if md5_hash not in hashes:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartmill.datasets import COMMERCE_DATASETS, FEEDBACK, ORDERS
+from cartmill.datasets import COMMERCE_DATASETS, FEEDBACK, ORDER_ITEMS, ORDERS
 from cartmill.plans import loads, streams
 from tests.support import one_by_one as slow
 from tests.support.checks import assert_same_rows, read_rows, run_jobs
@@ -25,6 +25,8 @@ EXPECTED = {
     loads.csv_load_all: _reports_of(slow.load_csv),
     loads.api_dedup_load_orders: lambda folder: slow.load_api_by_content(folder, ORDERS).with_destinations(),
     loads.api_dedup_load_feedback: lambda folder: slow.load_api_by_content(folder, FEEDBACK).with_destinations(),
+    loads.api_ignored_order_changes: lambda folder: slow.load_api_by_content(folder, ORDERS).dropped,
+    loads.csv_archived_order_items: lambda folder: slow.load_csv(folder, ORDER_ITEMS).archive,
     loads.api_constraint_violations: slow.constraint_violations,
     loads.csv_load_feedback_strict: lambda folder: slow.load_strict_feedback(folder).final,
     loads.csv_load_sessions: lambda folder: slow.load_sessions(folder).with_destinations(),
