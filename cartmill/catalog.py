@@ -46,7 +46,8 @@ def list_tables(lake: Lake) -> DataFrame:
     for namespace in (LOAD_NAMESPACE, WAREHOUSE_NAMESPACE):
         known_as = lake.namespace(namespace)
         views = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {known_as}").collect()}
-        for name in sorted({table.tableName for table in spark.sql(f"SHOW TABLES IN {known_as}").collect()} - views):
+        names = {it.tableName for it in spark.sql(f"SHOW TABLES IN {known_as}").collect() if not it.isTemporary}
+        for name in sorted(names - views):
             table = spark.table(f"{known_as}.{name}")
             entry = (namespace, name, len(set(table.columns) - PARTITION_COLUMNS))
             listed.append((*entry, 0))

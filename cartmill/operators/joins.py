@@ -17,17 +17,24 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str], keep_unmatched: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    keep_unmatched: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join like ``left.join(right, on)``, with every hot key of ``left`` spread over all shuffle partitions.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, which is not so when
     ``right`` was aggregated or joined on the same key. ``spread_by`` names columns that vary among the left rows of
-    one key. The at most ``1 / HOT_SHARE`` hot keys are estimated; a wrong guess changes the balance, never the rows.
+    one key. The at most ``1 / HOT_SHARE`` hot keys are estimated from ``left``, or from a ``probe`` that has its keys
+    and is cheaper to read. A wrong guess changes the balance, never the rows.
     """
-    key = F.xxhash64(*on)
-    probe = left.select(key.alias("key")).sample(PROBED_SHARE, seed=0)
-    is_hot = key.isin(probe.freqItems(["key"], HOT_SHARE).first()[0])
+    key = f"xxhash64({', '.join(on)})"
+    keys = (left if probe is None else probe).sample(PROBED_SHARE, seed=0).selectExpr(f"{key} AS key")
+    hot_keys = keys.freqItems(["key"], HOT_SHARE).first()[0]
+    is_hot = F.expr(f"{key} IN ({', '.join(map(str, hot_keys))})") if hot_keys else F.lit(False)
     salts = F.when(is_hot, 4 * shuffle_partitions(left.sparkSession)).otherwise(1)
     spread = left.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

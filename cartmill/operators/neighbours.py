@@ -10,7 +10,7 @@ holds more than a bounded number of rows at a time, however many points come to
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -31,6 +31,7 @@ MIN_CELL_SIZE, MAX_CELL_SIZE = 256, 4096
 FANOUT = 256
 SAMPLE_PER_CHILD = 64
 ROWS_PER_SHARD = 32_768
+MAX_BROADCAST_CELLS = 1_000_000
 
 _ROOT = "0"
 _POINTS = "id bigint, vector array<double>"
@@ -50,8 +51,8 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int | None = None,
 
     tasks = points.sparkSession.sparkContext.defaultParallelism
     cell_size = cell_size or min(max(size // tasks, MIN_CELL_SIZE), MAX_CELL_SIZE)
-    placed, depth = _place_in_cells(searched.select("id", "vector"), size, max(cell_size, 2 * (k + 1)), fanout, k)
-    pairs = _search(placed, depth, k)
+    placed, levels = _place_in_cells(searched.select("id", "vector"), size, max(cell_size, 2 * (k + 1)), fanout, k)
+    pairs = _search(placed, levels, k)
     if most_copies == k + 1:
         pairs = pairs.unionByName(_pairs_of_surplus_copies(points, searched, k))
 
@@ -60,10 +61,10 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int | None = None,
     return ranked.where(F.col("neighbour_rank") <= k)
 
 
-def _place_in_cells(points: DataFrame, size: int, cell_size: int, fanout: int, k: int) -> tuple[DataFrame, int]:
-    """Add ``cell``, a path such as ``0/17/3``, and return the number of levels below the root."""
-    placed, largest, depth = points.withColumn("cell", F.lit(_ROOT)), size, 0
-    sizes = local_frame(points.sparkSession, [(_ROOT, size)], "cell string, size bigint")
+def _place_in_cells(points: DataFrame, size: int, cell_size: int, fanout: int, k: int) -> tuple[DataFrame, list[int]]:
+    """Add ``cell``, a path such as ``0/17/3``, and return the number of cells on each level, from the root down."""
+    placed, largest, levels = points.withColumn("cell", F.lit(_ROOT)), size, [1]
+    sizes = F.broadcast(local_frame(points.sparkSession, [(_ROOT, size)], "cell string, size bigint"))
     split = partial(cell_kernels.split_cell, fanout=fanout, cell_size=cell_size, least=k + 1)
     # The sample only chooses where to cut. Its size is bounded by the number of children, not by that of the points.
     per_child = max(SAMPLE_PER_CHILD, 8 * (k + 1))
@@ -71,27 +72,29 @@ def _place_in_cells(points: DataFrame, size: int, cell_size: int, fanout: int, k
     while largest > 2 * cell_size:
         sample = placed.join(sizes, "cell").where(F.pmod(F.xxhash64("id", "cell"), stride) == 0)
         placed = cut_lineage(_per_cell(placed, sizes, sample, split, f"{_POINTS}, cell string"))
-        sizes = _cell_sizes(placed)
-        largest, depth = sizes.agg(F.max("size")).first()[0], depth + 1
-    return placed, depth
+        largest, cells = placed.groupBy("cell").count().agg(F.max("count"), F.count("*")).first()
+        sizes = _cell_sizes(placed, cells)
+        levels.append(cells)
+    return placed, levels
 
 
-def _search(placed: DataFrame, depth: int, k: int) -> DataFrame:
+def _search(placed: DataFrame, levels: Sequence[int], k: int) -> DataFrame:
     """Candidate pairs that include each point's ``k`` nearest neighbours."""
-    queries = _cells_to_visit(placed, depth, k) if depth else placed
-    return _per_cell(queries, _cell_sizes(queries), placed, partial(cell_kernels.nearest_in_cell, k=k), _PAIRS)
+    queries = _cells_to_visit(placed, levels, k) if len(levels) > 1 else placed
+    nearest = partial(cell_kernels.nearest_in_cell, k=k)
+    return _per_cell(queries, _cell_sizes(queries, levels[-1]), placed, nearest, _PAIRS)
 
 
-def _cells_to_visit(placed: DataFrame, depth: int, k: int) -> DataFrame:
+def _cells_to_visit(placed: DataFrame, levels: Sequence[int], k: int) -> DataFrame:
     """Repeat each point for its own ``cell``, and for every other that may hold a nearer neighbour."""
-    boxes = cut_lineage(_bounding_boxes(placed, depth))
+    boxes = cut_lineage(_bounding_boxes(placed, depth=len(levels) - 1))
     with_radii = _spread(placed, "cell").applyInArrow(lambda cell: cell_kernels.radii_in_cell(cell, k=k), _QUERIES)
     queries = with_radii.withColumn("cell", F.lit(_ROOT))
-    sizes = _cell_sizes(placed.withColumn("cell", F.lit(_ROOT)))
-    for _ in range(depth):
+    sizes = _cell_sizes(placed.withColumn("cell", F.lit(_ROOT)), cells=1)
+    for cells in levels[1:]:
         reached = _per_cell(queries, sizes, boxes, cell_kernels.reach_cells, f"{_QUERIES}, cells array<string>")
         queries = cut_lineage(reached).withColumn("cell", F.explode("cells")).drop("cells")
-        sizes = _cell_sizes(queries)
+        sizes = _cell_sizes(queries, cells)
     return queries.select(placed.columns)
 
 
@@ -130,8 +133,9 @@ def _per_cell(
     return left.cogroup(right).applyInArrow(lambda own, shared: kernel(own, shared), schema)
 
 
-def _cell_sizes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("cell").agg(F.count("*").alias("size"))
+def _cell_sizes(rows: DataFrame, cells: int) -> DataFrame:
+    sizes = rows.groupBy("cell").agg(F.count("*").alias("size"))
+    return F.broadcast(sizes) if cells <= MAX_BROADCAST_CELLS else sizes
 
 
 def _spread(rows: DataFrame, *key: str) -> GroupedData:

@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartmill.datasets import Dataset
@@ -101,19 +101,21 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     lines = cut_lineage(_with_origin(text).withColumns({"row": F.monotonically_increasing_id(), "toggle": quotes % 2}))
 
-    def sum_before(value: Column | str, window) -> Column:
-        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    def sum_before(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("lines"), F.sum("toggle").alias("toggles"))
-    shifts = blocks.withColumns({"lines": sum_before("lines", in_file), "toggles": sum_before("toggles", in_file)})
-    in_block = Window.partitionBy("file_id", "block").orderBy("row")
-    return lines.join(shifts, ["file_id", "block"]).select(
+    block = ["file_id", "block"]
+    in_file, in_block = Window.partitionBy("file_id").orderBy("block"), Window.partitionBy(block).orderBy("row")
+    totals = lines.groupBy(block).agg(
+        F.min("row").alias("first_row"), F.count("*").alias("lines"), F.sum("toggle").alias("toggles")
+    )
+    shifts = totals.withColumns({"lines": sum_before("lines", in_file), "toggles": sum_before("toggles", in_file)})
+    return lines.join(shifts, block).select(
         "file_id",
         "arrived_at",
         "text",
         "toggle",
-        (F.col("lines") + sum_before(F.lit(1), in_block)).alias("line_id"),
+        (F.col("lines") + F.col("row") - F.col("first_row")).alias("line_id"),
         (F.col("toggles") + sum_before("toggle", in_block)).alias("toggles_before"),
     )
 

@@ -4,8 +4,8 @@ WITH order_lines AS (
   SELECT *, coalesce(order_item_id, 0) DIV 1024 AS block FROM ${order_items}
 ),
 first_payments AS (
-  SELECT order_id, row_no + shift AS paymentid, payment_value
-  FROM parquet.`${scratch}/ranged_payments` JOIN parquet.`${scratch}/range_shifts` USING (range_no)
+  SELECT /*+ BROADCAST(shifts) */ order_id, row_no + shift AS paymentid, payment_value
+  FROM parquet.`${scratch}/ranged_payments` JOIN parquet.`${scratch}/range_shifts` shifts USING (range_no)
   WHERE payment_sequential = 1
 ),
 heads AS (

@@ -45,7 +45,7 @@ VIEWS = (
 )
 
 # The roll-ups over the stored star. Each may use those before it. Unpaid orders go around the payment join, where
-# their null ids would meet in one task. The seller join reads two plain inputs, so adaptive execution can split it.
+# their null ids would meet in one task. The lines of the 100 busiest sellers are spread over 256 salts each.
 _STAR_ROLLUPS = {
     "order_revenue": """
         SELECT orderid, userid, timekey, paymentid, paymentvalue, count(*) AS line_count
@@ -56,9 +56,18 @@ _STAR_ROLLUPS = {
         UNION ALL
         SELECT line_count, NULL, NULL, NULL, NULL FROM {order_revenue} WHERE paymentid IS NULL""",
     "order_times": "SELECT * FROM {order_revenue} JOIN {dim_orders} USING (orderid)",
+    "busy_sellers": """
+        SELECT sellerid, 256 AS salts FROM {fact_sales} GROUP BY sellerid ORDER BY count(*) DESC, sellerid LIMIT 100""",
+    "salted_lines": """
+        SELECT /*+ BROADCAST(busy) */
+          orderid, userid, sellerid, pmod(hash(orderid), coalesce(salts, 1)) AS salt, count(*) AS line_count
+        FROM {fact_sales} LEFT JOIN {busy_sellers} busy USING (sellerid) GROUP BY ALL""",
+    "salted_sellers": """
+        SELECT /*+ BROADCAST(busy) */ sellerid, sellerstate, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+        FROM {dim_sellers} LEFT JOIN {busy_sellers} busy USING (sellerid)""",
     "origins": """
-        SELECT orderid, userid, sellerstate AS origin_state, count(*) AS line_count
-        FROM {fact_sales} JOIN {dim_sellers} USING (sellerid) GROUP BY ALL""",
+        SELECT orderid, userid, sellerstate AS origin_state, sum(line_count) AS line_count
+        FROM {salted_lines} JOIN {salted_sellers} USING (sellerid, salt) GROUP BY ALL""",
     "origin_times": "SELECT * FROM {origins} JOIN {dim_orders} USING (orderid)",
 }
 
@@ -109,12 +118,11 @@ def approx_routes_traffic(source: Source) -> DataFrame:
     """Lines per route and a HyperLogLog estimate of their distinct orders, without rolling lines up by order."""
     customers = star.dim_users(source(USERS)).select("userid", F.col("userstate").alias("dest_state"))
     orders = salted_join(star.order_heads(source(ORDERS)), customers, ["userid"], spread_by=["orderid"])
-    lines = salted_join(star.order_lines(source(ORDER_ITEMS)), orders, ["orderid"], spread_by=["order_item_id"])
+    plain_lines = star.order_lines(source(ORDER_ITEMS))
+    lines = salted_join(_lines_with_origin(source), orders, ["orderid"], ["order_item_id"], probe=plain_lines)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("orderid"), _SKETCH_BITS))
-    return (
-        lines.join(_seller_states(source), "sellerid")
-        .groupBy("origin_state", "dest_state")
-        .agg(F.count("*").alias("line_count"), F.least(estimate, F.count("*")).alias("approx_orders"))
+    return lines.groupBy("origin_state", "dest_state").agg(
+        F.count("*").alias("line_count"), F.least(estimate, F.count("*")).alias("approx_orders")
     )
 
 
@@ -128,13 +136,13 @@ def _paid_orders(source: Source) -> DataFrame:
     return _sold_orders(source).join(payments, "orderid", "left").withColumn("paymentvalue", cents("paymentvalue"))
 
 
-def _seller_states(source: Source) -> DataFrame:
-    return star.dim_sellers(source(SELLERS)).select("sellerid", F.col("sellerstate").alias("origin_state"))
+def _lines_with_origin(source: Source) -> DataFrame:
+    states = star.dim_sellers(source(SELLERS)).select("sellerid", F.col("sellerstate").alias("origin_state"))
+    return salted_join(star.order_lines(source(ORDER_ITEMS)), states, ["sellerid"], ["orderid", "order_item_id"])
 
 
 def _order_origins(source: Source) -> DataFrame:
-    lines = star.order_lines(source(ORDER_ITEMS)).join(_seller_states(source), "sellerid")
-    origins = lines.groupBy("orderid", "origin_state").agg(F.count("*").alias("line_count"))
+    origins = _lines_with_origin(source).groupBy("orderid", "origin_state").agg(F.count("*").alias("line_count"))
     return origins.join(star.order_heads(source(ORDERS)), "orderid")
 
 
