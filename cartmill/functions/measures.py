@@ -1,7 +1,9 @@
-"""Money and calendar keys, as the warehouse stores them."""
+"""Money, times and calendar keys, as the tables store them."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def cents(column: str, digits: int = 18) -> Column:
     return F.when(amount.isNotNull(), F.coalesce(amount.try_cast(f"decimal({digits},2)"), too_large))
 
 
+def time_literal(moment: datetime) -> Column:
+    """A constant time without a zone. ``lit`` would place it in the local one."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def day_key(column: str) -> Column:
     """The day of a date or time as a number: 20180105 for 5 January 2018."""
     return F.year(column) * 10000 + F.month(column) * 100 + F.dayofmonth(column)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartmill.datasets import FEEDBACK, ORDERS, Dataset
 from cartmill.functions.hashing import content_hash
+from cartmill.functions.measures import time_literal
 from cartmill.functions.parsing import ISO_TIME, US_DAY, US_TIME, TimeForms
 from cartmill.ingest.tables import ARCHIVE, DROPPED, FINAL, LOADED, Delivery, LoadTables, accepted_records
 from cartmill.operators.cleansing import conform
@@ -93,7 +94,7 @@ def _waiting_fetches(tables: LoadTables, pages: DataFrame) -> Iterator[list[Deli
 
 def _objects(pages: DataFrame, dataset: Dataset, fetches: Sequence[Delivery], forms: TimeForms) -> DataFrame:
     """The typed objects of ``fetches``, which ``fetch_no`` counts from 1."""
-    times = [F.lit(fetch.delivered_at.isoformat()).cast("timestamp_ntz") for fetch in fetches]
+    times = [time_literal(fetch.delivered_at) for fetch in fetches]
     chosen = pages.where((F.col("dataset") == dataset.name) & F.col("fetched_at").isin(times))
     fetch_no = F.array_position(F.array(*times), F.col("fetched_at")).cast("int").alias("fetch_no")
     return conform(bind_json(chosen.select(fetch_no, "fetched_at", "page_id", "body"), dataset), dataset, forms)
@@ -149,8 +150,6 @@ def _reject_overlapping(fetches: Sequence[Delivery], overlaps: Sequence[tuple])
     in_table = _TABLE_BIT
     for fetch_no, repeats_key, shares_with in sorted(overlaps):
         fetch = fetches[fetch_no - 1]
-        if fetch.status != LOADED:
-            continue
         if repeats_key:
             fetch.status = "repeated_key"
         elif shares_with & in_table:

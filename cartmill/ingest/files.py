@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cartmill.functions.measures import time_literal
 from cartmill.ingest.policies import ByKey, default_policy
 from cartmill.ingest.tables import LOADED, Delivery, LoadTables, accepted_records
 from cartmill.operators.cleansing import stamp_lineage
@@ -54,14 +55,18 @@ def ingest_landed_files(tables: LoadTables, listing: DataFrame, policy: ByKey |
 
 def _waiting_files(tables: LoadTables, files: DataFrame, files_per_load: int) -> Iterator[list[Row]]:
     """Yield the files that are not in the log yet, oldest first and one load's worth at a time."""
+    remaining = stamp_lineage(files)
     while True:
-        waiting = stamp_lineage(files).join(tables.load_report().select("file_id"), "file_id", "left_anti")
+        waiting = remaining.join(tables.load_report().select("file_id"), "file_id", "left_anti")
         oldest = waiting.orderBy("arrived_at", "file_id").take(files_per_load + 1)
         batch = _until_lineage_repeats(oldest[:files_per_load])
         if batch:
             yield batch
         if len(batch) == len(oldest):
             return
+        # A landed file that changes meanwhile is logged under a new id, and must not be offered again and again.
+        last = F.struct(time_literal(batch[-1].arrived_at), F.lit(batch[-1].file_id).cast("bigint"))
+        remaining = stamp_lineage(files).where(F.struct("arrived_at", "file_id") > last)
 
 
 def _until_lineage_repeats(files: Sequence[Row]) -> list[Row]:

@@ -18,8 +18,8 @@ def split_cell(points: pa.Table, sample: pa.Table, *, fanout: int, cell_size: in
     if not sample.num_rows:
         return _with_columns(points, cell=pc.binary_join_element_wise(points["cell"], "0", "/"))
     sample = sample.sort_by("id")
-    # The ids are one more axis, which is cut only where no real axis can be.
-    known, placed = (np.column_stack([_matrix(it, "vector"), it["id"].to_numpy()]) for it in (sample, points))
+    # The low bits of the ids, which a double holds exactly, are one more axis. It is cut only where no other can be.
+    known, placed = (np.column_stack([_matrix(it, "vector"), it["id"].to_numpy() % 2**50]) for it in (sample, points))
     leaf_size = max(cell_size * len(known) / sample["size"][0].as_py(), 2 * least)
     leaves = [(np.arange(len(known)), np.arange(len(placed)))]
     while len(leaves) < fanout and len(leaves[-1][0]) > leaf_size:

@@ -12,8 +12,8 @@ from cartmill.runtime import shuffle_partitions
 HOT_SHARE = 0.01
 PROBED_SHARE = 0.02
 
-# At 8 bytes per hashed key this bounds a broadcast at 16 MB of keys.
-MAX_BROADCAST_KEYS = 2_000_000
+# Keys are broadcast as 8-byte hashes, so this many make a lookup table of about 50 MB, whatever their length.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def salted_join(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartmill.datasets import Dataset
+from cartmill.functions.measures import time_literal
 from cartmill.functions.parsing import QUOTED_TEXT
 from cartmill.operators.joins import salted_join
 from cartmill.runtime import cut_lineage
@@ -66,7 +67,7 @@ def scan_json(
     else:
         page_id, body = F.col("file_id"), F.col("text")
         text = _with_origin(text)
-    time = F.lit(fetched_at.isoformat()).cast("timestamp_ntz") if fetched_at else F.col("arrived_at")
+    time = time_literal(fetched_at) if fetched_at else F.col("arrived_at")
     return text.select(
         page_id.alias("page_id"), F.lit(dataset.name).alias("dataset"), time.alias("fetched_at"), body.alias("body")
     )
@@ -74,8 +75,7 @@ def scan_json(
 
 def _origin(path: Column, changed: Column) -> list[Column]:
     """A file is identified by its path and its last change, so one that is sent again is a new delivery."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(changed), epoch)
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(changed), time_literal(datetime(1970, 1, 1)))
     return [F.xxhash64(path, changed).alias("file_id"), in_utc.alias("arrived_at")]
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartmill.runtime import cut_lineage
 from cartmill.sources.lake import Lake, Table
 
 STREAM_NAMESPACE = "streams"
@@ -55,7 +56,11 @@ def with_running_counts(stream: DataFrame, key: str) -> DataFrame:
 
 
 def keys_in_batch(batch: DataFrame, key: str) -> DataFrame:
-    """Reduce such a batch to one row per key: its ``rows`` in the batch, whether it ``is_new``, and its values."""
+    """Reduce such a batch to one row per key: its ``rows`` in the batch, whether it ``is_new``, and its values.
+
+    It is computed right away. State is only saved when a batch is read in full, and a join may skip an input.
+    """
     rows = F.count_if(F.col("rows_so_far").isNull())
     others = [F.min(name).alias(name) for name in batch.columns if name not in (key, "rows_so_far")]
-    return batch.groupBy(key).agg(rows.alias("rows"), (rows == F.max("rows_so_far")).alias("is_new"), *others)
+    is_new = rows == F.max("rows_so_far")
+    return cut_lineage(batch.groupBy(key).agg(rows.alias("rows"), is_new.alias("is_new"), *others))

@@ -13,5 +13,6 @@ FROM (
 );
 
 INSERT OVERWRITE ${warehouse}.dim_payments
-SELECT /*+ BROADCAST(shifts) */ row_no + shift, payment_sequential, replace(payment_type, '_', ' '), payment_installments
+SELECT /*+ BROADCAST(shifts) */
+  row_no + shift, payment_sequential, replace(payment_type, '_', ' '), payment_installments
 FROM parquet.`${scratch}/ranged_payments` JOIN parquet.`${scratch}/range_shifts` shifts USING (range_no);

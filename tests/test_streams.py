@@ -74,6 +74,13 @@ def test_an_order_counts_once_across_batches(lake, folder, feed):
     assert_same_rows(months, expected_rows("v_orders_by_month", folder.path))
 
 
+def test_monthly_figures_cope_with_batches_that_match_no_order(lake, folder, feed):
+    items, no_orders = feed("order_items"), folder.stored(ORDERS).limit(0)
+    for _ in range(2):
+        items.arrive()
+        assert sales.track_orders_by_month(lake, items.stream, no_orders, folder.stored(PAYMENTS)).isEmpty()
+
+
 def test_repeated_visits_are_recognised_across_batches(lake, folder, feed):
     arriving = feed("web_sessions")
     repeats = _run_with_a_stop(lambda: visits.track_repeated_visits(lake, arriving.stream), [arriving], "visit_repeats")
