@@ -24,6 +24,7 @@ from cartmill.runtime import build_session, cut_lineage
 from cartmill.sources import landing
 from cartmill.sources.folder import SCHEMAS, TableFolder
 from cartmill.sources.lake import Lake
+from cartmill.sources.paths import qualified
 from cartmill.streaming.visits import answer_requests
 from cartmill.warehouse import views
 from cartmill.warehouse.build import Warehouse, build_warehouse
@@ -148,9 +149,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartmill").setLevel(logging.INFO)
 
-    # The catalog would resolve a relative path against its own folder, and everything else against the current one.
-    root = options.root if ":" in options.root or options.root.startswith("/") else str(Path(options.root).absolute())
-    result = options.run(Lake(spark or build_session(), root, options.suffix), options)
+    spark = spark or build_session()
+    result = options.run(Lake(spark, qualified(spark, options.root), options.suffix), options)
     if options.output:
         result.write.parquet(options.output)
     result.show(options.show, truncate=False)

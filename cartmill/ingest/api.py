@@ -21,7 +21,7 @@ from cartmill.operators.cleansing import conform
 from cartmill.operators.constraints import has_null_key, is_too_long
 from cartmill.operators.dedup import flag_matches, flag_seen, insert_ignore
 from cartmill.operators.joins import narrow_to_batch
-from cartmill.runtime import cached
+from cartmill.runtime import cached, cut_lineage
 from cartmill.sources.records import bind_json
 
 # One load weighs its fetches against each other in a 64-bit mask: bit 0 is the table and bit n its n-th fetch.
@@ -74,8 +74,8 @@ def ingest_by_content(tables: LoadTables, pages: DataFrame, forms: TimeForms | N
             _reject_defective(fetches, _findings(objects, dataset).collect())
             accepted = _accepted(objects, fetches).withColumns({"md5_hash": fingerprint, **lineage})
             stored = narrow_to_batch(tables.rows(), accepted, dataset.key, accepted_records(fetches))
-            with cached(_judge_versions(accepted, stored.withColumn("md5_hash", fingerprint), dataset.key)) as judged:
-                tables.promote(_route_versions(judged, tables.archived(), dataset.key), fetches)
+            judged = cut_lineage(_judge_versions(accepted, stored.withColumn("md5_hash", fingerprint), dataset.key))
+            tables.promote(_route_versions(judged, tables.archived(), dataset.key), fetches)
     return tables.load_report()
 
 

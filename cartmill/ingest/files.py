@@ -36,8 +36,9 @@ def ingest_files(
     """Load the dataset's files that are not in the log yet, and return the load report.
 
     A file is ``skipped`` if the policy checks names and its base name has brought records before, ``failed`` if one
-    of its records has a defect, and else ``loaded``. Files that wait together share one pass over the final table,
-    with the same result as loading them one by one.
+    of its records has a defect, and else ``loaded``. Every load replaces the stage table. Files that wait together
+    share a load and its one pass over the final table, with the same result as loading them one by one, which
+    ``files_per_load=1`` does.
     """
     policy = policy or default_policy(tables.dataset)
     for batch in _waiting_files(tables, files.where(F.col("dataset") == tables.dataset.name), files_per_load):

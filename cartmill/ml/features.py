@@ -97,7 +97,7 @@ class Vocabulary:
         self.columns = columns
         texts = F.array(*[F.col(name).cast("string") for name in columns])
         categories = df.select(F.posexplode(texts).alias("column_no", "category")).dropna().distinct()
-        head = categories.orderBy(*categories.columns).take(max_listed + 1)
+        head = sorted(categories.take(max_listed + 1))
         if len(head) <= max_listed:
             self.listed = [(columns[column_no], category) for column_no, category in head]
             self.size = len(head)

@@ -13,7 +13,7 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.runtime import local_frame
-from cartmill.sources.lake import path_exists
+from cartmill.sources.paths import is_folder
 
 _VERSIONS = "version int, folder string"
 
@@ -33,6 +33,6 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def _newest_version(spark: SparkSession, path: str) -> Row | None:
-    if not path_exists(spark, f"{path}/versions"):
+    if not is_folder(spark, f"{path}/versions"):
         return None
     return spark.read.schema(_VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("version")).first()

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartmill.sources.paths import qualified
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,14 +38,16 @@ def shared_folder(spark: SparkSession) -> str:
     temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
         folder = tempfile.mkdtemp(prefix="cartmill-")
-    if not context.getCheckpointDir():
+    folder = qualified(spark, folder)
+    if not (current and current.startswith(folder)):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmill.datasets import COMMERCE_DATASETS, SESSIONS, Dataset
+from cartmill.sources.paths import is_folder
 
 _LINEAGE = "dv_load_timestamp timestamp_ntz, event_id string"
 
@@ -34,5 +35,8 @@ class TableFolder:
         return self.read(dataset.stored_table)
 
     def stream(self, table: str) -> DataFrame:
-        """Read a table as a stream of its files. The braces make a pattern, which may match one file or a folder."""
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(f"{self.path}/{{{table}}}.parquet")
+        """Read a table as a stream of its files. A stream needs a folder, so a lone file is picked out of this one."""
+        reader, name = self.spark.readStream.schema(SCHEMAS[table]), f"{table}.parquet"
+        if is_folder(self.spark, f"{self.path}/{name}"):
+            return reader.parquet(f"{self.path}/{name}")
+        return reader.parquet(self.path, pathGlobFilter=name)

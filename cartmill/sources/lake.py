@@ -8,11 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmill.runtime import schema_of, scratch_folder
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+from cartmill.sources.paths import is_folder, make_folder
 
 
 @dataclass(frozen=True)
@@ -33,13 +29,16 @@ class Table:
         """Create the table if the catalog lacks it. Rows that earlier sessions left in its folder are kept."""
         if self.spark.catalog.tableExists(self.name):
             return self
+        has_history = is_folder(self.spark, self.location)
+        if not has_history:
+            make_folder(self.spark, self.location)
         layout = f"PARTITIONED BY ({self.partition})" if self.partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION :location",
             {"location": self.location},
         )
-        if self.partition and path_exists(self.spark, self.location):
+        if self.partition and has_history:
             self.spark.catalog.recoverPartitions(self.name)
         return self
 
@@ -61,7 +60,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Lake:
-    """Where one installation keeps its tables. ``suffix`` keeps its namespaces apart from others in the catalog."""
+    """The tables under an absolute ``root``. ``suffix`` keeps their namespaces apart from others in the catalog."""
 
     spark: SparkSession
     root: str

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.functions.measures import cents, month_text
-from cartmill.operators.joins import salted_join
+from cartmill.operators.joins import narrow_to_batch, salted_join
 from cartmill.runtime import concurrently, cut_lineage, schema_of
 from cartmill.sources.lake import Lake
 from cartmill.streaming.batches import (
@@ -40,10 +40,13 @@ def build_fact_sales(lake: Lake, items: DataFrame, orders: DataFrame, payments:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         slot = batch_id % 2
-        arrived.write_partition(batch.where("is_order").join(paid, "orderid", "left"), batch_id)
+        new_orders = batch.where("is_order")
+        their_payments = narrow_to_batch(paid, new_orders, ["orderid"], new_orders.count())
+        arrived.write_partition(new_orders.join(their_payments, "orderid", "left"), batch_id)
+
         carried_over = waiting.read().where(F.col("slot") != slot).drop("slot")
         open_lines = carried_over.unionByName(batch.where(F.col("is_order").isNull()).select(lines.columns))
-        known = arrived.read().where(F.col("batch_id") <= batch_id)
+        known = narrow_to_batch(arrived.read(), open_lines, ["orderid"], open_lines.count())
         joined = cut_lineage(salted_join(open_lines, known, ["orderid"], ["order_item_id"], keep_unmatched=True))
         has_order = F.col("batch_id").isNotNull()
         concurrently(
@@ -70,7 +73,10 @@ def track_orders_by_month(lake: Lake, items: DataFrame, orders: DataFrame, payme
     totals = lake.table(STREAM_NAMESPACE, "orders_by_month", schema).create()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sold = keys_in_batch(batch, "orderid").join(months, "orderid").join(paid, "orderid", "left")
+        touched = keys_in_batch(batch, "orderid")
+        size = touched.count()
+        their_months, their_payments = (narrow_to_batch(it, touched, ["orderid"], size) for it in (months, paid))
+        sold = touched.join(their_months, "orderid").join(their_payments, "orderid", "left")
         added = sold.groupBy("ym").agg(
             F.count_if("is_new").alias("orders"), F.sum(cents("paymentvalue") * F.col("rows")).alias("revenue")
         )

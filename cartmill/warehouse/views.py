@@ -92,9 +92,9 @@ def register_views(warehouse: Warehouse) -> None:
 
 def refresh_reporting(warehouse: Warehouse, source: Source) -> None:
     """Replace the star and publish the views. A seller with several versions is not held back, and counts in each."""
-    warehouse.tables()
-    steps = [lambda: warehouse.replace_all(star_tables(source)), lambda: register_views(warehouse)]
-    concurrently(warehouse.spark, steps)
+    # Defining a view lists the files of its tables, so it must not overlap with their replacement.
+    tables, _ = concurrently(warehouse.spark, [lambda: star_tables(source), lambda: register_views(warehouse)])
+    warehouse.replace_all(tables)
 
 
 def read_view(warehouse: Warehouse, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
             "spark.ui.showConsoleProgress": "false",
             # The skew tests count the rows of each task in the event log, and have no use for its query plans.
             "spark.eventLog.enabled": "true",

@@ -48,6 +48,7 @@ def results(spark, sample_dir, model_lake):
 
     jobs = [
         compare_models,
+        models.fit_decision_tree,
         models.train_purchase_model,
         models.feature_importance,
         models.score_purchase_requests,
@@ -103,6 +104,10 @@ def test_logistic_regression_reaches_the_optimum_of_newtons_method(written, samp
     assert np.abs(predictions.probability - p).max() < 0.002
 
 
+def test_a_candidate_on_its_own_predicts_as_in_the_comparison(results, written):
+    assert_same_rows(results["fit_decision_tree"], written("decision_tree_predictions"))
+
+
 def test_the_reloaded_model_predicts_like_one_that_was_never_saved(results, written):
     assert_same_rows(results["train_purchase_model"], written("gradient_boosting_predictions"))
 

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from cartmill.runtime import CHECKPOINT_SETTING, concurrently, scratch_folder, shared_folder
+from cartmill.runtime import CHECKPOINT_SETTING, concurrently, cut_lineage, scratch_folder, shared_folder
 
 
 def test_scratch_folders_are_fresh_and_inside_the_shared_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second
-    assert first.startswith(spark.conf.get(CHECKPOINT_SETTING))
+    assert first.startswith(f"file:{spark.conf.get(CHECKPOINT_SETTING)}/")
+
+
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert cut_lineage(spark.range(3)).count() == 3
+    assert list(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/rdd-*"))
+    assert not list(tmp_path.glob("*/rdd-*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
