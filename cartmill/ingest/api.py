@@ -81,10 +81,10 @@ def ingest_by_content(tables: LoadTables, pages: DataFrame, forms: TimeForms | N
 
 def _waiting_fetches(tables: LoadTables, pages: DataFrame) -> Iterator[list[Delivery]]:
     """Yield the fetches that are not in the log yet, oldest first and one load's worth at a time."""
-    fetched = pages.where(F.col("dataset") == tables.dataset.name).select(F.col("fetched_at").alias("delivered_at"))
+    fetched = pages.where(F.col("dataset") == tables.dataset.name).select("fetched_at", F.lit(False))
     while True:
-        logged = tables.load_report().where(F.col("file_id").isNull())
-        waiting = fetched.distinct().join(logged, "delivered_at", "left_anti")
+        logged = tables.load_report().where(F.col("file_id").isNull()).select("delivered_at", F.lit(True).alias("done"))
+        waiting = logged.union(fetched).groupBy("delivered_at").agg(F.bool_or("done").alias("done")).where("NOT done")
         oldest = waiting.orderBy("delivered_at").take(FETCHES_PER_LOAD)
         if oldest:
             yield [Delivery(row.delivered_at) for row in oldest]

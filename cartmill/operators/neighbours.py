@@ -46,12 +46,13 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int | None = None,
     """
     # Beyond k + 1 copies of a point, further ones change nobody's distances, and no cut could separate them.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-    searched = cut_lineage(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+    in_root = points.withColumns({"copy_no": copy_no, "cell": F.lit(_ROOT)})
+    searched = cut_lineage(in_root.where(F.col("copy_no") <= k + 1))
     size, most_copies = searched.agg(F.count("*"), F.max("copy_no")).first()
 
     tasks = points.sparkSession.sparkContext.defaultParallelism
     cell_size = cell_size or min(max(size // tasks, MIN_CELL_SIZE), MAX_CELL_SIZE)
-    placed, levels = _place_in_cells(searched.select("id", "vector"), size, max(cell_size, 2 * (k + 1)), fanout, k)
+    placed, levels = _place_in_cells(searched.drop("copy_no"), size, max(cell_size, 2 * (k + 1)), fanout, k)
     pairs = _search(placed, levels, k)
     if most_copies == k + 1:
         pairs = pairs.unionByName(_pairs_of_surplus_copies(points, searched, k))
@@ -62,8 +63,8 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int | None = None,
 
 
 def _place_in_cells(points: DataFrame, size: int, cell_size: int, fanout: int, k: int) -> tuple[DataFrame, list[int]]:
-    """Add ``cell``, a path such as ``0/17/3``, and return the number of cells on each level, from the root down."""
-    placed, largest, levels = points.withColumn("cell", F.lit(_ROOT)), size, [1]
+    """Refine ``cell`` from the root to a path such as ``0/17/3``, and return the number of cells on each level."""
+    placed, largest, levels = points, size, [1]
     sizes = F.broadcast(local_frame(points.sparkSession, [(_ROOT, size)], "cell string, size bigint"))
     split = partial(cell_kernels.split_cell, fanout=fanout, cell_size=cell_size, least=k + 1)
     # The sample only chooses where to cut. Its size is bounded by the number of children, not by that of the points.
@@ -89,8 +90,8 @@ def _cells_to_visit(placed: DataFrame, levels: Sequence[int], k: int) -> DataFra
     """Repeat each point for its own ``cell``, and for every other that may hold a nearer neighbour."""
     boxes = cut_lineage(_bounding_boxes(placed, depth=len(levels) - 1))
     with_radii = _spread(placed, "cell").applyInArrow(lambda cell: cell_kernels.radii_in_cell(cell, k=k), _QUERIES)
-    queries = with_radii.withColumn("cell", F.lit(_ROOT))
-    sizes = _cell_sizes(placed.withColumn("cell", F.lit(_ROOT)), cells=1)
+    queries = with_radii.withColumn("cell", F.substring_index("home", "/", 1))
+    sizes = _cell_sizes(placed.withColumn("cell", F.substring_index("cell", "/", 1)), cells=1)
     for cells in levels[1:]:
         reached = _per_cell(queries, sizes, boxes, cell_kernels.reach_cells, f"{_QUERIES}, cells array<string>")
         queries = cut_lineage(reached).withColumn("cell", F.explode("cells")).drop("cells")

@@ -19,7 +19,7 @@ _BULKY_EVENTS = (
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session is in a zone with daylight saving, so that any dependence on the zone shows."""
+    """The session is in a zone with daylight saving, so that any dependence on it shows, and refuses cross joins."""
     session = build_session(
         "cartmill-tests",
         {
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
             "spark.ui.showConsoleProgress": "false",

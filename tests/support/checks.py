@@ -84,7 +84,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def executed_plan(df: DataFrame) -> str:

@@ -37,6 +37,7 @@ def _order(order_id: str, user: str, *times: str | None) -> tuple:
     return order_id, user, "any", *(time and datetime.fromisoformat(f"2018-{time}") for time in times)
 
 
+# A made-up shop. Its two huge amounts are on rows that never reach the fact, so they must not fail it.
 SMALL_SHOP = {
     "shop_users": [("u1", "10009", "dallas", "tx"), ("u1", "10001", "austin", "tx"), ("u2", "20002", "reno", "nv")],
     "shop_sellers": [("s1", "30003", "fresno", "ca"), ("s1", "30003", "FRESNO", "CA"), ("s2", "4", "straße", "or")],
