@@ -1,37 +1,34 @@
-"""Byte-pair encoding by dynamic programming over prefixes, and decoding.
-
-A token sequence is the encoding of its text exactly if each two neighbours are the encoding of their own text. So of
-the tokens that end a prefix, just one is compatible with the last token of what precedes it. An Aho-Corasick automaton
-lists the tokens that are suffixes of each prefix, the compatible one is stored, and the lengths of the stored tokens
-lead back from the end. No merge is ever applied, and the time is linear in the length of a word.
-"""
+"""Byte-pair encoding and decoding of whole texts. ``bpe_merges`` has the dynamic programme that encodes a word."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from cartmill.llm.batches import Memo, slices
-from cartmill.llm.expressions import utf8
-from cartmill.llm.tokenizer_file import TokenizerFile
+from cartmill.llm.bpe_merges import BYTE_OF_SYMBOL, Merges
+from cartmill.llm.expressions import readable
+from cartmill.llm.tokenizer_file import WORD_PATTERN, TokenizerFile
 
 OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
-_SLICE_SIZE = 1 << 20
-_REMEMBERED = 170_000
-_BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
-# A word's last symbol is a symbol of its own where the vocabulary marks word ends. It is moved past all the others.
-_WORD_END_SHIFT = 0x200
+_SLICE_SIZE = 8 << 20
+_BEFORE_SPACE = re.compile(r"(?<=[!-~])(?= )")
+# Any character but those of the Latin and basic Cyrillic blocks and common punctuation. Those are their own normal
+# form, and no Unicode version differs on their case or kind, so they need not go through the library's slow tables.
+_NOT_PLAIN = r"[^\x00-\x{24F}\x{400}-\x{45F}\x{2010}-\x{2027}]"
+# Put before a special token to tell it from a word. No UTF-8 has this byte.
+_SPECIAL = b"\xff"
 
 
 def encode_texts(
@@ -47,9 +44,8 @@ def encode_texts(
     decoded again in the same pass). A null text counts as empty and has no tokens. Every row, repeated or not, gives
     one row, and nothing is shuffled. A tokenizer that is no plain byte-level BPE raises ``ValueError``.
     """
-    wordwise = tokenizer.works_word_by_word()
-    _check_supported(tokenizer, wordwise)
-    codec = tokenizer.per_worker(docs.sparkSession, lambda content: (Encoder(content, wordwise), Decoder(content)))
+    _check_supported(tokenizer)
+    codec = tokenizer.per_worker(docs.sparkSession, lambda file: (Encoder(file), Decoder(file)))
     kept = [name for name in keep if name not in outputs]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,25 +53,23 @@ def encode_texts(
         for batch in batches:
             for rows in slices(pc.binary_length(batch.columns[-1]), _SLICE_SIZE):
                 *columns, texts = batch[rows].columns
-                packed = [encoder.encode(text) for text in texts.to_pylist()]
-                offsets = np.cumsum([0, *map(len, packed)]) // 4
-                ids = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
-                made = {"n_tokens": np.diff(offsets), "ids": ids, "packed_ids": pa.array(packed, pa.binary())}
+                ids = encoder.encode(texts)
+                made = {"n_tokens": ids.value_lengths().cast(pa.int64()), "ids": ids, "packed_ids": _packed(ids)}
                 columns += [decoder.decode(ids) if name == "decoded" else made[name] for name in outputs]
                 yield pa.record_batch(columns, names=[*kept, *outputs])
 
-    return docs.select(*kept, utf8("text").alias(outputs[0])).mapInArrow(encode, _schema(docs, kept, outputs))
+    return docs.select(*kept, readable("text").alias(outputs[0])).mapInArrow(encode, _schema(docs, kept, outputs))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: TokenizerFile, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Turn ``ids`` into the text ``decoded``, special tokens included. Null lists and null or unknown ids give none."""
-    _check_supported(tokenizer, tokenizer.works_word_by_word())
+    _check_supported(tokenizer)
     decoder = tokenizer.per_worker(encoded.sparkSession, Decoder)
     kept = [name for name in keep if name != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch.columns[-1].value_lengths(), _SLICE_SIZE):
+            for rows in slices(batch.columns[-1].value_lengths(), _SLICE_SIZE // 4):
                 *columns, ids = batch[rows].columns
                 yield pa.record_batch([*columns, decoder().decode(ids)], names=[*kept, "decoded"])
 
@@ -88,9 +82,10 @@ def _schema(rows: DataFrame, kept: Sequence[str], outputs: Sequence[str]) -> Str
     return StructType([*rows.select(*kept).schema, *added])
 
 
-def _check_supported(tokenizer: TokenizerFile, wordwise: bool) -> None:
+def is_supported(tokenizer: TokenizerFile) -> bool:
+    """Whether the file is a byte-level BPE that splits words in one of the two usual ways and has no other options."""
     if tokenizer.library != "tokenizers":
-        raise ValueError("Only .json tokenizers list their merges.")
+        return False
     spec = json.loads(tokenizer.content)
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     kinds = model["type"], splitter.get("pretokenizers", [splitter])[-1].get("type")
@@ -98,7 +93,11 @@ def _check_supported(tokenizer: TokenizerFile, wordwise: bool) -> None:
     variants = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     variants += [token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")]
     variants += [token["normalized"] and spec["normalizer"] for token in spec["added_tokens"]]
-    if kinds != ("BPE", "ByteLevel") or any(variants) or not (wordwise or keeps_spaces):
+    return kinds == ("BPE", "ByteLevel") and not any(variants) and (keeps_spaces or tokenizer.works_word_by_word())
+
+
+def _check_supported(tokenizer: TokenizerFile) -> None:
+    if not is_supported(tokenizer):
         raise ValueError("The tokenizer is no plain byte-level BPE.")
 
 
@@ -108,100 +107,76 @@ def _without_model(spec: dict) -> Tokenizer:
     return Tokenizer.from_str(json.dumps(spec | no_model))
 
 
-class Merges:
-    """A vocabulary whose tokens are numbered by age: first the symbols, then one token per merge."""
-
-    def __init__(self, model: dict) -> None:
-        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._shift = _WORD_END_SHIFT if suffix else 0
-        symbols = [token for token in ids if len(token) == 1]
-        spelling = {s: s for s in symbols} | {s + suffix: chr(ord(s) + self._shift) for s in symbols}
-        if len(symbols) != 256 or not spelling.keys() <= ids.keys():
-            raise ValueError("The vocabulary must have a token for every byte.")
-        age = {token: number for number, token in enumerate(spelling)}
-        self._n_symbols, self._n_tokens = len(age), len(age) + len(model["merges"])
-        self._halves: list[tuple[int, int] | None] = [None] * len(age)
-        self._product: dict[int, int] = {}
-        reachable = [True] * len(age)
-        for merge in model["merges"]:
-            first, second = merge.split(" ") if isinstance(merge, str) else merge
-            if first not in age or second not in age or first + second in age:
-                raise ValueError(f"The merge {merge!r} does not make a new token of two older ones.")
-            left, right, token = age[first], age[second], len(age)
-            reachable.append(reachable[left] and reachable[right] and self.compatible(left, right))
-            age[first + second], spelling[first + second] = token, spelling[first] + spelling[second]
-            self._halves.append((left, right))
-            self._product[left * self._n_tokens + right] = token
-        self._packed = [ids[token].to_bytes(4, "little") for token in age]
-        self._length = [len(spelled) for spelled in spelling.values()]
-        self._suffixes = ahocorasick.Automaton()
-        for token, spelled in enumerate(spelling.values()):
-            if reachable[token]:
-                self._suffixes.add_word(spelled, token)
-        self._suffixes.make_automaton()
-
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether the text of two tokens encodes as just these two.
-
-        The merges at their seam are undone, youngest first. They are incompatible if at any moment the tokens facing
-        each other would have merged before the merge just undone. Of two equal merges the left one comes first.
-        """
-        product, halves, n_symbols = self._product, self._halves, self._n_symbols
-        n_tokens = undone = self._n_tokens
-        while product.get(left * n_tokens + right, n_tokens) >= undone:
-            if left < n_symbols and right < n_symbols:
-                return True
-            if left > right:
-                undone, left = left, halves[left][1]
-            else:
-                undone, right = right + 1, halves[right][0]
-        return False
-
-    def encode(self, word: str) -> bytes:
-        """The packed ids of one word, spelled in the vocabulary's byte symbols."""
-        length, compatible = self._length, self.compatible
-        last: list[int] = []
-        for end, token in self._suffixes.iter(word[:-1] + chr(ord(word[-1]) + self._shift)):
-            if end == len(last) and (end < length[token] or compatible(last[end - length[token]], token)):
-                last.append(token)
-        backwards, end = [], len(word) - 1
-        while end >= 0:
-            backwards.append(self._packed[last[end]])
-            end -= length[last[end]]
-        return b"".join(reversed(backwards))
-
-
 class Encoder:
-    """Cuts a text at blanks that no token crosses, and remembers the ids of the chunks and words that recur."""
+    """Cuts texts at blanks that no token crosses. Each distinct chunk is split once, each distinct word encoded once."""
 
-    def __init__(self, content: bytes, wordwise: bool) -> None:
-        spec = json.loads(content)
+    def __init__(self, tokenizer: TokenizerFile) -> None:
+        spec = json.loads(tokenizer.content)
         steps = _without_model(spec)
-        self._chunks = bytes.split if wordwise else _BEFORE_SPACE.split
+        self._merges, self._wordwise = Merges(spec["model"]), tokenizer.works_word_by_word()
         self._normalize = steps.normalizer.normalize_str if spec["normalizer"] else str
-        self._words = steps.pre_tokenizer.pre_tokenize_str
-        self._special = {token["content"]: token["id"].to_bytes(4, "little") for token in spec["added_tokens"]}
+        self._split = steps.pre_tokenizer.pre_tokenize_str
+        self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({longest_first or '(?!)'})").split
-        self._word_ids = Memo(Merges(spec["model"]).encode, _REMEMBERED)
-        self._chunk_ids = Memo(self._encode_chunk, _REMEMBERED)
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._chunk_ids.__getitem__, self._chunks(text)))
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        packed = []
-        for part in self._around_special(chunk.decode(errors="replace")):
+        self._words_by_library = Memo(self._split_by_library, 100_000)
+        self._has_shortcut = self._wordwise and self._split_by_library("A") == [b"a"]
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        if self._wordwise:
+            chunks = pc.ascii_split_whitespace(texts)
+        else:
+            chunks = pa.array([_BEFORE_SPACE.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        return _flat_map(chunks, lambda distinct: _flat_map(self._words(distinct), self._ids))
+
+    def _words(self, chunks: pa.StringArray) -> pa.ListArray:
+        is_plain = ~np.asarray(pc.match_substring_regex(chunks, _NOT_PLAIN)) & self._has_shortcut
+        for special in self._special:
+            is_plain &= ~np.asarray(pc.match_substring(chunks, special))
+        others = [self._words_by_library[chunk] for chunk in chunks.filter(~is_plain).to_pylist()]
+        words = pa.concat_arrays([_split_plain(chunks.filter(is_plain)), pa.array(others, pa.list_(pa.binary()))])
+        return words.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
+
+    def _split_by_library(self, chunk: str) -> list[bytes]:
+        words = []
+        for part in self._around_special(chunk):
             if part in self._special:
-                packed.append(self._special[part])
+                words.append(_SPECIAL + part.encode())
             else:
-                packed += [self._word_ids[word] for word, _ in self._words(self._normalize(part))]
-        return b"".join(packed)
+                words += [it.translate(BYTE_OF_SYMBOL).encode("latin-1") for it, _ in self._split(self._normalize(part))]
+        return words
+
+    def _ids(self, words: pa.BinaryArray) -> pa.ListArray:
+        marked = pa.array([_SPECIAL + special.encode() for special in self._special], pa.binary())
+        special_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
+        rows = pc.coalesce(pc.index_in(words, marked), np.arange(len(words), dtype=np.int32) + len(marked))
+        return pa.concat_arrays([special_ids, self._merges.encode(words)]).take(rows)
+
+
+def _flat_map(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Replace each element of the lists by those that ``expand`` gives for it. It is asked once per distinct one."""
+    coded = lists.flatten().dictionary_encode()
+    expanded = expand(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(expanded.offsets.take(lists.offsets), expanded.values)
+
+
+def _split_plain(chunks: pa.StringArray) -> pa.ListArray:
+    """The lower-cased words of all chunks in one search, with a line feed to mark the end of each chunk."""
+    lines = "\n".join([*chunks.to_numpy(zero_copy_only=False), ""]).lower()
+    found = pa.array(regex.findall(rf"\n|{WORD_PATTERN}", lines), pa.string())
+    is_end = np.asarray(pc.equal(found, "\n"))
+    offsets = np.concatenate([[0], np.cumsum(~is_end)[is_end]]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, found.filter(~is_end).cast(pa.binary()))
+
+
+def _packed(ids: pa.ListArray) -> pa.BinaryArray:
+    offsets, values = ids.offsets.to_numpy() * 4, ids.values.to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 class Decoder:
-    def __init__(self, content: bytes) -> None:
-        spec = json.loads(content)
+    def __init__(self, tokenizer: TokenizerFile) -> None:
+        spec = json.loads(tokenizer.content)
         tokens = {number: token for token, number in spec["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 2)], pa.string())

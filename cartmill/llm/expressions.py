@@ -21,6 +21,11 @@ def utf8(name: str) -> Column:
     return or_empty(name).cast("binary")
 
 
+def readable(name: str) -> Column:
+    """A text with U+FFFD for any invalid UTF-8, and empty for null."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def word_count(text: Column) -> Column:
     """The number of runs without ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -67,8 +67,7 @@ def _read_cache(spark: SparkSession, cache_dir: str, version: str) -> DataFrame:
 
 
 def _encode(texts: DataFrame, tokenizer: TokenizerFile, wordwise: bool) -> DataFrame:
-    library = tokenizer.library
-    counter = tokenizer.per_worker(texts.sparkSession, lambda content: _counter(library, content, wordwise))
+    counter = tokenizer.per_worker(texts.sparkSession, lambda file: _counter(file.library, file.content, wordwise))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter()

@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 # The split pattern of word-level vocabularies: contractions, letters, single digits and other signs, never a blank.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
 # Normalisers that do the same to a word wherever it stands.
 _WORDWISE = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
 
@@ -53,14 +53,14 @@ class TokenizerFile:
             and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
         )
 
-    def per_worker[T](self, spark: SparkSession, build: Callable[[bytes], T]) -> Callable[[], T]:
-        """A function that gives tasks ``build(content)``, built once per Python worker and freed with the job."""
-        shared = spark.sparkContext.broadcast({"content": self.content})
+    def per_worker[T](self, spark: SparkSession, build: Callable[[TokenizerFile], T]) -> Callable[[], T]:
+        """A function that gives tasks ``build(self)``, built once per Python worker and freed with the job."""
+        shared = spark.sparkContext.broadcast({"fields": (self.library, self.content)})
 
         def built() -> T:
             held = shared.value
             if "built" not in held:
-                held["built"] = build(held["content"])
+                held["built"] = build(TokenizerFile(*held["fields"]))
             return held["built"]
 
         return built

@@ -6,13 +6,15 @@ import json
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cartmill.llm import queries
-from cartmill.llm.bpe import Encoder, Merges, decode_ids, encode_texts
+from cartmill.llm.bpe import Encoder, decode_ids, encode_texts
+from cartmill.llm.bpe_merges import Merges
 from cartmill.llm.tokenizer_file import TokenizerFile
 from cartmill.runtime import local_frame
 from tests.llm.support import documents, plan_of, prose, with_clashing_columns
@@ -37,7 +39,7 @@ AWKWARD = [
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def tokenizer(request) -> tuple[TokenizerFile, Tokenizer, Encoder]:
     file = TokenizerFile.read(request.param)
-    return file, Tokenizer.from_buffer(file.content), Encoder(file.content, file.works_word_by_word())
+    return file, Tokenizer.from_buffer(file.content), Encoder(file)
 
 
 def packed(ids: list[int]) -> bytes:
@@ -60,7 +62,13 @@ def test_awkward_texts_encode_and_decode_as_in_the_library(spark, tokenizer):
 @given(st.text() | st.text("aeinst' \n.1é"))
 def test_any_text_encodes_as_in_the_library(tokenizer, text):
     _, library, encoder = tokenizer
-    assert encoder.encode(text.encode()) == packed(library.encode(text, add_special_tokens=False).ids)
+    assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
+def test_every_common_character_is_split_as_in_the_library(tokenizer):
+    _, library, encoder = tokenizer
+    texts = [f"a{it}{it}'s 1{it}. {it}" for it in map(chr, range(0x2100))]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in library.encode_batch(texts)]
 
 
 @pytest.mark.parametrize("seed", range(8))
@@ -73,8 +81,10 @@ def test_random_merges_with_unreachable_tokens(seed):
             merges.append(pair)
     vocab = {token: number for number, token in enumerate([*pre_tokenizers.ByteLevel.alphabet(), *tokens[2:]])}
     library, own = models.BPE(vocab, merges), Merges({"vocab": vocab, "merges": merges})
-    for word in map("".join, itertools.product("ab", repeat=10)):
-        assert own.encode(word) == packed([token.id for token in library.tokenize(word)])
+    words = pa.array(map("".join, itertools.product("ab", repeat=10)), pa.binary())
+    for some in (words, words[::5]):
+        expected = [[token.id for token in library.tokenize(word.decode())] for word in some.to_pylist()]
+        assert own.encode(some).to_pylist() == expected
 
 
 def test_repeats_null_ids_clashing_columns_and_no_rows(spark):
