@@ -22,7 +22,7 @@ from cartmill.llm.tokenizer_file import WORD_PATTERN, TokenizerFile
 
 OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
-_SLICE_SIZE = 8 << 20
+SLICE_BYTES = 8 << 20
 _BEFORE_SPACE = re.compile(r"(?<=[!-~])(?= )")
 # Any character but those of the Latin and basic Cyrillic blocks and common punctuation. Those are their own normal
 # form, and no Unicode version differs on their case or kind, so they need not go through the library's slow tables.
@@ -51,7 +51,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = codec()
         for batch in batches:
-            for rows in slices(pc.binary_length(batch.columns[-1]), _SLICE_SIZE):
+            for rows in slices(pc.binary_length(batch.columns[-1]), SLICE_BYTES):
                 *columns, texts = batch[rows].columns
                 ids = encoder.encode(texts)
                 made = {"n_tokens": ids.value_lengths().cast(pa.int64()), "ids": ids, "packed_ids": _packed(ids)}
@@ -69,7 +69,7 @@ def decode_ids(encoded: DataFrame, tokenizer: TokenizerFile, keep: Sequence[str]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch.columns[-1].value_lengths(), _SLICE_SIZE // 4):
+            for rows in slices(batch.columns[-1].value_lengths(), SLICE_BYTES // 4):
                 *columns, ids = batch[rows].columns
                 yield pa.record_batch([*columns, decoder().decode(ids)], names=[*kept, "decoded"])
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cartmill.llm.batches import Memo
-from cartmill.llm.expressions import or_empty, utf8
+from cartmill.llm.batches import slices
+from cartmill.llm.bpe import SLICE_BYTES, Encoder, is_supported
+from cartmill.llm.expressions import or_empty, readable
 from cartmill.llm.lookups import attach, pick_rows, row_key
 from cartmill.llm.tokenizer_file import TokenizerFile
 from cartmill.operators.joins import narrow_to_batch
@@ -20,8 +23,6 @@ from cartmill.sources.paths import make_folder
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long, tokenizer_digest string"
 
-_REMEMBERED_WORDS = 340_000
-
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of its whole ``text``.
@@ -45,8 +46,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     rows = keyed.groupBy("content_digest", "row_key").agg(F.count("*").alias("n_rows"))
     contents = rows.groupBy("content_digest").agg(F.min(F.struct("n_rows", "row_key")).alias("first"))
     misses = contents.join(stored(), digest, "left").where(F.col("n_tokens").isNull()).select(*digest, "first.*")
-    texts = pick_rows(docs.select("doc_id", "text"), misses).select(*digest, utf8("doc.text").alias("content"))
-    counted = _encode(texts, tokenizer, wordwise).withColumn("tokenizer_digest", F.lit(version))
+    texts = pick_rows(docs.select("doc_id", "text"), misses).select(*digest, readable("doc.text").alias("content"))
+    counted = _encode(texts, tokenizer).withColumn("tokenizer_digest", F.lit(version))
     counted.write.partitionBy("tokenizer_digest").parquet(cache_dir, mode="append")
 
     counts = stored().groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
@@ -66,31 +67,27 @@ def _read_cache(spark: SparkSession, cache_dir: str, version: str) -> DataFrame:
     return entries.where(F.col("tokenizer_digest") == version).drop("tokenizer_digest")
 
 
-def _encode(texts: DataFrame, tokenizer: TokenizerFile, wordwise: bool) -> DataFrame:
-    counter = tokenizer.per_worker(texts.sparkSession, lambda file: _counter(file.library, file.content, wordwise))
+def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    counter = tokenizer.per_worker(texts.sparkSession, _counter)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter()
         for batch in batches:
-            digests, contents = batch.columns
-            counts = pa.array([count(content.as_py()) for content in contents], pa.int64())
-            yield pa.record_batch({"content_digest": digests, "n_tokens": counts})
+            for rows in slices(pc.binary_length(batch["content"]), SLICE_BYTES):
+                digests, contents = batch[rows].columns
+                yield pa.record_batch({"content_digest": digests, "n_tokens": np.array(counter()(contents), np.int64)})
 
     return texts.mapInArrow(encode, "content_digest binary, n_tokens long")
 
 
-def _counter(library: str, content: bytes, wordwise: bool) -> Callable[[bytes], int]:
-    if library == "sentencepiece":
-        pieces = SentencePieceProcessor(model_proto=content)
-        return lambda text: len(pieces.encode(text.decode(errors="replace")))
-    tokenizer = Tokenizer.from_buffer(content)
+def _counter(file: TokenizerFile) -> Callable[[pa.StringArray], Sequence[int]]:
+    """Our own encoder gives the library's ids several times as fast, so it is used for the files that it supports."""
+    if is_supported(file):
+        encoder = Encoder(file)
+        return lambda texts: encoder.encode(texts).value_lengths().to_numpy()
+    if file.library == "sentencepiece":
+        pieces = SentencePieceProcessor(model_proto=file.content)
+        return lambda texts: [len(pieces.encode(text)) for text in texts.to_pylist()]
+    tokenizer = Tokenizer.from_buffer(file.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def count(text: bytes) -> int:
-        return len(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False))
-
-    if not wordwise:
-        return count
-    by_word = Memo(count, _REMEMBERED_WORDS)
-    return lambda text: sum(map(by_word.__getitem__, text.split()))
+    return lambda texts: [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts.to_pylist()]

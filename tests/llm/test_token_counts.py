@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cartmill.llm import queries
 from cartmill.llm.token_counts import count_tokens
@@ -67,6 +67,14 @@ def test_only_misses_are_encoded(spark, cache, as_if_huge):
     assert spark.read.parquet(altered).count() == 3
 
 
+def test_any_other_tokenizer_is_counted_by_its_library_without_truncation(spark, cache):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.enable_truncation(2)
+    file = TokenizerFile("tokenizers", tokenizer.to_str().encode())
+    assert tuples_of(count_tokens(documents(spark, [(1, "a b, c")]), file, cache)) == [(1, 6, 4)]
+
+
 def test_no_rows(spark, cache):
     assert count_tokens(documents(spark, []), TokenizerFile.read(queries.TOKENIZER), cache).collect() == []
 
