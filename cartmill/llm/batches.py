@@ -10,7 +10,7 @@ import pyarrow as pa
 
 
 def slices(sizes: pa.Array | np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut rows into runs whose ``sizes`` add up to at most ``budget`` plus one row, to bound a task's working memory."""
+    """Cut rows into runs whose ``sizes`` add up to at most ``budget`` plus one row, to bound a task's memory."""
     sizes = np.asarray(sizes, dtype=np.int64)
     run = (np.cumsum(sizes) - sizes) // budget
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
@@ -23,6 +23,13 @@ def ragged(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - (np.cumsum(lengths) - lengths)[owner]
 
 
+def flat_map(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Replace each element of the lists by those that ``expand`` gives for it. It is asked once per distinct one."""
+    coded = lists.flatten().dictionary_encode()
+    expanded = expand(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(expanded.offsets.take(lists.offsets), expanded.values)
+
+
 def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per vector, padded with zeros to ``width``."""
     lists = vectors.combine_chunks()

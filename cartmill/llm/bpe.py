@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cartmill.llm.batches import Memo, slices
+from cartmill.llm.batches import Memo, flat_map, slices
 from cartmill.llm.bpe_merges import BYTE_OF_SYMBOL, Merges
 from cartmill.llm.expressions import readable
 from cartmill.llm.tokenizer_file import WORD_PATTERN, TokenizerFile
@@ -108,7 +108,7 @@ def _without_model(spec: dict) -> Tokenizer:
 
 
 class Encoder:
-    """Cuts texts at blanks that no token crosses. Each distinct chunk is split once, each distinct word encoded once."""
+    """Cuts texts at blanks that no token crosses. Each distinct chunk is split once, and each word encoded once."""
 
     def __init__(self, tokenizer: TokenizerFile) -> None:
         spec = json.loads(tokenizer.content)
@@ -127,7 +127,7 @@ class Encoder:
             chunks = pc.ascii_split_whitespace(texts)
         else:
             chunks = pa.array([_BEFORE_SPACE.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-        return _flat_map(chunks, lambda distinct: _flat_map(self._words(distinct), self._ids))
+        return flat_map(chunks, lambda distinct: flat_map(self._words(distinct), self._ids))
 
     def _words(self, chunks: pa.StringArray) -> pa.ListArray:
         is_plain = ~np.asarray(pc.match_substring_regex(chunks, _NOT_PLAIN)) & self._has_shortcut
@@ -143,7 +143,8 @@ class Encoder:
             if part in self._special:
                 words.append(_SPECIAL + part.encode())
             else:
-                words += [it.translate(BYTE_OF_SYMBOL).encode("latin-1") for it, _ in self._split(self._normalize(part))]
+                spelled = self._split(self._normalize(part))
+                words += [word.translate(BYTE_OF_SYMBOL).encode("latin-1") for word, _ in spelled]
         return words
 
     def _ids(self, words: pa.BinaryArray) -> pa.ListArray:
@@ -153,13 +154,6 @@ class Encoder:
         return pa.concat_arrays([special_ids, self._merges.encode(words)]).take(rows)
 
 
-def _flat_map(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """Replace each element of the lists by those that ``expand`` gives for it. It is asked once per distinct one."""
-    coded = lists.flatten().dictionary_encode()
-    expanded = expand(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(expanded.offsets.take(lists.offsets), expanded.values)
-
-
 def _split_plain(chunks: pa.StringArray) -> pa.ListArray:
     """The lower-cased words of all chunks in one search, with a line feed to mark the end of each chunk."""
     lines = "\n".join([*chunks.to_numpy(zero_copy_only=False), ""]).lower()

@@ -128,11 +128,11 @@ def _calls(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     call = F.col("call")
     malformed = call["id"].isNull() | call["name"].isNull() | call["arguments"].isNull() | call["needs"].isNull()
-    verdict, invalid = F.when(malformed, F.array(F.lit("malformed_call"))), F.lit("invalid_arguments:")
+    faults, invalid = F.when(malformed, F.array(F.lit("malformed_call"))), F.lit("invalid_arguments:")
     for name, schema in tools.items():
         broken = violations(call["arguments"], schema)
-        verdict = verdict.when(call["name"] == name, F.transform(broken, lambda rule: F.concat(invalid, rule)))
-    problems = F.concat(verdict.otherwise(F.array(F.lit("unknown_tool"))), flags((F.col("stuck"), "cyclic_dependency")))
+        faults = faults.when(call["name"] == name, F.transform(broken, lambda rule: F.concat(invalid, rule)))
+    problems = F.concat(faults.otherwise(F.array(F.lit("unknown_tool"))), flags((F.col("stuck"), "cyclic_dependency")))
 
     fields = {"arguments": call["arguments"], "depends_on": F.sort_array(call["needs"]), "id": call["id"]}
     tool_call = F.struct(*(value.alias(name) for name, value in fields.items()), call["name"].alias("name"))
@@ -187,7 +187,8 @@ def _in_waves(calls: Column) -> Column:
 def _results(rows: DataFrame) -> DataFrame:
     result = F.col("result")
     call_id = F.try_variant_get(result, "$.tool_call_id", "string")
-    readable = _json(content=F.try_variant_get(result, "$.content", "variant"), role=F.col("role"), tool_call_id=call_id)
+    content = F.try_variant_get(result, "$.content", "variant")
+    readable = _json(content=content, role=F.col("role"), tool_call_id=call_id)
     message = F.when(call_id.isNull(), _json(content=F.col("text"), role=F.col("role"))).otherwise(readable)
     parsed = rows.withColumn("result", F.try_parse_json("text"))
     return parsed.select("conv_id", _key(call_id), _place(F.lit(-1), F.lit(0)).alias("place"), message.alias("message"))

@@ -96,7 +96,8 @@ def test_repeats_null_ids_clashing_columns_and_no_rows(spark):
 
 
 def test_unknown_ids_are_skipped(spark):
-    lists = local_frame(spark, [(1, None), (2, [320, None, -4, 10**6, 49407]), (3, [321])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, [320, None, -4, 10**6, 49407]), (3, [321])]
+    lists = local_frame(spark, rows, "doc_id long, ids array<int>")
     decoded = decode_ids(lists.coalesce(1), TokenizerFile.read(queries.TOKENIZER))
     assert tuples_of(decoded) == [(1, ""), (2, "a</w> <|endoftext|>"), (3, "b</w>")]
 

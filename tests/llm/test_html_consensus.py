@@ -34,7 +34,7 @@ def own_text(markup: str) -> str:
     "template",
     [
         "{furniture}<article><h1>T</h1>{a}{intruders}{b}</article>",
-        "<main><article><header><h1>T</h1><p>By me</p></header><div class=body>{a}{b}</div></article>{furniture}</main>",
+        "<main><article><header><h1>T</h1><p>By me</header><div class=body>{a}{b}</div></article>{furniture}</main>",
         "<div class='x1'><h1>T</h1><div><section>{a}</section>{intruders}<section>{b}</section></div></div>{furniture}",
         "<body class=sidebar><form><table><tr><td>{furniture}<td><h1>T</h2>{a}{b}</table></form>",
         "<div class='layout-sidebar'><main><h1>T</h1>{a}{b}</main>{furniture}</div>",
@@ -54,8 +54,11 @@ def test_blocks_references_and_white_space():
     assert own_text(markup) == "lead\nA bold link &lt; 1 < 2 😀 next\none\ntwo\né\ntail"
 
 
+FRAGMENTS = '< > </ <p> </p> <div> </div> <a <nav> </nav> <!-- = " x &# <td> <b> </b> <h1>'.split()
+
+
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <a <nav> </nav> <!-- = \" x &# <td> <b> </b> <h1>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_tidy_text(pieces):
     text = own_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -38,9 +38,12 @@ def random_graph() -> dict[str, list[str]]:
 
 
 CHATS = {
-    "reordered": [("user", "Hi"), says("Wait.", call("b", "a"), call("a"), call("c")), *map(result, "bca"), says("Done")],
+    "reordered": [("user", "Hi"), says("So", call("b", "a"), call("a"), call("c")), *map(result, "bca"), says("Done")],
     "across_turns": [result("b"), says(call("a")), says(call("b", "a")), result("a")],
-    "canonical": [says(call(7, arguments='{"z": [1.50, {"b": null, "a": "\\u00e9"}], "a": 1}')), result(7, {"y": 1, "x": 2})],
+    "canonical": [
+        says(call(7, arguments='{"z": [1.50, {"b": null, "a": "\\u00e9"}], "a": 1}')),
+        result(7, {"y": 1, "x": 2}),
+    ],
     "random_graph": [says(*(call(it, *needs) for it, needs in random_graph().items())), *map(result, random_graph())],
     "cyclic_dependency": [says(call("a", "b"), call("b", "a"), call("c")), *map(result, "abc")],
     "missing_dependency": [says(call("a", "b")), says(call("b")), *map(result, "ab")],
@@ -75,7 +78,7 @@ def chats(spark) -> dict:
 
 
 def test_results_follow_calls_and_calls_what_they_need(chats):
-    assert outline(chats["reordered"]) == "Hi,Wait.,call a,call c,result a,result c,call b,result b,Done".split(",")
+    assert outline(chats["reordered"]) == "Hi,So,call a,call c,result a,result c,call b,result b,Done".split(",")
     assert outline(chats["across_turns"]) == ["call a", "result a", "call b", "result b"]
     order = outline(chats["random_graph"]).index
     for call_id, needs in random_graph().items():
@@ -127,6 +130,7 @@ def test_chats_of_the_sample_keep_every_turn(spark, sample_dir):
 
 
 def test_schema_keywords(spark):
+    point = {"required": ["x"], "properties": {"x": {"type": "boolean"}}}
     schema = {
         "type": "object",
         "additionalProperties": False,
@@ -134,7 +138,7 @@ def test_schema_keywords(spark):
             "n": {"type": ["integer", "null"], "minimum": 1, "maximum": 5},
             "mode": {"enum": ["a", 2, None]},
             "code": {"type": "string", "minLength": 2, "maxLength": 3, "pattern": "^x"},
-            "points": {"minItems": 1, "maxItems": 2, "items": {"required": ["x"], "properties": {"x": {"type": "boolean"}}}},
+            "points": {"minItems": 1, "maxItems": 2, "items": point},
         },
     }
     expected = {
