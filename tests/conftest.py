@@ -9,13 +9,6 @@ from cartmill.runtime import build_session
 from cartmill.sources.lake import Lake
 from tests.support.made_up import rough_tables, write_folder
 
-_BULKY_EVENTS = (
-    "SparkListenerSQLExecutionStart",
-    "SparkListenerSQLAdaptiveExecutionUpdate",
-    "SparkListenerStageSubmitted",
-    "SparkListenerStageCompleted",
-)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,12 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
             "spark.ui.showConsoleProgress": "false",
-            # The skew tests count the rows of each task in the event log, and have no use for its query plans.
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-            "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
