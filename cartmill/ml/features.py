@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.datasets import (
@@ -21,17 +22,18 @@ from cartmill.datasets import (
     ROLES,
     SESSIONS,
 )
+from cartmill.ml import sparse
 from cartmill.operators.cleansing import cast_categoricals
 from cartmill.operators.joins import salted_join
 from cartmill.operators.numbering import number_copies, number_rows
-from cartmill.runtime import concurrently, cut_lineage
+from cartmill.runtime import concurrently, cut_lineage, local_frame
 
 ID = "session_id"
 
 # Up to this many categories are looked up in a list within the query; beyond it they are joined as a table.
 MAX_INLINE_CATEGORIES = 1000
-# A model carries its vocabulary, and parameters for each entry, in every task.
-MAX_MODEL_CATEGORIES = 100_000
+# Up to this many categories a model carries as a list in every task; beyond it, it too joins them as a table.
+MAX_CARRIED_CATEGORIES = 100_000
 
 
 def select_by_role(visits: DataFrame, *roles: str) -> DataFrame:
@@ -103,12 +105,14 @@ class Vocabulary:
             self.size = len(head)
         else:
             self.listed = None
-            self._table = number_rows(categories, categories.columns, "number")
-            self.size = self._table.count()
+            self.table = number_rows(categories, categories.columns, "number")
+            self.size = self.table.count()
 
     def with_slots(self, df: DataFrame, id_column: str) -> DataFrame:
         """Add ``<column>_slot`` for each column. It is null where the value is null or unknown."""
-        return self._joined_slots(df, id_column) if self.listed is None else self._listed_slots(df)
+        if self.listed is None:
+            return _joined_slots(df, self.table, self.columns, [id_column])
+        return self._listed_slots(df)
 
     def _listed_slots(self, df: DataFrame) -> DataFrame:
         slots, first_slot = {}, 0
@@ -119,13 +123,14 @@ class Vocabulary:
             first_slot += len(categories)
         return df.withColumns(slots)
 
-    def _joined_slots(self, df: DataFrame, id_column: str) -> DataFrame:
-        for column_no, name in enumerate(self.columns):
-            own = self._table.where(F.col("column_no") == column_no)
-            slots = own.select("category", (F.col("number") - 1).cast("int").alias(f"{name}_slot"))
-            keyed = df.withColumn("category", F.col(name).cast("string"))
-            df = cut_lineage(salted_join(keyed, slots, ["category"], [id_column], keep_unmatched=True).drop("category"))
-        return df
+
+def _joined_slots(df: DataFrame, table: DataFrame, columns: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    for column_no, name in enumerate(columns):
+        own = table.where(F.col("column_no") == column_no)
+        slots = own.select("category", (F.col("number") - 1).cast("int").alias(f"{name}_slot"))
+        keyed = df.withColumn("category", F.col(name).cast("string"))
+        df = cut_lineage(salted_join(keyed, slots, ["category"], spread_by, keep_unmatched=True).drop("category"))
+    return df
 
 
 def one_hot(visits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -148,31 +153,73 @@ def feature_entries(df: DataFrame, id_column: str, scaling: Scaling, vocabulary:
     return vocabulary.with_slots(df, id_column).selectExpr(id_column, entries).dropna(subset="slot")
 
 
+class JoinedFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds sparse ``features`` from the scaled numerics and a vocabulary's table, which is saved with the model."""
+
+    def __init__(self, table: DataFrame):
+        super().__init__()
+        self.table = table
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        first = len(MODEL_NUMERICS)
+        pairs = [(F.lit(slot), F.col(f"scaled_{name}")) for slot, name in enumerate(MODEL_NUMERICS)]
+        pairs += [(F.col(f"{name}_slot") + first, F.lit(1.0)) for name in CATEGORICALS]
+        listed = F.array(*(F.struct(slot.alias("slot"), value.alias("value")) for slot, value in pairs))
+        entries = F.map_from_entries(F.filter(listed, lambda entry: entry["slot"].isNotNull()))
+        slotted = _joined_slots(dataset, self.table, CATEGORICALS, spread_by=dataset.columns)
+        return slotted.select(*dataset.columns, sparse.to_vector(entries, first + self.table.count()).alias("features"))
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def load(cls, path: str) -> JoinedFeatures:
+        return cls(SparkSession.active().read.parquet(f"{path}/vocabulary"))
+
+
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/vocabulary")
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """The fitted stages that add ``features``, and the name of each slot. Missing and unseen values become zeros."""
+    """The fitted stages that add ``features``, and their vocabulary. Missing and unseen values become zeros."""
 
     stages: list[Transformer]
-    feature_names: list[str]
+    vocabulary: Vocabulary
 
     @classmethod
     def fit(cls, visits: DataFrame) -> Encoder:
         scaling, vocabulary = concurrently(
             visits.sparkSession,
-            [lambda: Scaling.fit(visits), lambda: Vocabulary(visits, max_listed=MAX_MODEL_CATEGORIES)],
+            [lambda: Scaling.fit(visits), lambda: Vocabulary(visits, max_listed=MAX_CARRIED_CATEGORIES)],
         )
+        scaled = ", ".join(f"coalesce({scaling.expression(name)}, 0D) AS scaled_{name}" for name in MODEL_NUMERICS)
         if vocabulary.listed is None:
-            raise ValueError(f"{vocabulary.size} categories are too many to give each its own feature.")
-        indicators = [f"{column}_{category}" for column, category in vocabulary.listed]
+            scale = SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
+            return cls([scale, JoinedFeatures(vocabulary.table)], vocabulary)
 
-        inputs = [f"scaled_{name}" for name in MODEL_NUMERICS]
-        scaled = ", ".join(f"coalesce({scaling.expression(name)}, 0D) AS scaled_{name}" for name in MODEL_NUMERICS)
-        names = ", ".join(map(_indicator_name, CATEGORICALS))
+        inputs, names = [f"scaled_{name}" for name in MODEL_NUMERICS], ", ".join(map(_indicator_name, CATEGORICALS))
         stages = [SQLTransformer(statement=f"SELECT *, {scaled}, array({names}) AS categories FROM __THIS__")]
-        if indicators:
+        if indicators := [f"{column}_{category}" for column, category in vocabulary.listed]:
             stages.append(CountVectorizerModel.from_vocabulary(indicators, "categories", "indicators"))
             inputs.append("indicators")
-        return cls([*stages, VectorAssembler(inputCols=inputs, outputCol="features")], [*MODEL_NUMERICS, *indicators])
+        return cls([*stages, VectorAssembler(inputCols=inputs, outputCol="features")], vocabulary)
+
+    @property
+    def width(self) -> int:
+        return len(MODEL_NUMERICS) + self.vocabulary.size
+
+    def feature_names(self, spark: SparkSession) -> DataFrame:
+        """The ``feature`` in each ``slot``."""
+        listed = [*MODEL_NUMERICS, *(f"{column}_{category}" for column, category in self.vocabulary.listed or ())]
+        names = local_frame(spark, enumerate(listed), "slot bigint, feature string")
+        if self.vocabulary.listed is not None:
+            return names
+        indicator = F.concat_ws("_", F.lit(list(CATEGORICALS))[F.col("column_no")], "category")
+        return names.union(self.vocabulary.table.select(F.col("number") - 1 + len(listed), indicator))
 
     def transform(self, visits: DataFrame) -> DataFrame:
         return PipelineModel(self.stages).transform(visits).select(*visits.columns, "features")

@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.datasets import LABEL, NO_PURCHASE, PURCHASE
+from cartmill.datasets import LABEL, MODEL_NUMERICS, NO_PURCHASE, PURCHASE
+from cartmill.ml import sparse
 from cartmill.ml.features import ID, Encoder
 from cartmill.operators.joins import salted_join
-from cartmill.operators.neighbours import nearest_neighbours
+from cartmill.operators.neighbours import nearest_neighbours, rank_neighbours
 from cartmill.operators.numbering import number_rows
 from cartmill.runtime import cut_lineage, shuffle_partitions
 
 NEIGHBOURS = 2
 SEED = 100
 
+# Longer vectors are folded to this length for the search, which then proposes several candidates per neighbour.
+SEARCH_WIDTH = 256
+_CANDIDATES_PER_NEIGHBOUR = 4
+
 
 @dataclass(frozen=True)
 class Minority:
-    """The rarer class: its label, its visits as ``id`` and ``vector``, their number and how many it falls short."""
+    """The rarer class: its label, its visits as ``id`` and sparse ``entries``, their number, and its shortfall."""
 
     label: str
     points: DataFrame
+    width: int
     size: int
     shortfall: int
 
@@ -35,20 +40,33 @@ class Minority:
         bought, left = visits.agg(F.count_if(label == PURCHASE), F.count_if(label == NO_PURCHASE)).first()
         rarer = PURCHASE if bought <= left else NO_PURCHASE
         encoded = encoder.transform(visits.where(label == rarer))
-        points = encoded.select(F.col(ID).alias("id"), vector_to_array("features").alias("vector"))
-        return cls(rarer, cut_lineage(points), min(bought, left), abs(bought - left))
+        points = encoded.select(F.col(ID).alias("id"), sparse.to_entries(F.col("features")).alias("entries"))
+        return cls(rarer, cut_lineage(points), encoder.width, min(bought, left), abs(bought - left))
+
+    def neighbours(self, k: int = NEIGHBOURS, search_width: int = SEARCH_WIDTH) -> DataFrame:
+        """``nearest_neighbours`` within the class. The distances are always those of the whole vectors."""
+        entries = F.col("entries")
+        if self.width <= search_width:
+            return nearest_neighbours(self.points.select("id", sparse.to_array(entries, self.width).alias("vector")), k)
+        short = self.points.select("id", sparse.folded(entries, search_width, len(MODEL_NUMERICS)).alias("vector"))
+        candidates = self.with_ends(cut_lineage(nearest_neighbours(cut_lineage(short), _CANDIDATES_PER_NEIGHBOUR * k)))
+        return rank_neighbours(candidates.withColumn("distance", sparse.distance(entries, F.col("target"))), k)
+
+    def with_ends(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``entries`` of each pair's ``id``, and those of its ``neighbour_id`` as ``target``."""
+        with_target = salted_join(pairs, self.points.toDF("neighbour_id", "target"), ["neighbour_id"], spread_by=["id"])
+        return with_target.join(self.points, "id")
 
 
 def smote(minority: Minority, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
-    """Make up the shortfall: ``synthetic_no``, ``base_id``, ``neighbour_id``, ``gap`` and ``features``.
+    """Make up the shortfall: ``synthetic_no``, ``base_id``, ``neighbour_id``, ``gap`` and sparse ``entries``.
 
     A synthetic visit lies at ``gap`` (0 to 1) of the way from a visit to one of its ``k`` nearest neighbours. Both
     are drawn by hashing its number, so a task that runs again makes the same rows. A class of one visit gives none.
     """
-    spark, points = minority.points.sparkSession, minority.points
+    spark = minority.points.sparkSession
     pair_count = minority.size * max(min(k, minority.size - 1), 0)
-    pairs = number_rows(nearest_neighbours(points, k), ["id", "neighbour_rank"], "pair_no")
-    with_target = salted_join(pairs, points.toDF("neighbour_id", "target"), ["neighbour_id"], spread_by=["id"])
+    pairs = number_rows(minority.neighbours(k), ["id", "neighbour_rank"], "pair_no")
 
     wanted = minority.shortfall if pair_count else 0
     draws = spark.range(1, wanted + 1, numPartitions=shuffle_partitions(spark)).select(
@@ -56,7 +74,7 @@ def smote(minority: Minority, k: int = NEIGHBOURS, seed: int = SEED) -> DataFram
         (F.pmod(F.xxhash64(F.lit(seed), F.lit("pair"), "id"), max(pair_count, 1)) + 1).alias("pair_no"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("gap"), "id"), 11) / 2.0**53).alias("gap"),
     )
-    between = F.zip_with("vector", "target", lambda base, target: base + F.col("gap") * (target - base))
-    return draws.join(with_target.join(points, "id"), "pair_no").select(
-        "synthetic_no", F.col("id").alias("base_id"), "neighbour_id", "gap", between.alias("features")
+    between = sparse.between(F.col("entries"), F.col("target"), F.col("gap"))
+    return draws.join(minority.with_ends(pairs), "pair_no").select(
+        "synthetic_no", F.col("id").alias("base_id"), "neighbour_id", "gap", between.alias("entries")
     )

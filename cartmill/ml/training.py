@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.datasets import LABEL
-from cartmill.ml import evaluation
+from cartmill.ml import evaluation, sparse
 from cartmill.ml.classifiers import CANDIDATES, CHOSEN, fit_random_forest
 from cartmill.ml.features import ID, Encoder
 from cartmill.ml.scoring import score_sessions
@@ -90,20 +89,22 @@ def train_purchase_model(lake: Lake, visits: DataFrame, path: str) -> Evaluation
 
 def feature_importance(visits: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` features by their share of a forest's impurity decrease, on training rows balanced by SMOTE."""
-    train = split_visits(visits).where(F.col("split") == TRAIN)
+    spark, train = visits.sparkSession, split_visits(visits).where(F.col("split") == TRAIN)
     encoder = Encoder.fit(train)
     forest = fit_random_forest(balanced_training_set(train, encoder))
 
     shares = [round(share, 3) for share in forest.featureImportances.toArray().tolist()]
-    ranked = sorted(zip(encoder.feature_names, shares, strict=True), key=lambda it: (-it[1], it[0]))
-    rows = [(rank, *feature) for rank, feature in enumerate(ranked[:top], 1)]
-    return local_frame(visits.sparkSession, rows, "importance_rank int, feature string, importance double")
+    named = encoder.feature_names(spark).join(local_frame(spark, enumerate(shares), "slot long, share double"), "slot")
+    ranked = named.orderBy(F.desc("share"), "feature").take(top)
+    rows = [(rank, row.feature, row.share) for rank, row in enumerate(ranked, 1)]
+    return local_frame(spark, rows, "importance_rank int, feature string, importance double")
 
 
 def balanced_training_set(train: DataFrame, encoder: Encoder) -> TrainingSet:
     """The encoded visits, with as many synthetic ones as make the two classes equal."""
     minority = Minority.of(train, encoder)
     real = encoder.transform(train).select(ID, F.lit(False).alias("is_synthetic"), LABEL, "features")
-    synthetic = smote(minority).select("synthetic_no", F.lit(True), F.lit(minority.label), array_to_vector("features"))
+    features = sparse.to_vector(F.col("entries"), encoder.width)
+    synthetic = smote(minority).select("synthetic_no", F.lit(True), F.lit(minority.label), features)
     size = 2 * (minority.size + minority.shortfall)
     return TrainingSet.of(lay_out(real.union(synthetic), size, ID, "is_synthetic"), encoder)

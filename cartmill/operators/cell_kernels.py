@@ -43,21 +43,32 @@ def radii_in_cell(points: pa.Table, *, k: int) -> pa.Table:
     return _with_columns(points, home=points["cell"], radius=distances.max(axis=1))
 
 
-def reach_cells(queries: pa.Table, boxes: pa.Table) -> pa.Table:
-    """List, as each query's ``cells``, those that hold its ``home`` or whose box is nearer than its ``radius``."""
+def reach_cells(queries: pa.Table, boxes: pa.Table, *, probes: int) -> pa.Table:
+    """List each query's most promising ``cells``, at most ``probes``, with their ``costs``.
+
+    The cell that holds its ``home`` comes first. Another must have its box nearer than the query's ``radius``, and
+    costs the squared distances to that box and to its centre.
+    """
     vectors, limits = _matrix(queries, "vector"), queries["radius"].to_numpy() ** 2
-    reached = np.empty((len(vectors), boxes.num_rows), bool)
-    corners = list(zip(_matrix(boxes, "low"), _matrix(boxes, "high"), strict=True))
+    boxes = boxes.sort_by("child")
+    costs = np.empty((len(vectors), boxes.num_rows), np.float32)
+    shapes = list(zip(*(_matrix(boxes, name) for name in ("low", "high", "centre")), strict=True))
     for chunk in _chunks(len(vectors)):
-        for number, (low, high) in enumerate(corners):
-            gaps = vectors[chunk] - np.minimum(np.maximum(vectors[chunk], low), high)
-            reached[chunk, number] = np.einsum("ij,ij->i", gaps, gaps) < limits[chunk]
+        for number, (low, high, centre) in enumerate(shapes):
+            gaps, offsets = vectors[chunk] - np.minimum(np.maximum(vectors[chunk], low), high), vectors[chunk] - centre
+            to_box, to_centre = np.einsum("ij,ij->i", gaps, gaps), np.einsum("ij,ij->i", offsets, offsets)
+            costs[chunk, number] = np.where(to_box < limits[chunk], to_box + to_centre, np.inf)
     homes = pc.binary_join_element_wise(queries["home"], "", "/")
     for number, child in enumerate(boxes["child"].to_pylist()):
-        reached[:, number] |= pc.starts_with(homes, f"{child}/").to_numpy()
-    offsets = np.concatenate([[0], reached.sum(axis=1).cumsum()]).astype(np.int32)
-    cells = pa.ListArray.from_arrays(offsets, boxes["child"].combine_chunks().take(np.nonzero(reached)[1]))
-    return _with_columns(queries, home=queries["home"], radius=queries["radius"], cells=cells)
+        costs[pc.starts_with(homes, f"{child}/").to_numpy(), number] = -1
+
+    cheapest = np.argsort(costs, axis=1, kind="stable")[:, :probes]
+    costs = np.take_along_axis(costs, cheapest, axis=1)
+    reached = costs < np.inf
+    starts = np.concatenate([[0], reached.sum(axis=1).cumsum()]).astype(np.int32)
+    cells = pa.ListArray.from_arrays(starts, boxes["child"].combine_chunks().take(cheapest[reached]))
+    costs = pa.ListArray.from_arrays(starts, costs[reached])
+    return _with_columns(queries, home=queries["home"], radius=queries["radius"], cells=cells, costs=costs)
 
 
 def nearest_in_cell(queries: pa.Table, points: pa.Table, *, k: int) -> pa.Table:

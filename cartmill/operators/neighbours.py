@@ -1,17 +1,20 @@
 """The k nearest neighbours of every point, by Euclidean distance, without comparing all pairs.
 
-1. Space is cut into a hierarchy of cells, a level at a time, until each holds a few thousand points at most.
+1. Space is cut into a hierarchy of cells, a level at a time, until each holds a thousand points at most.
 2. Every point looks for neighbours in its own cell. The furthest of them bounds where better ones can be.
-3. It then descends the hierarchy to just those cells whose bounding box lies within that radius, and looks there.
+3. It then descends the hierarchy to the cells whose bounding box lies within that radius, and looks there.
 
-Nothing caps the cells that a point visits, so the result is exact. Cells and boxes stay in DataFrames, and no task
-holds more than a bounded number of rows at a time, however many points come to one cell.
+In many dimensions most boxes are within the radius, so an exact search comes close to all pairs. By default a point
+visits only the most promising cells, whose number does not quite double when the points grow eightfold. Cells and
+boxes stay in DataFrames, and no task holds more than a bounded number of rows, however many points come to one cell.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,7 +30,7 @@ from cartmill.runtime import cut_lineage, local_frame, shuffle_partitions
 # The kernels travel with the tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(cell_kernels)
 
-MIN_CELL_SIZE, MAX_CELL_SIZE = 256, 4096
+CELL_SIZE = 512
 FANOUT = 256
 SAMPLE_PER_CHILD = 64
 ROWS_PER_SHARD = 32_768
@@ -39,9 +42,12 @@ _QUERIES = f"{_POINTS}, home string, radius double"
 _PAIRS = "id bigint, neighbour_id bigint, distance double"
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int | None = None, fanout: int = FANOUT) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, cell_size: int = CELL_SIZE, fanout: int = FANOUT, exact: bool = False
+) -> DataFrame:
     """Return ``id``, ``neighbour_rank`` (1 to ``k``), ``neighbour_id`` and ``distance`` for ``(id, vector)`` points.
 
+    Distances are true ones. Unless the search is ``exact``, a few in a hundred are over 5% above the least possible.
     Equal points are neighbours at distance 0. ``points`` is read several times, so it should be cheap to evaluate.
     """
     # Beyond k + 1 copies of a point, further ones change nobody's distances, and no cut could separate them.
@@ -50,13 +56,15 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int | None = None,
     searched = cut_lineage(in_root.where(F.col("copy_no") <= k + 1))
     size, most_copies = searched.agg(F.count("*"), F.max("copy_no")).first()
 
-    tasks = points.sparkSession.sparkContext.defaultParallelism
-    cell_size = cell_size or min(max(size // tasks, MIN_CELL_SIZE), MAX_CELL_SIZE)
     placed, levels = _place_in_cells(searched.drop("copy_no"), size, max(cell_size, 2 * (k + 1)), fanout, k)
-    pairs = _search(placed, levels, k)
+    pairs = _search(placed, levels, k, exact)
     if most_copies == k + 1:
         pairs = pairs.unionByName(_pairs_of_surplus_copies(points, searched, k))
+    return rank_neighbours(pairs, k)
+
 
+def rank_neighbours(pairs: DataFrame, k: int) -> DataFrame:
+    """Keep the ``k`` nearest of each ``id``'s candidates."""
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     ranked = pairs.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
     return ranked.where(F.col("neighbour_rank") <= k)
@@ -79,36 +87,43 @@ def _place_in_cells(points: DataFrame, size: int, cell_size: int, fanout: int, k
     return placed, levels
 
 
-def _search(placed: DataFrame, levels: Sequence[int], k: int) -> DataFrame:
+def _search(placed: DataFrame, levels: Sequence[int], k: int, exact: bool) -> DataFrame:
     """Candidate pairs that include each point's ``k`` nearest neighbours."""
-    queries = _cells_to_visit(placed, levels, k) if len(levels) > 1 else placed
+    queries = _cells_to_visit(placed, levels, k, exact) if len(levels) > 1 else placed
     nearest = partial(cell_kernels.nearest_in_cell, k=k)
     return _per_cell(queries, _cell_sizes(queries, levels[-1]), placed, nearest, _PAIRS)
 
 
-def _cells_to_visit(placed: DataFrame, levels: Sequence[int], k: int) -> DataFrame:
-    """Repeat each point for its own ``cell``, and for every other that may hold a nearer neighbour."""
+def _cells_to_visit(placed: DataFrame, levels: Sequence[int], k: int, exact: bool) -> DataFrame:
+    """Repeat each point for its own ``cell``, and for others that may hold a nearer neighbour."""
     boxes = cut_lineage(_bounding_boxes(placed, depth=len(levels) - 1))
     with_radii = _spread(placed, "cell").applyInArrow(lambda cell: cell_kernels.radii_in_cell(cell, k=k), _QUERIES)
     queries = with_radii.withColumn("cell", F.substring_index("home", "/", 1))
     sizes = _cell_sizes(placed.withColumn("cell", F.substring_index("cell", "/", 1)), cells=1)
-    for cells in levels[1:]:
-        reached = _per_cell(queries, sizes, boxes, cell_kernels.reach_cells, f"{_QUERIES}, cells array<string>")
-        queries = cut_lineage(reached).withColumn("cell", F.explode("cells")).drop("cells")
+    for parents, cells in pairwise(levels):
+        probes = cells if exact else math.ceil(2.6 * cells**0.3)
+        reach = partial(cell_kernels.reach_cells, probes=probes)
+        reached = _per_cell(queries, sizes, boxes, reach, f"{_QUERIES}, cells array<string>, costs array<float>")
+        each = F.inline(F.arrays_zip("cells", "costs")).alias("cell", "cost")
+        queries = cut_lineage(reached).select("id", "vector", "home", "radius", each)
+        if parents > 1 and probes < cells:
+            rank = F.row_number().over(Window.partitionBy("id").orderBy("cost", "cell"))
+            queries = cut_lineage(queries.withColumn("rank", rank).where(F.col("rank") <= probes))
         sizes = _cell_sizes(queries, cells)
     return queries.select(placed.columns)
 
 
 def _bounding_boxes(placed: DataFrame, depth: int) -> DataFrame:
-    """The corners ``low`` and ``high`` of every cell below the root, as a ``child`` of the ``cell`` above it."""
+    """The box (``low``, ``high``) and ``centre`` of each cell below the root, as a ``child`` of the ``cell`` above."""
     vector = array_to_vector("vector")
-    leaves = placed.groupBy("cell").agg(Summarizer.metrics("min", "max").summary(vector).alias("box"))
+    leaves = placed.groupBy("cell").agg(Summarizer.metrics("min", "max", "mean").summary(vector).alias("box"))
     paths = leaves.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(depth)))).selectExpr(
         "substring_index(cell, '/', level) AS cell", "substring_index(cell, '/', level + 1) AS child", "box"
     )
     return paths.groupBy("cell", "child").agg(
         vector_to_array(Summarizer.min(F.col("box.min"))).alias("low"),
         vector_to_array(Summarizer.max(F.col("box.max"))).alias("high"),
+        vector_to_array(Summarizer.mean(F.col("box.mean"))).alias("centre"),
     )
 
 

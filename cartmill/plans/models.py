@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.datasets import LABEL, MODEL_NUMERICS, SESSIONS
-from cartmill.ml import evaluation, features, scoring, smote, training
+from cartmill.ml import evaluation, features, scoring, smote, sparse, training
 from cartmill.ml.features import ID, Encoder, Scaling, Vocabulary
 from cartmill.ml.split import Experiment, split_visits
 from cartmill.ml.store import load_model, save_model
-from cartmill.operators.neighbours import nearest_neighbours
 from cartmill.runtime import concurrently, scratch_folder
 from cartmill.sources.folder import TableFolder
 from cartmill.sources.lake import Lake
@@ -73,14 +72,15 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each visit of the rarer class, its two nearest visits of that class."""
-    return nearest_neighbours(_minority(spark, data_dir).points, smote.NEIGHBOURS).withColumnRenamed("id", ID)
+    return _minority(spark, data_dir).neighbours().withColumnRenamed("id", ID)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic visits that make the rarer class as large as the other."""
     minority = _minority(spark, data_dir)
     label = F.lit(minority.label).alias(LABEL)
-    return smote.smote(minority).select("synthetic_no", label, "base_id", "neighbour_id", "gap", "features")
+    vector = sparse.to_array(F.col("entries"), minority.width).alias("features")
+    return smote.smote(minority).select("synthetic_no", label, "base_id", "neighbour_id", "gap", vector)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
