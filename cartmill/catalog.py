@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartmill.datasets import DATASETS
 from cartmill.ingest.policies import default_policy
-from cartmill.ingest.tables import LOAD_NAMESPACE, PARTITION_COLUMNS, LoadTables
+from cartmill.ingest.tables import LOAD_NAMESPACE, LoadTables
 from cartmill.runtime import concurrently, local_frame
 from cartmill.sources.lake import Lake
 from cartmill.warehouse.build import WAREHOUSE_NAMESPACE, Warehouse
@@ -26,7 +26,8 @@ def adopt_stored(lake: Lake, stored: Source) -> None:
     """Set a lake up with the rows that an earlier system holds, fingerprinted as a CSV load would have done."""
 
     def adopt(tables: LoadTables) -> None:
-        tables.adopt(stored(tables.dataset).withColumn("md5_hash", default_policy(tables.dataset).fingerprint))
+        policy = default_policy(tables.dataset)
+        tables.adopt(stored(tables.dataset).withColumn("md5_hash", policy.fingerprint), policy.hash_kind)
 
     concurrently(lake.spark, [partial(adopt, tables) for tables in ensure_tables(lake)])
 
@@ -37,10 +38,7 @@ def loaded_rows(lake: Lake) -> Source:
 
 
 def list_tables(lake: Lake) -> DataFrame:
-    """List the load and warehouse tables that the catalog knows, with their numbers of rows and data columns.
-
-    A load table also has one partition column. It only names the table's folders and is not counted.
-    """
+    """List the load and warehouse tables that the catalog knows, with their numbers of rows and columns."""
     spark = lake.spark
     listed, rows = [], []
     for namespace in (LOAD_NAMESPACE, WAREHOUSE_NAMESPACE):
@@ -49,7 +47,7 @@ def list_tables(lake: Lake) -> DataFrame:
         names = {it.tableName for it in spark.sql(f"SHOW TABLES IN {known_as}").collect() if not it.isTemporary}
         for name in sorted(names - views):
             table = spark.table(f"{known_as}.{name}")
-            entry = (namespace, name, len(set(table.columns) - PARTITION_COLUMNS))
+            entry = (namespace, name, len(table.columns))
             listed.append((*entry, 0))
             rows.append(table.select(*map(F.lit, entry), F.lit(1)))
 

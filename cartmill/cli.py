@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartmill import catalog
 from cartmill.datasets import COMMERCE_DATASETS, DATASETS, SESSIONS
 from cartmill.functions.parsing import ANY_TIME
-from cartmill.ingest.api import ingest_append, ingest_by_content
+from cartmill.ingest.api import ingest_append, ingest_by_content, ingest_saved_answers
 from cartmill.ingest.files import ingest_landed_files
 from cartmill.ingest.policies import StrictByArrival
 from cartmill.ingest.tables import LoadTables
-from cartmill.ml import training
+from cartmill.ml import scoring, training
 from cartmill.ml.features import identify_visits
 from cartmill.profiling.visits import write_profile
 from cartmill.runtime import build_session, cut_lineage
@@ -26,9 +27,10 @@ from cartmill.sources.folder import SCHEMAS, TableFolder
 from cartmill.sources.lake import Lake
 from cartmill.sources.paths import qualified
 from cartmill.streaming.visits import answer_requests
-from cartmill.warehouse import views
+from cartmill.warehouse import lookup, views
 from cartmill.warehouse.build import Warehouse, build_warehouse
 from cartmill.warehouse.scripts import build_from_scripts
+from cartmill.warehouse.star import FACT
 
 
 def setup(lake: Lake, options: Namespace) -> DataFrame:
@@ -44,16 +46,17 @@ def load_csv(lake: Lake, options: Namespace) -> DataFrame:
     """Load the CSV files of a folder that have not been dealt with yet."""
     dataset = DATASETS[options.dataset]
     policy = StrictByArrival(dataset) if options.strict else None
-    report = ingest_landed_files(LoadTables(lake, dataset), landing.list_files(lake.spark, options.folder), policy)
+    listing = landing.list_files(lake.spark, options.folder)
+    report = ingest_landed_files(LoadTables(lake, dataset), listing, policy, dict(options.rename))
     return report.orderBy("delivered_at", ascending=False)
 
 
 def load_json(lake: Lake, options: Namespace) -> DataFrame:
     """Load saved API answers, each fetch whole or not at all."""
-    dataset = DATASETS[options.dataset]
-    pages = landing.scan_json(lake.spark, options.path, dataset, options.fetched_at, options.lines)
-    ingest = ingest_by_content if options.by_content else ingest_append
-    report = ingest(LoadTables(lake, dataset), pages, ANY_TIME if options.any_time else None)
+    tables, listing = LoadTables(lake, DATASETS[options.dataset]), landing.list_files(lake.spark, options.path)
+    forms = ANY_TIME if options.any_time else None
+    ingest = partial(ingest_by_content if options.by_content else ingest_append, forms=forms)
+    report = ingest_saved_answers(tables, listing, ingest, options.fetched_at, options.lines)
     return report.orderBy("delivered_at", ascending=False)
 
 
@@ -78,6 +81,11 @@ def report(lake: Lake, options: Namespace) -> DataFrame:
     return views.read_view(warehouse, options.view)
 
 
+def find(lake: Lake, options: Namespace) -> DataFrame:
+    """Fetch the sales of one day, order, product or payment from the warehouse."""
+    return lookup.look_up(Warehouse(lake).table(FACT).read(), options.column, options.value)
+
+
 def profile(lake: Lake, options: Namespace) -> DataFrame:
     """Write the profile tables of the loaded visits."""
     return write_profile(lake, _loaded_visits(lake))
@@ -99,15 +107,23 @@ def explain(lake: Lake, options: Namespace) -> DataFrame:
 
 
 def score(lake: Lake, options: Namespace) -> DataFrame:
-    """Answer the requests in a folder of Parquet files that have not been answered yet."""
+    """Answer the new requests in a folder of Parquet files, or every line in one of JSON Lines files."""
+    aliases = {feature: sent for sent, feature in options.rename} or scoring.ALIASES
+    if options.lines:
+        return scoring.score_request_files(lake, options.folder, training.model_path(lake), aliases)
     requests = lake.spark.readStream.schema(SCHEMAS["score_requests"]).parquet(options.folder)
-    return answer_requests(lake, requests, training.model_path(lake))
+    return answer_requests(lake, requests, training.model_path(lake), aliases)
 
 
 def _loaded_visits(lake: Lake) -> DataFrame:
     return cut_lineage(identify_visits(LoadTables(lake, SESSIONS).rows()))
 
 
+def _name_pair(text: str) -> tuple[str, str]:
+    sent, own = text.rsplit("=", 1)
+    return sent, own
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cartmill", description=__doc__)
     parser.add_argument("--root", required=True, help="the folder or URI that holds the lake's tables")
@@ -140,7 +156,19 @@ def _parser() -> ArgumentParser:
     command(report).add_argument("view", choices=views.VIEWS)
     for run in (profile, compare, train, explain):
         command(run)
-    command(score).add_argument("folder")
+
+    search = command(find)
+    search.add_argument("column", choices=lookup.LOOKUP_COLUMNS)
+    search.add_argument("value")
+
+    requests = command(score)
+    requests.add_argument("folder")
+    requests.add_argument("--lines", action="store_true", help="the files are JSON Lines instead of Parquet")
+    for reader in (csv, requests):
+        explanation = "read the sender's field under one of our names; may be given many times"
+        reader.add_argument(
+            "--rename", type=_name_pair, action="append", default=[], metavar="SENT=OWN", help=explanation
+        )
     return parser
 
 

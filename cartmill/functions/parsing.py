@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -21,6 +22,12 @@ ISO_DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"  # 2018-01-05
 # What stands between the quotes of a CSV field. Possessive, so a field of any length needs no stack.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
+# The JSON numbers that a parser would spell anew, and all that comes before the next one, strings taken whole.
+_FRAGILE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
+_UP_TO_NUMBER = rf'(?s)\G(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE_NUMBER})[-+.\deE]++)*+'
+# Random, so that no delivery holds it.
+_NUMBER_MARK = uuid.uuid4().hex[-16:]
+
 
 @dataclass(frozen=True)
 class TimeForms:
@@ -67,6 +74,17 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def shield_numbers(json_text: Column) -> Column:
+    """Quote and mark the numbers that parsing would alter, such as ``1.50``. Invalid JSON stays invalid."""
+    return F.regexp_replace(json_text, f"({_UP_TO_NUMBER})({_FRAGILE_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+
+
+def as_sent(value: Column) -> Column:
+    """Undo ``shield_numbers`` in a value that was read as text, be it a number or an array or object with some."""
+    unmarked = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
+
+
 def parse_json(text: Column, schema: str) -> Column:
     """The value of ``text`` if it is exactly one standard JSON value shaped like ``schema``, else null.
 

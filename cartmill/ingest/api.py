@@ -1,15 +1,18 @@
 """Loading API fetches. A fetch is all pages of one dataset with one ``fetched_at``; it loads whole or not at all.
 
-``pages`` has the columns ``page_id``, ``dataset``, ``fetched_at`` and ``body``. A fetch must be complete when a load
-first sees it, because the verdict on it is logged and never revised.
+``pages`` has the columns ``page_id``, ``dataset``, ``fetched_at`` and ``body``, and may have a ``fetch_id`` that tells
+fetches of one time apart. A fetch must be complete when a load first sees it, because its outcome is never revised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from datetime import datetime
+from functools import reduce
+from operator import xor
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmill.datasets import FEEDBACK, ORDERS, Dataset
@@ -19,15 +22,18 @@ from cartmill.functions.parsing import ISO_TIME, US_DAY, US_TIME, TimeForms
 from cartmill.ingest.tables import ARCHIVE, DROPPED, FINAL, LOADED, Delivery, LoadTables, accepted_records
 from cartmill.operators.cleansing import conform
 from cartmill.operators.constraints import has_null_key, is_too_long
-from cartmill.operators.dedup import flag_matches, flag_seen, insert_ignore
+from cartmill.operators.dedup import dedup_batch, flag_seen, insert_ignore
 from cartmill.operators.joins import narrow_to_batch
-from cartmill.runtime import cached, cut_lineage
+from cartmill.runtime import cached, cut_lineage, local_frame
+from cartmill.sources.landing import literal_paths, scan_json
 from cartmill.sources.records import bind_json
 
 # One load weighs its fetches against each other in a 64-bit mask: bit 0 is the table and bit n its n-th fetch.
+# A longer backlog takes several loads, with the same result.
 FETCHES_PER_LOAD = 62
 _TABLE_BIT = 1
 
+_HASH_KIND = "content"
 _POSITION = ("fetch_no", "page_id", "object_no")
 
 
@@ -62,32 +68,68 @@ def ingest_append(tables: LoadTables, pages: DataFrame, forms: TimeForms | None
 def ingest_by_content(tables: LoadTables, pages: DataFrame, forms: TimeForms | None = None) -> DataFrame:
     """Load waiting fetches through the stage table by content hash, and return the load report.
 
-    An object that the table already holds unchanged is archived, once per key. Any other is inserted if its key is
-    new; a changed one stays behind in the stage table as ``dropped``, since rows are never updated. A fetch that is
+    An object whose hash the table already holds is archived, once per key. Any other is staged, once per fetch, and
+    inserted if its key is new. If not it is kept as ``dropped``, since rows are never updated. A fetch that is
     ``broken``, ``empty``, or has a ``null_key`` or ``too_long`` text is rejected.
     """
     dataset = api_dataset(tables.dataset)
-    fingerprint = content_hash(dataset.fields)
+    key, fingerprint = dataset.key, content_hash(dataset.fields)
     lineage = {"dv_load_timestamp": F.col("fetched_at"), "event_id": F.lit(None).cast("string")}
     for fetches in _waiting_fetches(tables, pages):
-        with cached(_objects(pages, dataset, fetches, forms or api_time_forms(dataset))) as objects:
+        typed = _objects(pages, dataset, fetches, forms or api_time_forms(dataset))
+        with cached(typed.withColumn("md5_hash", fingerprint)) as objects:
             _reject_defective(fetches, _findings(objects, dataset).collect())
-            accepted = _accepted(objects, fetches).withColumns({"md5_hash": fingerprint, **lineage})
-            stored = narrow_to_batch(tables.rows(), accepted, dataset.key, accepted_records(fetches))
-            judged = cut_lineage(_judge_versions(accepted, stored.withColumn("md5_hash", fingerprint), dataset.key))
-            tables.promote(_route_versions(judged, tables.archived(), dataset.key), fetches)
+            accepted, size = _accepted(objects, fetches).withColumns(lineage), accepted_records(fetches)
+            hashes = narrow_to_batch(tables.hashes(_HASH_KIND, fingerprint), accepted, ["md5_hash"], size)
+            copies = cut_lineage(flag_seen(_first_copies(accepted, key), hashes, ["md5_hash"]))
+            promoted = _promoted_versions(copies, narrow_to_batch(tables.rows(), copies, key, size), key)
+            tables.promote(_route_versions(copies, promoted, tables.archived(), key), fetches, _HASH_KIND)
     return tables.load_report()
 
 
+def ingest_saved_answers(
+    tables: LoadTables,
+    listing: DataFrame,
+    ingest: Callable[[LoadTables, DataFrame], DataFrame] = ingest_append,
+    fetched_at: datetime | None = None,
+    json_lines: bool = False,
+) -> DataFrame:
+    """Load the JSON files of a landing folder's ``listing``. Those that are in the log are not even opened.
+
+    Each file is a fetch. Given ``fetched_at``, the new files together are one, even if an earlier one has that time.
+    """
+    logged = tables.load_report().select("file_id")
+    of_logged = tables.fetch_files.read().join(logged.toDF("fetch_id"), "fetch_id", "left_semi").select("file_id")
+    waiting = listing.join(logged.union(of_logged), "file_id", "left_anti").collect()
+    if not waiting:
+        return tables.load_report()
+    paths = literal_paths([file.file_path for file in waiting])
+    pages = scan_json(tables.spark, paths, tables.dataset, fetched_at, json_lines)
+    if fetched_at:
+        fetch_id = reduce(xor, (file.file_id for file in waiting))
+        members = local_frame(tables.spark, [(file.file_id, fetch_id) for file in waiting], tables.fetch_files.schema)
+        tables.fetch_files.write_partition(members, tables.last_load() + 1)
+        pages = pages.withColumn("fetch_id", F.lit(fetch_id).cast("bigint"))
+    return ingest(tables, pages)
+
+
+def _fetch_key(pages: DataFrame) -> Column:
+    return _key_of(F.col("fetched_at"), F.col("fetch_id") if "fetch_id" in pages.columns else F.lit(None))
+
+
+def _key_of(time: Column, fetch_id: Column) -> Column:
+    return F.struct(time.alias("time"), fetch_id.cast("bigint").alias("id"))
+
+
 def _waiting_fetches(tables: LoadTables, pages: DataFrame) -> Iterator[list[Delivery]]:
     """Yield the fetches that are not in the log yet, oldest first and one load's worth at a time."""
-    fetched = pages.where(F.col("dataset") == tables.dataset.name).select("fetched_at", F.lit(False))
+    fetched = pages.where(F.col("dataset") == tables.dataset.name).select(_fetch_key(pages), F.lit(False))
     while True:
-        logged = tables.load_report().where(F.col("file_id").isNull()).select("delivered_at", F.lit(True).alias("done"))
-        waiting = logged.union(fetched).groupBy("delivered_at").agg(F.bool_or("done").alias("done")).where("NOT done")
-        oldest = waiting.orderBy("delivered_at").take(FETCHES_PER_LOAD)
+        logged = tables.load_report().select(_key_of(F.col("delivered_at"), F.col("file_id")), F.lit(True))
+        known = logged.union(fetched).toDF("fetch", "done").groupBy("fetch").agg(F.bool_or("done").alias("done"))
+        oldest = known.where("NOT done").orderBy("fetch").take(FETCHES_PER_LOAD)
         if oldest:
-            yield [Delivery(row.delivered_at) for row in oldest]
+            yield [Delivery(*row.fetch) for row in oldest]
         if len(oldest) < FETCHES_PER_LOAD:
             return
 
@@ -95,9 +137,11 @@ def _waiting_fetches(tables: LoadTables, pages: DataFrame) -> Iterator[list[Deli
 def _objects(pages: DataFrame, dataset: Dataset, fetches: Sequence[Delivery], forms: TimeForms) -> DataFrame:
     """The typed objects of ``fetches``, which ``fetch_no`` counts from 1."""
     times = [time_literal(fetch.delivered_at) for fetch in fetches]
+    keys = F.array(*(_key_of(time, F.lit(fetch.file_id)) for time, fetch in zip(times, fetches, strict=True)))
     chosen = pages.where((F.col("dataset") == dataset.name) & F.col("fetched_at").isin(times))
-    fetch_no = F.array_position(F.array(*times), F.col("fetched_at")).cast("int").alias("fetch_no")
-    return conform(bind_json(chosen.select(fetch_no, "fetched_at", "page_id", "body"), dataset), dataset, forms)
+    numbered = chosen.withColumn("fetch_no", F.array_position(keys, _fetch_key(pages)).cast("int"))
+    own = numbered.where(F.col("fetch_no") > 0).select("fetch_no", "fetched_at", "page_id", "body")
+    return conform(bind_json(own, dataset), dataset, forms)
 
 
 def _accepted(objects: DataFrame, fetches: Sequence[Delivery]) -> DataFrame:
@@ -123,7 +167,7 @@ def _reject_defective(fetches: Sequence[Delivery], findings: Sequence[tuple]) ->
 def _key_overlaps(objects: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per fetch, whether it repeats a key, and the mask of the table and the fetches that share a key with it.
 
-    Whether an overlap counts depends on the verdict on the earlier fetch. The masks let those verdicts be reached
+    Whether an overlap counts depends on whether the earlier fetch is accepted. The masks let that be decided
     in order after one pass over the keys, where a pass per fetch would scan the table again and again.
     """
     fetch_bit = F.expr("shiftleft(1L, fetch_no)")
@@ -158,23 +202,38 @@ def _reject_overlapping(fetches: Sequence[Delivery], overlaps: Sequence[tuple])
             in_table |= 1 << fetch_no
 
 
-def _judge_versions(objects: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first two copies of each version, with ``copy_no`` and whether the version ``is_seen`` or ``is_promoted``.
+def _first_copies(objects: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first two copies of each version in each fetch, with their ``copy_no``.
 
-    One copy may be inserted and one archived, so a third never matters. Spark applies a rank limit before the
+    One copy may be staged and one archived, so a third never matters. Spark applies a rank limit before the
     shuffle too, which keeps a flood of copies from reaching one task.
     """
+    copy_no = F.row_number().over(Window.partitionBy("fetch_no", *key, "md5_hash").orderBy(*_POSITION))
+    return objects.withColumn("copy_no", copy_no).where(F.col("copy_no") <= 2)
+
+
+def _promoted_versions(copies: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions that find both their key and their hash new when their turn comes.
+
+    That is the first of each new key, unless another key has brought its hash before. As values may hold the
+    separator, this can happen, and the key's next version then gets its turn.
+    """
     version = [*key, "md5_hash"]
-    copy_no = F.row_number().over(Window.partitionBy(*version).orderBy(*_POSITION))
-    copies = flag_seen(objects.withColumn("copy_no", copy_no).where(F.col("copy_no") <= 2), stored, version)
-    # The first version of a key that the table lacks cannot have been seen, so the key alone decides.
-    promoted = insert_ignore(objects.select(*version, *_POSITION), stored, key, _POSITION)
-    return flag_matches(copies, promoted, version, "is_promoted")
+    unseen = copies.where("NOT is_seen").select(*version, *_POSITION)
+    while True:
+        firsts = cut_lineage(insert_ignore(unseen, stored, key, _POSITION))
+        shadowed = dedup_batch(firsts, ["md5_hash"], _POSITION).where("NOT is_first")
+        if shadowed.isEmpty():
+            return firsts
+        unseen = unseen.join(shadowed, version, "left_anti")
 
 
-def _route_versions(judged: DataFrame, archive: DataFrame, key: Sequence[str]) -> DataFrame:
+def _route_versions(copies: DataFrame, promoted: DataFrame, archive: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give a ``destination`` to each unseen version, and to the first unchanged repeat of each key."""
-    is_seen, is_promoted, is_first = F.col("is_seen"), F.col("is_promoted"), F.col("copy_no") == 1
-    unseen = judged.where(is_first & ~is_seen).withColumn("destination", F.when(is_promoted, FINAL).otherwise(DROPPED))
-    repeats = insert_ignore(judged.where(is_seen | (is_promoted & ~is_first)), archive, key, _POSITION)
-    return unseen.unionByName(repeats.withColumn("destination", F.lit(ARCHIVE)))
+    position, since = F.struct(*_POSITION), F.col("stored_since")
+    judged = copies.join(promoted.select("md5_hash", position.alias("stored_since")), "md5_hash", "left")
+    is_repeat = F.col("is_seen") | (since < position).eqNullSafe(True)
+    unseen = judged.where(~is_repeat & (F.col("copy_no") == 1))
+    staged = unseen.withColumn("destination", F.when(since == position, FINAL).otherwise(DROPPED))
+    repeats = insert_ignore(judged.where(is_repeat), archive, key, _POSITION).withColumn("destination", F.lit(ARCHIVE))
+    return staged.unionByName(repeats).withColumn("delivery_no", F.col("fetch_no") - 1)

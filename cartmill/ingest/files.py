@@ -6,24 +6,25 @@ one whole record per row, in ``file_id``, ``line_id`` and ``raw_line``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartmill.functions.measures import time_literal
+from cartmill.functions.parsing import csv_fields
 from cartmill.ingest.policies import ByKey, default_policy
 from cartmill.ingest.tables import LOADED, Delivery, LoadTables, accepted_records
 from cartmill.operators.cleansing import stamp_lineage
 from cartmill.operators.joins import narrow_to_batch
-from cartmill.runtime import cached, concurrently, local_frame, once
+from cartmill.runtime import cached, concurrently, local_frame
 from cartmill.sources.landing import scan_csv
-from cartmill.sources.records import bind_csv
+from cartmill.sources.records import bind_csv, bound_positions
 
 # Bounds the list of files that one load holds in memory and broadcasts. A longer backlog takes several loads.
 FILES_PER_LOAD = 1000
 
-_MANIFEST = "file_no int, file_id bigint, header_line string, dv_load_timestamp timestamp_ntz, event_id string"
+_MANIFEST = "delivery_no int, file_id bigint, positions array<int>, dv_load_timestamp timestamp_ntz, event_id string"
 
 
 def ingest_files(
@@ -32,25 +33,32 @@ def ingest_files(
     lines: DataFrame,
     policy: ByKey | None = None,
     files_per_load: int = FILES_PER_LOAD,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the dataset's files that are not in the log yet, and return the load report.
 
     A file is ``skipped`` if the policy checks names and its base name has brought records before, ``failed`` if one
     of its records has a defect, and else ``loaded``. Every load replaces the stage table. Files that wait together
     share a load and its one pass over the final table, with the same result as loading them one by one, which
-    ``files_per_load=1`` does.
+    ``files_per_load=1`` does. Fields bind by exact name, after ``renames`` from the sender's names to the dataset's.
     """
     policy = policy or default_policy(tables.dataset)
-    for batch in _waiting_files(tables, files.where(F.col("dataset") == tables.dataset.name), files_per_load):
+    header = F.col("header_line")
+    bound = files.where(F.col("dataset") == tables.dataset.name)
+    bound = bound.withColumn("positions", bound_positions(header, tables.dataset, renames))
+    bound = bound.withColumn("source_names", F.transform("positions", lambda at: F.get(csv_fields(header), at)))
+    for batch in _waiting_files(tables, bound, files_per_load):
         _load(tables, batch, lines, policy)
     return tables.load_report()
 
 
-def ingest_landed_files(tables: LoadTables, listing: DataFrame, policy: ByKey | None = None) -> DataFrame:
+def ingest_landed_files(
+    tables: LoadTables, listing: DataFrame, policy: ByKey | None = None, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """Load the files of a landing folder's ``listing``. Those that are in the log are not even opened."""
     for batch in _waiting_files(tables, listing, FILES_PER_LOAD):
         files, lines = scan_csv(tables.spark, [file.file_path for file in batch], tables.dataset)
-        ingest_files(tables, files, lines, policy)
+        ingest_files(tables, files, lines, policy, renames=renames)
     return tables.load_report()
 
 
@@ -60,7 +68,7 @@ def _waiting_files(tables: LoadTables, files: DataFrame, files_per_load: int) ->
     while True:
         waiting = remaining.join(tables.load_report().select("file_id"), "file_id", "left_anti")
         oldest = waiting.orderBy("arrived_at", "file_id").take(files_per_load + 1)
-        batch = _until_lineage_repeats(oldest[:files_per_load])
+        batch = oldest[:files_per_load]
         if batch:
             yield batch
         if len(batch) == len(oldest):
@@ -70,47 +78,32 @@ def _waiting_files(tables: LoadTables, files: DataFrame, files_per_load: int) ->
         remaining = stamp_lineage(files).where(F.struct("arrived_at", "file_id") > last)
 
 
-def _until_lineage_repeats(files: Sequence[Row]) -> list[Row]:
-    """Staged rows are counted by their lineage, so a twin in name and arrival time waits for the next load."""
-    distinct = {}
-    for file in files:
-        if distinct.setdefault((file.dv_load_timestamp, file.event_id), file) is not file:
-            break
-    return list(distinct.values())
-
-
 def _load(tables: LoadTables, files: Sequence[Row], lines: DataFrame, policy: ByKey) -> None:
-    deliveries = [Delivery(file.dv_load_timestamp, file.file_id, file.event_id) for file in files]
+    deliveries = [Delivery(file.dv_load_timestamp, file.file_id, file.event_id, file.source_names) for file in files]
     manifest = local_frame(
         tables.spark,
-        [(no, it.file_id, it.header_line, it.dv_load_timestamp, it.event_id) for no, it in enumerate(files)],
+        [(no, it.file_id, it.positions, it.dv_load_timestamp, it.event_id) for no, it in enumerate(files)],
         _MANIFEST,
     )
     own_lines = lines.where(F.col("file_id").isin([file.file_id for file in files]))
     with cached(policy.prepare(bind_csv(own_lines, F.broadcast(manifest), tables.dataset))) as records:
-        findings = records.groupBy("file_no", "defect").count()
+        findings = records.groupBy("delivery_no", "defect").count()
         checked_names = {file.event_id for file in files} if policy.skips_loaded_names else set()
-        findings, taken = concurrently(tables.spark, [findings.collect, _loaded_names(tables, checked_names).collect])
+        used = tables.used_names().where(F.col("event_id").isin(checked_names))
+        findings, taken = concurrently(tables.spark, [findings.collect, used.collect])
 
-        for file_no, defect, count in findings:
-            delivery = deliveries[file_no]
+        for delivery_no, defect, count in findings:
+            delivery = deliveries[delivery_no]
             delivery.records += count
             if defect:
                 delivery.status, delivery.reason = "failed", min(defect, delivery.reason or defect)
         if policy.skips_loaded_names:
             _skip_loaded_files(deliveries, {row.event_id for row in taken})
 
-        accepted = records.where(F.col("file_no").isin([no for no, it in enumerate(deliveries) if it.status == LOADED]))
-        hashes = tables.rows().select(once(policy.stored_fingerprint()).alias("md5_hash"))
-        stored = narrow_to_batch(hashes, accepted, ["md5_hash"], accepted_records(deliveries))
-        tables.promote(policy.route(accepted, stored, tables), deliveries)
-
-
-def _loaded_names(tables: LoadTables, names: set[str]) -> DataFrame:
-    """Those of ``names`` that have brought records. The log also knows the files that brought only repeats."""
-    logged = tables.load_report().where((F.col("status") == LOADED) & (F.col("records") > 0))
-    used = tables.rows().select("event_id").union(logged.select("event_id"))
-    return used.where(F.col("event_id").isin(names)).distinct()
+        loaded = [no for no, delivery in enumerate(deliveries) if delivery.status == LOADED]
+        accepted = records.where(F.col("delivery_no").isin(loaded))
+        stored = narrow_to_batch(policy.stored_hashes(tables), accepted, ["md5_hash"], accepted_records(deliveries))
+        tables.promote(policy.route(accepted, stored, tables), deliveries, policy.hash_kind, policy.stages_per_file)
 
 
 def _skip_loaded_files(deliveries: Sequence[Delivery], taken: set[str]) -> None:

@@ -19,7 +19,7 @@ from cartmill.operators.constraints import is_too_long
 from cartmill.operators.dedup import dedup_batch, flag_matches, flag_new, insert_ignore
 
 # The order in which records apply: by file, then within the file.
-POSITION = ("file_no", "line_id")
+POSITION = ("delivery_no", "line_id")
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,9 @@ class ByKey:
     """Load each file name once. Insert the first record of each new business key and archive all others."""
 
     dataset: Dataset
+    hash_kind: ClassVar[str] = "key"
     skips_loaded_names: ClassVar[bool] = True
+    stages_per_file: ClassVar[bool] = False
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Type records of text, and add their ``md5_hash`` and the ``defect``, if any, that fails their file."""
@@ -45,9 +47,8 @@ class ByKey:
     def fingerprint(self) -> Column:
         return key_hash(self.dataset.key_fields)
 
-    def stored_fingerprint(self) -> Column:
-        """Stored rows may have come by another route, with another kind of hash or none, so they are hashed afresh."""
-        return self.fingerprint
+    def stored_hashes(self, tables: LoadTables) -> DataFrame:
+        return tables.hashes(self.hash_kind, self.fingerprint)
 
     def route(self, records: DataFrame, stored: DataFrame, tables: LoadTables) -> DataFrame:
         """Add each record's ``destination``, given the ``md5_hash`` of the ``stored`` rows."""
@@ -62,6 +63,8 @@ class StrictByArrival(ByKey):
     archive keeps one repeat per value of the first key column.
     """
 
+    hash_kind = "arrival"
+
     def prepare(self, records: DataFrame) -> DataFrame:
         text_keys = [field.name for field in self.dataset.key_fields if field.type == STRING]
         return super().prepare(clean_keys(records, text_keys))
@@ -76,8 +79,8 @@ class StrictByArrival(ByKey):
     def fingerprint(self) -> Column:
         return key_hash(self.dataset.key_fields, salt=microseconds_text(F.col("dv_load_timestamp")))
 
-    def stored_fingerprint(self) -> Column:
-        return F.col("md5_hash")
+    def stored_hashes(self, tables: LoadTables) -> DataFrame:
+        return tables.rows().select("md5_hash")
 
     def route(self, records: DataFrame, stored: DataFrame, tables: LoadTables) -> DataFrame:
         archive_key = self.dataset.key[:1]
@@ -95,14 +98,12 @@ class WithinFile(ByKey):
     """
 
     skips_loaded_names = False
-
-    def stored_fingerprint(self) -> Column:
-        """Only adopted rows lack their hash, which is too costly to compute again for all the others."""
-        return F.coalesce("md5_hash", self.fingerprint)
+    stages_per_file = True
 
     def route(self, records: DataFrame, stored: DataFrame, tables: LoadTables) -> DataFrame:
         new = insert_ignore(records.select("md5_hash", *POSITION), stored, ["md5_hash"], POSITION)
-        flagged = flag_matches(dedup_batch(records, ["file_no", "md5_hash"], POSITION), new, POSITION, "is_new")
+        within_files = dedup_batch(records, ["delivery_no", "md5_hash"], POSITION)
+        flagged = flag_matches(within_files, new, POSITION, "is_new")
         destination = F.when(F.col("is_new"), FINAL).when(F.col("is_first"), DROPPED).otherwise(ARCHIVE)
         return flagged.withColumn("destination", destination)
 

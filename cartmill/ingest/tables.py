@@ -1,49 +1,57 @@
 """The tables behind one dataset's loads, and the order of writes that makes a load safe to stop and repeat.
 
-A load takes some waiting deliveries and the next load number. It writes its rows to that number's partition of the
-final and archive tables, and last of all its log entries, which commit it. Readers ignore partitions beyond the
-log, and a restarted load writes the same partitions again. Only one load per dataset may run at a time.
+A load takes some waiting deliveries and the next load number. It writes its rows to that number's folder of the final
+and archive tables, and last of all its log entries, which commit it. Readers ignore folders beyond the log, and a
+restarted load writes the same folders again. Only one load per dataset may run at a time.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.datasets import Dataset
-from cartmill.runtime import concurrently, local_frame
-from cartmill.sources.lake import Lake
+from cartmill.runtime import concurrently, cut_lineage, local_frame, once
+from cartmill.sources.lake import Lake, PartitionedTable
 
 logger = logging.getLogger(__name__)
 
 LOAD_NAMESPACE = "stageload"
 LOG_NAMESPACE = "loadlog"
 LINEAGE = {"md5_hash": "string", "dv_load_timestamp": "timestamp_ntz", "event_id": "string"}
-PARTITION_COLUMNS = {"load_no", "destination"}
 
-# Where a staged record goes.
+# Where a record goes.
 FINAL, ARCHIVE, DROPPED = "final", "archive", "dropped"
 LOADED = "loaded"
+# The kind of hash of rows that have none, or one of unknown origin.
+NO_HASH = "none"
 
 
 @dataclass
 class Delivery:
-    """What became of one CSV file or one API fetch: an entry of the load log. A fetch has no id and no name."""
+    """What became of one CSV file or one API fetch: an entry of the load log. A fetch has an id only if it was saved.
+
+    For each business column, ``source_names`` has the header field bound to it and ``filled`` the inserted rows that
+    have a value there.
+    """
 
     delivered_at: datetime
     file_id: int | None = None
     event_id: str | None = None
+    source_names: list[str | None] | None = field(default=None, repr=False)
     status: str = LOADED
     reason: str | None = None
     records: int = 0
     staged: int = 0
     inserted: int = 0
     archived: int = 0
+    filled: list[int] | None = field(default=None, repr=False)
 
 
 def accepted_records(deliveries: Sequence[Delivery]) -> int:
@@ -51,8 +59,8 @@ def accepted_records(deliveries: Sequence[Delivery]) -> int:
 
 
 _LOG_SCHEMA = (
-    "delivered_at timestamp_ntz, file_id bigint, event_id string, status string, reason string, "
-    "records bigint, staged bigint, inserted bigint, archived bigint"
+    "delivered_at timestamp_ntz, file_id bigint, event_id string, source_names array<string>, status string, "
+    "reason string, records bigint, staged bigint, inserted bigint, archived bigint, filled array<bigint>"
 )
 
 
@@ -60,40 +68,67 @@ class LoadTables:
     """The stage, final, archive and log tables of a dataset, which are created if they are absent."""
 
     def __init__(self, lake: Lake, dataset: Dataset):
-        self.spark, self.dataset = lake.spark, dataset
+        self.spark, self.dataset, self._lake = lake.spark, dataset, lake
         name = dataset.name
-        schema = ", ".join([dataset.schema, *(f"{column} {kind}" for column, kind in LINEAGE.items())])
+        self._schema = ", ".join([dataset.schema, *(f"{column} {kind}" for column, kind in LINEAGE.items())])
         lake.create_namespace(LOAD_NAMESPACE)
         lake.create_namespace(LOG_NAMESPACE)
-        self.stage = lake.table(LOAD_NAMESPACE, f"stg_{name}", schema, "destination string").create()
-        self.final = lake.table(LOAD_NAMESPACE, name, schema, "load_no int").create()
-        self.archive = lake.table(LOAD_NAMESPACE, f"{name}_duplicate_archive", schema, "load_no int").create()
-        self.log = lake.table(LOG_NAMESPACE, name, _LOG_SCHEMA, "load_no int").create()
+        self.stage = self._table(LOAD_NAMESPACE, f"stg_{name}", self._schema, "destination string")
+        self.final = self._table(LOAD_NAMESPACE, name, self._schema, "load_no int, hash_kind string")
+        self.archive = self._table(LOAD_NAMESPACE, f"{name}_duplicate_archive", self._schema)
+        self.log = self._table(LOG_NAMESPACE, name, _LOG_SCHEMA)
+
+    @cached_property
+    def fetch_files(self) -> PartitionedTable:
+        """The saved answers that make up each fetch of several files."""
+        return self._table(LOG_NAMESPACE, f"{self.dataset.name}_fetch_files", "file_id bigint, fetch_id bigint")
+
+    @cached_property
+    def _dropped(self) -> PartitionedTable:
+        return self._table(LOG_NAMESPACE, f"{self.dataset.name}_dropped", self._schema)
+
+    @cached_property
+    def _adopted_names(self) -> PartitionedTable:
+        return self._table(LOG_NAMESPACE, f"{self.dataset.name}_adopted_names", "event_id string")
 
-    def adopt(self, stored: DataFrame) -> LoadTables:
+    def adopt(self, stored: DataFrame, hash_kind: str = NO_HASH) -> LoadTables:
         """Take over rows that were loaded elsewhere, as load 0. Lineage columns that they lack stay null."""
         absent = {name: F.lit(None).cast(kind) for name, kind in LINEAGE.items() if name not in stored.columns}
-        self.final.write_partition(stored.withColumns(absent), 0)
+        rows = stored.withColumns(absent)
+        names = rows.select("event_id").distinct()
+        writes = [lambda: self._insert(rows, 0, hash_kind), lambda: self._adopted_names.write_partition(names, 0)]
+        concurrently(self.spark, writes)
         return self
 
     def last_load(self) -> int:
-        latest = self.log.read().select("load_no").orderBy(F.desc("load_no")).first()
-        return latest.load_no if latest else 0
+        """The number of the last load that has its log file."""
+        folders = (path.split("/")[-2] for path in self.log.read().inputFiles())
+        return max((int(folder.removeprefix("load_no=")) for folder in folders), default=0)
 
     def rows(self) -> DataFrame:
         """All committed rows of the final table."""
-        return self.final.read().where(F.col("load_no") <= self.last_load())
+        return self._committed(self.final)
+
+    def hashes(self, hash_kind: str, fingerprint: Column) -> DataFrame:
+        """The ``md5_hash`` of this kind for all committed rows. It is computed only where another kind is stored."""
+        rows, is_stored = self.rows(), F.col("hash_kind") == hash_kind
+        return rows.where(is_stored).select("md5_hash").union(rows.where(~is_stored).select(once(fingerprint)))
+
+    def used_names(self) -> DataFrame:
+        """The ``event_id`` of each file that has brought records, if only repeats."""
+        logged = self.log.read().where((F.col("status") == LOADED) & (F.col("records") > 0))
+        return self._adopted_names.read().select("event_id").union(logged.select("event_id"))
 
     def inserted(self) -> DataFrame:
         """The rows that loads have added to the adopted ones."""
-        return self.rows().where(F.col("load_no") > 0).drop("load_no")
+        return self.rows().where(F.col("load_no") > 0).drop("load_no", "hash_kind")
 
     def archived(self) -> DataFrame:
-        return self.archive.read().where(F.col("load_no") <= self.last_load()).drop("load_no")
+        return self._committed(self.archive).drop("load_no")
 
     def dropped(self) -> DataFrame:
-        """The rows that the latest staged load neither inserted nor archived."""
-        return self.stage.read().where(F.col("destination") == DROPPED).drop("destination")
+        """The rows that any load staged but did not insert."""
+        return self._committed(self._dropped).drop("load_no")
 
     def inserted_and_archived(self) -> DataFrame:
         """Everything that loads have kept, with its ``destination``."""
@@ -102,44 +137,72 @@ class LoadTables:
 
     def load_report(self) -> DataFrame:
         """One row per delivery that any load has dealt with: its status and its counts."""
-        # With a partition filter Spark sizes the log by its files, and can tell when it is small enough to broadcast.
-        return self.log.read().where(F.col("load_no") > 0).select(F.lit(self.dataset.name).alias("dataset"), "*")
+        return self.log.read().drop("source_names", "filled").select(F.lit(self.dataset.name).alias("dataset"), "*")
+
+    def column_report(self) -> DataFrame:
+        """One row per CSV file and business column: the header field that fed it, and the inserted rows it fills."""
+        files = self.log.read().where(F.col("source_names").isNotNull())
+        return files.select("*", F.posexplode(F.lit(self.dataset.columns)).alias("at", "column_name")).select(
+            "file_id",
+            "column_name",
+            F.get("source_names", "at").alias("source_name"),
+            "status",
+            "inserted",
+            "archived",
+            F.coalesce(F.get("filled", "at"), F.lit(0)).alias("filled"),
+        )
 
     def append(self, rows: DataFrame, deliveries: Sequence[Delivery]) -> None:
         """Commit a load that puts ``rows`` straight into the final table, without lineage."""
         load_no = self.last_load() + 1
         no_lineage = {name: F.lit(None).cast(kind) for name, kind in LINEAGE.items()}
-        self.final.write_partition(rows.withColumns(no_lineage), load_no)
+        self._insert(rows.withColumns(no_lineage), load_no, NO_HASH)
         for delivery in deliveries:
             delivery.inserted = accepted_records([delivery])
         self._commit(deliveries, load_no)
 
-    def promote(self, routed: DataFrame, deliveries: Sequence[Delivery]) -> None:
-        """Commit a load that replaces the stage table with ``routed`` and sends each row on to its ``destination``.
+    def promote(
+        self, routed: DataFrame, deliveries: Sequence[Delivery], hash_kind: str, stage_per_delivery: bool = False
+    ) -> None:
+        """Commit a load of rows that have a ``destination`` and a ``delivery_no``, their index in ``deliveries``.
 
-        The counts of ``deliveries`` are filled in from the stage table, where their lineage tells them apart.
+        Repeats go straight to the archive. The other rows replace the stage table, and go on from there to the final
+        table or to the dropped rows. With ``stage_per_delivery`` it is left with those of the last loaded delivery.
         """
-        load_no = self.last_load() + 1
-        self.stage.overwrite(routed)
-        staged = self.stage.read()
+        load_no, routed = self.last_load() + 1, cut_lineage(routed)
         to_final, to_archive = F.col("destination") == FINAL, F.col("destination") == ARCHIVE
-        tally = staged.groupBy("dv_load_timestamp", "event_id").agg(
-            F.count("*"), F.count_if(to_final), F.count_if(to_archive)
-        )
-        counts, *_ = concurrently(
-            self.spark,
-            [
-                tally.collect,
-                lambda: self.archive.write_partition(staged.where(to_archive), load_no),
-                lambda: self.final.write_partition(staged.where(to_final), load_no),
-            ],
-        )
-        by_lineage = {(it.delivered_at, it.event_id): it for it in deliveries}
-        for delivered_at, event_id, *numbers in counts:
-            delivery = by_lineage[delivered_at, event_id]
-            delivery.staged, delivery.inserted, delivery.archived = numbers
+        filled = F.array(*(F.count(F.when(to_final, F.col(name))) for name in self.dataset.columns))
+        tally = routed.groupBy("delivery_no").agg(*map(F.count_if, (~to_archive, to_final, to_archive)), filled)
+
+        def through_stage() -> None:
+            self.stage.refill(routed.where(~to_archive))
+            staged = self.stage.read()
+            concurrently(
+                self.spark,
+                [
+                    lambda: self._insert(staged.where(to_final), load_no, hash_kind),
+                    lambda: self._dropped.write_partition(staged.where(~to_final), load_no),
+                ],
+            )
+            loaded = [no for no, delivery in enumerate(deliveries) if delivery.status == LOADED]
+            if stage_per_delivery and len(loaded) > 1:
+                self.stage.refill(routed.where(~to_archive & (F.col("delivery_no") == loaded[-1])))
+
+        steps = [tally.collect, through_stage, lambda: self.archive.write_partition(routed.where(to_archive), load_no)]
+        for delivery_no, *numbers in concurrently(self.spark, steps)[0]:
+            delivery = deliveries[delivery_no]
+            delivery.staged, delivery.inserted, delivery.archived, delivery.filled = numbers
         self._commit(deliveries, load_no)
 
+    def _table(self, namespace: str, name: str, schema: str, partitions: str = "load_no int") -> PartitionedTable:
+        return self._lake.partitioned_table(namespace, name, schema, partitions).create()
+
+    def _committed(self, table: PartitionedTable) -> DataFrame:
+        return table.read().where(F.col("load_no") <= self.last_load())
+
+    def _insert(self, rows: DataFrame, load_no: int, hash_kind: str) -> None:
+        self.final.write_partition(rows.withColumn("hash_kind", F.lit(hash_kind)), load_no)
+
     def _commit(self, deliveries: Sequence[Delivery], load_no: int) -> None:
         # The few entries of a load share one file, so they appear all at once or not at all.
         entries = local_frame(self.spark, map(astuple, deliveries), _LOG_SCHEMA).coalesce(1)

@@ -41,6 +41,11 @@ def salted_join(
     return spread.join(copies, [*on, "_salt"], "left" if keep_unmatched else "inner").drop("_salt")
 
 
+def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a table of a few numeric columns for broadcast if its ``n_rows`` allow it."""
+    return F.broadcast(numbers) if n_rows <= MAX_BROADCAST_KEYS else numbers
+
+
 def narrow_to_batch(table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows: int) -> DataFrame:
     """Drop rows of ``table`` that cannot match ``batch``, while scanning, so that a later join need not shuffle them.
 

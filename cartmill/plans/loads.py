@@ -26,6 +26,7 @@ from cartmill.ingest.files import ingest_files
 from cartmill.ingest.policies import ByKey, StrictByArrival
 from cartmill.ingest.tables import LoadTables
 from cartmill.operators.constraints import check_constraints
+from cartmill.operators.dedup import first_per_key
 from cartmill.runtime import concurrently
 from cartmill.sources.folder import TableFolder
 from cartmill.sources.lake import Lake
@@ -131,7 +132,8 @@ def api_dedup_load_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_ignored_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new version of a known order that a load by content hash ignores, since it never updates a row."""
-    return Trial(spark, data_dir).load_api_by_content(ORDERS).dropped().drop("event_id")
+    dropped = Trial(spark, data_dir).load_api_by_content(ORDERS).dropped().drop("event_id")
+    return first_per_key(dropped, ["md5_hash"], ["dv_load_timestamp"])
 
 
 def api_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

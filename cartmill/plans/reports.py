@@ -92,6 +92,11 @@ def approx_routes_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.approx_routes_traffic(TableFolder(spark, data_dir).stored)
 
 
+def category_sales_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, shipping and rank of each product category per quarter."""
+    return views.category_sales_by_quarter(TableFolder(spark, data_dir).stored)
+
+
 def warehouse_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that the warehouse drops as repeats or cannot match, counted per check."""
     return audits.loss_report(TableFolder(spark, data_dir).stored)

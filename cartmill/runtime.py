@@ -61,6 +61,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_partitions(df: DataFrame) -> DataFrame:
+    """Plan ``df`` once, storing nothing. Else each pass over it splits its files anew, by the cores of the moment."""
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.javaRDD(), df._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a deterministic ``df`` cached for the length of the block."""

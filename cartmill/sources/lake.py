@@ -3,61 +3,117 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartmill.runtime import schema_of, scratch_folder
-from cartmill.sources.paths import is_folder, make_folder
+from cartmill.sources.paths import list_names, make_folder
+
+
+def new_version() -> str:
+    return uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table. ``partition`` declares one more column, such as ``"load_no int"``, that names its folders."""
+    """A catalog table that is replaced as a whole, and that a failed write leaves as it was.
+
+    New rows go to the folder of a new version. Only then is the version entered in the table's list, where any session
+    can find it, and the catalog pointed at it. Earlier versions stay, so queries that are running can finish.
+    """
 
     spark: SparkSession
     name: str
     location: str
     schema: str
-    partition: str | None = None
-
-    @property
-    def partition_column(self) -> str:
-        return self.partition.split()[0]
 
     def create(self) -> Table:
-        """Create the table if the catalog lacks it. Rows that earlier sessions left in its folder are kept."""
-        if self.spark.catalog.tableExists(self.name):
-            return self
-        has_history = is_folder(self.spark, self.location)
-        if not has_history:
-            make_folder(self.spark, self.location)
-        layout = f"PARTITIONED BY ({self.partition})" if self.partition else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION :location",
-            {"location": self.location},
-        )
-        if self.partition and has_history:
-            self.spark.catalog.recoverPartitions(self.name)
+        """Create the table if the catalog lacks it. Rows that earlier sessions published are kept."""
+        if not self.spark.catalog.tableExists(self.name):
+            _, _, current = max(list_names(self.spark, self._versions), default="").partition("-")
+            _register(self.spark, self.name, self.schema, self.folder_of(current) if current else self.location)
         return self
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. Columns bind by name, and those that the table lacks are left out."""
-        rows.select(self.read().columns).write.insertInto(self.name, overwrite=True)
+        version = new_version()
+        self.write_version(rows, version)
+        self.switch_to(version)
+
+    def write_version(self, rows: DataFrame, version: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Write rows that no reader sees yet, and return them as written. Columns bind by name; others are left out."""
+        _conformed(rows, self.schema).write.options(**options or {}).parquet(self.folder_of(version))
+        return self.spark.read.schema(self.schema).parquet(self.folder_of(version))
+
+    def switch_to(self, version: str) -> None:
+        number = int(max(list_names(self.spark, self._versions), default="0").partition("-")[0]) + 1
+        make_folder(self.spark, f"{self._versions}/{number:010d}-{version}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", {"location": self.folder_of(version)})
+
+    def folder_of(self, version: str) -> str:
+        namespace_folder, _, table = self.location.rpartition("/")
+        return f"{namespace_folder}/versions/{version}/{table}"
+
+    @property
+    def _versions(self) -> str:
+        return f"{self.location}.versions"
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A catalog table that is written folder by folder.
+
+    ``partitions`` declares what names its folders, such as ``"load_no int"``. Those are columns of ``read``, but the
+    catalog shows only ``schema``.
+    """
+
+    spark: SparkSession
+    name: str
+    location: str
+    schema: str
+    partitions: str
+
+    def create(self) -> PartitionedTable:
+        """Create the table if the catalog lacks it. Rows that earlier sessions left in its folder are kept."""
+        if not self.spark.catalog.tableExists(self.name):
+            _register(self.spark, self.name, self.schema, self.location, "OPTIONS (recursiveFileLookup 'true')")
+        return self
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {self.partitions}").parquet(self.location)
 
     def write_partition(self, rows: DataFrame, number: int) -> None:
-        """Append rows as the partition ``number``. Writing it again replaces it, which makes a retry harmless."""
-        columns = ", ".join(name for name in self.read().columns if name != self.partition_column)
-        target = f"{self.name} PARTITION ({self.partition_column} = {number:d})"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT {columns} FROM {{rows}}", rows=rows)
-        # A streaming batch belongs to a session of its own, whose writes this one would not notice.
+        """Append rows as the outer partition ``number``. Writing it again replaces it, which makes a retry harmless."""
+        outer, *inner = self.partitions.split(", ")
+        self._write(rows, f"{self.location}/{outer.split()[0]}={number:d}", inner)
+
+    def refill(self, rows: DataFrame) -> None:
+        """Replace all rows in place. This is for work tables, whose old rows are not needed if the write fails."""
+        self._write(rows, self.location, self.partitions.split(", "))
+
+    def _write(self, rows: DataFrame, folder: str, partitions: list[str]) -> None:
+        writer = _conformed(rows, ", ".join([self.schema, *partitions])).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy([it.split()[0] for it in partitions])
+        writer.parquet(folder)
         self.spark.catalog.refreshTable(self.name)
 
 
+def _register(spark: SparkSession, name: str, schema: str, folder: str, options: str = "") -> None:
+    make_folder(spark, folder)
+    statement = f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {options} LOCATION :location"
+    spark.sql(statement, {"location": folder})
+
+
+def _conformed(rows: DataFrame, schema: str) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    return rows.select(struct.names).to(struct)
+
+
 @dataclass(frozen=True)
 class Lake:
     """The tables under an absolute ``root``. ``suffix`` keeps their namespaces apart from others in the catalog."""
@@ -79,9 +135,11 @@ class Lake:
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(name)} LOCATION :location"
         self.spark.sql(statement, {"location": f"{self.root}/{name}"})
 
-    def table(self, namespace: str, name: str, schema: str, partition: str | None = None) -> Table:
-        qualified = f"{self.namespace(namespace)}.{name}"
-        return Table(self.spark, qualified, f"{self.root}/{namespace}/{name}", schema, partition)
+    def table(self, namespace: str, name: str, schema: str) -> Table:
+        return Table(self.spark, *self._address(namespace, name), schema)
+
+    def partitioned_table(self, namespace: str, name: str, schema: str, partitions: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, *self._address(namespace, name), schema, partitions)
 
     def save(self, namespace: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result table, which is created with the schema of ``rows`` if absent, and return it as written."""
@@ -89,3 +147,6 @@ class Lake:
         table = self.table(namespace, name, schema_of(rows)).create()
         table.overwrite(rows)
         return table.read()
+
+    def _address(self, namespace: str, name: str) -> tuple[str, str]:
+        return f"{self.namespace(namespace)}.{name}", f"{self.root}/{namespace}/{name}"

@@ -6,21 +6,17 @@ import re
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartmill.datasets import Dataset
 from cartmill.functions.measures import time_literal
-from cartmill.functions.parsing import QUOTED_TEXT
-from cartmill.operators.joins import salted_join
-from cartmill.runtime import cut_lineage
+from cartmill.operators.joins import broadcast_if_few
+from cartmill.runtime import cut_lineage, pin_partitions
+from cartmill.sources.quoting import leaves_quote_open, whole_records
 
-# No real record comes near this size. A quote that stays open for longer was never meant to open a field.
-MAX_RECORD_BYTES = 16 * 1024 * 1024
-
-_FIELD = f'(?:"{QUOTED_TEXT}"|[^",\n]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLIT = ["file_id", "block"]
 
 
 def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -35,41 +31,65 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     return _listing(reader.option("maxFileAge", "36500d").load(folder))
 
 
+def literal_paths(paths: Sequence[str]) -> list[str]:
+    """Keep a reader from taking signs in these paths for wildcards."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files under ``path``, empty ones too: ``file_name``, ``line_no`` from 1, and ``text``."""
+    lines = pin_partitions(_read(spark, path))
+    splits = _measure_splits(lines)
+    numbered = _numbered(lines, splits, splits.count()).withColumn("line_no", F.col("line_id") + 1)
+    return numbered.select("file_name", "line_no", F.make_valid_utf8("text").alias("text"))
+
+
 def scan_csv(spark: SparkSession, paths: Sequence[str], dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     """Read headed RFC 4180 files as ``(files, lines)``, keeping their bytes as they are.
 
-    Fields may hold line breaks, and yet a large file is split among tasks, which Spark's ``multiLine`` reader cannot
-    do. Lines that stray quotes have run together give a null ``raw_line``, which fails their file.
+    Fields of any size may hold line breaks, and yet a large file is split among tasks, which Spark's ``multiLine``
+    reader cannot do. A first pass counts the lines of each split. A file in which no line leaves a quote open is then
+    read as it is, with no shuffle or copy. Broken quoting gives a null ``raw_line``, which fails its file.
     """
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    physical = cut_lineage(_numbered_lines(spark.read.text(literal_paths, lineSep="\n")))
-    headers = physical.where(F.col("line_id") == 0).select(
-        "file_id", F.make_valid_utf8(_without_return(F.col("text"))).alias("header_line")
-    )
-    files = list_files(spark, literal_paths).join(headers, "file_id", "left").withColumn("dataset", F.lit(dataset.name))
-    records = _whole_records(physical).where((F.col("line_id") > 0) | F.col("text").isNull())
+    paths = literal_paths(paths)
+    physical = pin_partitions(_read(spark, paths))
+    spans_lines = F.bool_or(leaves_quote_open(F.col("text").cast("string"))).alias("spans_lines")
+    splits = _measure_splits(physical, spans_lines)
+    n_splits, spanning = splits.agg(F.count("*"), F.collect_set(F.when(F.col("spans_lines"), F.col("file_id")))).first()
+    lines = _numbered(physical, splits, n_splits)
+
+    header = F.make_valid_utf8(_without_return(F.col("text"))).alias("header_line")
+    headers = cut_lineage(lines.where(F.col("line_id") == 0).select("file_id", header))
+    files = list_files(spark, paths).join(headers, "file_id", "left").withColumn("dataset", F.lit(dataset.name))
+
+    records = lines.where(~F.col("file_id").isin(spanning)).select("file_id", "line_id", "text")
+    if spanning:
+        records = records.unionByName(whole_records(lines.where(F.col("file_id").isin(spanning))))
+    records = records.where((F.col("line_id") > 0) | F.col("text").isNull())
     return files, records.select("file_id", "line_id", _without_return(F.col("text")).cast("binary").alias("raw_line"))
 
 
 def scan_json(
-    spark: SparkSession, path: str, dataset: Dataset, fetched_at: datetime | None = None, json_lines: bool = False
+    spark: SparkSession,
+    paths: str | list[str],
+    dataset: Dataset,
+    fetched_at: datetime | None = None,
+    json_lines: bool = False,
 ) -> DataFrame:
     """Read saved API answers as pages: each file is one JSON array or, with ``json_lines``, each line one object.
 
-    Given ``fetched_at``, all files form one fetch. Otherwise a file's last change, in UTC, is the time of its fetch.
-    Only JSON Lines can be split among tasks, so that is the form for large files.
+    Given ``fetched_at``, all files form one fetch. Otherwise each file is a fetch, with the file's id and the time of
+    its last change in UTC. Only JSON Lines can be split among tasks, so that is the form for large files.
     """
-    text = spark.read.text(path, wholetext=not json_lines, lineSep="\n", recursiveFileLookup=True)
-    if json_lines:
-        # Halving the file's id leaves room to count its lines upwards, in order.
-        page_id, body = F.shiftright("file_id", 1) + F.col("line_id"), F.concat(F.lit("["), "text", F.lit("]"))
-        text = _numbered_lines(text)
-    else:
-        page_id, body = F.col("file_id"), F.col("text")
-        text = _with_origin(text)
-    time = time_literal(fetched_at) if fetched_at else F.col("arrived_at")
-    return text.select(
-        page_id.alias("page_id"), F.lit(dataset.name).alias("dataset"), time.alias("fetched_at"), body.alias("body")
+    text = F.col("text").cast("string")
+    # A split has fewer lines than bytes, and only a file's last one shares its task, so this counts upwards.
+    place_in_file = F.col("block") + F.col("row") % 2**33
+    return _read(spark, paths, whole_files=not json_lines).select(
+        (F.shiftright("file_id", 1) + place_in_file).alias("page_id"),
+        F.lit(dataset.name).alias("dataset"),
+        (time_literal(fetched_at) if fetched_at else F.col("arrived_at")).alias("fetched_at"),
+        (F.lit(None).cast("bigint") if fetched_at else F.col("file_id")).alias("fetch_id"),
+        (F.concat(F.lit("["), text, F.lit("]")) if json_lines else text).alias("body"),
     )
 
 
@@ -84,58 +104,29 @@ def _listing(binary_files: DataFrame) -> DataFrame:
     return binary_files.where(F.col("length") > 0).select(*origin, F.col("path").alias("file_path"))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _read(spark: SparkSession, paths: str | list[str], whole_files: bool = False) -> DataFrame:
+    """Lines as bytes, each with its file, the ``block`` offset of its split and a ``row`` that rises within that."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return text.select(
+    return spark.read.text(paths, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True).select(
         *_origin(path, F.col("_metadata.file_modification_time")),
+        F.substring_index(path, "/", -1).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").cast("binary").alias("text"),
     )
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file from 0, and count the earlier lines that toggle quoting (``toggles_before``).
-
-    Both are running sums. They are taken within each input split, and shifted by the totals of the earlier splits.
-    """
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    lines = cut_lineage(_with_origin(text).withColumns({"row": F.monotonically_increasing_id(), "toggle": quotes % 2}))
-
-    def sum_before(column: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _measure_splits(lines: DataFrame, *more: Column) -> DataFrame:
+    """One row per split, with the ``shift`` from its rows to their line numbers and any ``more`` aggregates."""
+    totals = lines.groupBy(_SPLIT).agg(F.max("row").alias("last_row"), F.count("*").alias("lines"), *more)
+    last_line = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block")) - 1
+    return cut_lineage(totals.withColumn("shift", last_line - F.col("last_row")))
 
-    block = ["file_id", "block"]
-    in_file, in_block = Window.partitionBy("file_id").orderBy("block"), Window.partitionBy(block).orderBy("row")
-    totals = lines.groupBy(block).agg(
-        F.min("row").alias("first_row"), F.count("*").alias("lines"), F.sum("toggle").alias("toggles")
-    )
-    shifts = totals.withColumns({"lines": sum_before("lines", in_file), "toggles": sum_before("toggles", in_file)})
-    return lines.join(shifts, block).select(
-        "file_id",
-        "arrived_at",
-        "text",
-        "toggle",
-        (F.col("lines") + F.col("row") - F.col("first_row")).alias("line_id"),
-        (F.col("toggles") + sum_before("toggle", in_block)).alias("toggles_before"),
-    )
 
-
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join each run of lines, from one that opens a quote to the one that closes it, into a single record."""
-    in_run = (F.col("toggle") == 1) | (F.col("toggles_before") % 2 == 1)
-    parts = lines.where(in_run).withColumn("run", F.shiftright("toggles_before", 1))
-    runs = parts.groupBy("file_id", "run").agg(
-        F.min("line_id").alias("line_id"), (F.sum(F.octet_length("text") + 1) <= MAX_RECORD_BYTES).alias("plausible")
-    )
-    plausible = runs.where("plausible").select("file_id", "run")
-    joined = (
-        salted_join(parts, plausible, ["file_id", "run"], spread_by=["line_id"])
-        .groupBy("file_id", "run")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "text")))["text"], "\n").alias("text"))
-        .where(F.col("text").rlike(_RECORD))
-    )
-    records = runs.join(joined, ["file_id", "run"], "left").select("file_id", "line_id", "text")
-    return records.unionByName(lines.where(~in_run).select(records.columns))
+def _numbered(lines: DataFrame, splits: DataFrame, n_splits: int) -> DataFrame:
+    """Add ``line_id``, which counts each file's lines from 0."""
+    shifted = lines.join(broadcast_if_few(splits.select(*_SPLIT, "shift"), n_splits), _SPLIT)
+    return shifted.withColumns({"line_id": F.col("row") + F.col("shift"), "text": F.col("text").cast("string")})
 
 
 def _without_return(text: Column) -> Column:

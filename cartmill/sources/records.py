@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.datasets import Dataset
-from cartmill.functions.parsing import csv_fields, parse_json
+from cartmill.functions.parsing import as_sent, csv_fields, parse_json, shield_numbers
 from cartmill.functions.text import is_blank
 
 
-def header_position(header_line: Column, name: Column) -> Column:
-    """Where a header has a column, from 0, or null. Of two columns with one name the later counts."""
+def header_position(header_line: Column, name: Column, renames: Mapping[str, str] | None = None) -> Column:
+    """Where a header has a column after ``renames``, from 0, or null. Of two fields with one name the later counts."""
     header = csv_fields(header_line)
+    if renames:
+        new_names = F.map_from_arrays(F.lit(list(renames)), F.lit(list(renames.values())))
+        header = F.transform(header, lambda sent: F.coalesce(new_names[sent], sent))
     return (F.size(header) - F.nullif(F.array_position(F.reverse(header), name), F.lit(0))).cast("int")
 
 
+def bound_positions(header_line: Column, dataset: Dataset, renames: Mapping[str, str] | None = None) -> Column:
+    """The ``header_position`` of each business column."""
+    return F.transform(F.lit(dataset.columns), lambda name: header_position(header_line, name, renames))
+
+
 def split_records(lines: DataFrame) -> DataFrame:
     """Replace ``raw_line`` by its ``fields`` and ``valid_utf8``. Invalid bytes become U+FFFD; empty lines go."""
     text = F.col("raw_line").cast("string")
@@ -32,13 +40,11 @@ def split_records(lines: DataFrame) -> DataFrame:
 def bind_csv(lines: DataFrame, files: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per record of ``files``, with the file's columns, ``line_id``, ``valid_utf8`` and the business columns.
 
-    Each file has its own ``header_line``. A field that the header or the record lacks is null, and an empty one is
-    empty text. ``well_quoted`` is false for a record whose ``raw_line`` could not be put together.
+    Each file has its own ``bound_positions`` as ``positions``. A field that the header or the record lacks is null, and
+    an empty one is empty text. ``well_quoted`` is false for a record whose ``raw_line`` could not be put together.
     """
-    positions = F.transform(F.lit(dataset.columns), lambda name: header_position(F.col("header_line"), name))
-    layouts = files.withColumn("positions", positions).drop("header_line")
     values = [F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(dataset.columns)]
-    records = split_records(lines.join(layouts, "file_id"))
+    records = split_records(lines.join(files, "file_id"))
     return records.select("*", F.col("fields").isNotNull().alias("well_quoted"), *values).drop("fields", "positions")
 
 
@@ -55,12 +61,13 @@ def bind_json(pages: DataFrame, dataset: Dataset) -> DataFrame:
     """
     objects = F.col("objects")
     parsed = pages.where(~is_blank(F.col("body"))).withColumn(
-        "objects", parse_json(F.col("body"), f"array<{text_object(dataset.columns)}>")
+        "objects", parse_json(shield_numbers(F.col("body")), f"array<{text_object(dataset.columns)}>")
     )
     page_columns = [name for name in pages.columns if name != "body"]
+    values = [as_sent(F.col("object")[name]).alias(name) for name in dataset.columns]
     return (
         parsed.withColumn("broken", objects.isNull() | F.exists(objects, F.isnull))
         .select(*page_columns, "broken", F.posexplode_outer(F.when(~F.col("broken"), objects)).alias("at", "object"))
         .where(F.col("broken") | F.col("at").isNotNull())
-        .select(*page_columns, "broken", F.coalesce(F.col("at") + 1, F.lit(0)).alias("object_no"), "object.*")
+        .select(*page_columns, "broken", F.coalesce(F.col("at") + 1, F.lit(0)).alias("object_no"), *values)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.runtime import cut_lineage
-from cartmill.sources.lake import Lake, Table
+from cartmill.sources.lake import Lake, PartitionedTable
 
 STREAM_NAMESPACE = "streams"
 
@@ -20,9 +20,9 @@ _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def batch_table(lake: Lake, name: str, schema: str, partition: str = "batch_id bigint") -> Table:
+def batch_table(lake: Lake, name: str, schema: str) -> PartitionedTable:
     lake.create_namespace(STREAM_NAMESPACE)
-    return lake.table(STREAM_NAMESPACE, name, schema, partition).create()
+    return lake.partitioned_table(STREAM_NAMESPACE, name, schema, "batch_id bigint").create()
 
 
 def process_available(

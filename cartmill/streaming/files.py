@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from cartmill.datasets import Dataset
@@ -20,11 +22,13 @@ def ingest_file_stream(lake: Lake, dataset: Dataset, files: DataFrame, lines: Da
     return tables
 
 
-def ingest_landing_folder(lake: Lake, dataset: Dataset, folder: str, policy: ByKey | None = None) -> LoadTables:
+def ingest_landing_folder(
+    lake: Lake, dataset: Dataset, folder: str, policy: ByKey | None = None, renames: Mapping[str, str] | None = None
+) -> LoadTables:
     """Load the files that have appeared in a folder since the last run."""
     tables = LoadTables(lake, dataset)
     listing = watch_files(lake.spark, folder)
     process_available(
-        lake, f"landing_{dataset.name}", listing, lambda batch, _: ingest_landed_files(tables, batch, policy)
+        lake, f"landing_{dataset.name}", listing, lambda batch, _: ingest_landed_files(tables, batch, policy, renames)
     )
     return tables

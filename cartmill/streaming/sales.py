@@ -28,32 +28,34 @@ def build_fact_sales(lake: Lake, items: DataFrame, orders: DataFrame, payments:
     """Join a stream of lines to a stream of orders, whichever comes first, and return the fact rows written so far.
 
     A stream-stream join would keep every line for ever, and all lines of an order in one partition. This job keeps
-    only the orders and the lines that still wait for theirs, in tables, and spreads a bulk order over many tasks.
+    only the orders and the lines that came before theirs, in tables, and spreads a bulk order over many tasks. A line
+    that has to wait is written once, and joins the fact in the batch that brings its order.
     """
     lines = star.order_lines(items)
     heads = star.order_heads(orders).select("orderid", "userid", "timekey", F.lit(True).alias("is_order"))
     paid = star.first_payments(star.payment_details(payments)).select("orderid", "paymentvalue")
     facts = batch_table(lake, "fact_sales", _FACT)
     arrived = batch_table(lake, "arrived_orders", "orderid string, userid string, timekey int, paymentvalue double")
-    # Batches take turns in two slots, so the lines that a replayed batch started from are still there.
-    waiting = batch_table(lake, "waiting_lines", schema_of(lines), partition="slot int")
+    waiting = batch_table(lake, "waiting_lines", schema_of(lines))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        slot = batch_id % 2
-        new_orders = batch.where("is_order")
-        their_payments = narrow_to_batch(paid, new_orders, ["orderid"], new_orders.count())
+        new_orders, new_lines = batch.where("is_order"), batch.where("is_order IS NULL").select(lines.columns)
+        n_orders, n_lines = batch.agg(F.count("is_order"), F.count_if(F.isnull("is_order"))).first()
+        their_payments = narrow_to_batch(paid, new_orders, ["orderid"], n_orders)
         arrived.write_partition(new_orders.join(their_payments, "orderid", "left"), batch_id)
 
-        carried_over = waiting.read().where(F.col("slot") != slot).drop("slot")
-        open_lines = carried_over.unionByName(batch.where(F.col("is_order").isNull()).select(lines.columns))
-        known = narrow_to_batch(arrived.read(), open_lines, ["orderid"], open_lines.count())
-        joined = cut_lineage(salted_join(open_lines, known, ["orderid"], ["order_item_id"], keep_unmatched=True))
+        earlier = waiting.read().where(F.col("batch_id") < batch_id).withColumnRenamed("batch_id", "waits_since")
+        woken = narrow_to_batch(earlier, new_orders, ["orderid"], n_orders)
+        open_lines = new_lines.unionByName(woken, allowMissingColumns=True)
+        known = narrow_to_batch(arrived.read(), batch, ["orderid"], n_orders + n_lines)
+        joined = salted_join(open_lines, known, ["orderid"], ["order_item_id"], keep_unmatched=True)
+        due = cut_lineage(joined.where(F.isnull("waits_since") | (F.col("batch_id") == batch_id)))
         has_order = F.col("batch_id").isNotNull()
         concurrently(
             lake.spark,
             [
-                lambda: facts.write_partition(star.in_cents(joined.where(has_order)), batch_id),
-                lambda: waiting.write_partition(joined.where(~has_order), slot),
+                lambda: facts.write_partition(star.in_cents(due.where(has_order)), batch_id),
+                lambda: waiting.write_partition(due.where(~has_order), batch_id),
             ],
         )
 

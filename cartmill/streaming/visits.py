@@ -2,39 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.datasets import SESSIONS
 from cartmill.functions.hashing import key_hash
-from cartmill.ml.scoring import score_requests
+from cartmill.ml.scoring import ALIASES, score_requests
 from cartmill.ml.store import load_model
-from cartmill.runtime import schema_of
+from cartmill.runtime import local_frame, schema_of
 from cartmill.sources.lake import Lake
-from cartmill.streaming.batches import batch_table, keys_in_batch, process_available, with_running_counts
+from cartmill.streaming.batches import (
+    STREAM_NAMESPACE,
+    batch_table,
+    keys_in_batch,
+    process_available,
+    with_running_counts,
+)
 
 
 def track_repeated_visits(lake: Lake, visits: DataFrame) -> DataFrame:
     """Count the ``repeats`` of each visit in a stream by its whole-row hash, with the least ``first_session_id``.
 
-    Each batch writes only the hashes that it changed to ``visit_repeats``; the result is the latest row of each.
+    Each batch logs only the hashes that it changed. When the stream is used up, the log is merged into the table
+    ``visit_repeats``, which has one row per hash, and emptied. Merging the same changes again alters nothing.
     """
     counts = visits.groupBy(key_hash(SESSIONS.fields).alias("md5_hash")).agg(
         F.min("session_id").alias("first_session_id"), (F.count("*") - 1).alias("repeats")
     )
-    changes = batch_table(lake, "visit_repeats", schema_of(counts))
-    process_available(lake, "visit_repeats", counts, changes.write_partition, mode="update")
-    latest = [F.max_by(name, "batch_id").alias(name) for name in ("first_session_id", "repeats")]
-    return changes.read().groupBy("md5_hash").agg(*latest)
+    log = batch_table(lake, "visit_repeats_log", schema_of(counts))
+    result = lake.table(STREAM_NAMESPACE, "visit_repeats", schema_of(counts)).create()
+    process_available(lake, "visit_repeats", counts, log.write_partition, mode="update")
+
+    changes = log.read()
+    if changes.inputFiles():
+        versions = result.read().unionByName(changes.drop("batch_id")).groupBy("md5_hash")
+        result.overwrite(versions.agg(F.min("first_session_id"), F.max("repeats")).toDF(*counts.columns))
+        log.refill(local_frame(lake.spark, [], schema_of(changes)))
+    return result.read()
 
 
-def answer_requests(lake: Lake, requests: DataFrame, model_path: str) -> DataFrame:
+def answer_requests(
+    lake: Lake, requests: DataFrame, model_path: str, aliases: Mapping[str, str] = ALIASES
+) -> DataFrame:
     """Score a stream of requests with the saved model, each id once however late it repeats, and return all answers."""
     model = load_model(lake.spark, model_path)
     answers = batch_table(lake, "answers", "request_id bigint, status string, output string, probability double")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        answers.write_partition(score_requests(model, keys_in_batch(batch, "request_id").where("is_new")), batch_id)
+        unanswered = keys_in_batch(batch, "request_id").where("is_new")
+        answers.write_partition(score_requests(model, unanswered, aliases), batch_id)
 
     counted = with_running_counts(requests.select("request_id", "body"), "request_id")
     process_available(lake, "answers", counted, write_batch, mode="update")

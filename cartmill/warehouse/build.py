@@ -1,9 +1,9 @@
-"""Rebuilding the star in full. Every table is replaced, so running again repairs a rebuild that was stopped."""
+"""Rebuilding the star in full. No table changes until all are written, so a failed rebuild leaves the old star."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from cartmill.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
 from cartmill.operators.constraints import key_conflicts
-from cartmill.runtime import concurrently, cut_lineage, local_frame
-from cartmill.sources.lake import Lake, Table
-from cartmill.warehouse import star
+from cartmill.runtime import concurrently, local_frame
+from cartmill.sources.lake import Lake, Table, new_version
+from cartmill.warehouse import lookup, star
 from cartmill.warehouse.star import FACT, SCHEMAS, Source
 
 logger = logging.getLogger(__name__)
 
 WAREHOUSE_NAMESPACE = "dwh"
+STATISTICS_NAMESPACE = "dwh_statistics"
+BUSY_SELLERS = 100
 
 
 class Warehouse:
@@ -36,33 +38,56 @@ class Warehouse:
     def tables(self) -> dict[str, Table]:
         return {name: self.table(name) for name in SCHEMAS}
 
+    def busy_sellers(self) -> Table:
+        """The sellers with the most lines at the last full rebuild. They decide how views salt a join, never a row."""
+        self.lake.create_namespace(STATISTICS_NAMESPACE)
+        return self.lake.table(STATISTICS_NAMESPACE, "busy_sellers", "sellerid string").create()
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in full and return it as written."""
-        table = self.table(name)
-        table.overwrite(rows)
-        return table.read()
+        self.replace_all({name: rows})
+        return self.table(name).read()
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side, without checking their keys."""
-        concurrently(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
+        version = new_version()
+        self._write(tables, version)
+        self.switch_to(version, tables)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Replace the given tables unless a key comes twice in any of them, in which case all stay as they are.
 
         Returns ``table_name``, ``row_count``, ``key_conflicts`` and ``published`` for each table.
         """
-        counts = audit_keys(tables)
+        version = new_version()
+        counts = audit_keys(self._write(tables, version))
         conflicts = {name: row.key_conflicts for name, row in counts.items() if row.key_conflicts}
         if conflicts:
             logger.warning("%s stays as it was. Rows beyond one per key: %s", self.namespace, conflicts)
         else:
-            self.replace_all(tables)
+            self.switch_to(version, tables)
         return local_frame(
             self.spark,
             [(name, *row, not conflicts) for name, row in counts.items()],
             "table_name string, row_count bigint, key_conflicts bigint, published boolean",
         )
 
+    def switch_to(self, version: str, names: Collection[str]) -> None:
+        """Show readers a version that has been written for all these tables."""
+        for name in names:
+            self.table(name).switch_to(version)
+        if set(names) == SCHEMAS.keys():
+            lines = self.table(FACT).read().groupBy("sellerid").count()
+            self.busy_sellers().overwrite(lines.orderBy(F.desc("count"), "sellerid").limit(BUSY_SELLERS))
+
+    def _write(self, tables: Mapping[str, DataFrame], version: str) -> dict[str, DataFrame]:
+        def write(name: str) -> DataFrame:
+            if name == FACT:
+                return self.table(name).write_version(lookup.lay_out(tables[name]), version, lookup.PARQUET_OPTIONS)
+            return self.table(name).write_version(tables[name], version)
+
+        return dict(zip(tables, concurrently(self.spark, [partial(write, name) for name in tables]), strict=True))
+
 
 def audit_keys(tables: Mapping[str, DataFrame]) -> dict[str, Row]:
     """The ``row_count`` and ``key_conflicts`` of each of the star's ``tables``."""
@@ -87,10 +112,5 @@ def star_tables(source: Source) -> dict[str, DataFrame]:
 
 
 def build_warehouse(warehouse: Warehouse, source: Source) -> DataFrame:
-    """Rebuild, check and publish the whole star, and return the report of ``Warehouse.publish``.
-
-    The fact is computed before any table is touched, so an oversized amount also leaves the old warehouse intact.
-    """
-    warehouse.tables()
-    tables = star_tables(source)
-    return warehouse.publish({**tables, FACT: cut_lineage(tables[FACT])})
+    """Rebuild, check and publish the whole star, and return the report of ``Warehouse.publish``."""
+    return warehouse.publish(star_tables(source))

@@ -32,4 +32,10 @@ CREATE TABLE IF NOT EXISTS ${warehouse}.dim_payments (
 CREATE TABLE IF NOT EXISTS ${warehouse}.fact_sales (
   orderid STRING, productid STRING, userid STRING, sellerid STRING, paymentid BIGINT, timekey INT,
   price DECIMAL(10, 2), shippingcost DECIMAL(10, 2), paymentvalue DECIMAL(10, 2)
-) USING parquet LOCATION '${location}/fact_sales';
+) USING parquet OPTIONS (
+  'parquet.block.row.count.limit' 250000,
+  'parquet.bloom.filter.adaptive.enabled' true,
+  'parquet.bloom.filter.enabled#orderid' true,
+  'parquet.bloom.filter.enabled#productid' true,
+  'parquet.bloom.filter.enabled#paymentid' true
+) LOCATION '${location}/fact_sales';

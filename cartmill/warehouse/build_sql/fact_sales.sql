@@ -17,6 +17,7 @@ heads AS (
 INSERT OVERWRITE ${warehouse}.fact_sales
 SELECT
   order_id, product_id, user_name, seller_id, paymentid,
-  year(order_date) * 10000 + month(order_date) * 100 + day(order_date),
+  year(order_date) * 10000 + month(order_date) * 100 + day(order_date) AS timekey,
   price, shipping_cost, payment_value
-FROM order_lines JOIN heads USING (order_id, block);
+FROM order_lines JOIN heads USING (order_id, block)
+ORDER BY timekey, order_id, order_item_id;

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 from pathlib import Path
 from string import Template
@@ -10,8 +9,10 @@ from string import Template
 from pyspark.sql import DataFrame
 
 from cartmill.datasets import COMMERCE_DATASETS
-from cartmill.runtime import concurrently, local_frame, scratch_folder
-from cartmill.warehouse.build import WAREHOUSE_NAMESPACE, Warehouse, audit_keys
+from cartmill.runtime import concurrently, local_frame, shared_folder
+from cartmill.sources.lake import new_version
+from cartmill.sources.paths import temporary_folder
+from cartmill.warehouse.build import Warehouse, audit_keys
 from cartmill.warehouse.star import FACT, SCHEMAS, Source
 
 BUNDLED_SCRIPTS = Path(__file__).with_name("build_sql")
@@ -21,32 +22,35 @@ _STEPS = (["create_tables"], [name for name in SCHEMAS if name != FACT], [FACT])
 def build_from_scripts(warehouse: Warehouse, source: Source, folder: Path = BUNDLED_SCRIPTS) -> DataFrame:
     """Run ``create_tables.sql``, then the seven ``dim_*.sql`` side by side, then ``fact_sales.sql``.
 
-    Every statement ends with a semicolon. A script may use ``${warehouse}`` (the namespace), ``${location}`` (its
-    folder), ``${scratch}`` (a fresh shared folder) and the name of each dataset, such as ``${orders}``, for its
-    business columns. Scripts write straight to the tables, so key conflicts are reported afterwards and not held
-    back: the result has ``table_name``, ``row_count`` and ``key_conflicts``.
+    Every statement ends with a semicolon. A script may use ``${warehouse}`` (a namespace for the new tables),
+    ``${location}`` (the folder in which each must lie under its name), ``${scratch}`` (a shared folder that lasts for
+    this build) and the name of each dataset, such as ``${orders}``, for its business columns. The new tables replace
+    the warehouse's once all scripts have run. Key conflicts are reported and not held back: the result has
+    ``table_name``, ``row_count`` and ``key_conflicts``.
     """
-    spark, run = warehouse.spark, uuid.uuid4().hex
-    views = {dataset.name: f"{dataset.name}_{run}" for dataset in COMMERCE_DATASETS}
-    values = {
-        "warehouse": warehouse.namespace,
-        "location": f"{warehouse.lake.root}/{WAREHOUSE_NAMESPACE}",
-        "scratch": scratch_folder(spark, "scripts"),
-        **views,
-    }
-    # All nine are read first, so that a missing script or an unknown name fails before a table is touched.
-    steps = [
-        [Template((folder / f"{name}.sql").read_text("utf-8")).substitute(values) for name in step] for step in _STEPS
-    ]
-    try:
-        for dataset in COMMERCE_DATASETS:
-            source(dataset).select(dataset.columns).createTempView(views[dataset.name])
-        for scripts in steps:
-            concurrently(spark, [partial(spark.sql, f"BEGIN\n{script}\nEND") for script in scripts])
-    finally:
-        for view in views.values():
-            spark.catalog.dropTempView(view)
-
-    counts = audit_keys({name: table.read() for name, table in warehouse.tables().items()})
+    spark, version = warehouse.spark, new_version()
+    views = {dataset.name: f"{dataset.name}_{version}" for dataset in COMMERCE_DATASETS}
+    draft, location = f"draft_{version}", warehouse.table(FACT).folder_of(version).removesuffix(f"/{FACT}")
+    with temporary_folder(spark, shared_folder(spark)) as scratch:
+        values = {"warehouse": draft, "location": location, "scratch": scratch, **views}
+        # All nine are read first, so that a missing script or an unknown name fails before any work is done.
+        steps = [[_script(folder, name).substitute(values) for name in step] for step in _STEPS]
+        spark.sql(f"CREATE NAMESPACE {draft} LOCATION :location", {"location": f"{scratch}/draft"})
+        try:
+            for dataset in COMMERCE_DATASETS:
+                source(dataset).select(dataset.columns).createTempView(views[dataset.name])
+            for scripts in steps:
+                concurrently(spark, [partial(spark.sql, f"BEGIN\n{script}\nEND") for script in scripts])
+        finally:
+            spark.sql(f"DROP NAMESPACE {draft} CASCADE")
+            for view in views.values():
+                spark.catalog.dropTempView(view)
+
+    counts = audit_keys({name: spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}") for name in SCHEMAS})
+    warehouse.switch_to(version, SCHEMAS)
     rows = [(name, *row) for name, row in counts.items()]
     return local_frame(spark, rows, "table_name string, row_count bigint, key_conflicts bigint")
+
+
+def _script(folder: Path, name: str) -> Template:
+    return Template((folder / f"{name}.sql").read_text("utf-8"))

@@ -109,10 +109,13 @@ def dim_payments(numbered_payments: DataFrame) -> DataFrame:
 
 
 def fact_sales(items: DataFrame, orders: DataFrame, numbered_payments: DataFrame) -> DataFrame:
-    """Each line of a known order, with its customer and day. The order's first payment repeats on all its lines."""
+    """Each line of a known order, with its customer and day. The order's first payment repeats on all its lines.
+
+    The line number comes along for laying the rows out, but is no column of the table.
+    """
     heads = order_heads(orders).join(first_payments(numbered_payments), "orderid", "left")
     lines = salted_join(order_lines(items), heads, ["orderid"], spread_by=["order_item_id"])
-    return in_cents(lines).select(columns_of(FACT))
+    return in_cents(lines).select(*columns_of(FACT), "order_item_id")
 
 
 def order_heads(orders: DataFrame) -> DataFrame:

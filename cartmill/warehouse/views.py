@@ -15,10 +15,10 @@ from collections.abc import Callable
 from functools import reduce
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartmill.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, SELLERS, USERS
+from cartmill.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
 from cartmill.functions.measures import cents
 from cartmill.operators.joins import salted_join
 from cartmill.runtime import concurrently
@@ -45,7 +45,7 @@ VIEWS = (
 )
 
 # The roll-ups over the stored star. Each may use those before it. Unpaid orders go around the payment join, where
-# their null ids would meet in one task. The lines of the 100 busiest sellers are spread over 256 salts each.
+# their null ids would meet in one task. The lines of the busiest sellers are spread over 256 salts each.
 _STAR_ROLLUPS = {
     "order_revenue": """
         SELECT orderid, userid, timekey, paymentid, paymentvalue, count(*) AS line_count
@@ -56,15 +56,14 @@ _STAR_ROLLUPS = {
         UNION ALL
         SELECT line_count, NULL, NULL, NULL, NULL FROM {order_revenue} WHERE paymentid IS NULL""",
     "order_times": "SELECT * FROM {order_revenue} JOIN {dim_orders} USING (orderid)",
-    "busy_sellers": """
-        SELECT sellerid, 256 AS salts FROM {fact_sales} GROUP BY sellerid ORDER BY count(*) DESC, sellerid LIMIT 100""",
+    "seller_salts": "SELECT sellerid, 256 AS salts FROM {busy_sellers}",
     "salted_lines": """
         SELECT /*+ BROADCAST(busy) */
           orderid, userid, sellerid, pmod(hash(orderid), coalesce(salts, 1)) AS salt, count(*) AS line_count
-        FROM {fact_sales} LEFT JOIN {busy_sellers} busy USING (sellerid) GROUP BY ALL""",
+        FROM {fact_sales} LEFT JOIN {seller_salts} busy USING (sellerid) GROUP BY ALL""",
     "salted_sellers": """
         SELECT /*+ BROADCAST(busy) */ sellerid, sellerstate, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
-        FROM {dim_sellers} LEFT JOIN {busy_sellers} busy USING (sellerid)""",
+        FROM {dim_sellers} LEFT JOIN {seller_salts} busy USING (sellerid)""",
     "origins": """
         SELECT orderid, userid, sellerstate AS origin_state, sum(line_count) AS line_count
         FROM {salted_lines} JOIN {salted_sellers} USING (sellerid, salt) GROUP BY ALL""",
@@ -83,6 +82,7 @@ def view_sql(name: str) -> str:
 def register_views(warehouse: Warehouse) -> None:
     """Create or replace all views in the warehouse's namespace. They hold no data, so they follow every rebuild."""
     inputs = {name: table.name for name, table in warehouse.tables().items()}
+    inputs["busy_sellers"] = warehouse.busy_sellers().name
     for name, rollup in _STAR_ROLLUPS.items():
         inputs[name] = f"({rollup.format_map(inputs)})"
     for name in VIEWS:
@@ -126,6 +126,33 @@ def approx_routes_traffic(source: Source) -> DataFrame:
     )
 
 
+def category_sales_by_quarter(source: Source) -> DataFrame:
+    """Lines, orders, sales and shipping per quarter and product category, and the category's rank by sales.
+
+    An order counts in each of its categories. Lines of unknown products and of unknown or undated orders are left out.
+    """
+    categories = star.dim_products(source(PRODUCTS)).select("productid", "productcategory")
+    lines = salted_join(star.order_lines(source(ORDER_ITEMS)), categories, ["productid"], ["orderid", "order_item_id"])
+    # These sums still include the lines that have no order, whose amounts may be of any size.
+    per_order = lines.groupBy("orderid", "productcategory").agg(
+        F.count("*").alias("lines"), *(F.sum(cents(name, 38)).alias(name) for name in ("price", "shippingcost"))
+    )
+    dated = per_order.join(star.order_heads(source(ORDERS)).dropna(subset="orderdate"), "orderid")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("decimal(20,2)")
+
+    year, quarter = F.year("orderdate").cast("smallint"), F.quarter("orderdate").cast("tinyint")
+    totals = dated.groupBy(year.alias("year"), quarter.alias("quarter"), "productcategory").agg(
+        F.sum("lines").alias("lines"),
+        F.count("*").alias("orders"),
+        total("price").alias("sales"),
+        total("shippingcost").alias("shipping"),
+    )
+    best_first = Window.partitionBy("year", "quarter").orderBy(F.desc("sales"))
+    return totals.withColumn("sales_rank", F.rank().over(best_first))
+
+
 def _sold_orders(source: Source) -> DataFrame:
     lines = star.order_lines(source(ORDER_ITEMS)).groupBy("orderid").agg(F.count("*").alias("line_count"))
     return lines.join(star.order_heads(source(ORDERS)), "orderid")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartmill.plans.expected import expected_sql
 from cartmill.sources.folder import SCHEMAS
-from cartmill.sources.lake import Table
+from cartmill.sources.lake import PartitionedTable
 
 # Makes Spark plan small tables as it would plan huge ones.
 AS_IF_LARGE = {
@@ -102,14 +102,14 @@ class Stopped(Exception):
 @contextmanager
 def stop_at_write(table_pattern: str, after: bool = False) -> Iterator[None]:
     """Stop a job just before, or just ``after``, it writes a partition of a table whose name matches."""
-    write = Table.write_partition
+    write = PartitionedTable.write_partition
 
-    def interrupted(table: Table, rows: DataFrame, number: int) -> None:
+    def interrupted(table: PartitionedTable, rows: DataFrame, number: int) -> None:
         stops = re.search(table_pattern, table.name)
         if after or not stops:
             write(table, rows, number)
         if stops:
             raise Stopped(table.name)
 
-    with patch.object(Table, "write_partition", interrupted):
+    with patch.object(PartitionedTable, "write_partition", interrupted):
         yield

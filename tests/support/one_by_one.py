@@ -166,8 +166,9 @@ def typing_audit(data_dir: str) -> list[dict]:
 
 
 def json_value(body: str | None) -> object:
+    """Numbers that Python would spell anew stay text."""
     try:
-        return json.loads(body or "")
+        return json.loads(body or "", parse_float=str, parse_int=lambda text: text if text == "-0" else int(text))
     except ValueError:
         return None
 

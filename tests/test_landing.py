@@ -9,14 +9,18 @@ from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
 
+import pytest
+
 from cartmill.datasets import USERS
-from cartmill.ingest.api import ingest_append, ingest_by_content
+from cartmill.ingest.api import ingest_append, ingest_by_content, ingest_saved_answers
 from cartmill.ingest.files import ingest_landed_files
 from cartmill.ingest.tables import LoadTables
+from cartmill.runtime import shared_folder
 from cartmill.sources import landing
 from cartmill.streaming.files import ingest_landing_folder
 from tests.support.checks import settings, tuples_of
 from tests.support.made_up import csv_line
+from tests.support.task_metrics import task_events
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -41,15 +45,15 @@ def test_records_with_line_breaks_survive_being_split_among_tasks(spark, tmp_pat
     ]
 
 
-def test_each_landed_file_gets_its_own_verdict(lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_RECORD_BYTES", 100)
+def test_each_landed_file_gets_its_own_outcome(lake, tmp_path):
     land(tmp_path / "back office" / "a+b 100%[1].csv", b'"customer_city",user_name\n"x\ny",ann\n\n,bob\n', 1)
     land(tmp_path / "bytes.csv", b"user_name\ncat\n\xff\n", 2)
     land(tmp_path / "stray.csv", b'user_name,customer_city\ndan,5" disk\neve,x\nfay,3" disk\n', 3)
-    land(tmp_path / "runaway.csv", b'user_name,note\ngus,"open\n' + b"hal,x\n" * 30 + b'"\n', 4)
+    land(tmp_path / "runaway.csv", b'user_name,note\ngus,"open\n' + b"hal,x\n" * 30, 4)
     land(tmp_path / "packed.csv.gz", gzip.compress(b"user_name\nANN\nivy"), 5)
     land(tmp_path / "retry" / "packed.csv.gz", gzip.compress(b"user_name\njon"), 6)
     land(tmp_path / "header.csv", b"user_name", 7)
+    land(tmp_path / "run on.csv", b'user_name,note\nkim,"open\nlee,"x"\n', 8)
     tables = LoadTables(lake, USERS)
     for _ in range(2):
         report = ingest_landed_files(tables, landing.list_files(lake.spark, str(tmp_path)))
@@ -57,14 +61,59 @@ def test_each_landed_file_gets_its_own_verdict(lake, tmp_path, monkeypatch):
     assert tuples_of(report.orderBy("delivered_at").select("event_id", "status", "reason", "inserted", "archived")) == [
         ("a+b 100%[1].csv", "loaded", None, 2, 0),
         ("bytes.csv", "failed", "invalid_utf8", 0, 0),
-        ("stray.csv", "failed", "bad_quoting", 0, 0),
+        ("stray.csv", "loaded", None, 3, 0),
         ("runaway.csv", "failed", "bad_quoting", 0, 0),
         ("packed.csv.gz", "loaded", None, 1, 1),
         ("packed.csv.gz", "skipped", "name_loaded_before", 0, 0),
         ("header.csv", "loaded", None, 0, 0),
+        ("run on.csv", "failed", "bad_quoting", 0, 0),
     ]
     users = tables.rows().orderBy("user_name").select("user_name", "customer_city")
-    assert tuples_of(users) == [("ann", "x\ny"), ("bob", ""), ("ivy", None)]
+    strays = [("dan", '5" disk'), ("eve", "x"), ("fay", '3" disk')]
+    assert tuples_of(users) == [("ann", "x\ny"), ("bob", ""), *strays, ("ivy", None)]
+
+
+def test_a_quote_opens_a_field_only_at_its_start(spark, tmp_path):
+    random = Random(7)
+    fields = ['5" disk', 'a""b"', "plain", '"x\n"', '"\n,"', '",""\n\n""y"', '""', '"a,b"']
+    records = [",".join(random.choices(fields, k=4)).encode() for _ in range(500)]
+    land(tmp_path / "users.csv", b"\n".join([b"user_name", *records]))
+    with settings(spark, SMALL_SPLITS):
+        _, lines = landing.scan_csv(spark, [str(tmp_path / "users.csv")], USERS)
+    assert [bytes(row.raw_line) for row in sorted(lines.collect())] == records
+
+
+def test_a_quoted_field_may_be_of_any_size(lake, tmp_path):
+    note = (b"x" * 1023 + b"\n") * 17 * 1024
+    land(tmp_path / "users.csv", b'user_name,note,customer_city\nann,"' + note + b'",reno\nbob,,bend\n')
+    tables = LoadTables(lake, USERS)
+    ingest_landed_files(tables, landing.list_files(lake.spark, str(tmp_path)))
+    assert dict(tables.rows().select("user_name", "customer_city").collect()) == {"ann": "reno", "bob": "bend"}
+
+
+def test_a_file_without_quoted_line_breaks_is_neither_shuffled_nor_copied(spark, tmp_path):
+    content = "".join(f'u,"{Random(no).randbytes(200).hex()}"\n' for no in range(5000)).encode()
+    land(tmp_path / "users.csv", content)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*/rdd-*/*"))
+    tasks = task_events(spark, lambda: landing.scan_csv(spark, [str(tmp_path / "users.csv")], USERS)[1].toArrow())
+    shuffled = sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    copied = sum(path.stat().st_size for path in set(shared.glob("*/rdd-*/*")) - before)
+    assert shuffled + copied < len(content) / 50
+
+
+def test_header_fields_are_renamed_before_they_bind(lake, tmp_path):
+    land(tmp_path / "users.csv", b"Town,Login,customer_state,town,City\nold,ann,nv,x,reno\nold,bob\n")
+    renames = {"Login": "user_name", "Town": "customer_city", "City": "customer_city"}
+    tables = LoadTables(lake, USERS)
+    ingest_landed_files(tables, landing.list_files(lake.spark, str(tmp_path)), renames=renames)
+    assert sorted(tuples_of(tables.rows().select(USERS.columns))) == [("ann", None, "reno", "nv"), ("bob", *[None] * 3)]
+    assert tuples_of(tables.column_report().select("column_name", "source_name", "inserted", "filled")) == [
+        ("user_name", "Login", 2, 2),
+        ("customer_zip_code", None, 2, 0),
+        ("customer_city", "City", 2, 1),
+        ("customer_state", "customer_state", 2, 1),
+    ]
 
 
 def test_a_watched_folder_loads_each_file_once_however_old_it_is(lake, tmp_path):
@@ -98,5 +147,23 @@ def test_json_lines_keep_their_order_across_splits(lake, tmp_path):
     tables = LoadTables(lake, USERS)
     with settings(lake.spark, SMALL_SPLITS):
         pages = landing.scan_json(lake.spark, str(tmp_path), USERS, datetime(2024, 1, 1), json_lines=True)
-    ingest_by_content(tables, pages)
+        ingest_by_content(tables, pages)
     assert dict(tables.rows().select("user_name", "customer_city").collect()) == {f"u{no}": str(no) for no in range(50)}
+
+
+@pytest.mark.parametrize("fetched_at", [None, datetime(2024, 1, 1)])
+def test_a_later_json_file_loads_whatever_its_time(lake, tmp_path, fetched_at):
+    tables = LoadTables(lake, USERS)
+    for name in ("ann", "bob", "bob"):
+        land(tmp_path / f"{name}.json", json.dumps([{"user_name": name}]).encode())
+        report = ingest_saved_answers(tables, landing.list_files(lake.spark, str(tmp_path)), fetched_at=fetched_at)
+    assert tuples_of(report.select("status", "inserted")) == [("loaded", 1)] * 2
+    assert sorted(row.user_name for row in tables.rows().collect()) == ["ann", "bob"]
+
+
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    texts = ["x" * (no % 40) for no in range(300)]
+    land(tmp_path / "a b.txt", "\n".join(texts).encode())
+    with settings(spark, SMALL_SPLITS):
+        lines = landing.scan_lines(spark, str(tmp_path))
+    assert sorted(tuples_of(lines)) == [("a b.txt", no, text) for no, text in enumerate(texts, 1)]

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from cartmill.datasets import FEEDBACK, ORDERS, PAYMENTS, SESSIONS, USERS
 from cartmill.ingest.api import FETCHES_PER_LOAD, ingest_append, ingest_by_content
 from cartmill.ingest.files import ingest_files
-from cartmill.ingest.policies import StrictByArrival
+from cartmill.ingest.policies import ByKey, StrictByArrival
 from cartmill.ingest.tables import LoadTables
 from cartmill.operators import joins
 from cartmill.plans import loads
-from cartmill.sources.folder import TableFolder
+from cartmill.runtime import local_frame
+from cartmill.sources.folder import SCHEMAS, TableFolder
 from tests.support import one_by_one as slow
-from tests.support.checks import Stopped, assert_same_rows, stop_at_write
+from tests.support.checks import Stopped, assert_same_rows, stop_at_write, tuples_of
 from tests.support.made_up import write_folder
 
 
@@ -88,7 +89,8 @@ def test_visit_files_in_several_loads_replace_the_stage(lake, folder, monkeypatc
     tables = LoadTables(lake, SESSIONS).adopt(folder.stored(SESSIONS))
     ingest_files(tables, folder.read("csv_files"), folder.read("csv_lines"), files_per_load=6)
     assert_same_rows(tables.inserted_and_archived(), slow.load_sessions(folder.path).with_destinations())
-    assert {row.event_id for row in tables.stage.read().collect()} == {"f.csv", "g.csv", "h.csv"}
+    assert_same_rows(tables.dropped(), slow.load_sessions(folder.path).dropped)
+    assert {row.event_id for row in lake.spark.table(tables.stage.name).collect()} == {"h.csv"}
 
 
 def test_strict_load_in_several_loads_archives_one_repeat_per_review(lake, folder):
@@ -106,6 +108,57 @@ def test_a_long_chain_of_overlapping_fetches_loads_every_other_one(spark, tmp_pa
     assert statuses == ["loaded" if no % 2 else "known_key" for no in fetches]
 
 
+def _pages(spark, *bodies: str):
+    """Made-up answers for the customers, a fetch each."""
+    rows = [(no, USERS.name, datetime(2024, 1, no), body) for no, body in enumerate(bodies, 1)]
+    return local_frame(spark, rows, SCHEMAS["api_pages"])
+
+
+def test_ignored_changes_are_kept_over_any_number_of_fetches(spark, tmp_path):
+    bodies = [json.dumps([{"order_id": "o", "order_status": it} for it in (str(no), "0")]) for no in range(70)]
+    pages = [(no, "orders", datetime(2024, 1, 1) + timedelta(hours=no), body) for no, body in enumerate(bodies)]
+    ignored = loads.api_ignored_order_changes(spark, write_folder(tmp_path, api_pages=pages, shop_orders=[("o",)]))
+    assert sorted(int(row.order_status) for row in ignored.collect()) == list(range(70))
+
+
+def test_numbers_in_text_columns_keep_their_spelling(lake):
+    values = ["12345678.90", "1.50", "1e3", "-0", "-2.0E-7", "7", '{"a":[1.50,"2.50"]}']
+    objects = [f'{{"note": "\\" 1.0,", "user_name": "{no}", "customer_city": {it} }}' for no, it in enumerate(values)]
+    tables = LoadTables(lake, USERS)
+    report = ingest_append(tables, _pages(lake.spark, f"[{','.join(objects)}]", "[{1.5: 2}]", '[{"user_name": 01.5}]'))
+    assert [row.customer_city for row in tables.rows().orderBy("user_name").collect()] == values
+    assert [row.status for row in report.orderBy("delivered_at").collect()] == ["loaded", "broken", "broken"]
+
+
+def test_a_known_hash_is_archived_under_any_key_and_never_staged(lake):
+    def users(*pairs: tuple[str, str]) -> str:
+        return json.dumps([{"customer_zip_code": code, "user_name": name} for code, name in pairs])
+
+    # The zip code and the name are neighbours in the hashed text, so moving a separator keeps the hash.
+    first = users(("a", "b|c"))
+    second = users(("a|b", "c"), ("a", "b|c"), ("x", "y|z"), ("x|y", "z"), ("new", "z"), ("newer", "z"))
+    tables = LoadTables(lake, USERS)
+    for bodies in ([first], [first, second]):
+        report = ingest_by_content(tables, _pages(lake.spark, *bodies))
+
+    def pairs(table) -> list[tuple]:
+        return sorted(tuples_of(lake.spark.table(table.name).select("customer_zip_code", "user_name")))
+
+    assert pairs(tables.final) == [("a", "b|c"), ("new", "z"), ("x", "y|z")]
+    assert pairs(tables.archive) == [("a", "b|c"), ("a|b", "c"), ("x|y", "z")]
+    assert pairs(tables.stage) == [("new", "z"), ("newer", "z"), ("x", "y|z")]
+    assert tuples_of(report.orderBy("delivered_at").select("staged", "inserted", "archived")) == [(1, 1, 0), (3, 2, 3)]
+
+
+def test_loaded_rows_are_not_hashed_again_and_show_only_their_columns(lake, folder):
+    tables = LoadTables(lake, PAYMENTS).adopt(folder.stored(PAYMENTS))
+    ingest_files(tables, folder.read("csv_files"), folder.read("csv_lines"))
+    rehashed = tables.hashes(ByKey.hash_kind, F.lit("again")).where("md5_hash = 'again'")
+    assert rehashed.count() == folder.stored(PAYMENTS).count() < tables.rows().count()
+    for table in (tables.final, tables.stage, tables.archive):
+        assert lake.spark.table(table.name).columns == [*PAYMENTS.columns, "md5_hash", "dv_load_timestamp", "event_id"]
+
+
 def test_a_file_of_repeats_alone_still_uses_up_its_name(lake, tmp_path):
     files = [(no, "users", f"/{no}/u.csv", datetime(2024, 1, no), "user_name") for no in (1, 2)]
     lines = [(1, 1, b"ANN"), (2, 2, b"bob")]

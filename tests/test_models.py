@@ -6,12 +6,13 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 
 from cartmill.datasets import CLASSES, PURCHASE, SESSIONS
-from cartmill.ml import training
+from cartmill.ml import classifiers, training
 from cartmill.ml.classifiers import CANDIDATES
-from cartmill.ml.scoring import score_requests, score_sessions
+from cartmill.ml.scoring import score_request_files, score_requests, score_sessions
 from cartmill.ml.split import Experiment
 from cartmill.ml.store import load_model, save_model
 from cartmill.ml.svm import fit_rbf_svm
@@ -20,7 +21,7 @@ from cartmill.runtime import local_frame
 from cartmill.sources.folder import TableFolder
 from cartmill.sources.lake import Lake
 from tests.support import one_by_one as slow
-from tests.support.checks import assert_same_rows, read_rows, run_jobs
+from tests.support.checks import Stopped, assert_same_rows, read_rows, run_jobs
 from tests.support.encoding import PlainEncoder, macro_f1, request_features, roc_auc
 
 # The least macro F1 and ROC AUC that each candidate must reach on the sample's test rows.
@@ -144,6 +145,82 @@ def test_retraining_uses_the_stored_and_the_newly_loaded_visits(results, sample_
     assert np.mean([row["f1"] for row in report]) >= 0.75
 
 
+# What each job must hand to Spark: the estimator and its settings.
+SETTINGS = {
+    models.fit_logistic: ("LogisticRegression", {"standardization": False, "elasticNetParam": 0}),
+    models.fit_rbf_svm: ("LinearSVC", {"featuresCol": "kernel_features"}),
+    models.fit_decision_tree: ("DecisionTreeClassifier", {"maxDepth": 30, "impurity": "gini"}),
+    models.fit_random_forest: ("RandomForestClassifier", {"numTrees": 100, "featureSubsetStrategy": "sqrt"}),
+    models.train_purchase_model: ("GBTClassifier", {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}),
+    models.fit_boosting_deep: ("GBTClassifier", {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3}),
+    models.fit_boosting_binned: ("GBTClassifier", {"maxIter": 100, "maxBins": 255, "minInstancesPerNode": 20}),
+    models.fit_mlp: ("MultilayerPerceptronClassifier", {"solver": "l-bfgs"}),
+}
+
+
+@pytest.fixture
+def estimator_of(monkeypatch, rough_experiment):
+    """Runs a job up to its first fit and returns the estimator."""
+
+    def stop(estimator, _):
+        raise Stopped(estimator)
+
+    def run(job, *arguments, **options):
+        with pytest.raises(Stopped) as stopped:
+            job(*arguments, **options)
+        return stopped.value.args[0]
+
+    monkeypatch.setattr(Estimator, "fit", stop)
+    monkeypatch.setattr(Experiment, "prepare", lambda _: rough_experiment)
+    monkeypatch.setattr(classifiers, "MAX_NEWTON_WIDTH", 0)
+    return run
+
+
+@pytest.mark.parametrize("job", SETTINGS)
+def test_each_job_fits_its_own_model(spark, rough_dir, estimator_of, job):
+    estimator, (name, wanted) = estimator_of(job, spark, rough_dir), SETTINGS[job]
+    assert (type(estimator).__name__, {it: estimator.getOrDefault(it) for it in wanted}) == (name, wanted)
+
+
+def test_forest_depth_machine_cost_and_network_size(rough_experiment, estimator_of):
+    rows = rough_experiment.training
+    assert estimator_of(classifiers.fit_random_forest, rows, max_depth=30).getMaxDepth() == 30
+    assert estimator_of(fit_rbf_svm, rows).getRegParam() == pytest.approx(1 / (0.025 * rows.size))
+    assert estimator_of(classifiers.fit_mlp, rows).getLayers() == [rows.width, 100, 2]
+
+
+def test_the_network_may_run_two_hundred_iterations(rough_experiment, monkeypatch):
+    network, asked = classifiers.fit_mlp(rough_experiment.training, max_iterations=1), []
+    monkeypatch.setattr(Estimator, "fit", lambda estimator, _: asked.append(estimator.getMaxIter()) or network)
+    classifiers.fit_mlp(rough_experiment.training, tolerance=0)
+    assert sum(asked) == 200
+
+
+def test_both_logistic_solvers_agree(rough_experiment, monkeypatch):
+    def probabilities() -> list[float]:
+        scored = score_sessions(training.fit_candidate(rough_experiment, "logistic"), rough_experiment.visits)
+        return [row.probability for row in scored.collect()]
+
+    by_newton = probabilities()
+    monkeypatch.setattr(classifiers, "MAX_NEWTON_WIDTH", 0)
+    assert probabilities() == pytest.approx(by_newton, abs=0.002)
+
+
+def test_request_files_are_answered_line_by_line(lake, rough_experiment, tmp_path):
+    save_model(lake.spark, training.fit_candidate(rough_experiment, "logistic"), training.model_path(lake))
+    lines = ['{"PageValues": 64, "weekend": 1.50}', "", "[1]", '{"pagevalues": "64", "PageValues": 1}']
+    (tmp_path / "a.jsonl").write_text("\n".join(lines))
+    answers = score_request_files(lake, str(tmp_path), training.model_path(lake), {"pagevalues": "PageValues"})
+    rows = answers.orderBy("line_no").collect()
+    assert [(it.file_name, it.line_no, it.status, it.pagevalues, it.weekend) for it in rows] == [
+        ("a.jsonl", 1, "scored", 64, "1.50"),
+        ("a.jsonl", 2, "rejected", None, None),
+        ("a.jsonl", 3, "rejected", None, None),
+        ("a.jsonl", 4, "scored", 64, None),
+    ]
+    assert rows[1].probability is None and 0 < rows[0].probability == rows[3].probability
+
+
 def test_the_kernel_is_exact_when_every_row_is_a_landmark(rough_experiment):
     training_set = rough_experiment.training
     scored = fit_rbf_svm(training_set, landmarks=training_set.size).transform(training_set.rows)

@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import json
-import os
-import uuid
-from collections import defaultdict
 from datetime import datetime
-from pathlib import Path
 from random import Random
 
 import pytest
 
 from cartmill.plans import loads, models, profiles, reports, streams, warehouse
-from tests.support.checks import AS_IF_LARGE, settings
 from tests.support.made_up import TIMES, write_folder
+from tests.support.task_metrics import lopsided_stages
 
 ROWS = 12_000
 
@@ -30,6 +26,7 @@ def skewed_dir(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("skewed"),
         shop_users=[(key(), None, None, f"state {no % 5}") for no in rows],
         shop_sellers=[(key(), None, None, "state") for _ in rows],
+        shop_products=[(str(no), f"category {no % 50}") for no in rows],
         shop_orders=[(str(no), key(), None, *TIMES[:5]) for no in rows],
         order_items=[(key(), 10 * no, key(), key(), None, 1.0, 1.0) for no in rows],
         order_payments=[(key(), no + 2) if no % 2 else (str(no), 1) for no in rows],
@@ -42,41 +39,9 @@ def skewed_dir(tmp_path_factory) -> str:
     )
 
 
-def _task_events(spark, action) -> list[dict]:
-    """The event log's entries for the tasks of ``action``. Marked jobs show where they start and end."""
-    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
-
-    def read_up_to_now(log) -> bytes:
-        marker, text = uuid.uuid4().hex, b""
-        spark.sparkContext.setJobDescription(marker)
-        while marker.encode() not in text:
-            spark.range(1).collect()
-            text += log.read()
-        spark.sparkContext.setJobDescription(None)
-        return text.partition(marker.encode())[0]
-
-    with path.open("rb") as log:
-        log.seek(0, os.SEEK_END)
-        read_up_to_now(log)
-        action()
-        lines = read_up_to_now(log).splitlines()
-    return [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-
-
-def _lopsided(spark, action) -> list[list[int]]:
-    """The stages in which one of the tasks reads over a quarter of many shuffled rows, with each task's number."""
-    stages = defaultdict(list)
-    with settings(spark, AS_IF_LARGE):
-        for task in _task_events(spark, action):
-            if "Task Metrics" in task:
-                stages[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-    assert stages
-    return [rows for rows in stages.values() if max(rows) > max(ROWS, sum(rows)) / 4]
-
-
 def test_a_plain_join_is_caught(spark, skewed_dir):
     items, orders = (spark.read.parquet(f"{skewed_dir}/{name}.parquet") for name in ("order_items", "shop_orders"))
-    assert _lopsided(spark, items.join(orders, "order_id").count)
+    assert lopsided_stages(spark, items.join(orders, "order_id").count, ROWS)
 
 
 @pytest.mark.parametrize(
@@ -93,6 +58,7 @@ def test_a_plain_join_is_caught(spark, skewed_dir):
         reports.v_routes_delay,
         reports.v_delay_feedback_corr,
         reports.approx_routes_traffic,
+        reports.category_sales_by_quarter,
         reports.warehouse_loss_report,
         reports.revenue_reconciliation,
         profiles.describe_sessions,
@@ -105,4 +71,4 @@ def test_a_plain_join_is_caught(spark, skewed_dir):
     ],
 )
 def test_job_spreads_a_hot_key(spark, skewed_dir, job):
-    assert not _lopsided(spark, lambda: job(spark, skewed_dir).toArrow())
+    assert not lopsided_stages(spark, lambda: job(spark, skewed_dir).toArrow(), ROWS)

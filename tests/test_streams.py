@@ -13,6 +13,7 @@ from cartmill.ml.store import save_model
 from cartmill.ml.training import fit_candidate, model_path
 from cartmill.sources.folder import SCHEMAS, TableFolder
 from cartmill.streaming import files, sales, visits
+from cartmill.streaming.batches import STREAM_NAMESPACE
 from tests.support import one_by_one as slow
 from tests.support.checks import assert_same_rows, expected_rows, read_rows, stop_at_write
 from tests.support.made_up import write_table
@@ -54,6 +55,10 @@ def _run_with_a_stop(job, feeds: list[Feed], last_table: str):
     return job()
 
 
+def _written(lake, table: str):
+    return lake.spark.table(f"{lake.namespace(STREAM_NAMESPACE)}.{table}")
+
+
 def test_fact_rows_wait_for_their_order(lake, folder, feed):
     items, orders = feed("order_items"), feed("shop_orders")
     facts = _run_with_a_stop(
@@ -62,6 +67,8 @@ def test_fact_rows_wait_for_their_order(lake, folder, feed):
         "waiting_lines",
     )
     assert_same_rows(facts, expected_rows("stream_fact_sales", folder.path))
+    waited = _written(lake, "waiting_lines")
+    assert 0 < waited.count() == waited.distinct().count()
 
 
 def test_an_order_counts_once_across_batches(lake, folder, feed):
@@ -84,7 +91,9 @@ def test_monthly_figures_cope_with_batches_that_match_no_order(lake, folder, fee
 def test_repeated_visits_are_recognised_across_batches(lake, folder, feed):
     arriving = feed("web_sessions")
     repeats = _run_with_a_stop(lambda: visits.track_repeated_visits(lake, arriving.stream), [arriving], "visit_repeats")
-    assert_same_rows(repeats, slow.repeated_visits(read_rows(folder.path, "web_sessions")))
+    for result in (repeats, _written(lake, "visit_repeats")):
+        assert_same_rows(result, slow.repeated_visits(read_rows(folder.path, "web_sessions")))
+    assert _written(lake, "visit_repeats_log").isEmpty()
 
 
 def test_a_request_is_answered_once_across_batches(lake, folder, feed):

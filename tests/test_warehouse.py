@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import shutil
+import uuid
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,12 +14,14 @@ from pyspark.errors import PySparkException
 
 from cartmill.datasets import COMMERCE_DATASETS
 from cartmill.plans import refreshes, reports
-from cartmill.runtime import concurrently
+from cartmill.runtime import concurrently, shared_folder
 from cartmill.sources import folder
 from cartmill.sources.folder import TableFolder
 from cartmill.sources.lake import Lake
+from cartmill.sources.paths import list_names
 from cartmill.warehouse import views
-from cartmill.warehouse.build import Warehouse, build_warehouse
+from cartmill.warehouse.build import Warehouse, build_warehouse, star_tables
+from cartmill.warehouse.lookup import LOOKUP_COLUMNS, look_up
 from cartmill.warehouse.scripts import BUNDLED_SCRIPTS, build_from_scripts
 from cartmill.warehouse.star import FACT, SCHEMAS
 from tests.support import one_by_one as slow
@@ -31,6 +35,7 @@ from tests.support.checks import (
     tuples_of,
 )
 from tests.support.made_up import write_folder
+from tests.support.task_metrics import task_events
 
 
 def _order(order_id: str, user: str, *times: str | None) -> tuple:
@@ -141,6 +146,45 @@ def test_an_oversized_amount_keeps_the_previous_warehouse(published, shop):
     assert _contents(published) == before
 
 
+def _replace_fact(warehouse: Warehouse, source) -> None:
+    warehouse.replace(FACT, star_tables(source)[FACT])
+
+
+@pytest.mark.parametrize("rebuild", [views.refresh_reporting, build_from_scripts, _replace_fact])
+def test_any_failed_rebuild_keeps_the_tables_and_views(published, shop, rebuild):
+    before = _contents(published)
+    with pytest.raises(PySparkException):
+        rebuild(published, shop(order_items=[("o1", 3, "p1", "s1", None, 1e8, 0)], shop_users=[("u3",)]))
+    in_new_session = Warehouse(replace(published.lake, suffix=f"_{uuid.uuid4().hex}"))
+    assert _contents(published) == _contents(in_new_session) == before
+    assert tuples_of(views.read_view(published, "v_kpis")) == SMALL_SHOP_VIEWS["v_kpis"]
+    assert not [it for it in list_names(published.spark, shared_folder(published.spark)) if it.startswith("temporary")]
+
+
+def test_a_published_route_view_scans_the_fact_once(published):
+    final_plan = executed_plan(views.read_view(published, "v_routes_delay")).partition("Initial Plan")[0]
+    assert len(re.findall(rf"FileScan parquet \S+\.{FACT}\[", final_plan)) == 1
+
+
+def test_a_lookup_leaves_most_of_a_large_fact_unread(lake):
+    rows = lake.spark.range(80_000).selectExpr(
+        *(f"md5(concat('{name}', id)) AS {name}" for name in ("orderid", "productid", "userid", "sellerid")),
+        *(f"1.0 AS {name}" for name in ("price", "shippingcost", "paymentvalue")),
+        "id AS paymentid",
+        "int(id % 100) AS timekey",
+        "1 AS order_item_id",
+    )
+    with settings(lake.spark, AS_IF_LARGE):
+        fact = Warehouse(lake).replace(FACT, rows)
+    wanted = rows.where("paymentid = 40050").first()
+    for column in LOOKUP_COLUMNS:
+        found = look_up(fact, column, wanted[column])
+        tasks = task_events(lake.spark, found.collect)
+        assert found.count() == (800 if column == "timekey" else 1)
+        assert 0 < sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks) < 30_000
+    assert look_up(fact, "orderid", None).isEmpty()
+
+
 def test_scripts_and_published_views_match_the_sql(lake, data_dir):
     warehouse = Warehouse(lake)
     with settings(lake.spark, AS_IF_LARGE):
