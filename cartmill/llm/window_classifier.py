@@ -14,14 +14,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartmill.llm.batches import ragged
+from cartmill.llm.batches import flat_map, ragged
 from cartmill.llm.recurrent import Adam, Backward, Weights, initial_weights, sigmoid, window_logits
 
 # Lengths of character n-grams, in UTF-8 bytes with a space on each side of the word. Eight fit in one integer.
-_GRAM_LENGTHS = (4, 6, 8)
+_GRAM_LENGTHS = np.array([4, 6, 8], np.int32)
 _WINDOWS_AT_ONCE = 512
 _PADDING = -1
 
+# What an embedding looks up: the number of keys of each word, and all the keys word by word.
+type Keys = tuple[np.ndarray, pa.Array]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -52,17 +55,14 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        split = pc.ascii_split_whitespace(texts)
-        chunks = split.flatten().dictionary_encode()
-        spaced = pc.replace_substring_regex(pc.utf8_lower(chunks.dictionary), r"[^\pL\pM\pN]+", " ")
-        cleaned = pc.ascii_trim_whitespace(spaced)
-        parts = pc.ascii_split_whitespace(cleaned)
-        words = parts.flatten().dictionary_encode()
-        # A chunk of nothing but signs splits into one empty part, which is no word.
-        counts = np.where(pc.equal(cleaned, ""), 0, parts.value_lengths())[chunks.indices]
-        chunk, place = ragged(counts)
-        numbers = words.indices.to_numpy()[parts.offsets.to_numpy()[chunks.indices][chunk] + place]
-        return cls(words.dictionary, numbers, np.diff(np.cumsum(np.r_[0, counts])[split.offsets]))
+        def words_of(chunks: pa.Array) -> pa.ListArray:
+            parts = pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+")
+            is_word = np.asarray(pc.not_equal(parts.values, ""))
+            offsets = np.cumsum(np.r_[0, is_word], dtype=np.int32)[parts.offsets]
+            return pa.ListArray.from_arrays(offsets, parts.values.filter(is_word).dictionary_encode())
+
+        words = flat_map(pc.ascii_split_whitespace(texts), words_of)
+        return cls(words.values.dictionary, words.values.indices.to_numpy(), words.value_lengths().to_numpy())
 
     def windows(self, settings: Settings, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows (time, window) that cover all words of these texts, and each window's index into ``texts``."""
@@ -74,16 +74,16 @@ class Words:
         return np.where(places < lengths[owner], numbers, _PADDING), owner
 
 
-def character_grams(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """All n-grams of the words, word by word: each one's word, and its bytes as an integer."""
+def character_grams(words: pa.Array) -> Keys:
+    """How many n-grams each word has, and their bytes as integers."""
     spaced = pc.binary_join_element_wise("", words, "", " ")
     lengths = pc.binary_length(spaced).to_numpy()
-    word, place = ragged(lengths)
-    data = np.concatenate([np.frombuffer(spaced.buffers()[2] or b"", np.uint8, len(word)), np.zeros(8, np.uint8)])
-    eight_bytes = np.ndarray(len(word), "<u8", data, strides=1)
-    start, kind = np.nonzero((lengths[word] - place)[:, None] >= np.array(_GRAM_LENGTHS))
-    masks = np.array([256**length - 1 for length in _GRAM_LENGTHS], np.uint64)
-    return word[start], pa.array(eight_bytes[start] & masks[kind])
+    ends, n_bytes = np.cumsum(lengths, dtype=np.int32), lengths.sum()
+    data = np.concatenate([np.frombuffer(spaced.buffers()[2] or b"", np.uint8, n_bytes), np.zeros(8, np.uint8)])
+    fits = (np.repeat(ends, lengths) - np.arange(n_bytes, dtype=np.int32))[:, None] >= _GRAM_LENGTHS
+    grams = np.ndarray(fits.shape, "<u8", data, strides=(1, 0))[fits]
+    grams <<= np.broadcast_to((64 - 8 * _GRAM_LENGTHS).astype(np.uint8), fits.shape)[fits]
+    return np.maximum(lengths[:, None] - _GRAM_LENGTHS + 1, 0).sum(axis=1), pa.array(grams)
 
 
 @dataclass(frozen=True)
@@ -110,32 +110,31 @@ class Embedding:
     table: np.ndarray
 
     @classmethod
-    def start(cls, word: np.ndarray, keys: pa.Array, words: Words, labels: np.ndarray, settings: Settings) -> Embedding:
+    def start(cls, keys: Keys, words: Words, labels: np.ndarray, settings: Settings) -> Embedding:
         """Keep the keys that several texts have. Their first feature starts at what they tell of the label.
 
         That is the log odds ratio less two standard errors, or 0. It draws attention to the few telling words from the
         first step on, where a random start would rather learn a small sample by heart.
         """
-        coded = keys.dictionary_encode()
-        bags = Bags(np.bincount(word, minlength=len(words.distinct)), coded.indices.to_numpy())
-        texts_with = np.zeros((2, len(coded.dictionary)))
-        firsts = np.cumsum(bags.counts) - bags.counts
+        counts, (distinct, rows) = keys[0], _numbered(keys[1])
+        texts_with, firsts = np.zeros((2, len(distinct)), np.int32), np.cumsum(counts) - counts
         for label, numbers in zip(labels, np.split(words.numbers, np.cumsum(words.lengths)[:-1]), strict=True):
-            owner, place = ragged(bags.counts[numbers])
-            texts_with[label, bags.rows[firsts[numbers][owner] + place]] += 1
+            owner, place = ragged(counts[numbers])
+            texts_with[label, rows[firsts[numbers][owner] + place]] += 1
+        common = np.flatnonzero(texts_with.sum(axis=0) >= settings.min_texts)
+        texts_with = texts_with[:, common]
         having, lacking = texts_with + 0.5, np.bincount(labels)[:, None] - texts_with + 0.5
         log_odds = np.log(having / lacking)
         evidence = np.maximum(log_odds[1] - log_odds[0] - 2 * np.sqrt((1 / having + 1 / lacking).sum(axis=0)), 0)
-        n_texts = texts_with.sum(axis=0)
-        ranked = np.lexsort((-n_texts, -evidence))
-        kept = ranked[n_texts[ranked] >= settings.min_texts][: settings.max_vocabulary]
+        kept = np.lexsort((-texts_with.sum(axis=0), -evidence))[: settings.max_vocabulary]
         table = np.zeros((settings.embedding_size, len(kept)), np.float32)
         table[0] = evidence[kept]
-        return cls(coded.dictionary.take(kept), table)
+        return cls(distinct.take(common[kept]), table)
 
-    def bags(self, word: np.ndarray, keys: pa.Array, n_words: int) -> Bags:
-        rows = pc.index_in(keys, self.known).fill_null(-1).to_numpy()
-        return Bags(np.bincount(word[rows >= 0], minlength=n_words), rows[rows >= 0])
+    def bags(self, keys: Keys) -> Bags:
+        counts, rows = keys[0], pc.index_in(keys[1], self.known)
+        known_so_far = np.cumsum(np.append(False, rows.is_valid()), dtype=np.int32)
+        return Bags(np.diff(known_so_far[np.cumsum(np.append(0, counts))]), rows.drop_null().to_numpy())
 
     def vectors(self, bags: Bags) -> np.ndarray:
         """One column per word, and a last one of zeros for padding."""
@@ -159,10 +158,11 @@ class WindowClassifier:
     def fit(cls, texts: pa.Array, labels: np.ndarray, prior: float, settings: Settings) -> WindowClassifier:
         """Train on batches with as many texts of label 1 as of 0, then shift the odds to the ``prior`` share of 1."""
         rng, words = np.random.default_rng(settings.seed), Words.of(texts)
+        pa.default_memory_pool().release_unused()
         keys = _keys(words.distinct)
-        embeddings = tuple(Embedding.start(*its_keys, words, labels, settings) for its_keys in keys)
+        embeddings = tuple(Embedding.start(its_keys, words, labels, settings) for its_keys in keys)
         model = cls(settings, embeddings, initial_weights(2 * settings.embedding_size, settings.hidden_size, rng))
-        bags, adam = model._bags(keys, len(words.distinct)), Adam(model.weights)
+        bags, adam = model._bags(keys), Adam(model.weights)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         for step in range(settings.steps):
             batch = np.concatenate([rng.choice(members, settings.texts_per_step // 2) for members in classes])
@@ -175,15 +175,15 @@ class WindowClassifier:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text has label 1. A text without words has no window and gets 0."""
         words = Words.of(texts)
-        vectors = self._vectors(self._bags(_keys(words.distinct), len(words.distinct)))
+        vectors = self._vectors(self._bags(_keys(words.distinct)))
         windows, owner = words.windows(self.settings, np.arange(len(texts)))
         logits = self._scan(vectors, windows)
         strongest = self._strongest(logits, owner)
         odds = np.bincount(owner[strongest], np.exp(logits[strongest], dtype=float), len(texts))
         return odds / (1 + odds)
 
-    def _bags(self, keys: list[tuple[np.ndarray, pa.Array]], n_words: int) -> list[Bags]:
-        return [embedding.bags(*its_keys, n_words) for embedding, its_keys in zip(self.embeddings, keys, strict=True)]
+    def _bags(self, keys: list[Keys]) -> list[Bags]:
+        return [embedding.bags(its_keys) for embedding, its_keys in zip(self.embeddings, keys, strict=True)]
 
     def _vectors(self, bags: list[Bags]) -> np.ndarray:
         halves = [embedding.vectors(its_bags) for embedding, its_bags in zip(self.embeddings, bags, strict=True)]
@@ -236,6 +236,15 @@ class WindowClassifier:
             embedding.descend(its_bags, gradient, pace * self.settings.embedding_rate)
 
 
-def _keys(words: pa.Array) -> list[tuple[np.ndarray, pa.Array]]:
-    """What the word embedding and the character embedding look up, each with the word that a key belongs to."""
-    return [(np.arange(len(words)), words), character_grams(words)]
+def _keys(words: pa.Array) -> list[Keys]:
+    """What the word embedding and the character embedding look up."""
+    return [(np.ones(len(words), np.int32), words), character_grams(words)]
+
+
+def _numbered(keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct keys and each key's place among them. Sorting the many n-grams takes less memory than hashing."""
+    if pa.types.is_string(keys.type):
+        return keys, np.arange(len(keys))
+    in_order = np.sort(keys.to_numpy())
+    distinct = np.append(in_order[:1], in_order[1:][in_order[1:] != in_order[:-1]])
+    return pa.array(distinct), np.searchsorted(distinct, keys.to_numpy())
