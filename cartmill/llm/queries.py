@@ -95,13 +95,13 @@ def _is_held_out() -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those with a known shape, and the spans of all."""
+    """Each document's secrets: counts and a digest of those of a known shape, all spans, and their values' spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+    def listed(spans: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it[start], it["end"])), ",")
 
     shapes = [shape.kind for shape in SHAPES]
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
@@ -109,6 +109,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
         F.sha2(listed(of_kinds(*shapes)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        listed(F.col("secrets"), "value_start").alias("value_spans"),
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cartmill.llm.expressions import let, or_empty, running_sums
 from cartmill.runtime import once
 
-_SPANS = "array<struct<kind: string, start: int, end: int>>"
 _MATCHES = "array<struct<value: string, end: int>>"
 # Entropy is summed in whole units of this fraction of a bit, so that no rounding builds up along a long candidate.
 _UNIT = 2.0**-32
@@ -22,7 +21,7 @@ _UNIT = 2.0**-32
 
 @dataclass(frozen=True)
 class Shape:
-    """A known form of secret. The secret is the ``group`` that ends a match of ``pattern``, if it is long enough."""
+    """A known form. A match of ``pattern`` counts if its value, the ``group`` at its end, is long enough."""
 
     kind: str
     pattern: str
@@ -71,9 +70,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
-    Offsets count code points from 0 and the end is exclusive. Spans are ordered by start, then by kind as listed.
-    Matches of a shape are leftmost and do not overlap each other, and they are always reported. A random run is added
-    unless a pattern of ``allow_list`` is found in it or an earlier kind has the very same span.
+    Offsets count code points from 0 and the end is exclusive. The span of an assignment includes its name, and
+    ``value_start`` tells where the value begins. Spans are ordered by start, then by kind as listed. Matches of a shape
+    are leftmost and do not overlap each other, and they are always reported. A random run is added unless a pattern of
+    ``allow_list`` is found in it or an earlier kind has the very same value.
 
     A null or empty text has no secrets. Each row is scanned on its own, so repeats, nulls elsewhere and other columns
     pass through, except that a column named ``secrets`` is replaced.
@@ -88,7 +88,7 @@ def redact_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> DataFrame:
-    """Replace in ``text`` what ``scan_secrets`` finds; spans that overlap or touch become one ``marker``.
+    """Replace in ``text`` the values that ``scan_secrets`` finds; those that overlap or touch become one ``marker``.
 
     ``n_chars``, if there is such a column, follows a changed text. Every other value stays as it is, null texts too.
     """
@@ -113,14 +113,14 @@ def _secrets(
 
     def first_of_equals(spans: Column) -> Column:
         def is_new(span: Column, i: Column) -> Column:
-            return _fields(span, "start", "end") != _fields(F.get(spans, i - 1), "start", "end")
+            return _fields(span, "value_start", "end") != _fields(F.get(spans, i - 1), "value_start", "end")
 
         return F.filter(spans, lambda span, i: (span["rank"] < len(shapes)) | is_new(span, i))
 
     distinct = let(F.sort_array(F.concat(*found)), first_of_equals)
-    ordered = F.sort_array(F.transform(distinct, lambda span: _fields(span, "start", "rank", "end")))
-    named = F.transform(ordered, lambda span: F.struct(F.lit(kinds)[span["rank"]], span["start"], span["end"]))
-    return named.cast(_SPANS)
+    ordered = F.sort_array(F.transform(distinct, lambda span: _fields(span, "start", "rank", "end", "value_start")))
+    named = F.transform(ordered, lambda span: span.withField("kind", F.lit(kinds)[span["rank"]]))
+    return F.transform(named, lambda span: _fields(span, "kind", "start", "end", "value_start"))
 
 
 def _masked(text: Column, secrets: Column, marker: str) -> Column:
@@ -133,7 +133,7 @@ def _masked(text: Column, secrets: Column, marker: str) -> Column:
 
     def redacted(spans: Column, wide: Column) -> Column:
         # With starts and ends sorted apart, text is uncovered just where a start lies after the end before it.
-        starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+        starts, ends = F.sort_array(spans["value_start"]), F.sort_array(spans["end"])
         gaps = F.zip_with(
             F.slice(ends, 1, F.size(spans) - 1),
             F.slice(starts, 2, F.size(spans) - 1),
@@ -200,20 +200,21 @@ def _run_of(alphabet: str, min_length: int) -> str:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """The ``value`` and ``end`` of each match. Spark tells no offsets, so the gaps and matches are added up."""
+    """The ``value``, ``start`` and ``end`` of each match. Spark tells no offsets, so gaps and matches are added up."""
 
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
         return F.when(F.size(values) > 0, F.arrays_zip(values, ends).cast(_MATCHES)).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    matches = let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    return F.transform(matches, lambda match: match.withField("start", match["end"] - F.length(match["value"])))
 
 
 def _spans(matches: Column, rank: int) -> Column:
     def span(match: Column) -> Column:
-        start = match["end"] - F.length(match["value"])
-        return F.struct(start.alias("start"), match["end"].alias("end"), F.lit(rank).alias("rank"))
+        placed = match.withField("value_start", match["end"] - F.length(match["value"]))
+        return _fields(placed.withField("rank", F.lit(rank)), "value_start", "end", "rank", "start")
 
     return F.transform(matches, span)
 
