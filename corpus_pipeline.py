@@ -55,13 +55,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of ``sf_dir``.
 
-    Each stage's result is written as Parquet to the shared folder and read again, so a lost executor costs only its
-    running tasks. The part files of the mixing stage, by name, hold the corpus in training order.
+    Each stage's result is written as Parquet under its name in ``folder``, by default a new one in the shared folder,
+    and read again. A lost executor thus never costs an earlier stage. The part files of the mixing stage, by name,
+    hold the corpus in training order.
     """
-    folder, docs = scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    folder, docs = folder or scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
