@@ -31,6 +31,9 @@ def salted_join(
     one key. The at most ``1 / HOT_SHARE`` hot keys are estimated from ``left``, or from a ``probe`` that has its keys
     and is cheaper to read. A wrong guess changes the balance, never the rows.
     """
+    how = "left" if keep_unmatched else "inner"
+    if _will_be_broadcast(right):
+        return left.join(right, list(on), how)
     key = f"xxhash64({', '.join(on)})"
     keys = (left if probe is None else probe).sample(PROBED_SHARE, seed=0).selectExpr(f"{key} AS key")
     hot_keys = keys.freqItems(["key"], HOT_SHARE).first()[0]
@@ -38,7 +41,13 @@ def salted_join(
     salts = F.when(is_hot, 4 * shuffle_partitions(left.sparkSession)).otherwise(1)
     spread = left.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*on, "_salt"], "left" if keep_unmatched else "inner").drop("_salt")
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _will_be_broadcast(side: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within its broadcast threshold. No key can then swamp a task."""
+    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartmill.runtime import schema_of, scratch_folder
-from cartmill.sources.paths import list_names, make_folder
-
-
-def new_version() -> str:
-    return uuid.uuid4().hex
+from cartmill.sources.paths import NewFolder, list_names, make_folder, new_folder
 
 
 @dataclass(frozen=True)
@@ -33,35 +31,41 @@ class Table:
     def create(self) -> Table:
         """Create the table if the catalog lacks it. Rows that earlier sessions published are kept."""
         if not self.spark.catalog.tableExists(self.name):
-            _, _, current = max(list_names(self.spark, self._versions), default="").partition("-")
-            _register(self.spark, self.name, self.schema, self.folder_of(current) if current else self.location)
+            _, _, current = self._newest_entry().partition("-")
+            _register(self.spark, self.name, self.schema, self._folder_of(current) if current else self.location)
         return self
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
-        version = new_version()
-        self.write_version(rows, version)
-        self.switch_to(version)
-
-    def write_version(self, rows: DataFrame, version: str, options: Mapping[str, str] | None = None) -> DataFrame:
-        """Write rows that no reader sees yet, and return them as written. Columns bind by name; others are left out."""
-        _conformed(rows, self.schema).write.options(**options or {}).parquet(self.folder_of(version))
-        return self.spark.read.schema(self.schema).parquet(self.folder_of(version))
-
-    def switch_to(self, version: str) -> None:
-        number = int(max(list_names(self.spark, self._versions), default="0").partition("-")[0]) + 1
-        make_folder(self.spark, f"{self._versions}/{number:010d}-{version}")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", {"location": self.folder_of(version)})
-
-    def folder_of(self, version: str) -> str:
-        namespace_folder, _, table = self.location.rpartition("/")
-        return f"{namespace_folder}/versions/{version}/{table}"
+        with self.new_version() as version:
+            self.write_version(rows, version)
+            self.switch_to(version)
+
+    def new_version(self) -> AbstractContextManager[NewFolder]:
+        """A version that the tables of a namespace can share. It is discarded if none of them switches to it."""
+        return new_folder(self.spark, f"{posixpath.dirname(self.location)}/versions")
+
+    def write_version(self, rows: DataFrame, version: NewFolder, options: Mapping[str, str] | None = None) -> None:
+        """Write rows that no reader sees yet. Columns bind by name, and those that the table lacks are left out."""
+        _conformed(rows, self.schema).write.options(**options or {}).parquet(self._folder_of(version.name))
 
-    @property
-    def _versions(self) -> str:
-        return f"{self.location}.versions"
+    def read_version(self, version: NewFolder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder_of(version.name))
+
+    def switch_to(self, version: NewFolder) -> None:
+        version.kept = True
+        number = int(self._newest_entry().partition("-")[0]) + 1
+        make_folder(self.spark, f"{self.location}.versions/{number:010d}-{version.name}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", {"location": self._folder_of(version.name)})
+
+    def _newest_entry(self) -> str:
+        return max(list_names(self.spark, f"{self.location}.versions"), default="0")
+
+    def _folder_of(self, version: str) -> str:
+        namespace_folder, table = posixpath.split(self.location)
+        return f"{namespace_folder}/versions/{version}/{table}"
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,16 +33,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [it.getPath().getName() for it in file_system.listStatus(location)] if file_system.exists(location) else []
 
 
+@dataclass
+class NewFolder:
+    name: str
+    path: str
+    kept: bool = False
+
+
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder inside ``parent`` for the length of the block."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    file_system, location = _on_file_system(spark, folder)
+def new_folder(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[NewFolder]:
+    """Make a folder with a fresh name inside ``parent``. It is removed after the block unless it has been ``kept``."""
+    name = f"{prefix}{uuid.uuid4().hex}"
+    folder = NewFolder(name, f"{parent}/{name}")
+    file_system, location = _on_file_system(spark, folder.path)
     file_system.mkdirs(location)
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        if not folder.kept:
+            file_system.delete(location, True)
 
 
 def _on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

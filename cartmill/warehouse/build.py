@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from cartmill.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
 from cartmill.operators.constraints import key_conflicts
 from cartmill.runtime import concurrently, local_frame
-from cartmill.sources.lake import Lake, Table, new_version
+from cartmill.sources.lake import Lake, Table
+from cartmill.sources.paths import NewFolder
 from cartmill.warehouse import lookup, star
 from cartmill.warehouse.star import FACT, SCHEMAS, Source
 
@@ -50,29 +52,39 @@ class Warehouse:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side, without checking their keys."""
-        version = new_version()
-        self._write(tables, version)
-        self.switch_to(version, tables)
+        with self.new_version() as version:
+            self._write(tables, version)
+            self.switch_to(version, tables)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Replace the given tables unless a key comes twice in any of them, in which case all stay as they are.
 
         Returns ``table_name``, ``row_count``, ``key_conflicts`` and ``published`` for each table.
         """
-        version = new_version()
-        counts = audit_keys(self._write(tables, version))
-        conflicts = {name: row.key_conflicts for name, row in counts.items() if row.key_conflicts}
-        if conflicts:
-            logger.warning("%s stays as it was. Rows beyond one per key: %s", self.namespace, conflicts)
-        else:
-            self.switch_to(version, tables)
+        with self.new_version() as version:
+            self._write(tables, version)
+            counts = self.audit_keys(version, tables)
+            conflicts = {name: row.key_conflicts for name, row in counts.items() if row.key_conflicts}
+            if conflicts:
+                logger.warning("%s stays as it was. Rows beyond one per key: %s", self.namespace, conflicts)
+            else:
+                self.switch_to(version, tables)
         return local_frame(
             self.spark,
             [(name, *row, not conflicts) for name, row in counts.items()],
             "table_name string, row_count bigint, key_conflicts bigint, published boolean",
         )
 
-    def switch_to(self, version: str, names: Collection[str]) -> None:
+    def new_version(self) -> AbstractContextManager[NewFolder]:
+        return self.table(FACT).new_version()
+
+    def audit_keys(self, version: NewFolder, names: Collection[str]) -> dict[str, Row]:
+        """The ``row_count`` and ``key_conflicts`` of these tables in a version."""
+        audits = (key_conflicts(self.table(name).read_version(version), star.key_of(name)) for name in names)
+        named = [audit.select(F.lit(name), F.struct("*")) for name, audit in zip(names, audits, strict=True)]
+        return dict(reduce(DataFrame.union, named).collect())
+
+    def switch_to(self, version: NewFolder, names: Collection[str]) -> None:
         """Show readers a version that has been written for all these tables."""
         for name in names:
             self.table(name).switch_to(version)
@@ -80,19 +92,14 @@ class Warehouse:
             lines = self.table(FACT).read().groupBy("sellerid").count()
             self.busy_sellers().overwrite(lines.orderBy(F.desc("count"), "sellerid").limit(BUSY_SELLERS))
 
-    def _write(self, tables: Mapping[str, DataFrame], version: str) -> dict[str, DataFrame]:
-        def write(name: str) -> DataFrame:
+    def _write(self, tables: Mapping[str, DataFrame], version: NewFolder) -> None:
+        def write(name: str, rows: DataFrame) -> None:
             if name == FACT:
-                return self.table(name).write_version(lookup.lay_out(tables[name]), version, lookup.PARQUET_OPTIONS)
-            return self.table(name).write_version(tables[name], version)
-
-        return dict(zip(tables, concurrently(self.spark, [partial(write, name) for name in tables]), strict=True))
-
+                self.table(name).write_version(lookup.lay_out(rows), version, lookup.PARQUET_OPTIONS)
+            else:
+                self.table(name).write_version(rows, version)
 
-def audit_keys(tables: Mapping[str, DataFrame]) -> dict[str, Row]:
-    """The ``row_count`` and ``key_conflicts`` of each of the star's ``tables``."""
-    audits = [key_conflicts(it, star.key_of(name)).select(F.lit(name), F.struct("*")) for name, it in tables.items()]
-    return dict(reduce(DataFrame.union, audits).collect())
+        concurrently(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
 
 
 def star_tables(source: Source) -> dict[str, DataFrame]:

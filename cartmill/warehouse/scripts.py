@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from cartmill.datasets import COMMERCE_DATASETS
 from cartmill.runtime import concurrently, local_frame, shared_folder
-from cartmill.sources.lake import new_version
-from cartmill.sources.paths import temporary_folder
-from cartmill.warehouse.build import Warehouse, audit_keys
+from cartmill.sources.paths import new_folder
+from cartmill.warehouse.build import Warehouse
 from cartmill.warehouse.star import FACT, SCHEMAS, Source
 
 BUNDLED_SCRIPTS = Path(__file__).with_name("build_sql")
@@ -28,14 +27,14 @@ def build_from_scripts(warehouse: Warehouse, source: Source, folder: Path = BUND
     the warehouse's once all scripts have run. Key conflicts are reported and not held back: the result has
     ``table_name``, ``row_count`` and ``key_conflicts``.
     """
-    spark, version = warehouse.spark, new_version()
-    views = {dataset.name: f"{dataset.name}_{version}" for dataset in COMMERCE_DATASETS}
-    draft, location = f"draft_{version}", warehouse.table(FACT).folder_of(version).removesuffix(f"/{FACT}")
-    with temporary_folder(spark, shared_folder(spark)) as scratch:
-        values = {"warehouse": draft, "location": location, "scratch": scratch, **views}
+    spark = warehouse.spark
+    with warehouse.new_version() as version, new_folder(spark, shared_folder(spark), "scripts-") as scratch:
+        views = {dataset.name: f"{dataset.name}_{version.name}" for dataset in COMMERCE_DATASETS}
+        draft = f"draft_{version.name}"
+        values = {"warehouse": draft, "location": version.path, "scratch": scratch.path, **views}
         # All nine are read first, so that a missing script or an unknown name fails before any work is done.
         steps = [[_script(folder, name).substitute(values) for name in step] for step in _STEPS]
-        spark.sql(f"CREATE NAMESPACE {draft} LOCATION :location", {"location": f"{scratch}/draft"})
+        spark.sql(f"CREATE NAMESPACE {draft} LOCATION :location", {"location": f"{scratch.path}/draft"})
         try:
             for dataset in COMMERCE_DATASETS:
                 source(dataset).select(dataset.columns).createTempView(views[dataset.name])
@@ -45,9 +44,9 @@ def build_from_scripts(warehouse: Warehouse, source: Source, folder: Path = BUND
             spark.sql(f"DROP NAMESPACE {draft} CASCADE")
             for view in views.values():
                 spark.catalog.dropTempView(view)
+        counts = warehouse.audit_keys(version, SCHEMAS)
+        warehouse.switch_to(version, SCHEMAS)
 
-    counts = audit_keys({name: spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}") for name in SCHEMAS})
-    warehouse.switch_to(version, SCHEMAS)
     rows = [(name, *row) for name, row in counts.items()]
     return local_frame(spark, rows, "table_name string, row_count bigint, key_conflicts bigint")
 

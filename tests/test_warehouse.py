@@ -132,10 +132,12 @@ def test_building_and_publishing_twice_changes_nothing(published, shop):
 
 
 def test_a_key_conflict_keeps_the_previous_warehouse(published, shop):
-    before = _contents(published)
+    before, versions = _contents(published), f"{published.lake.root}/dwh/versions"
+    kept = set(list_names(published.spark, versions))
     report = build_warehouse(published, shop(shop_sellers=[("s2", "5", "bend", "or")], shop_users=[("u3",)])).collect()
     assert {row.table_name: row.key_conflicts for row in report if row.key_conflicts} == {"dim_sellers": 1}
     assert not any(row.published for row in report)
+    assert set(list_names(published.spark, versions)) == kept
     assert _contents(published) == before
 
 
@@ -152,13 +154,13 @@ def _replace_fact(warehouse: Warehouse, source) -> None:
 
 @pytest.mark.parametrize("rebuild", [views.refresh_reporting, build_from_scripts, _replace_fact])
 def test_any_failed_rebuild_keeps_the_tables_and_views(published, shop, rebuild):
-    before = _contents(published)
+    spark, before = published.spark, _contents(published)
     with pytest.raises(PySparkException):
         rebuild(published, shop(order_items=[("o1", 3, "p1", "s1", None, 1e8, 0)], shop_users=[("u3",)]))
     in_new_session = Warehouse(replace(published.lake, suffix=f"_{uuid.uuid4().hex}"))
     assert _contents(published) == _contents(in_new_session) == before
     assert tuples_of(views.read_view(published, "v_kpis")) == SMALL_SHOP_VIEWS["v_kpis"]
-    assert not [it for it in list_names(published.spark, shared_folder(published.spark)) if it.startswith("temporary")]
+    assert not any(name.startswith("scripts-") for name in list_names(spark, shared_folder(spark)))
 
 
 def test_a_published_route_view_scans_the_fact_once(published):
