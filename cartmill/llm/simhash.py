@@ -27,6 +27,7 @@ from cartmill.runtime import cut_lineage
 HASH_SEED = 42
 BUCKET_LIMIT = 1024
 
+_VOTES_AT_ONCE = 2**16 - 1
 _BITS = np.left_shift(1, np.arange(64, dtype=np.int64))
 
 
@@ -40,7 +41,10 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
         words = raw.lower().split()
         shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))), strict=False)
         hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.int64)
+        for first in range(0, len(hashes), _VOTES_AT_ONCE):
+            bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
     @F.arrow_udf("long")
