@@ -6,7 +6,8 @@ reach a count are verified by their cosine. That count is derived from the recal
 
 A window holds a fixed share of whatever is sorted, so counting over a whole table would take quadratic time. The
 vectors are therefore first dealt into cells of bounded size by the signs of further projections, several times over,
-and counted cell by cell. The calibration covers the pairs that no dealing brings together.
+and counted cell by cell. The calibration covers the pairs that no dealing brings together. What is dealt is
+a sketch of one byte per line; whole vectors are fetched only for the rows that reach the count with some other.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartmill.llm.batches import matrix
 from cartmill.llm.components import component_minimum, unite
 from cartmill.llm.lookups import attach
 from cartmill.llm.vectors import each_of, is_finite
+from cartmill.operators.joins import narrow_to_batch
 from cartmill.runtime import cut_lineage, shuffle_partitions
 
 CELL_ROWS = 2048
@@ -30,8 +32,13 @@ CELL_ROWS = 2048
 _PROJECTIONS = 32
 # Half the width of a window, in standard deviations of the projected distance of a pair at the cosine threshold.
 _WINDOW_DEVIATIONS = 1.8
+# A sketch counts in this fraction of a standard deviation. Windows are rounded outwards, so no collision is lost.
+_STEP = 1 / 32
 _VERIFIED_AT_ONCE = 256
 
+_TILE = ("dealing", "cell", "low", "high")
+_MEMBER = "dealing int, cell long, low long, high long, block long, node long"
+
 
 def embedding_components(
     vectors: DataFrame, min_cosine: float = 0.95, recall: float = 0.999, cell_rows: int = CELL_ROWS, seed: int = 0
@@ -79,13 +86,18 @@ def _search(nodes: DataFrame, projections: Projections) -> DataFrame:
     tile. Tiles report a row per node and not per link.
     """
 
-    @F.arrow_udf("array<long>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        cells = projections.cells(projections.rows(pa.chunked_array([embeddings])))
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
+    @F.arrow_udf("struct<sketch: binary, cells: array<long>>")
+    def project(embeddings: pa.Array) -> pa.Array:
+        rows = projections.rows(pa.chunked_array([embeddings]))
+        sketches = pa.array([sketch.tobytes() for sketch in projections.sketches(rows)], pa.binary())
+        return pa.StructArray.from_arrays([sketches, pa.array(list(projections.cells(rows)))], ["sketch", "cells"])
+
+    def by_tile(members: DataFrame) -> GroupedData:
+        # A tile is far more work than its bytes suggest, so Spark must not merge these partitions.
+        return members.repartition(shuffle_partitions(nodes.sparkSession), *_TILE).groupBy(*_TILE)
 
-    placed = nodes.select("node", "copies", "embedding", cells_of("embedding").alias("cells"))
-    dealt = placed.select("*", F.posexplode_outer("cells").alias("dealing", "cell"))
+    projected = cut_lineage(nodes.select("node", project("embedding").alias("projected")))
+    dealt = projected.select("node", "projected.sketch", F.posexplode("projected.cells").alias("dealing", "cell"))
     sizes = dealt.groupBy("dealing", "cell").count().where(F.col("count") > 2 * projections.cell_rows)
     crowded = sizes.select("dealing", "cell", F.ceil(F.col("count") / projections.cell_rows).alias("n_blocks"))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
@@ -93,10 +105,12 @@ def _search(nodes: DataFrame, projections: Projections) -> DataFrame:
         "*", F.pmod(F.xxhash64("node"), n_blocks).alias("block"), each_of(n_blocks).alias("facing")
     )
     tiled = blocked.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-    tile = "dealing", "cell", "low", "high"
-    # A tile is far more work than its bytes suggest, so Spark must not merge these partitions.
-    tiles = tiled.drop("n_blocks", "facing").repartition(shuffle_partitions(nodes.sparkSession), *tile).groupBy(*tile)
-    return tiles.applyInArrow(lambda members: projections.link(members), "node long, other long, n_links long")
+    sketched = by_tile(tiled.select(*_TILE, "block", "node", "sketch"))
+    passed = cut_lineage(sketched.applyInArrow(lambda tile: projections.with_candidates(tile), _MEMBER))
+
+    vectors = narrow_to_batch(nodes.select("node", "copies", "embedding"), passed, ["node"], passed.count())
+    candidates = by_tile(passed.join(vectors, "node"))
+    return candidates.applyInArrow(lambda tile: projections.link(tile), "node long, other long, n_links long")
 
 
 @dataclass(frozen=True)
@@ -105,7 +119,7 @@ class Projections:
 
     width: int
     min_cosine: float
-    half_window: float
+    half_window: int
     min_collisions: int
     cell_rows: int
     cell_bits: int
@@ -130,7 +144,7 @@ class Projections:
         cell_bits = math.ceil(math.log2(max(n_rows / cell_rows, 1)))
         parted = 1 - (1 - math.acos(min_cosine) / math.pi) ** cell_bits
         dealings = math.ceil(math.log(allowed) / math.log(parted)) if cell_bits else 1
-        half_window = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * min_cosine)
+        half_window = math.ceil(_WINDOW_DEVIATIONS * math.sqrt(2 - 2 * min_cosine) / _STEP)
         return cls(width, min_cosine, half_window, min_collisions, cell_rows, cell_bits, dealings, seed)
 
     def rows(self, embeddings: pa.ChunkedArray) -> np.ndarray:
@@ -143,20 +157,30 @@ class Projections:
         signs = (rows @ self._lines(0, self.dealings * self.cell_bits)) > 0
         return signs.reshape(len(rows), self.dealings, self.cell_bits) @ (1 << np.arange(self.cell_bits))
 
+    def sketches(self, rows: np.ndarray) -> np.ndarray:
+        """Each row's place on each line."""
+        projected = (rows / np.linalg.norm(rows, axis=1, keepdims=True)) @ self._lines(1, _PROJECTIONS)
+        return np.floor(projected / _STEP).clip(-128, 127).astype(np.int8)
+
+    def with_candidates(self, tile: pa.Table) -> pa.Table:
+        """The members of a tile whose ``sketch`` reaches the count with that of another."""
+        sketches = np.frombuffer(b"".join(tile["sketch"].to_numpy()), np.int8).reshape(len(tile), _PROJECTIONS)
+        queries, others, passing = self._count(tile, sketches)
+        met = np.flatnonzero(_unpacked(np.bitwise_or.reduce(passing, keepdims=True)))
+        return tile.drop_columns("sketch").take(np.union1d(queries[passing.any(axis=1)], others[met]))
+
     def link(self, tile: pa.Table) -> pa.Table:
-        rows, cells = self.rows(tile["embedding"]), matrix(tile["cells"], self.dealings)
-        node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+        """Verify the pairs of a tile that reach the count."""
+        rows, node, copies = self.rows(tile["embedding"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
         dealing, low, high = (tile[name][0].as_py() for name in ("dealing", "low", "high"))
-        norms = np.linalg.norm(rows, axis=1)
-        projected = (rows / norms[:, None]) @ self._lines(1, _PROJECTIONS)
-        queries, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        passing = collisions_reach(projected[queries], projected[others], self.half_window, self.min_collisions)
+        norms, cells = np.linalg.norm(rows, axis=1), self.cells(rows)
+        queries, others, passing = self._count(tile, self.sketches(rows))
 
         root, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        with_candidates = np.flatnonzero(np.bitwise_count(passing).sum(axis=1) > (low == high))
+        with_candidates = np.flatnonzero(passing.any(axis=1))
         for first in range(0, len(with_candidates), _VERIFIED_AT_ONCE):
             some = with_candidates[first : first + _VERIFIED_AT_ONCE]
-            candidates = np.unpackbits(passing[some].view(np.uint8), axis=1, bitorder="little").view(bool)
+            candidates = _unpacked(passing[some])
             met = np.flatnonzero(candidates.any(axis=0))
             left, right = queries[some], others[met]
             cosines = rows[left] @ rows[right].T / np.outer(norms[left], norms[right])
@@ -172,11 +196,20 @@ class Projections:
         linked = n_links > 0
         return pa.table({"node": node[linked], "other": node[root[linked]], "n_links": n_links[linked]})
 
+    def _count(self, tile: pa.Table, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of the tile's two blocks, which may be one, and the pairs of different rows that reach the count."""
+        block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+        queries, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        passing = collisions_reach(sketches[queries], sketches[others], self.half_window, self.min_collisions)
+        if low == high:
+            passing[queries, queries // 64] ^= _bit(queries)
+        return queries, others, passing
+
     def _lines(self, purpose: int, count: int) -> np.ndarray:
         return np.random.default_rng([self.seed, purpose]).standard_normal((self.width, count))
 
 
-def collisions_reach(queries: np.ndarray, others: np.ndarray, half_window: float, count: int) -> np.ndarray:
+def collisions_reach(queries: np.ndarray, others: np.ndarray, half_window: int, count: int) -> np.ndarray:
     """For each query a bit set of the others that lie in its window on at least ``count`` projections (columns).
 
     A window is a range of the sorted projection, hence the difference of two prefixes. The counters are stored bit by
@@ -186,10 +219,10 @@ def collisions_reach(queries: np.ndarray, others: np.ndarray, half_window: float
     start = (1 << n_bits) - count
     planes = [np.full(shape, (2**64 - 1) * (start >> bit & 1), np.uint64) for bit in range(n_bits)]
     reached = np.zeros(shape, np.uint64)
-    for centres, values in zip(queries.T, others.T, strict=True):
+    for centres, values in zip(queries.T.astype(np.int64), others.T.astype(np.int64), strict=True):
         order = np.argsort(values)
         prefixes = np.zeros((len(order) + 1, shape[1]), np.uint64)
-        prefixes[np.arange(1, len(order) + 1), order // 64] = np.uint64(1) << (order % 64).astype(np.uint64)
+        prefixes[np.arange(1, len(order) + 1), order // 64] = _bit(order)
         np.bitwise_or.accumulate(prefixes, out=prefixes)
         first = np.searchsorted(values[order], centres - half_window, "left")
         beyond = np.searchsorted(values[order], centres + half_window, "right")
@@ -199,3 +232,11 @@ def collisions_reach(queries: np.ndarray, others: np.ndarray, half_window: float
             carry &= ~plane
         reached |= carry
     return reached
+
+
+def _bit(members: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (members % 64).astype(np.uint64)
+
+
+def _unpacked(bit_sets: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bit_sets.view(np.uint8), axis=1, bitorder="little").view(bool)
