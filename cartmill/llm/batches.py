@@ -10,11 +10,18 @@ import pyarrow as pa
 
 
 def slices(sizes: pa.Array | np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut rows into runs whose ``sizes`` add up to at most ``budget`` plus one row, to bound a task's memory."""
+    """Cut rows into runs whose ``sizes`` add up to at most ``budget`` plus one row, to bound a task's memory.
+
+    Arrow's and the C library's allocators hoard what a run has freed, and a worker outlives its task, so both are told
+    to give it back after each run.
+    """
     sizes = np.asarray(sizes, dtype=np.int64)
     run = (np.cumsum(sizes) - sizes) // budget
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+    for start, stop in pairwise([*starts, len(sizes)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def ragged(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

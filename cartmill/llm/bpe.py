@@ -22,7 +22,7 @@ from cartmill.llm.tokenizer_file import WORD_PATTERN, TokenizerFile
 
 OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 _BEFORE_SPACE = re.compile(r"(?<=[!-~])(?= )")
 # Any character but those of the Latin and basic Cyrillic blocks and common punctuation. Those are their own normal
 # form, and no Unicode version differs on their case or kind, so they need not go through the library's slow tables.

@@ -15,7 +15,7 @@ from cartmill.llm.expressions import or_empty
 from cartmill.llm.window_classifier import Settings, WindowClassifier
 from cartmill.runtime import cut_lineage
 
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
