@@ -35,19 +35,24 @@ def row_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
-def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add to each row of ``wanted`` the document that has its ``row_key``, as the struct ``doc``.
+def pick_rows(docs: DataFrame, keys: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``row_key`` of ``wanted``. ``keys`` is a checkpoint with the key of every row.
 
-    ``wanted.n_rows`` says how many documents have that key. Only those that repeat are deduplicated, so the others
-    stay where they are read if ``wanted`` can be broadcast, and are shuffled once if it cannot.
+    ``wanted.n_rows`` says how many rows have the key, and only those that repeat are deduplicated. The others stay
+    where they are read if either the wanted or the unwanted keys can be broadcast, and are shuffled once if not.
     """
-    wanted = cut_lineage(wanted)
-    repeats = F.col("n_rows") > 1
-    total, repeated = wanted.agg(F.count("*"), F.count_if(repeats)).first()
-    strategy = "broadcast" if total <= MAX_BROADCAST_ROWS else "shuffle_hash"
+
+    def among(some: DataFrame, count: int) -> DataFrame:
+        return keyed.join(some.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "shuffle_hash"), "row_key", "semi")
+
+    wanted, repeats = cut_lineage(wanted.select("row_key", "n_rows")), F.col("n_rows") > 1
+    n_single, n_repeated = wanted.agg(F.count_if(~repeats), F.count_if(repeats)).first()
     keyed = docs.select(row_key(), F.struct("*").alias("doc"))
-    picked = keyed.join(wanted.where(~repeats).hint(strategy), "row_key")
-    if repeated:
-        copies = keyed.join(wanted.where(repeats).hint(strategy), "row_key")
-        picked = picked.unionByName(copies.dropDuplicates(["row_key"]))
-    return picked
+    if keys.count() - n_single <= min(n_single, MAX_BROADCAST_ROWS):
+        others = keys.join(wanted.where(~repeats).hint("shuffle_hash"), "row_key", "anti")
+        picked = keyed.join(F.broadcast(others.select("row_key")), "row_key", "anti")
+    else:
+        picked = among(wanted.where(~repeats), n_single)
+    if n_repeated:
+        picked = picked.union(among(wanted.where(repeats), n_repeated).dropDuplicates(["row_key"]))
+    return picked.select("doc.*")

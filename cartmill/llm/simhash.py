@@ -75,7 +75,7 @@ def drop_near_duplicates(
     prints, leaders = _group(docs, shingle_words, max_distance, bucket_limit)
     led = attach(prints, leaders, ["fingerprint"], ["row_key"])
     winners = led.where(F.coalesce("leader", "row_key") == F.col("row_key"))
-    return pick_rows(docs, winners.groupBy("row_key").agg(F.count("*").alias("n_rows"))).select("doc.*")
+    return pick_rows(docs, prints, winners.groupBy("row_key").agg(F.count("*").alias("n_rows")))
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, bucket_limit: int) -> tuple[DataFrame, DataFrame]:

@@ -37,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     spark, version, wordwise = docs.sparkSession, tokenizer.version_digest(), tokenizer.works_word_by_word()
     text, digest = or_empty("text"), ["content_digest"]
     n_bytes = F.octet_length(text).cast("long").alias("n_bytes")
-    keyed = cut_lineage(docs.select(row_key(), n_bytes, content_digest(text, wordwise).alias("content_digest")))
+    digested = content_digest(text, wordwise).alias("content_digest")
+    keyed = cut_lineage(docs.select(row_key(), n_bytes, digested))
     n_docs = keyed.count()
 
     def stored() -> DataFrame:
@@ -45,8 +46,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
 
     rows = keyed.groupBy("content_digest", "row_key").agg(F.count("*").alias("n_rows"))
     contents = rows.groupBy("content_digest").agg(F.min(F.struct("n_rows", "row_key")).alias("first"))
-    misses = contents.join(stored(), digest, "left").where(F.col("n_tokens").isNull()).select(*digest, "first.*")
-    texts = pick_rows(docs.select("doc_id", "text"), misses).select(*digest, readable("doc.text").alias("content"))
+    misses = contents.join(stored(), digest, "left").where(F.col("n_tokens").isNull()).select("first.*")
+    texts = pick_rows(docs.select("doc_id", "text"), keyed, misses).select(digested, readable("text").alias("content"))
     counted = _encode(texts, tokenizer).withColumn("tokenizer_digest", F.lit(version))
     counted.write.partitionBy("tokenizer_digest").parquet(cache_dir, mode="append")
 

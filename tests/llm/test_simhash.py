@@ -12,10 +12,10 @@ from cartmill.llm import queries
 from cartmill.llm.components import component_minimum
 from cartmill.llm.simhash import Ring, drop_near_duplicates, hamming_links, simhash_components
 from cartmill.runtime import local_frame
-from tests.llm.support import components, documents, prose, with_clashing_columns
+from tests.llm.support import components, documents, plan_of, prose, with_clashing_columns
 from tests.support.checks import read_rows, tuples_of
 
-LONG = prose(40_000)
+LONG = prose(70_000)
 ROWS = [
     (9, LONG),
     (4, LONG + " and one more"),
@@ -65,6 +65,13 @@ def test_one_row_of_each_group_stays(spark, as_if_huge):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 4, 5, 7, 8, None])
 
 
+def test_a_few_copies_among_many_rows_go_without_a_shuffle_of_the_rest(spark):
+    rows = [(number, prose(30, number)) for number in range(20)]
+    kept = drop_near_duplicates(documents(spark, [*rows, rows[0], (20, rows[1][1]), (None, rows[2][1])]))
+    assert sorted(tuples_of(kept.select("doc_id", "text"))) == rows
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan_of(kept))
+
+
 def test_no_rows(spark):
     assert simhash_components(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
