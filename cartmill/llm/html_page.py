@@ -175,6 +175,9 @@ class Page:
         self._root.end_block = len(self._blocks)
 
     def _open(self, opening: Opening) -> None:
+        if opening.suspect and (self._open_tags["pre"] or self._open_tags["code"]):
+            # In source code, a class such as "comment" is only for colouring.
+            opening = opening._replace(suspect=False)
         if opening.tag in _BLOCKS and not self._unseen_depth:
             self._close("p")
         while self._current.opening.tag in _ENDS.get(opening.tag, ()):

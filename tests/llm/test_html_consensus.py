@@ -54,10 +54,14 @@ def test_blocks_references_and_white_space():
     assert own_text(markup) == "lead\nA bold link &lt; 1 < 2 😀 next\none\ntwo\né\ntail"
 
 
+def test_comments_in_source_code_are_text():
+    assert own_text('<main><pre>x = 1 <i class="comment"># one</i></pre><i class="ad">Buy</i></main>') == "x = 1 # one"
+
+
 FRAGMENTS = '< > </ <p> </p> <div> </div> <a <nav> </nav> <!-- = " x &# <td> <b> </b> <h1>'.split()
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_tidy_text(pieces):
     text = own_text("".join(pieces))
