@@ -1,4 +1,4 @@
-"""Helpers for the Arrow batches that tasks work on."""
+"""Helpers for Python tasks and the Arrow batches that they work on."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 
 def slices(sizes: pa.Array | np.ndarray, budget: int) -> Iterator[slice]:
@@ -46,6 +48,20 @@ def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return rows
 
 
+def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Broadcast ``build`` and give tasks its result, which is made once per Python worker and freed with the job."""
+    # A broadcast's own pickling would name this package's classes instead of sending them.
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = cloudpickle.loads(held["build"])()
+        return held["built"]
+
+    return built
+
+
 class Memo(dict):
     """Remembers ``compute(key)`` for the most recent keys: at least ``capacity`` of them, and at most twice that."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cartmill.llm.batches import Memo, flat_map, slices
+from cartmill.llm.batches import Memo, flat_map, per_worker, slices
 from cartmill.llm.bpe_merges import BYTE_OF_SYMBOL, Merges
 from cartmill.llm.expressions import readable
 from cartmill.llm.tokenizer_file import WORD_PATTERN, TokenizerFile
@@ -45,7 +45,7 @@ def encode_texts(
     one row, and nothing is shuffled. A tokenizer that is no plain byte-level BPE raises ``ValueError``.
     """
     _check_supported(tokenizer)
-    codec = tokenizer.per_worker(docs.sparkSession, lambda file: (Encoder(file), Decoder(file)))
+    codec = per_worker(docs.sparkSession, lambda: (Encoder(tokenizer), Decoder(tokenizer)))
     kept = [name for name in keep if name not in outputs]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +64,7 @@ def encode_texts(
 def decode_ids(encoded: DataFrame, tokenizer: TokenizerFile, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Turn ``ids`` into the text ``decoded``, special tokens included. Null lists and null or unknown ids give none."""
     _check_supported(tokenizer)
-    decoder = tokenizer.per_worker(encoded.sparkSession, Decoder)
+    decoder = per_worker(encoded.sparkSession, lambda: Decoder(tokenizer))
     kept = [name for name in keep if name != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

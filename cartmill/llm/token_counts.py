@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cartmill.llm.batches import slices
+from cartmill.llm.batches import per_worker, slices
 from cartmill.llm.bpe import SLICE_BYTES, Encoder, is_supported
 from cartmill.llm.expressions import or_empty, readable
 from cartmill.llm.lookups import attach, pick_rows, row_key
@@ -69,7 +69,7 @@ def _read_cache(spark: SparkSession, cache_dir: str, version: str) -> DataFrame:
 
 
 def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    counter = tokenizer.per_worker(texts.sparkSession, _counter)
+    counter = per_worker(texts.sparkSession, lambda: _counter(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,13 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
 # The split pattern of word-level vocabularies: contractions, letters, single digits and other signs, never a blank.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
@@ -52,15 +49,3 @@ class TokenizerFile:
             and all(step["type"] == "ByteLevel" for step in others)
             and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
         )
-
-    def per_worker[T](self, spark: SparkSession, build: Callable[[TokenizerFile], T]) -> Callable[[], T]:
-        """A function that gives tasks ``build(self)``, built once per Python worker and freed with the job."""
-        shared = spark.sparkContext.broadcast({"fields": (self.library, self.content)})
-
-        def built() -> T:
-            held = shared.value
-            if "built" not in held:
-                held["built"] = build(TokenizerFile(*held["fields"]))
-            return held["built"]
-
-        return built

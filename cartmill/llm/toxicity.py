@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartmill.llm.batches import slices
-from cartmill.llm.expressions import or_empty
+from cartmill.llm.batches import per_worker, slices
+from cartmill.llm.expressions import readable
 from cartmill.llm.window_classifier import Settings, WindowClassifier
 from cartmill.runtime import cut_lineage
 
@@ -41,16 +41,16 @@ class ToxicityModel:
         if self.classifier is None:
             return F.lit(self.prior)
         # Settings.max_vocabulary bounds both embedding tables: about 10 MB with the defaults.
-        shared = docs.sparkSession.sparkContext.broadcast(self.classifier)
+        classifier = per_worker(docs.sparkSession, lambda: self.classifier)
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
             scores = np.empty(len(texts))
             for rows in slices(pc.binary_length(texts), _SLICE_BYTES):
-                scores[rows] = shared.value.probabilities(texts[rows])
+                scores[rows] = classifier().probabilities(texts[rows])
             return pa.array(scores)
 
-        return probabilities(_readable_text())
+        return probabilities(readable("text"))
 
 
 def fit_toxicity(
@@ -74,7 +74,7 @@ def fit_toxicity(
     clean, toxic = (labelled.where(F.col("toxic") == it).orderBy(lot).limit(max_texts_per_label) for it in (0, 1))
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     fitting = texts.where(F.octet_length("text") <= max_bytes_per_label)
-    distinct = fitting.groupBy("doc_id", "toxic").agg(F.max(_readable_text()).alias("text"))
+    distinct = fitting.groupBy("doc_id", "toxic").agg(F.max(readable("text")).alias("text"))
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(lot))
     bounded = distinct.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes_per_label)
     sample = bounded.toArrow().sort_by("doc_id")
@@ -83,7 +83,3 @@ def fit_toxicity(
         return ToxicityModel(prior, None)
     classifier = WindowClassifier.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior, settings)
     return ToxicityModel(prior, classifier)
-
-
-def _readable_text() -> Column:
-    return F.make_valid_utf8(or_empty("text"))

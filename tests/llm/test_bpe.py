@@ -58,7 +58,7 @@ def test_awkward_texts_encode_and_decode_as_in_the_library(spark, tokenizer):
     assert "Exchange" not in plan_of(encoded)
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.text() | st.text("aeinst' \n.1é"))
 def test_any_text_encodes_as_in_the_library(tokenizer, text):
     _, library, encoder = tokenizer

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import pickle
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -77,6 +80,14 @@ def test_odd_rows(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_executors_can_load_the_model_without_this_package(spark, model, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    model.score(documents(spark, []))
+    script = "import pickle, sys; sys.modules['cartmill'] = None; pickle.loads(pickle.load(sys.stdin.buffer)['build'])"
+    subprocess.run([sys.executable, "-c", script], input=pickle.dumps(sent[0]), check=True, timeout=120)
+
+
 def test_the_sample_is_bounded_and_ignores_partitioning(labelled, monkeypatch):
     samples, (docs, labels) = [], labelled
     monkeypatch.setattr(WindowClassifier, "fit", lambda texts, labels, *_: samples.append((texts, labels.tolist())))
