@@ -6,7 +6,7 @@ replay replaces its first attempt. No job uses a watermark, because no row is ev
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +45,14 @@ def process_available(
     query.awaitTermination()
 
 
-def with_running_counts(stream: DataFrame, key: str) -> DataFrame:
+def with_running_counts(stream: DataFrame, key: str, remembered: Sequence[str] = ()) -> DataFrame:
     """Add to each batch one row per key in it, with the key's ``rows_so_far``. This needs the update mode.
 
     ``dropDuplicates`` would also tell which keys are new, but it sends all rows of a key to one task, whereas a
-    count is combined before the shuffle.
+    count is combined before the shuffle. The row also has the key's least value so far in each ``remembered`` column.
     """
-    counts = stream.groupBy(key).agg(F.count("*").alias("rows_so_far"))
+    least = (F.min(name).alias(name) for name in remembered)
+    counts = stream.groupBy(key).agg(F.count("*").alias("rows_so_far"), *least)
     return stream.unionByName(counts, allowMissingColumns=True)
 
 

@@ -22,44 +22,52 @@ _FACT = (
     "orderid string, order_item_id int, productid string, userid string, sellerid string, timekey int, "
     "price decimal(10,2), shippingcost decimal(10,2), paymentvalue decimal(10,2)"
 )
+# What the stream's state holds per order id: the order once it has come, and when its first line did.
+_REMEMBERED = ("has_order", "userid", "timekey", "seen_at")
 
 
 def build_fact_sales(lake: Lake, items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Join a stream of lines to a stream of orders, whichever comes first, and return the fact rows written so far.
 
-    A stream-stream join would keep every line for ever, and all lines of an order in one partition. This job keeps
-    only the orders and the lines that came before theirs, in tables, and spreads a bulk order over many tasks. A line
-    that has to wait is written once, and joins the fact in the batch that brings its order.
+    A stream-stream join would keep every line for ever, and all lines of an order in one partition. This job keeps one
+    row of state per order id, which must come only once among the orders, and spreads a bulk order over many tasks. A
+    line that has to wait is written once to a table. That table is read only by a batch that brings an awaited order,
+    and only back to that order's first line.
     """
-    lines = star.order_lines(items)
-    heads = star.order_heads(orders).select("orderid", "userid", "timekey", F.lit(True).alias("is_order"))
+    lines = star.order_lines(items).withColumn("seen_at", F.unix_millis(F.current_timestamp()))
+    marks = (F.lit(True).alias(name) for name in ("is_order", "has_order"))
+    heads = star.order_heads(orders).select("orderid", "userid", "timekey", *marks)
     paid = star.first_payments(star.payment_details(payments)).select("orderid", "paymentvalue")
     facts = batch_table(lake, "fact_sales", _FACT)
-    arrived = batch_table(lake, "arrived_orders", "orderid string, userid string, timekey int, paymentvalue double")
     waiting = batch_table(lake, "waiting_lines", schema_of(lines))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new_orders, new_lines = batch.where("is_order"), batch.where("is_order IS NULL").select(lines.columns)
-        n_orders, n_lines = batch.agg(F.count("is_order"), F.count_if(F.isnull("is_order"))).first()
-        their_payments = narrow_to_batch(paid, new_orders, ["orderid"], n_orders)
-        arrived.write_partition(new_orders.join(their_payments, "orderid", "left"), batch_id)
-
-        earlier = waiting.read().where(F.col("batch_id") < batch_id).withColumnRenamed("batch_id", "waits_since")
-        woken = narrow_to_batch(earlier, new_orders, ["orderid"], n_orders)
-        open_lines = new_lines.unionByName(woken, allowMissingColumns=True)
-        known = narrow_to_batch(arrived.read(), batch, ["orderid"], n_orders + n_lines)
-        joined = salted_join(open_lines, known, ["orderid"], ["order_item_id"], keep_unmatched=True)
-        due = cut_lineage(joined.where(F.isnull("waits_since") | (F.col("batch_id") == batch_id)))
-        has_order = F.col("batch_id").isNotNull()
+        batch = cut_lineage(batch)
+        touched = keys_in_batch(batch.select("orderid", "rows_so_far", "is_order", *_REMEMBERED), "orderid")
+        known = touched.where("has_order").withColumn("is_awaited", F.col("is_order") & ~F.col("is_new"))
+        first_line = F.min(F.when(F.col("is_awaited"), F.col("seen_at")))
+        n_known, n_awaited, since = known.agg(F.count("*"), F.count_if("is_awaited"), first_line).first()
+
+        new_lines = batch.where(F.isnull("rows_so_far") & F.isnull("is_order"))
+        open_lines = new_lines.select(*lines.columns, F.lit(batch_id).alias("batch_id"))
+        if n_awaited:
+            earlier = waiting.read().where((F.col("batch_id") < batch_id) & (F.col("seen_at") >= since))
+            woken = narrow_to_batch(earlier, known.where("is_awaited"), ["orderid"], n_awaited)
+            open_lines = open_lines.unionByName(woken)
+
+        priced = known.drop("seen_at").join(narrow_to_batch(paid, known, ["orderid"], n_known), "orderid", "left")
+        joined = salted_join(open_lines, priced, ["orderid"], ["order_item_id"], keep_unmatched=True)
+        due = cut_lineage(joined.where((F.col("batch_id") == batch_id) | F.col("is_awaited")))
         concurrently(
             lake.spark,
             [
-                lambda: facts.write_partition(star.in_cents(due.where(has_order)), batch_id),
-                lambda: waiting.write_partition(due.where(~has_order), batch_id),
+                lambda: facts.write_partition(star.in_cents(due.where("has_order")), batch_id),
+                lambda: waiting.write_partition(due.where(F.isnull("has_order")), batch_id),
             ],
         )
 
-    process_available(lake, "fact_sales", lines.unionByName(heads, allowMissingColumns=True), write_batch)
+    arrivals = with_running_counts(lines.unionByName(heads, allowMissingColumns=True), "orderid", _REMEMBERED)
+    process_available(lake, "fact_sales", arrivals, write_batch, mode="update")
     return facts.read().drop("batch_id")
 
 

@@ -15,8 +15,9 @@ from cartmill.sources.folder import SCHEMAS, TableFolder
 from cartmill.streaming import files, sales, visits
 from cartmill.streaming.batches import STREAM_NAMESPACE
 from tests.support import one_by_one as slow
-from tests.support.checks import assert_same_rows, expected_rows, read_rows, stop_at_write
+from tests.support.checks import assert_same_rows, expected_rows, read_rows, stop_at_write, tuples_of
 from tests.support.made_up import write_table
+from tests.support.task_metrics import task_events
 
 
 class Feed:
@@ -71,6 +72,24 @@ def test_fact_rows_wait_for_their_order(lake, folder, feed):
     assert 0 < waited.count() == waited.distinct().count()
 
 
+def test_a_small_batch_reads_neither_old_orders_nor_old_orphans(lake, folder, feed):
+    items, orders, history = feed("order_items"), feed("shop_orders"), 5000
+    items.parts = [[(f"orphan {no}", 1) for no in range(history)], [("late", 1)], [("late", 2), ("7", 1)]]
+    orders.parts = [[(str(no), f"user {no}") for no in range(history)], [("other",)], [("late", "last user")]]
+
+    def next_batch():
+        items.arrive()
+        orders.arrive()
+        sales.build_fact_sales(lake, items.stream, orders.stream, folder.stored(PAYMENTS).limit(0))
+
+    next_batch()
+    next_batch()
+    tasks = [task["Task Metrics"] for task in task_events(lake.spark, next_batch) if "Task Metrics" in task]
+    assert 0 < sum(task["Input Metrics"]["Records Read"] for task in tasks) < history / 50
+    facts = tuples_of(_written(lake, "fact_sales").select("orderid", "order_item_id", "userid"))
+    assert sorted(facts) == [("7", 1, "user 7"), ("late", 1, "last user"), ("late", 2, "last user")]
+
+
 def test_an_order_counts_once_across_batches(lake, folder, feed):
     items = feed("order_items")
     months = _run_with_a_stop(
