@@ -11,21 +11,25 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmill.llm.batches import matrix
 from cartmill.llm.vectors import each_of, is_finite
 from cartmill.runtime import cut_lineage, shuffle_partitions
 
-BLOCK_ROWS = 4096
+MIN_BLOCK_ROWS = 4096
+# A block of this many components takes 32 MB, and a task a few times that.
+MAX_BLOCK_COMPONENTS = 2**22
+NO_ROW = -1
 
-_FIRST_DEPTH = 16
+_SCORE_LIMIT = 2**62
+_SCORES_AT_ONCE = 2**19
 _ANSWER = ("query_id", "query_hash", "vec_id", "copies", "score")
 
 
 def top_k_inner_product(
-    queries: DataFrame, rows: DataFrame, k: int = 10, scale: int = 1024, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, rows: DataFrame, k: int = 10, scale: int = 1024, block_rows: int | None = None
 ) -> DataFrame:
     """For each query its ``k`` best rows, or all if fewer: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
@@ -34,12 +38,16 @@ def top_k_inner_product(
     its own id. Rows with a null id, a null vector or a component that is null or not finite take no part, and short
     vectors are padded with zeros. A repeated query is answered once, while a repeated row takes a rank each time.
     If either table is empty, so is the result. Components so large that a score could pass 64 bits raise an error.
+
+    ``block_rows`` changes only how the work is dealt, and defaults to ``fitting_block_rows``.
     """
-    asked, n_asked = _in_blocks(queries, scale, block_rows)
-    listed, n_listed = _in_blocks(rows, scale, block_rows)
+    asked, n_asked, asked_width = _quantized(queries, scale)
+    listed, n_listed, listed_width = _quantized(rows, scale)
     tile, tasks = ("query_block", "row_block"), shuffle_partitions(rows.sparkSession)
-    asked = asked.withColumnRenamed("block", "query_block").withColumn("row_block", each_of(n_listed))
-    listed = listed.withColumnRenamed("block", "row_block").withColumn("query_block", each_of(n_asked))
+    block_rows = block_rows or fitting_block_rows(n_asked * n_listed, max(asked_width, listed_width), tasks)
+    query_blocks, row_blocks = (max(math.ceil(count / block_rows), 1) for count in (n_asked, n_listed))
+    asked = asked.withColumn("query_block", _one_of(query_blocks)).withColumn("row_block", each_of(row_blocks))
+    listed = listed.withColumn("row_block", _one_of(row_blocks)).withColumn("query_block", each_of(query_blocks))
     # A tile is far more work than its bytes suggest, so Spark must not merge these partitions.
     tiles = asked.repartition(tasks, *tile).groupBy(*tile).cogroup(listed.repartition(tasks, *tile).groupBy(*tile))
     schema = ", ".join(f"{name} long" for name in _ANSWER)
@@ -51,13 +59,25 @@ def top_k_inner_product(
     return ranked.where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, scale: int, block_rows: int) -> tuple[DataFrame, int]:
+def fitting_block_rows(n_pairs: int, width: int, tasks: int) -> int:
+    """The largest blocks that fit in memory and leave a tile for every task.
+
+    Each side is shuffled once per block of the other, so blocks twice as large halve the shuffle.
+    """
+    return min(max(math.isqrt(n_pairs // tasks), MIN_BLOCK_ROWS), math.ceil(MAX_BLOCK_COMPONENTS / width))
+
+
+def _quantized(vectors: DataFrame, scale: int) -> tuple[DataFrame, int, int]:
+    """The distinct usable rows with their number of ``copies``, how many they are, and their greatest width."""
     quantized = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
-    distinct = usable.groupBy(F.col("vec_id").cast("long"), quantized).agg(F.count("*").alias("copies"))
-    hashed = cut_lineage(distinct).withColumn("hash", F.xxhash64("vec_id", "vector"))
-    n_blocks = max(math.ceil(hashed.count() / block_rows), 1)
-    return hashed.withColumn("block", F.pmod("hash", F.lit(n_blocks)).cast("int")), n_blocks
+    distinct = cut_lineage(usable.groupBy(F.col("vec_id").cast("long"), quantized).agg(F.count("*").alias("copies")))
+    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return distinct.withColumn("hash", F.xxhash64("vec_id", "vector")), count, width or 1
+
+
+def _one_of(n_blocks: int) -> Column:
+    return F.pmod("hash", F.lit(n_blocks)).cast("int")
 
 
 def _answer(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
@@ -65,11 +85,11 @@ def _answer(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
         return pa.schema([(name, pa.int64()) for name in _ANSWER]).empty_table()
     width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, rows)))
     lists = SortedLists(matrix(rows["vector"], width), rows["vec_id"].to_numpy())
-    pairs = zip(matrix(queries["vector"], width), queries["vec_id"].to_numpy(), strict=True)
-    found, scores, _ = zip(*(lists.search(query, k, own_id) for query, own_id in pairs), strict=True)
-    asker = queries.select(["vec_id", "hash"]).take(np.repeat(np.arange(len(queries)), [len(it) for it in found]))
-    best = rows.select(["vec_id", "copies"]).take(np.concatenate(found))
-    return pa.table([*asker.columns, *best.columns, np.concatenate(scores)], names=_ANSWER)
+    found, scores, _ = lists.search(matrix(queries["vector"], width), k, queries["vec_id"].to_numpy())
+    filled = np.nonzero(found != NO_ROW)
+    asker = queries.select(["vec_id", "hash"]).take(filled[0])
+    best = rows.select(["vec_id", "copies"]).take(found[filled])
+    return pa.table([*asker.columns, *best.columns, scores[filled]], names=_ANSWER)
 
 
 class SortedLists:
@@ -80,38 +100,59 @@ class SortedLists:
         self._lists = np.ascontiguousarray(np.argsort(vectors.T, axis=1))
         self._largest = np.abs(vectors.astype(float)).max(axis=0)
 
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best rows, their scores, and how many rows were looked at.
+    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query its best rows (padded with ``NO_ROW``), their scores, and how many rows it looked at.
 
-        All lists are read in step from the end that the query favours, and a row is scored when it first appears. No
-        unseen row can score more than the values at the current depth would together. The search stops when that
-        threshold is below the kth score; strictly below, as an unseen tie could have a smaller id. The depth doubles
-        between tests, so it reads at most twice as deep as it must.
+        All lists are read in step from the ends that the queries favour, and a row is scored when it first appears. No
+        unseen row can score more than the values at the current depth would together. A query stops when that
+        threshold is below its kth score; strictly below, as an unseen tie could have a smaller id. The depth doubles
+        between tests, so it reads at most twice as deep as it must. The queries that are still searching share each
+        reading, which makes scoring one matrix product.
         """
-        if self._largest @ np.abs(query.astype(float)) >= 2.0**62:
+        reach = (np.abs(queries.astype(float)) @ self._largest).max()
+        if reach >= _SCORE_LIMIT:
             raise OverflowError("Scores do not fit in 64 bits. Lower the scale.")
-        falling, rising = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        dimensions, descending = np.concatenate([falling, rising]), self._lists[:, ::-1]
-        unseen = self._ids != own_id
-        best, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        depth, deeper = 0, _FIRST_DEPTH
-        while unseen.any():
-            read = np.concatenate([descending[falling, depth:deeper], self._lists[rising, depth:deeper]])
-            appears = np.full(len(unseen), not len(dimensions))
-            appears[read] = True
-            fresh = np.flatnonzero(appears & unseen)
+        # Doubles multiply far faster, and are exact while no partial sum can pass 2^53.
+        exact = np.float64 if reach < 2**52 else np.int64
+        best, scores = np.full((len(queries), k), NO_ROW), np.full((len(queries), k), -_SCORE_LIMIT)
+        searching, looked_at = np.arange(len(queries)), np.zeros(len(queries), np.int64)
+        unseen, depth, deeper = np.ones(len(self._ids), bool), 0, 1
+        while len(searching) and unseen.any():
+            asked = queries[searching]
+            fresh = np.flatnonzero(self._appearing(asked, depth, deeper) & unseen)
             unseen[fresh] = False
-            fresh_scores = self._vectors[fresh] @ query
-            best, scores = self._keep_best(np.concatenate([best, fresh]), np.concatenate([scores, fresh_scores]), k)
-            threshold = self._vectors[read[:, -1], dimensions] @ query[dimensions]
-            if len(best) == k and threshold < scores[-1]:
-                break
-            depth, deeper = deeper, 2 * deeper
-        return best, scores, int((~unseen).sum())
-
-    def _keep_best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > k:
-            contenders = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contenders], scores[contenders]
-        order = np.lexsort((self._ids[rows], -scores))[:k]
-        return rows[order], scores[order]
+            looked_at[searching] += len(fresh)
+            columns = self._vectors[fresh].T.astype(exact)
+            for some in np.array_split(searching, 1 + len(searching) * len(fresh) // _SCORES_AT_ONCE):
+                products = queries[some].astype(exact) @ columns
+                best[some], scores[some] = self._keep_best(best[some], scores[some], fresh, products, own_ids[some])
+            searching = searching[self._thresholds(asked, deeper) >= scores[searching, -1]]
+            depth, deeper = deeper, min(2 * deeper, len(unseen))
+        return best, scores, looked_at
+
+    def _appearing(self, queries: np.ndarray, depth: int, deeper: int) -> np.ndarray:
+        """Mark the rows between two depths of the favoured ends. Queries of zeros favour none and need every row."""
+        appears = np.full(len(self._ids), not queries.any())
+        appears[self._lists[:, ::-1][(queries > 0).any(axis=0), depth:deeper]] = True
+        appears[self._lists[(queries < 0).any(axis=0), depth:deeper]] = True
+        return appears
+
+    def _thresholds(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        """The most that a row can score for each query if it is not among the first ``depth`` of any favoured end."""
+        low, high = (self._vectors[self._lists[:, at], np.arange(len(self._lists))] for at in (depth - 1, -depth))
+        return np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low
+
+    def _keep_best(
+        self, best: np.ndarray, scores: np.ndarray, fresh: np.ndarray, products: np.ndarray, own_ids: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the ``fresh`` rows into each query's best. Only those that beat its kth are sorted."""
+        query, column = np.divmod(np.flatnonzero(products >= scores[:, -1:].astype(products.dtype)), len(fresh))
+        row, score = fresh[column], products[query, column].astype(np.int64)
+        beats = (score > scores[query, -1]) | (self._ids[row] < self._ids[best[query, -1]])
+        enters = beats & (self._ids[row] != own_ids[query])
+        holder, place = np.indices(best.shape)
+        query = np.append(holder, query[enters])
+        row, score = np.append(best, row[enters]), np.append(scores, score[enters])
+        order = np.lexsort((self._ids[row], -score, query))
+        top = order[np.searchsorted(query[order], holder[:, :1]) + place]
+        return row[top], score[top]

@@ -7,7 +7,13 @@ import pytest
 
 from cartmill.llm import queries
 from cartmill.llm.expected import NEAREST_BY_INNER_PRODUCT_SQL
-from cartmill.llm.threshold_search import SortedLists, top_k_inner_product
+from cartmill.llm.threshold_search import (
+    MAX_BLOCK_COMPONENTS,
+    NO_ROW,
+    SortedLists,
+    fitting_block_rows,
+    top_k_inner_product,
+)
 from cartmill.runtime import local_frame
 from tests.llm.support import EMBEDDINGS, embedding_sql, with_clashing_columns
 from tests.support.checks import tuples_of
@@ -44,13 +50,36 @@ def test_no_queries_or_no_rows(spark):
 def test_the_threshold_ends_the_search_early():
     rng = np.random.default_rng(1)
     vectors, ids = rng.integers(-50, 50, (20_000, 3)), rng.permutation(20_000)
-    lists = SortedLists(vectors, ids)
-    for query in np.array([[3, -2, 1], [0, 0, 5], [-1, -1, 0]]):
-        best, _, looked_at = lists.search(query, 10, own_id=-1)
-        assert best.tolist() == np.lexsort((ids, -(vectors @ query)))[:10].tolist()
-        assert looked_at < len(vectors) / 3
+    asked = np.array([[3, -2, 1], [0, 0, 5], [-1, -1, 0]])
+    best, _, looked_at = SortedLists(vectors, ids).search(asked, 10, own_ids=np.full(3, -1))
+    assert best.tolist() == [np.lexsort((ids, -(vectors @ query)))[:10].tolist() for query in asked]
+    assert looked_at.max() < len(vectors) / 3
+
+
+def test_a_query_stops_while_others_search_on():
+    vectors = np.random.default_rng(2).integers(-1000, 1000, (5000, 2))
+    _, _, looked_at = SortedLists(vectors, np.arange(5000)).search(np.array([[1, 0], [0, 0]]), 10, np.full(2, -1))
+    assert looked_at[0] < 100 and looked_at[1] == 5000
+
+
+@pytest.mark.parametrize(("low", "high"), [(0, 1), (-1, 2), (-1000, 1000), (2**28, 2**28 + 3)])
+@pytest.mark.parametrize("n_rows", [1, 7, 600])
+def test_queries_in_step_equal_brute_force(n_rows, low, high):
+    """The last range gives scores that doubles cannot tell apart."""
+    rng = np.random.default_rng(n_rows)
+    vectors, ids = rng.integers(low, high, (n_rows, 5)), rng.permutation(n_rows)
+    best, scores, _ = SortedLists(vectors, ids).search(vectors, 10, ids)
+    for own, query in enumerate(vectors):
+        expected = [row for row in np.lexsort((ids, -(vectors @ query))) if row != own][:10]
+        assert best[own].tolist() == expected + [NO_ROW] * (10 - len(expected))
+        assert scores[own, : len(expected)].tolist() == (vectors[expected] @ query).tolist()
+
+
+def test_blocks_grow_with_the_work_until_memory_bounds_them():
+    assert [fitting_block_rows(pairs, 64, 100) for pairs in (0, 10**10, 10**18)] == [4096, 10_000, 65_536]
+    assert fitting_block_rows(10**18, 4096, 100) * 4096 == MAX_BLOCK_COMPONENTS
 
 
 def test_scores_never_wrap_around():
     with pytest.raises(OverflowError):
-        SortedLists(np.array([[2**40]]), np.array([1])).search(np.array([2**40]), 1, own_id=0)
+        SortedLists(np.array([[2**40]]), np.array([1])).search(np.array([[2**40]]), 1, own_ids=np.array([0]))
