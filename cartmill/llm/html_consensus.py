@@ -40,9 +40,11 @@ def extract_articles(pages: DataFrame, max_templates: int = 4, min_support: floa
 
 
 def winning_paths(pages: DataFrame, max_templates: int = 4, min_support: float = 0.5) -> DataFrame:
-    """For each ``host`` (a hash) its ``paths``, most votes first and ties by hash.
+    """For each ``host`` (a hash) whose pages disagree, its ``paths``, most votes first and ties by hash.
 
-    They are the first ``max_templates`` that have at least ``min_support`` times the votes of the host's first.
+    They are the first ``max_templates`` that have at least ``min_support`` times the votes of the host's first. Where
+    all pages agree, each finds the winner by itself. Leaving those hosts out, among them the many that have a single
+    page, keeps this table small enough to broadcast for a far larger crawl.
     """
 
     @F.arrow_udf("long")
@@ -54,10 +56,10 @@ def winning_paths(pages: DataFrame, max_templates: int = 4, min_support: float =
     votes = pages.where(_host().isNotNull()).select(_host().alias("host"), vote(utf8("html")).alias("path"))
     tallies = votes.groupBy("host", "path").agg(F.count("path").alias("votes")).where(F.col("votes") > 0)
     rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = tallies.withColumn("rank", rank).where(F.col("rank") <= max_templates)
+    leading = tallies.withColumn("rank", rank).where(F.col("rank") <= max(max_templates, 2))
     ranked = leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "votes", "path"))).alias("paths"))
     supported = F.filter("paths", lambda it: it["votes"] >= min_support * F.col("paths")[0]["votes"])
-    return ranked.select("host", supported["path"].alias("paths"))
+    return ranked.where(F.size("paths") > 1).select("host", F.slice(supported["path"], 1, max_templates).alias("paths"))
 
 
 def _host() -> Column:

@@ -25,6 +25,8 @@ _NO_TEXT = "iframe noscript script style textarea title".split()
 # The open elements that a start tag ends, as their own end tags are optional.
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS |= {"tr": ("td", "th", "tr"), "a": ("a",)}
+# Such a start tag also ends whatever was left open within the item or cell, unless that is one of these.
+_SCOPES = _FURNITURE | frozenset("article dd dl dt li main ol table td th tr ul".split())
 
 # Words in a class, id or role that mark page furniture, and those that mark the article.
 _FURNITURE_WORDS = frozenset(
@@ -36,17 +38,21 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 _TAG = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# A slash that ends an unquoted value belongs to that value.
+_CLOSES_ITSELF = re.compile(r"""(?:^|[\s"'])[^\s"'=/]*+/$""")
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _NO_TEXT}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes that tell a page's state or topic, not what the element is.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|category|tag)-")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_ENDLESS_NUMBER = re.compile(r"&#(?:0++(?=\d)|([1-9]\d{7})\d++)")
+# Python refuses numbers of thousands of digits. Eight significant ones are already beyond Unicode.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 # A container's share of the score of one inside it, and its gain for looking like an article or holding the title.
 _INHERITED = 0.6
@@ -90,6 +96,7 @@ class Element:
     opening: Opening
     parent: Element | None
     first_block: int
+    scope: str = ""
     end_block: int = 0
     prose: int = 0
     linked: int = 0
@@ -165,7 +172,7 @@ class Page:
             elif closing:
                 self._close(self._current.opening.tag if {tag, self._current.opening.tag} <= _HEADINGS else tag)
             elif tag in _END_OF:
-                position = position if rest.endswith("/") else _END_OF[tag].search(markup, position).end()
+                position = position if _CLOSES_ITSELF.search(rest) else _END_OF[tag].search(markup, position).end()
             elif tag and tag not in _NEVER_OPEN and not (tag == "svg" and rest.endswith("/")):
                 self._open(openings[tag, rest])
         self._add_text(markup[position:])
@@ -180,9 +187,11 @@ class Page:
             opening = opening._replace(suspect=False)
         if opening.tag in _BLOCKS and not self._unseen_depth:
             self._close("p")
-        while self._current.opening.tag in _ENDS.get(opening.tag, ()):
+        ended = _ENDS.get(opening.tag, ())
+        while self._current.opening.tag in ended or self._current.scope in ended:
             self._pop()
-        self._current = Element(opening, self._current, len(self._blocks))
+        scope = opening.tag if opening.tag in _SCOPES else self._current.scope
+        self._current = Element(opening, self._current, len(self._blocks), scope)
         self._elements.append(self._current)
         self._open_tags[opening.tag] += 1
         self._unseen_depth += _hides_text(opening)

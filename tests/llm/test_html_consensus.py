@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartmill.llm import queries
-from cartmill.llm.html_consensus import extract_articles
+from cartmill.llm.html_consensus import extract_articles, winning_paths
 from cartmill.llm.html_page import Page
 from cartmill.runtime import local_frame
 from tests.llm.support import prose, with_clashing_columns
@@ -58,6 +58,27 @@ def test_comments_in_source_code_are_text():
     assert own_text('<main><pre>x = 1 <i class="comment"># one</i></pre><i class="ad">Buy</i></main>') == "x = 1 # one"
 
 
+def test_numeric_references_of_any_length():
+    zeros = "0" * 5000
+    assert own_text(f"&#{zeros}65; &#{zeros}; &#0{'7' * 5000}; &#x{zeros}42; &#067;") == "A \ufffd \ufffd B C"
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<p>a<!--><p>b<!--->",
+        "<p>a<!-- no --!><p>b",
+        "<p>a<script src=//cdn.test/>no</script><p>b",
+        '<p>a<script src="x" async/><iframe/><p>b',
+        "<table><tr><td class=sidebar><div><b>no<td><p>a<p>b</table>",
+        "<main>a<ul><li class=ad><i>no<li>b</ul></main>",
+        "<main>a<ul><li class=ad><ul><li>no<li>no</ul></ul>b</main>",
+    ],
+)
+def test_sloppy_markup_ends_where_a_reader_expects(markup):
+    assert own_text(markup) == "a\nb"
+
+
 FRAGMENTS = '< > </ <p> </p> <div> </div> <a <nav> </nav> <!-- = " x &# <td> <b> </b> <h1>'.split()
 
 
@@ -91,6 +112,13 @@ def test_a_host_outvotes_a_misleading_page(spark, request, huge):
     assert texts == dict.fromkeys(range(12), NOISE) | {10: "Short", 12: "Own"}
 
 
+@pytest.mark.parametrize("max_templates", [1, 4])
+def test_only_hosts_that_disagree_are_looked_up(spark, max_templates):
+    rows = [(n, f"host{n // 2}.test", "<main>Text</main>") for n in range(41)] + [(41, "host0.test", "<div>Text</div>")]
+    (host,) = winning_paths(local_frame(spark, rows, PAGES), max_templates).collect()
+    assert len(host.paths) == min(max_templates, 2)
+
+
 def test_odd_rows(spark):
     long = prose(100_000)
     rows = [(1, "a.test", None), (2, "", ""), (None, None, "<nav>x</nav>"), *[(3, "a.test", f"<p>{long}")] * 2]
