@@ -17,6 +17,7 @@ from cartmill.runtime import once
 _MATCHES = "array<struct<value: string, end: int>>"
 # Entropy is summed in whole units of this fraction of a bit, so that no rounding builds up along a long candidate.
 _UNIT = 2.0**-32
+_WINDOWS_PER_STRETCH = 128
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,10 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     """
     window = characters.window
     term = F.lit([round(count * math.log2(count or 1) / _UNIT) for count in range(window + 2)])
-    symbols = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(characters.alphabet), character) - 1)
+
+    def numbered(letters: Column) -> Column:
+        present = F.array_join(F.array_distinct(letters), "")
+        return let(present, lambda present: F.transform(letters, lambda letter: F.instr(present, letter) - 1))
 
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.cast("long").alias("total"), least.cast("long").alias("least"))
@@ -170,11 +174,18 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         return state(moved, total, F.when(i >= window - 1, F.least(before["least"], total)))
 
     def least_total(symbols: Column) -> Column:
-        empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.lit(None))
+        empty = state(F.array_repeat(F.lit(0), F.array_max(symbols) + 1), F.lit(0), F.lit(None))
         steps = F.sequence(F.lit(0), F.size(symbols) - 1)
         return F.aggregate(steps, empty, lambda before, i: slide(before, i, symbols))["least"]
 
-    return math.log2(window) - let(symbols, least_total) * (_UNIT / window)
+    return math.log2(window) - let(let(F.split(run, ""), numbered), least_total) * (_UNIT / window)
+
+
+def _is_random(run: Column, characters: CharacterClass) -> Column:
+    """Search overlapping stretches that hold every window between them, and stop at the first with a random one."""
+    window, step = characters.window, _WINDOWS_PER_STRETCH
+    stretches = F.regexp_extract_all(run, F.lit(f"(?s)(?=(.{{{window},{step + window - 1}}})).{{1,{step}}}"), 1)
+    return F.exists(stretches, lambda stretch: peak_entropy(stretch, characters) >= characters.min_entropy)
 
 
 def _shaped(text: Column, shape: Shape) -> Column:
@@ -190,7 +201,7 @@ def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
     return F.filter(
         _matches(text, _run_of(characters.alphabet, characters.window)),
-        lambda run: ~run["value"].rlike(allowed) & (peak_entropy(run["value"], characters) >= characters.min_entropy),
+        lambda run: ~run["value"].rlike(allowed) & _is_random(run["value"], characters),
     )
 
 
