@@ -152,6 +152,7 @@ def _in_waves(calls: Column) -> Column:
     """Kahn's topological sort of a turn's calls: each ``call``, its ``index`` and ``wave``, and if it is ``stuck``.
 
     A wave is the calls that wait for none of those left. Earlier turns are over, so no other call can be waited for.
+    The sort ends soon after an empty wave, so it costs the turn's calls times the length of its longest chain.
     """
 
     def waiting(index: Column, waits: Column) -> Column:
@@ -161,27 +162,36 @@ def _in_waves(calls: Column) -> Column:
         fields = wave.alias("wave"), F.lit(stuck).alias("stuck")
         return F.transform(entries, lambda entry: F.struct(entry["index"].alias("index"), *fields))
 
+    def progress(left: Column, done: Column, moving: Column) -> Column:
+        return F.struct(left.alias("left"), done.alias("done"), moving.alias("moving"))
+
     def release(state: Column, wave: Column, ready: Column, ids: Column) -> Column:
         blocked = F.filter(state["left"], lambda entry: F.size(entry["waits"]) > 0)
         left = F.transform(blocked, lambda entry: waiting(entry["index"], F.array_except(entry["waits"], ids)))
-        return F.struct(left.alias("left"), F.concat(state["done"], placed(ready, wave, False)).alias("done"))
+        return progress(left, F.concat(state["done"], placed(ready, wave, False)), F.size(ids) > 0)
 
     def next_wave(state: Column, wave: Column) -> Column:
         ready = F.filter(state["left"], lambda entry: F.size(entry["waits"]) == 0)
         ids = F.transform(ready, lambda entry: calls[entry["index"]]["id"])
         return let(ids, lambda ids: release(state, wave, ready, ids))
 
-    def all_waiting(ids: Column) -> Column:
-        needs = F.transform(calls, lambda call: F.coalesce(call["needs"], F.array()))
-        return F.transform(needs, lambda needed, i: waiting(i, F.filter(needed, lambda it: F.array_contains(ids, it))))
+    def twice_as_far(state: Column, doubling: Column) -> Column:
+        # Spark copies the state at every step, even an idle one, so the steps are handed out in growing runs.
+        length = F.pow(2, doubling).cast("int")
+        waves = F.sequence(length - 1, F.least(2 * length - 2, F.size(calls) - 1))
+        return F.when(state["moving"], F.aggregate(waves, state, next_wave)).otherwise(state)
+
+    def all_waiting(outside: Column) -> Column:
+        return F.transform(needs, lambda ids, i: waiting(i, F.filter(ids, lambda it: ~F.array_contains(outside, it))))
 
     def finish(state: Column) -> Column:
         order = F.concat(state["done"], placed(state["left"], F.size(calls), True))
         return F.transform(order, lambda entry: entry.withField("call", calls[entry["index"]]))
 
     nothing = F.array().cast("array<struct<index: int, wave: int, stuck: boolean>>")
-    start = F.struct(let(calls["id"], all_waiting).alias("left"), nothing.alias("done"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(calls) - 1), start, next_wave, finish)
+    needs = F.transform(calls, lambda call: F.coalesce(call["needs"], F.array()))
+    start = progress(let(F.array_except(F.flatten(needs), calls["id"]), all_waiting), nothing, F.lit(True))
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(calls))) - 1), start, twice_as_far, finish)
 
 
 def _results(rows: DataFrame) -> DataFrame:

@@ -118,6 +118,13 @@ def test_a_huge_conversation_is_cut_but_whole(spark, as_if_huge):
     assert max(row.n_messages for row in parts) < 75
 
 
+def test_a_turn_with_very_many_calls(spark):
+    ids = [f"c{number}" for number in range(20_000)]
+    turn = says(*(call(it, "first") for it in ids), call("first"))
+    (row,) = format_chats(local_frame(spark, [(1, 1, *turn)], TURNS), TOOLS).collect()
+    assert outline(row) == [f"call {it}" for it in ("first", *ids)]
+
+
 def test_no_rows(spark):
     assert format_chats(local_frame(spark, [], TURNS), {}).collect() == []
 
