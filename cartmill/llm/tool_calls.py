@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartmill.llm.expressions import let, or_empty
 from cartmill.llm.json_schema import flags, has_type, violations
 from cartmill.llm.lookups import attach
+from cartmill.operators.numbering import number_rows
 from cartmill.runtime import cut_lineage, once
 
 _CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
@@ -39,8 +40,7 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     numbers come first. Rows that share a turn number go by a hash of their content. A repeated row repeats its
     messages, at the same place. Other columns are ignored, and no rows give no rows.
     """
-    role, text = F.col("role"), or_empty("text")
-    rows = turns.select("conv_id", "turn", "role", text.alias("text"), F.xxhash64(role, text).alias("row"))
+    role, rows = F.col("role"), _rows(turns)
     has_calls = role.eqNullSafe("assistant") & F.col("text").contains("<tool_call>")
     calls = cut_lineage(_calls(rows.where(has_calls), tools))
     results = cut_lineage(_results(rows.where(role == "tool")))
@@ -68,14 +68,15 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
 
     Also returns ``conv_id``, ``part``, ``piece``, ``n_messages``, ``n_calls``, the distinct ``problems`` and ``valid``.
     So that no row grows without bound, a conversation continues in a new ``part`` every ``turns_per_part`` turn
-    numbers. A part with more rows than that, which takes repeated turn numbers, is dealt into several ``piece``s; a
-    call and its result stay together. Repeated rows count once. Null turn numbers are a null part.
+    numbers. A part with more distinct rows than that, which takes repeated turn numbers, continues in a new ``piece``
+    after every ``turns_per_part`` of them. Joined by ``part`` and ``piece``, the chats give the conversation in order.
+    A result stays with its call, so piece numbers may have gaps. Repeated rows count once. Null turn numbers are a null
+    part, which comes first.
     """
-    counts = turns.groupBy(_part_key(F.col("turn"), turns_per_part)).count().where(F.col("count") > turns_per_part)
-    crowded = counts.select("part_key", F.ceil(F.col("count") / turns_per_part).alias("n_pieces"))
-    messages = link_tool_calls(turns, tools).select("*", _part_key(F.col("place.turn"), turns_per_part))
-    piece = F.pmod("place.row", F.coalesce("n_pieces", F.lit(1))).alias("piece")
-    gathered = attach(messages, crowded, ["part_key"], ["place"]).groupBy("part_key", piece).agg(
+    origin = _origin(F.col("place.turn"), F.col("place.row"))
+    messages = link_tool_calls(turns, tools).select("*", _part_key(F.col("place.turn"), turns_per_part), origin)
+    placed = attach(messages, _later_pieces(_rows(turns), turns_per_part), ["origin"], ["place"])
+    gathered = placed.groupBy("part_key", F.coalesce("piece", F.lit(0)).alias("piece")).agg(
         F.sort_array(F.collect_set(F.struct("place", "kind", "message", "problems"))).alias("messages")
     )
     problems = F.sort_array(F.array_distinct(F.flatten("messages.problems")))
@@ -90,6 +91,31 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part:
     )
 
 
+def _rows(turns: DataFrame) -> DataFrame:
+    text = or_empty("text")
+    return turns.select("conv_id", "turn", "role", text.alias("text"), F.xxhash64("role", text).alias("row"))
+
+
+def _later_pieces(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``origin`` and ``piece`` of each distinct row beyond the first piece of its part.
+
+    A cheap count that includes repeats rules most parts out. The distinct rows of the others are numbered by one range
+    sort, since a window would put a whole part in one task.
+    """
+    keys = rows.select(_part_key(F.col("turn"), turns_per_part), _origin(F.col("turn"), F.col("row")))
+    crowded = keys.groupBy("part_key").count().where(F.col("count") > turns_per_part)
+    candidates = attach(keys, crowded, ["part_key"], ["origin"]).where(F.col("count").isNotNull())
+    numbered = number_rows(candidates.select("part_key", "origin").distinct(), ["origin"], "number")
+    firsts = numbered.groupBy("part_key").agg(F.min("number").alias("first"))
+    piece = F.floor((F.col("number") - F.col("first")) / turns_per_part).alias("piece")
+    return attach(numbered, firsts, ["part_key"], ["origin"]).select("origin", piece).where(F.col("piece") > 0)
+
+
+def _origin(turn: Column, row: Column) -> Column:
+    """Names a distinct input row, and sorts within a conversation as the places of its messages do."""
+    return F.struct("conv_id", turn.alias("turn"), row.alias("row")).alias("origin")
+
+
 def _part_key(turn: Column, turns_per_part: int) -> Column:
     return F.struct("conv_id", F.floor(turn / turns_per_part).alias("part")).alias("part_key")
 

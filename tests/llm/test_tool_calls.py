@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from cartmill.llm.json_schema import violations
 from cartmill.llm.tables import read_table
-from cartmill.llm.tool_calls import format_chats
+from cartmill.llm.tool_calls import format_chats, link_tool_calls
 from cartmill.runtime import local_frame
 from tests.llm.support import plan_of, prose, runs_python, with_clashing_columns
 from tests.support.checks import read_rows
+from tests.support.task_metrics import lopsided_stages
 
 TURNS = "conv_id long, turn long, role string, text string"
 TOOLS = {"add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}, "any": {}}
@@ -118,6 +119,37 @@ def test_a_huge_conversation_is_cut_but_whole(spark, as_if_huge):
     assert max(row.n_messages for row in parts) < 75
 
 
+def test_copies_of_a_conversation_give_the_same_chat(spark):
+    rows = [(copies, turn, *said) for copies in (1, 5000) for turn, said in enumerate(CHATS["reordered"])]
+    turns = local_frame(spark, rows, TURNS).withColumn("copy", F.explode(F.sequence(F.lit(1), "conv_id")))
+    single, *copied = format_chats(turns, TOOLS).orderBy("conv_id").drop("conv_id").collect()
+    assert len(copied) == 1 and copied == [single]
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_pieces_joined_in_order_give_the_conversation(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    exchanges = [[("user", f"Ask {n}"), says(call(f"c{n}")), result(f"c{n}"), says(f"Answer {n}")] for n in range(30)]
+    said = [(turn, *it) for exchange in exchanges for turn, it in enumerate(exchange, 8)]
+    said += [(None, "system", f"Rule {n}") for n in range(25)]
+    turns = local_frame(spark, [(conv, *it) for conv in (None, 1) for it in said + said[:7] * 20], TURNS)
+    pieces = format_chats(turns, TOOLS, turns_per_part=10).orderBy("part", "piece").collect()
+    messages = link_tool_calls(turns, TOOLS).distinct().orderBy("place").collect()
+    for conv in (None, 1):
+        joined = [it for row in pieces if row.conv_id == conv for it in json.loads(row.chat)["messages"]]
+        assert len(joined) == len(said)
+        assert joined == [json.loads(row.message) for row in messages if row.conv_id == conv]
+    for row in pieces:
+        calls, results = ([it.split()[1] for it in outline(row) if it.startswith(kind)] for kind in ("call", "result"))
+        assert row.valid and calls == results and row.n_messages - len(results) <= 10
+
+
+def test_one_crowded_turn_swamps_no_task(spark, as_if_huge):
+    turns = spark.range(9000).selectExpr("1L AS conv_id", "0L AS turn", "'user' AS role", "string(id) AS text")
+    assert not lopsided_stages(spark, lambda: format_chats(turns, {}, turns_per_part=20).toArrow(), 9000)
+
+
 def test_a_turn_with_very_many_calls(spark):
     ids = [f"c{number}" for number in range(20_000)]
     turn = says(*(call(it, "first") for it in ids), call("first"))
