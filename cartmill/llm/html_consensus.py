@@ -1,65 +1,81 @@
 """The main text of web pages, by the paths that each host's pages agree on.
 
 One page can mislead: its comments may be longer than its article. But a host makes its pages from a few templates, so
-the path to the article is the one that most of them score highest. The pages are read twice. The first pass yields one
-vote each, and only the tallies are shuffled. The second extracts by the winning paths.
+the path to the article is the one that most of them score highest. The pages are read twice. The first pass yields each
+page's paths and its vote, and only such hashes are shuffled. The second extracts by the path that won for the page.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.llm.expressions import utf8
 from cartmill.llm.html_page import Page
 from cartmill.llm.lookups import attach
+from cartmill.runtime import cut_lineage
 
 _HOST = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)?(\[[^\]/]*+\]|[^/?#:\s]++)"
 
 
-def extract_articles(pages: DataFrame, max_templates: int = 4, min_support: float = 0.5) -> DataFrame:
+def extract_articles(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article in each page's whole ``html``, replacing a column of that name.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out. Character
     references are decoded, white space within a block (``<br>`` too) becomes one space, and blocks are joined by line
-    feeds. A page takes the best of its host's ``winning_paths`` that it has. If it has none of them, or its ``url``
-    has no host, it takes its own best container. Null or empty markup, or none with an article, gives an empty text.
-    Repeated rows vote and come back as often, other columns pass through, and no rows give no rows.
+    feeds. Of the paths under which it has text, a page takes the one with the most votes on its host, and among equals
+    the one that it scores highest. If its ``url`` has no host, it takes its own best container. Null or empty markup,
+    or none with an article, gives an empty text. Repeated rows vote and come back as often, other columns pass through,
+    and no rows give no rows.
     """
 
     @F.arrow_udf("string")
     def extract(markups: pa.Array, preferred: pa.Array) -> pa.Array:
         openings, rows = Page.openings(), zip(markups, preferred.to_pylist(), strict=True)
-        return pa.array([Page(_decoded(markup), openings).text(paths or ()) for markup, paths in rows], pa.string())
+        return pa.array([Page(_decoded(markup), openings).text(path) for markup, path in rows], pa.string())
 
-    keyed = pages.select(F.struct("*").alias("page"), _host().alias("host"))
-    guided = attach(keyed, winning_paths(pages, max_templates, min_support), ["host"], ["page.url", "page.html"])
-    with_text = F.col("page").withField("text", extract(utf8("page.html"), "paths"))
+    keyed = pages.select(F.struct("*").alias("page"), _host().alias("host"), _digest())
+    guided = attach(keyed, _outvoted(page_ballots(pages)), ["host", "digest"], ["page.url"])
+    with_text = F.col("page").withField("text", extract(utf8("page.html"), "path"))
     return guided.select(with_text.alias("page")).select("page.*")
 
 
-def winning_paths(pages: DataFrame, max_templates: int = 4, min_support: float = 0.5) -> DataFrame:
-    """For each ``host`` (a hash) whose pages disagree, its ``paths``, most votes first and ties by hash.
+def page_ballots(pages: DataFrame) -> DataFrame:
+    """A checkpoint of each page's ``host``, markup ``digest`` and ``paths``, all hashes. Its vote is the first path."""
 
-    They are the first ``max_templates`` that have at least ``min_support`` times the votes of the host's first. Where
-    all pages agree, each finds the winner by itself. Leaving those hosts out, among them the many that have a single
-    page, keeps this table small enough to broadcast for a far larger crawl.
+    @F.arrow_udf("array<long>")
+    def paths(markups: pa.Array) -> pa.Array:
+        openings = Page.openings()
+        return pa.array([Page(_decoded(markup), openings).paths() for markup in markups], pa.list_(pa.int64()))
+
+    hosted = pages.where(_host().isNotNull())
+    return cut_lineage(hosted.select(_host().alias("host"), _digest(), paths(utf8("html")).alias("paths")))
+
+
+def contested_paths(ballots: DataFrame) -> DataFrame:
+    """For each ``host`` whose pages disagree, one row for every ``path`` that has ``votes``.
+
+    Where all pages agree, each finds the winner by itself. Leaving those hosts out, among them the many that have a
+    single page, keeps this table small enough to broadcast for a far larger crawl.
     """
+    votes = ballots.where(F.size("paths") > 0).select("host", F.col("paths")[0].alias("path"))
+    tallies = votes.groupBy("host", "path").agg(F.count("*").alias("votes"))
+    divided = tallies.groupBy("host").count().where(F.col("count") > 1)
+    return attach(tallies, divided, ["host"], ["path"]).where(F.col("count").isNotNull()).drop("count")
 
-    @F.arrow_udf("long")
-    def vote(markups: pa.Array) -> pa.Array:
-        openings = Page.openings()
-        best = (Page(_decoded(markup), openings).best() for markup in markups)
-        return pa.array([container and container.path for container in best], pa.int64())
-
-    votes = pages.where(_host().isNotNull()).select(_host().alias("host"), vote(utf8("html")).alias("path"))
-    tallies = votes.groupBy("host", "path").agg(F.count("path").alias("votes")).where(F.col("votes") > 0)
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = tallies.withColumn("rank", rank).where(F.col("rank") <= max(max_templates, 2))
-    ranked = leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "votes", "path"))).alias("paths"))
-    supported = F.filter("paths", lambda it: it["votes"] >= min_support * F.col("paths")[0]["votes"])
-    return ranked.where(F.size("paths") > 1).select("host", F.slice(supported["path"], 1, max_templates).alias("paths"))
+
+def _outvoted(ballots: DataFrame) -> DataFrame:
+    """The ``host``, ``digest`` and winning ``path`` of each distinct page on which that is not the one it voted for."""
+    options = ballots.select("host", "digest", F.posexplode("paths").alias("rank", "path"))
+    voted = attach(options, contested_paths(ballots), ["host", "path"], ["digest"]).where(F.col("votes").isNotNull())
+    choice = F.min(F.struct((-F.col("votes")).alias("order"), "rank", "path")).alias("choice")
+    choices = voted.groupBy("host", "digest").agg(choice)
+    return choices.where(F.col("choice.rank") > 0).select("host", "digest", "choice.path")
+
+
+def _digest() -> Column:
+    return F.xxhash64("html").alias("digest")
 
 
 def _host() -> Column:

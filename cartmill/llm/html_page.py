@@ -5,7 +5,6 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -145,10 +144,15 @@ class Page:
         """The container with the highest score; the outermost among equals. None if the page has no article text."""
         return max((it for it in self.containers if it.mass > 0), key=lambda it: it.score, default=None)
 
-    def text(self, preferred_paths: Sequence[int] = ()) -> str:
-        """The text under the first preferred path that this page has, or else under its own best container."""
-        found = ([it for it in self.containers if it.path == path] for path in preferred_paths)
-        chosen = max(next(filter(None, found), []), key=lambda it: it.score, default=None) or self.best()
+    def paths(self) -> list[int]:
+        """The distinct paths of the containers that hold text, by falling score, so that of ``best`` comes first."""
+        ranked = sorted((it for it in self.containers if it.mass > 0), key=lambda it: -it.score)
+        return list(dict.fromkeys(it.path for it in ranked))
+
+    def text(self, preferred_path: int | None = None) -> str:
+        """The text under the preferred path if this page has any there, or else under its own best container."""
+        found = (it for it in self.containers if it.path == preferred_path and it.mass > 0)
+        chosen = max(found, key=lambda it: it.score, default=None) or self.best()
         if chosen is None:
             return ""
         # An article may be cut into equally named parts, but bare layout elements only look alike.

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartmill.llm import queries
-from cartmill.llm.html_consensus import extract_articles, winning_paths
+from cartmill.llm.html_consensus import contested_paths, extract_articles, page_ballots
 from cartmill.llm.html_page import Page
 from cartmill.runtime import local_frame
 from tests.llm.support import prose, with_clashing_columns
@@ -112,11 +112,36 @@ def test_a_host_outvotes_a_misleading_page(spark, request, huge):
     assert texts == dict.fromkeys(range(12), NOISE) | {10: "Short", 12: "Own"}
 
 
-@pytest.mark.parametrize("max_templates", [1, 4])
-def test_only_hosts_that_disagree_are_looked_up(spark, max_templates):
+def texts_of(spark, markups: list[str]) -> list[str]:
+    pages = local_frame(spark, [(n, f"one.test/{n}", markup) for n, markup in enumerate(markups)], PAGES)
+    return [text for _, text in sorted(tuples_of(extract_articles(pages).select("page_id", "text")))]
+
+
+@pytest.mark.parametrize("sizes", [[3] * 12, [70, 30]], ids=["many_templates", "a_smaller_template"])
+def test_every_template_outvotes_its_misleading_page(spark, sizes):
+    def page(template: int, article: str, remarks: str) -> str:
+        return f'<div class="ka{template}"><p>{article}</p></div><div class="kb{template}"><p>{remarks}</p></div>'
+
+    usual = [page(template, NOISE, "Nice") for template, size in enumerate(sizes) for _ in range(size)]
+    misleading = [page(template, "Short", NOISE) for template in range(len(sizes))]
+    assert texts_of(spark, usual + misleading) == [NOISE] * len(usual) + ["Short"] * len(sizes)
+
+
+def test_a_winning_path_without_text_is_passed_over(spark):
+    markups = ["<div class=ka>First</div>"] * 5 + ["<div class=ka></div><div class=kb>Second</div>"] * 2
+    markups.append(f"<div class=ka></div><div class=kb>Short</div><div class=kc>{NOISE}</div>")
+    assert texts_of(spark, markups) == ["First"] * 5 + ["Second"] * 2 + ["Short"]
+
+
+def test_a_tied_vote_leaves_each_page_its_own_best(spark):
+    page = "<div class=ka>{}</div><div class=kb>{}</div>".format
+    assert texts_of(spark, [page(NOISE, "Nice"), page("Teaser", NOISE)]) == [NOISE, NOISE]
+
+
+def test_only_hosts_that_disagree_are_looked_up(spark):
     rows = [(n, f"host{n // 2}.test", "<main>Text</main>") for n in range(41)] + [(41, "host0.test", "<div>Text</div>")]
-    (host,) = winning_paths(local_frame(spark, rows, PAGES), max_templates).collect()
-    assert len(host.paths) == min(max_templates, 2)
+    paths = contested_paths(page_ballots(local_frame(spark, rows, PAGES))).collect()
+    assert len({it.host for it in paths}) == 1 and sorted(it.votes for it in paths) == [1, 2]
 
 
 def test_odd_rows(spark):
