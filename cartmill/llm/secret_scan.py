@@ -50,6 +50,7 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.5),
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.75),
 )
 
