@@ -46,10 +46,14 @@ VIEWS = (
 
 # The roll-ups over the stored star. Each may use those before it. Unpaid orders go around the payment join, where
 # their null ids would meet in one task. The lines of the busiest sellers are spread over 256 salts each.
+# Views that are read together share a roll-up's shuffles only if Spark pushes the same filters below it. So the one
+# that a join on the order implies, which every line passes, is stated for all, and the day and payment are aggregated.
 _STAR_ROLLUPS = {
     "order_revenue": """
-        SELECT orderid, userid, timekey, paymentid, paymentvalue, count(*) AS line_count
-        FROM {fact_sales} GROUP BY ALL""",
+        SELECT orderid, userid, min(timekey) AS timekey, min(paymentid) AS paymentid, paymentvalue,
+          count(*) AS line_count
+        FROM {fact_sales} line WHERE orderid IS NOT NULL
+        GROUP BY orderid, userid, line.timekey, line.paymentid, paymentvalue""",
     "order_payments": """
         SELECT line_count, paymentvalue, paymentsequential, paymenttype, paymentinstallments
         FROM {order_revenue} JOIN {dim_payments} USING (paymentid)
@@ -60,7 +64,7 @@ _STAR_ROLLUPS = {
     "salted_lines": """
         SELECT /*+ BROADCAST(busy) */
           orderid, userid, sellerid, pmod(hash(orderid), coalesce(salts, 1)) AS salt, count(*) AS line_count
-        FROM {fact_sales} LEFT JOIN {seller_salts} busy USING (sellerid) GROUP BY ALL""",
+        FROM {fact_sales} LEFT JOIN {seller_salts} busy USING (sellerid) WHERE orderid IS NOT NULL GROUP BY ALL""",
     "salted_sellers": """
         SELECT /*+ BROADCAST(busy) */ sellerid, sellerstate, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
         FROM {dim_sellers} LEFT JOIN {seller_salts} busy USING (sellerid)""",

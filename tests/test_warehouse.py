@@ -168,6 +168,12 @@ def test_a_published_route_view_scans_the_fact_once(published):
     assert len(re.findall(rf"FileScan parquet \S+\.{FACT}\[", final_plan)) == 1
 
 
+def test_views_that_are_read_together_share_their_roll_ups(published):
+    with settings(published.spark, AS_IF_LARGE):
+        final_plan = executed_plan(views.view_row_counts(published)).partition("Initial Plan")[0]
+    assert 0 < len(re.findall(rf"FileScan parquet \S+\.{FACT}\[", final_plan)) <= 5
+
+
 def test_a_lookup_leaves_most_of_a_large_fact_unread(lake):
     rows = lake.spark.range(80_000).selectExpr(
         *(f"md5(concat('{name}', id)) AS {name}" for name in ("orderid", "productid", "userid", "sellerid")),
