@@ -33,7 +33,7 @@ def api_to_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_view(warehouse, "v_orders_by_month").toDF("ym", f"orders_{moment}", f"revenue_{moment}")
 
     def first_reading() -> DataFrame:
-        refresh_reporting(warehouse, trial.folder.stored)
+        refresh_reporting(warehouse, trial.folder.stored, count_sellers=False)
         return cut_lineage(reading("before"))
 
     # The loads write to copies, so the first reading can be taken from the stored tables meanwhile.

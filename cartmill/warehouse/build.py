@@ -41,7 +41,7 @@ class Warehouse:
         return {name: self.table(name) for name in SCHEMAS}
 
     def busy_sellers(self) -> Table:
-        """The sellers with the most lines at the last full rebuild. They decide how views salt a join, never a row."""
+        """The sellers with the most lines when last counted. They decide how views salt a join, never a row."""
         self.lake.create_namespace(STATISTICS_NAMESPACE)
         return self.lake.table(STATISTICS_NAMESPACE, "busy_sellers", "sellerid string").create()
 
@@ -50,11 +50,11 @@ class Warehouse:
         self.replace_all({name: rows})
         return self.table(name).read()
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], count_sellers: bool = True) -> None:
         """Replace several tables side by side, without checking their keys."""
         with self.new_version() as version:
             self._write(tables, version)
-            self.switch_to(version, tables)
+            self.switch_to(version, tables, count_sellers)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Replace the given tables unless a key comes twice in any of them, in which case all stay as they are.
@@ -84,11 +84,15 @@ class Warehouse:
         named = [audit.select(F.lit(name), F.struct("*")) for name, audit in zip(names, audits, strict=True)]
         return dict(reduce(DataFrame.union, named).collect())
 
-    def switch_to(self, version: NewFolder, names: Collection[str]) -> None:
-        """Show readers a version that has been written for all these tables."""
+    def switch_to(self, version: NewFolder, names: Collection[str], count_sellers: bool = True) -> None:
+        """Show readers a version that has been written for all these tables.
+
+        A whole star then has its ``busy_sellers`` counted, in a pass over the fact. Only the route views use them, so
+        ``count_sellers`` can be turned off for a star that is replaced before one of those is read.
+        """
         for name in names:
             self.table(name).switch_to(version)
-        if set(names) == SCHEMAS.keys():
+        if count_sellers and set(names) == SCHEMAS.keys():
             lines = self.table(FACT).read().groupBy("sellerid").count()
             self.busy_sellers().overwrite(lines.orderBy(F.desc("count"), "sellerid").limit(BUSY_SELLERS))
 

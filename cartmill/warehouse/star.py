@@ -19,6 +19,9 @@ type Source = Callable[[Dataset], DataFrame]
 FACT = "fact_sales"
 MONEY_DIGITS = 10
 
+# An order of up to this many lines is too small to swamp a task.
+ORDINARY_LINES = 1000
+
 # The published schemas. The first column of a dimension is its key.
 SCHEMAS = {
     "dim_users": "userid string, userzipcode string, usercity string, userstate string",
@@ -114,8 +117,17 @@ def fact_sales(items: DataFrame, orders: DataFrame, numbered_payments: DataFrame
     The line number comes along for laying the rows out, but is no column of the table.
     """
     heads = order_heads(orders).join(first_payments(numbered_payments), "orderid", "left")
-    lines = salted_join(order_lines(items), heads, ["orderid"], spread_by=["order_item_id"])
-    return in_cents(lines).select(*columns_of(FACT), "order_item_id")
+    lines = order_lines(items)
+    sold = salted_join(lines, heads, ["orderid"], spread_by=["order_item_id"], probe=_bulk_lines(lines))
+    return in_cents(sold).select(*columns_of(FACT), "order_item_id")
+
+
+def _bulk_lines(lines: DataFrame) -> DataFrame:
+    """The lines that give a bulk order away: as a line number is unique within its order, it runs out of low ones.
+
+    Parquet's statistics leave the row groups without such a line unread.
+    """
+    return lines.where(~F.col("order_item_id").between(0, ORDINARY_LINES))
 
 
 def order_heads(orders: DataFrame) -> DataFrame:

@@ -94,11 +94,11 @@ def register_views(warehouse: Warehouse) -> None:
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.namespace}.{name} AS\n{query}")
 
 
-def refresh_reporting(warehouse: Warehouse, source: Source) -> None:
+def refresh_reporting(warehouse: Warehouse, source: Source, count_sellers: bool = True) -> None:
     """Replace the star and publish the views. A seller with several versions is not held back, and counts in each."""
     # Defining a view lists the files of its tables, so it must not overlap with their replacement.
     tables, _ = concurrently(warehouse.spark, [lambda: star_tables(source), lambda: register_views(warehouse)])
-    warehouse.replace_all(tables)
+    warehouse.replace_all(tables, count_sellers)
 
 
 def read_view(warehouse: Warehouse, name: str) -> DataFrame:

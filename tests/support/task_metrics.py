@@ -43,6 +43,13 @@ def task_events(spark: SparkSession, action: Callable[[], object]) -> list[dict]
     return [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the action's scans deliver when it is planned as for huge tables."""
+    with settings(spark, AS_IF_LARGE):
+        tasks = task_events(spark, action)
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks if "Task Metrics" in task)
+
+
 def lopsided_stages(spark: SparkSession, action: Callable[[], object], input_rows: int) -> list[list[int]]:
     """The stages in which one of the tasks reads over a quarter of many shuffled rows, with each task's number."""
     stages = defaultdict(list)

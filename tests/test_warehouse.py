@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import shutil
 import uuid
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -17,7 +19,7 @@ from cartmill.plans import refreshes, reports
 from cartmill.runtime import concurrently, shared_folder
 from cartmill.sources import folder
 from cartmill.sources.folder import TableFolder
-from cartmill.sources.lake import Lake
+from cartmill.sources.lake import Lake, Table
 from cartmill.sources.paths import list_names
 from cartmill.warehouse import views
 from cartmill.warehouse.build import Warehouse, build_warehouse, star_tables
@@ -35,7 +37,7 @@ from tests.support.checks import (
     tuples_of,
 )
 from tests.support.made_up import write_folder
-from tests.support.task_metrics import task_events
+from tests.support.task_metrics import lopsided_stages, rows_read, task_events
 
 
 def _order(order_id: str, user: str, *times: str | None) -> tuple:
@@ -163,6 +165,31 @@ def test_any_failed_rebuild_keeps_the_tables_and_views(published, shop, rebuild)
     assert not any(name.startswith("scripts-") for name in list_names(spark, shared_folder(spark)))
 
 
+def _fact_rows(source) -> list:
+    return star_tables(source)[FACT].collect()
+
+
+def test_the_fact_reads_the_lines_of_ordinary_orders_once(spark, shop):
+    lines = [(f"x{no // 4}", no % 4 or None, "p1", "s1", None, 1, 1) for no in range(4000)]
+    source = shop(order_items=lines)
+    assert len(lines) < rows_read(spark, lambda: _fact_rows(source)) < 1.1 * len(lines)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_fact_spreads_a_bulk_order(spark, shop, step):
+    source = shop(order_items=[("o4", step * no, "p1", "s1", None, 1, 1) for no in range(8000)])
+    assert not lopsided_stages(spark, lambda: star_tables(source)[FACT].select("orderid", "price").collect(), 8000)
+
+
+def test_the_fact_keeps_lines_with_missing_or_repeated_numbers(spark, shop):
+    numbers = [None, None, 7, 7, -1, 5000, 5000, 2**31 - 1, -(2**31)]
+    lines = [(order, no, None, None, None, None, None) for order in ("o3", None) for no in numbers]
+    with settings(spark, AS_IF_LARGE):
+        rows = _fact_rows(shop(order_items=lines))
+    added = [(row.orderid, row.order_item_id) for row in rows if row.productid is None]
+    assert Counter(added) == Counter(("o3", no) for no in numbers)
+
+
 def test_a_published_route_view_scans_the_fact_once(published):
     final_plan = executed_plan(views.read_view(published, "v_routes_delay")).partition("Initial Plan")[0]
     assert len(re.findall(rf"FileScan parquet \S+\.{FACT}\[", final_plan)) == 1
@@ -257,3 +284,12 @@ def test_monthly_sales_before_and_after_the_api_loads(spark, data_dir, tmp_path)
     after = expected_rows("v_orders_by_month", _after_loading(slow.load_api, data_dir, tmp_path))
     expected = [(row["ym"], *before.get(row["ym"], (0, None)), row["orders"], row["revenue"]) for row in after]
     assert sorted(tuples_of(refreshes.api_to_monthly_sales(spark, data_dir))) == sorted(expected)
+
+
+def test_the_monthly_refresh_counts_sellers_only_for_the_star_that_stays(spark, tmp_path):
+    # A made-up fetch that brings a new seller.
+    page = (1, "order_items", datetime(2024, 1, 1), '[{"order_id": "o2", "order_item_id": 2, "seller_id": "s3"}]')
+    with patch.object(Table, "overwrite", autospec=True, side_effect=Table.overwrite) as overwrite:
+        refreshes.api_to_monthly_sales(spark, write_folder(tmp_path, api_pages=[page], **SMALL_SHOP))
+    counted = [call.args[0] for call in overwrite.call_args_list if call.args[0].name.endswith("busy_sellers")]
+    assert [sorted(tuples_of(table.read())) for table in counted] == [[("s1",), ("s2",), ("s3",)]]
