@@ -112,7 +112,10 @@ class LoadTables:
     def hashes(self, hash_kind: str, fingerprint: Column) -> DataFrame:
         """The ``md5_hash`` of this kind for all committed rows. It is computed only where another kind is stored."""
         rows, is_stored = self.rows(), F.col("hash_kind") == hash_kind
-        return rows.where(is_stored).select("md5_hash").union(rows.where(~is_stored).select(once(fingerprint)))
+        stored = rows.where(is_stored).select("md5_hash")
+        computed = rows.where(~is_stored).select(fingerprint.alias("md5_hash"))
+        # Without ``once`` on top, Spark would copy a join on the hash, broadcast included, into both branches.
+        return stored.union(computed).withColumn("md5_hash", once(F.col("md5_hash")))
 
     def used_names(self) -> DataFrame:
         """The ``event_id`` of each file that has brought records, if only repeats."""

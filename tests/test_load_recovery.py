@@ -17,10 +17,10 @@ from cartmill.ingest.policies import ByKey, StrictByArrival
 from cartmill.ingest.tables import LoadTables
 from cartmill.operators import joins
 from cartmill.plans import loads
-from cartmill.runtime import local_frame
+from cartmill.runtime import cached, local_frame
 from cartmill.sources.folder import SCHEMAS, TableFolder
 from tests.support import one_by_one as slow
-from tests.support.checks import Stopped, assert_same_rows, stop_at_write, tuples_of
+from tests.support.checks import Stopped, assert_same_rows, executed_plan, stop_at_write, tuples_of
 from tests.support.made_up import write_folder
 
 
@@ -159,6 +159,24 @@ def test_loaded_rows_are_not_hashed_again_and_show_only_their_columns(lake, fold
         assert lake.spark.table(table.name).columns == [*PAYMENTS.columns, "md5_hash", "dv_load_timestamp", "event_id"]
 
 
+def test_stored_and_computed_hashes_meet_a_batch_in_one_join(lake, tmp_path):
+    # Made-up customers. A missing and an empty name share a hash, and so do the spellings of one name.
+    files = [(1, "users", "/u.csv", datetime(2024, 1, 1), "user_name,customer_city")]
+    lines = [(no, 1, line) for no, line in enumerate([b"ANN,", b",reno", b"bob,", b" Bob,"])]
+    stored = [("ann",), ("ann",), (None,), ("eve",)]
+    folder = TableFolder(lake.spark, write_folder(tmp_path, csv_files=files, csv_lines=lines, shop_users=stored))
+    tables = LoadTables(lake, USERS).adopt(folder.stored(USERS))
+    ingest_files(tables, folder.read("csv_files"), folder.read("csv_lines"))
+    assert tuples_of(tables.inserted().select("user_name")) == [("bob",)]
+
+    with cached(tables.archived()) as batch:
+        known = joins.narrow_to_batch(ByKey(USERS).stored_hashes(tables), batch, ["md5_hash"], 3)
+        final_plan = executed_plan(known).partition("Initial Plan")[0]
+        assert known.count() == 4
+    assert final_plan.count("BroadcastHashJoin") == final_plan.count("BroadcastExchange") == 1
+    assert final_plan.count("md5(") == 1
+
+
 def test_a_file_of_repeats_alone_still_uses_up_its_name(lake, tmp_path):
     files = [(no, "users", f"/{no}/u.csv", datetime(2024, 1, no), "user_name") for no in (1, 2)]
     lines = [(1, 1, b"ANN"), (2, 2, b"bob")]
