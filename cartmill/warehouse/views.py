publish_views: let the views share one scan for the order roll-up

Symptom: Reading all fifteen views scanned the fact five times, four of them for the same roll-up by order.
Evidence: Spark pruned other aggregates or pushed other filters for each view, so it reused nothing: four stages each read 929,340 rows and shuffled 22 to 23 MB.
Fix: Give every view the same plan below the roll-up's shuffle, and filter the orders in the correlation view as the delay view does, so that both shuffles are reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1068 -> 1012 s, shuffle 6.95 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 259 -> 259 MB; at 6 GB of input CPU 3628 -> 3382 s, shuffle 42.08 -> 37.62 GB, spill 0.00 -> 0.00 GB, read 18.92 -> 13.15 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1026 -> 1027 s, shuffle 6.89 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.01 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 259 -> 259 MB.

@@ -46,14 +46,17 @@ VIEWS = (
 
 # The roll-ups over the stored star. Each may use those before it. Unpaid orders go around the payment join, where
 # their null ids would meet in one task. The lines of the busiest sellers are spread over 256 salts each.
-# Views that are read together share a roll-up's shuffles only if Spark pushes the same filters below it. So the one
-# that a join on the order implies, which every line passes, is stated for all, and the day and payment are aggregated.
+# Views that are read together share a roll-up's scan and shuffle only if all have the same filters and aggregates below
+# it. So the filter that a join on the order implies, which every line passes, is stated for all. The count is always
+# positive: testing it keeps the filters on customer, day and payment above the shuffle, and the count in every view.
 _STAR_ROLLUPS = {
     "order_revenue": """
-        SELECT orderid, userid, min(timekey) AS timekey, min(paymentid) AS paymentid, paymentvalue,
-          count(*) AS line_count
+        SELECT orderid, paymentvalue, count(*) AS line_count,
+          if(count(*) > 0, userid, NULL) AS userid,
+          if(count(*) > 0, timekey, NULL) AS timekey,
+          if(count(*) > 0, paymentid, NULL) AS paymentid
         FROM {fact_sales} line WHERE orderid IS NOT NULL
-        GROUP BY orderid, userid, line.timekey, line.paymentid, paymentvalue""",
+        GROUP BY orderid, line.userid, line.timekey, line.paymentid, paymentvalue HAVING count(*) > 0""",
     "order_payments": """
         SELECT line_count, paymentvalue, paymentsequential, paymenttype, paymentinstallments
         FROM {order_revenue} JOIN {dim_payments} USING (paymentid)

@@ -9,10 +9,12 @@ from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from functools import reduce
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from cartmill.datasets import COMMERCE_DATASETS
 from cartmill.plans import refreshes, reports
@@ -201,6 +203,44 @@ def test_views_that_are_read_together_share_their_roll_ups(published):
     assert 0 < len(re.findall(rf"FileScan parquet \S+\.{FACT}\[", final_plan)) <= 5
 
 
+def _scans(rows: DataFrame) -> Counter:
+    with settings(rows.sparkSession, AS_IF_LARGE):
+        final_plan = executed_plan(rows).partition("Initial Plan")[0]
+    return Counter(re.findall(r"FileScan parquet \S+\.(\w+)\[", final_plan))
+
+
+def test_counting_all_views_scans_the_fact_once_for_orders_and_once_for_routes(published):
+    scans = _scans(views.view_row_counts(published))
+    assert scans[FACT] == 2
+    assert scans["dim_orders"] <= 4
+
+
+def test_reading_all_views_in_full_rolls_the_orders_up_once(published):
+    """The other two scans are for the routes, with and without their line counts."""
+    answers = [views.read_view(published, name).selectExpr("to_json(struct(*))") for name in views.VIEWS]
+    assert _scans(reduce(DataFrame.union, answers))[FACT] == 3
+
+
+def test_published_views_count_orders_with_missing_values_and_repeated_ids(lake, shop):
+    source = shop(
+        shop_users=[(None, "0", "nowhere", "zz")],
+        shop_orders=[_order("o5", None), _order("o3", "u2", "11-01 10:00")],
+        order_items=[("o5", 1, None, None), (None, 1, "p1", "s1")],
+        order_payments=[("o2", 1, "voucher", 1, 30)],
+    )
+    expected = {
+        "v_kpis": [(6, 260, 2.5, 4)],
+        "v_orders_by_month": [("2018-01", 1, 200), ("2018-07", 2, 60), ("2018-10", 1, None), ("2018-11", 1, None)],
+        "v_orders_by_hour": [(10, 5), (23, 2)],
+        "v_payment_preferences": [("credit card", 2), ("voucher", 2)],
+        "v_purchases_by_state": [("NV", 3, 60), ("TX", 2, 200)],
+        "v_delay_feedback_corr": SMALL_SHOP_VIEWS["v_delay_feedback_corr"],
+    }
+    warehouse = Warehouse(lake)
+    views.refresh_reporting(warehouse, source)
+    assert {name: tuples_of(views.read_view(warehouse, name)) for name in expected} == expected
+
+
 def test_a_lookup_leaves_most_of_a_large_fact_unread(lake):
     rows = lake.spark.range(80_000).selectExpr(
         *(f"md5(concat('{name}', id)) AS {name}" for name in ("orderid", "productid", "userid", "sellerid")),
